@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import timedelta
 
+from edgetally.jobs.audit import audit_table
 from edgetally.jobs.daily import DailyJob, DayBackfill
 from edgetally.jobs.dimension import seed_dimension, upsert_dimension
 from edgetally.jobs.incremental import IncrementalRollup
@@ -39,12 +40,16 @@ LIVE_JOBS = {
 }
 
 
+class CheckFailed(Exception):
+    """A command ran to its end and found that something is wrong."""
+
+
 def main(argv: Sequence[str] | None = None, environ: Mapping[str, str] = os.environ) -> int:
     """Run one command and return its exit code."""
     arguments = _parser().parse_args(argv, argparse.Namespace(environ=environ))
     try:
         arguments.command(arguments)
-    except SettingsError as error:
+    except (SettingsError, CheckFailed) as error:
         log.error("%s", error)
         return 1
     except Exception:
@@ -64,7 +69,7 @@ def _daily(arguments: argparse.Namespace, job: type[DailyJob] = DailyJob) -> Non
     """Build the region-day table from raw logs and store the run's health record."""
     settings = load_settings(arguments.settings, arguments.environ)
     with job_session(settings.app_name, settings.shuffle_partitions) as spark:
-        job(spark, settings).run()
+        job(spark, settings).run(arguments.run_id)
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -72,6 +77,16 @@ def _backfill(arguments: argparse.Namespace) -> None:
     _daily(arguments, DayBackfill)
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    """Compare the stored table with the logs, and fail if they disagree."""
+    settings = load_settings(arguments.settings, arguments.environ)
+    with job_session(settings.app_name, settings.shuffle_partitions) as spark:
+        days = audit_table(spark, settings).groupBy("dt").count().orderBy("dt").collect()
+    if days:
+        listed = ", ".join(f"{day} ({regions} regions)" for day, regions in days)
+        raise CheckFailed(f"the table disagrees with the logs on {listed}")
+
+
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge newly delivered logs into a rollup table, rewriting only the days that they touch."""
     settings = load_settings(arguments.settings, arguments.environ)
@@ -132,7 +147,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog=DEFAULT_APP_NAME, description=__doc__)
-    parser.set_defaults(command=_daily, settings=None)
+    parser.set_defaults(command=_daily, settings=None, run_id=None)
     commands = parser.add_subparsers(title="commands (daily if none is given)", metavar="COMMAND")
 
     def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
@@ -140,9 +155,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    daily, backfill, merge = add("daily", _daily), add("backfill", _backfill), add("merge", _merge)
-    for job in (daily, backfill, merge):
-        job.add_argument("settings", nargs="?", help=f"YAML or JSON file (default: ${SETTINGS_VARIABLE}, else built in)")
+    daily, backfill = add("daily", _daily), add("backfill", _backfill)
+    audit, merge = add("audit", _audit), add("merge", _merge)
+    for job in (daily, backfill, audit, merge):
+        job.add_argument("settings", nargs="?", help=f"YAML or JSON file (default: ${SETTINGS_VARIABLE} or built in)")
+    for job in (daily, backfill):
+        job.add_argument("--run-id", help="id of the health record, which a retry then replaces (default: a new one)")
     merge.add_argument("--load-id", required=True, help="name of this load; names must sort in the order of loading")
     merge.add_argument("--ledger", required=True, help="folder for the tallies of all loads")
 

@@ -36,6 +36,11 @@ def shifted(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
+def end_of_request(start: Column | str, time_taken_ms: str) -> Column:
+    """Return the instant at which a request was answered."""
+    return F.timestamp_micros(F.unix_micros(start) + F.col(time_taken_ms).cast("long") * 1000)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Return the whole microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -1,6 +1,7 @@
 """The daily job: raw logs in, an enriched region-day table and a health record out."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,13 @@ class DailyJob:
         self.spark = spark
         self.settings = settings
 
-    def run(self) -> Run:
-        """Do the work and return the identity under which its record is stored."""
+    def run(self, run_id: str | None = None, extra: Mapping[str, object] | None = None) -> Run:
+        """Do the work and return the identity under which its record is stored.
+
+        A scheduler that passes its own ``run_id`` gets one record however often it retries.
+        """
         settings = self.settings
-        run = Run.begin(settings.input_path, settings.output_path)
+        run = Run.begin(settings.input_path, settings.output_path, run_id, extra)
         log.info("run %s reads %s", run.run_id, settings.input_path)
         dimension = read_dimension(self.spark, settings.dimension_path)
         parsed = read_logs(self.spark, settings.input_path, settings.input_format, ROLLUP_INPUTS)

@@ -12,8 +12,10 @@ _MERGED_SCHEMA = struct_of(DIMENSION_SCHEMA, merge_action=TEXT)
 
 def seed_dimension(logs: DataFrame, path: str) -> DataFrame:
     """Store a dimension derived from the logged codes, unless there is one, and return what is stored."""
-    write_dimension(derive_dimension(logs), path, mode="ignore")
-    return read_dimension(logs.sparkSession, path)
+    spark = logs.sparkSession
+    if not storage.has_data(spark, path):
+        write_dimension(derive_dimension(logs), path, mode="append")
+    return read_dimension(spark, path)
 
 
 def upsert_dimension(logs: DataFrame, path: str) -> DataFrame:
@@ -33,8 +35,7 @@ def upsert_dimension(logs: DataFrame, path: str) -> DataFrame:
 
 
 def _was_interrupted(spark: SparkSession, path: str) -> bool:
-    names = storage.list_names(spark, path)
-    return not names or "_temporary" in names
+    return not storage.has_data(spark, path) or storage.has_pending_write(spark, path)
 
 
 def _publish(spark: SparkSession, staging: str, path: str) -> None:

@@ -26,6 +26,7 @@ class AbuseLevels:
     """The amounts at which each kind of behaviour is as likely to be abuse as not."""
 
     probed_paths: int = 10
+    refused_share: float = 0.2
     scraped_paths: int = 100
     requests_per_minute: int = 120
 
@@ -62,7 +63,7 @@ def abusive_client_scores(requests: DataFrame, levels: AbuseLevels = DEFAULT_ABU
     Each score is an amount times a share, so that neither a few stray requests nor a busy proxy
     with ordinary users behind it scores high:
 
-    * a scanner is refused on many distinct paths, and on most of its requests;
+    * a scanner is refused on many distinct paths, and on a large share of its requests;
     * a scraper fetches many distinct pages, each about once and without their embedded files;
     * a flooder sends very many requests in a minute, mostly for the same few paths.
     """
@@ -92,12 +93,15 @@ def abusive_client_scores(requests: DataFrame, levels: AbuseLevels = DEFAULT_ABU
         .groupBy("client_ip")
         .agg(F.max("count").alias("peak_per_minute"))
     )
+    mostly_refused = _evidence(share(refused, count), levels.refused_share)
+    sameness = share(F.sqrt("squared_counts"), count)
     scores = {
-        "scanner": _evidence("probed_paths", levels.probed_paths) * share(refused, count),
-        "scraper": _evidence("pages", levels.scraped_paths) * share("pages", count),
-        "flooder": _evidence("peak_per_minute", levels.requests_per_minute) * share(F.sqrt("squared_counts"), count),
+        "scanner": _evidence(F.col("probed_paths"), levels.probed_paths) * mostly_refused,
+        "scraper": _evidence(F.col("pages"), levels.scraped_paths) * share("pages", count),
+        "flooder": _evidence(F.col("peak_per_minute"), levels.requests_per_minute) * sameness,
     }
-    likeliest = F.greatest(*[F.struct(score.alias("score"), F.lit(kind).alias("kind")) for kind, score in scores.items()])
+    candidates = [F.struct(score.alias("score"), F.lit(kind).alias("kind")) for kind, score in scores.items()]
+    likeliest = F.greatest(*candidates)
     return (
         by_path.join(by_minute, "client_ip", "left")
         .fillna(0, subset=["peak_per_minute"])
@@ -115,7 +119,7 @@ def abusive_client_scores(requests: DataFrame, levels: AbuseLevels = DEFAULT_ABU
     )
 
 
-def _evidence(amount: str, level: int) -> Column:
+def _evidence(amount: Column, level: float) -> Column:
     """Map an amount to 0..1, rising steeply through 0.5 at ``level``."""
-    odds = F.pow(F.col(amount) / level, 2)
+    odds = F.pow(amount / level, 2)
     return odds / (1 + odds)

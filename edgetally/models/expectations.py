@@ -40,8 +40,9 @@ class CacheHitModel:
     def fit(cls, requests: DataFrame) -> "CacheHitModel":
         """Learn from normalized requests."""
         categories = cls._categories()
-        examples = requests.withColumns(categories).groupBy(*categories, F.col("is_cache_hit").cast("double").alias("label"))
-        return cls(_fit(examples.count(), list(categories), LogisticRegression(family="binomial")))
+        label = F.col("is_cache_hit").cast("double").alias("label")
+        examples = requests.withColumns(categories).groupBy(*categories, label).count()
+        return cls(_fit(examples, list(categories), LogisticRegression(family="binomial")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``hit_probability`` to rows with a region, method and uri. It is 0.5 if nothing was learnt."""

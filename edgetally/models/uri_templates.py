@@ -16,11 +16,13 @@ from edgetally.schemas import ROLLUP_SCHEMA
 WILDCARD = "{*}"
 
 # UUIDs and other long runs of hexadecimal digits that include a decimal one and a letter.
-_IDENTIFIER = r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{8,})(?![0-9a-z])"
+_UUID = r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_HEX_RUN = r"(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{8,}"
+_IDENTIFIER = rf"(?i)(?<![0-9a-z])(?:{_UUID}|{_HEX_RUN})(?![0-9a-z])"
 # A file extension, whose digits (m3u8, woff2) are part of its name.
 _EXTENSION = r"\.[A-Za-z][A-Za-z0-9]{0,5}\z"
-# A number, unless it is that of an API version such as /v2/ or /v1.4/.
-_NUMBER = r"(?<!\d)(?<!/v)(?<!/v\d\.)\d+|(?<=/v)\d{3,}"
+# A number, unless it is that of an API version such as /v2/ or /v1.4/, or part of an escape such as %C3.
+_NUMBER = r"(?<![\d%])(?<!%[A-Fa-f])(?<!/v)(?<!/v\d\.)\d+|(?<=/v)\d{3,}"
 
 
 def path_shape(path: Column) -> Column:
@@ -71,5 +73,5 @@ def _segment_contexts(templates: DataFrame) -> DataFrame:
 
 def _blanked(template: Column, position: Column) -> Column:
     """Put a wildcard at ``position``. A null position changes nothing."""
-    segments = F.transform(F.split(template, "/"), lambda text, index: F.when(index == position, WILDCARD).otherwise(text))
-    return F.array_join(segments, "/")
+    segments = F.split(template, "/")
+    return F.array_join(F.transform(segments, lambda text, at: F.when(at == position, WILDCARD).otherwise(text)), "/")

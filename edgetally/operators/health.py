@@ -1,6 +1,8 @@
 """The health record of a run: what it read, what it rejected and how the traffic looked overall."""
 
+import json
 import secrets
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -14,22 +16,27 @@ from edgetally.operators.parsing import CORRUPT, KEPT
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import merge_tallies, summarize, tally
 from edgetally.schemas import RUN_RECORD_SCHEMA
+from edgetally.sources.storage import require_plain_name
 
 
 @dataclass(frozen=True)
 class Run:
-    """The identity of one run of a job."""
+    """The identity of one run of a job. ``extra`` holds the caller's own notes for its record."""
 
     run_id: str
     started_at: datetime
     input_path: str
     output_path: str
+    extra: Mapping[str, object] | None = None
 
     @classmethod
-    def begin(cls, input_path: str, output_path: str) -> "Run":
-        """Start the clock. Ids sort by start time, and a random tail keeps them apart."""
+    def begin(
+        cls, input_path: str, output_path: str, run_id: str | None = None, extra: Mapping[str, object] | None = None
+    ) -> "Run":
+        """Start the clock. A generated id sorts by start time, and a random tail keeps it apart from others."""
         now = datetime.now(timezone.utc)
-        return cls(f"{now:%Y%m%dT%H%M%SZ}-{secrets.token_hex(4)}", now, input_path, output_path)
+        run_id = require_plain_name(run_id or f"{now:%Y%m%dT%H%M%SZ}-{secrets.token_hex(4)}")
+        return cls(run_id, now, input_path, output_path, extra)
 
 
 def tally_outcomes(parsed: DataFrame, rules: RequestRules = DEFAULT_RULES) -> DataFrame:
@@ -85,7 +92,7 @@ def run_record(outcome_tallies: DataFrame, run: Run, finished_at: datetime) -> D
         "output_path": run.output_path,
         "status": "success",
         "spark_app_id": outcome_tallies.sparkSession.conf.get("spark.app.id", None),
-        "extra": None,
+        "extra": json.dumps(dict(run.extra)) if run.extra else None,
     }
     literals = {name: F.lit(value).cast(RUN_RECORD_SCHEMA[name].dataType) for name, value in facts.items()}
     return run_measures(outcome_tallies).withColumns(literals).select(*RUN_RECORD_SCHEMA.names)

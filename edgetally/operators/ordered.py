@@ -37,6 +37,11 @@ def without_context(sliced: DataFrame) -> DataFrame:
     return sliced.where(~F.col("is_context")).drop("time_slice", "is_context")
 
 
+def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """Return the frame of all of a key's rows before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def strictly_earlier(*keys: str) -> WindowSpec:
     """Return the frame of a key's rows in the slice that lie before the current instant."""
     by_time = Window.partitionBy(*keys, "time_slice").orderBy(F.unix_micros("event_ts"))
@@ -79,16 +84,32 @@ def with_totals_before(
     meet in one task. Keys and blocks must not be null.
     """
     blocks = rows.groupBy(*keys, *block).agg(*[F.sum(name).alias(name) for name in amounts])
-    earlier_blocks = Window.partitionBy(*keys).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = earlier_rows(keys, block)
     offsets = blocks.select(
         *keys,
         *block,
         *[F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(f"{name}_before") for name in amounts],
         *[F.sum(name).over(Window.partitionBy(*keys)).alias(f"{name}_in_all") for name in amounts],
     )
-    earlier_rows = Window.partitionBy(*keys, *block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    same_block = earlier_rows([*keys, *block], order)
     return rows.join(offsets, [*keys, *block]).withColumns(
-        {f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in amounts}
+        {f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(same_block)) for name in amounts}
+    )
+
+
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], block: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add ``<value>_before``: the greatest among the key's earlier rows, null for its first row.
+
+    Rows are ordered and spread over tasks as in ``with_totals_before``.
+    """
+    blocks = rows.groupBy(*keys, *block).agg(*[F.max(name).alias(name) for name in values])
+    earlier_blocks = earlier_rows(keys, block)
+    carried = [F.max(name).over(earlier_blocks).alias(f"{name}_before") for name in values]
+    same_block = earlier_rows([*keys, *block], order)
+    return rows.join(blocks.select(*keys, *block, *carried), [*keys, *block]).withColumns(
+        {f"{name}_before": F.greatest(f"{name}_before", F.max(name).over(same_block)) for name in values}
     )
 
 
@@ -103,8 +124,7 @@ def holder_of_rank(counts: DataFrame, keys: Sequence[str], order: str) -> DataFr
     ``rank`` becomes the position within that row. Applied to bands of values and then to the
     values of the chosen band, this finds an exact percentile without sorting a whole group.
     """
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    position = F.col("rank") - F.zeroifnull(F.sum("count").over(earlier))
+    position = F.col("rank") - F.zeroifnull(F.sum("count").over(earlier_rows(keys, [order])))
     return counts.withColumn("rank", position).where(F.col("rank").between(1, F.col("count")))
 
 

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from edgetally.functions.evaluation import evaluated_once
-from edgetally.schemas import LOG_FIELDS, LOG_SCHEMA, NUMERIC_FIELDS, TEXT, struct_of
+from edgetally.schemas import FLAG, LOG_FIELDS, LOG_SCHEMA, NUMERIC_FIELDS, TEXT, struct_of
 
 # The values of the ``outcome`` column.
 KEPT = "kept"
@@ -26,6 +26,11 @@ _STRICT_JSON = {
 }
 _QUOTED_CSV = {"columnNameOfCorruptRecord": "rejected", "escape": '"'}
 
+# Spark's CSV parser fails the whole job on a line with more fields than its buffer holds.
+_CSV_FIELD_BUFFER = 20_480
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_TEN_CSV_FIELDS = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(LOG_FIELDS) - 1}}}\z"
+
 
 def parse_json_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS, keep_blank: bool = False) -> DataFrame:
     """Add ``outcome`` and the log ``fields`` to every row whose ``line`` is not blank.
@@ -47,10 +52,16 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> Dat
     Fields go by position. A line is corrupt unless it has all ten and its numeric fields are
     empty or integers in range, which also disposes of stray header lines.
     """
-    schema = struct_of(LOG_SCHEMA, rejected=TEXT).simpleString()
     record = F.col("_parsed")
-    parsed = _non_blank(lines).withColumn("_parsed", evaluated_once(F.from_csv("line", schema, _QUOTED_CSV)))
-    return parsed.select(*lines.columns, *_judged(record, record["rejected"].isNull(), fields))
+    parsed = _non_blank(lines).withColumn("_parsed", _csv_record(LOG_SCHEMA))
+    return parsed.select(*lines.columns, *_judged(record, record.isNotNull() & record["rejected"].isNull(), fields))
+
+
+def split_csv_lines(lines: DataFrame) -> DataFrame:
+    """Add the text at each log field's position, without judging the line. A missing field is null."""
+    untyped = struct_of(**dict.fromkeys(LOG_FIELDS, TEXT))
+    parsed = lines.withColumn("_parsed", _csv_record(untyped))
+    return parsed.select(*lines.columns, *[f"_parsed.{name}" for name in LOG_FIELDS])
 
 
 def outcome_of(edge_region: Column) -> Column:
@@ -74,9 +85,7 @@ def salvage_mistyped(lines: DataFrame) -> DataFrame:
     Decimals are cut toward zero and digits in quotes are read as integers. ``lost_fields``
     counts the values that were beyond repair and became null.
     """
-    untyped_numbers = struct_of(
-        **{name: VariantType() if name in NUMERIC_FIELDS else TEXT for name in LOG_FIELDS}
-    )
+    untyped_numbers = struct_of(**{name: VariantType() if name in NUMERIC_FIELDS else TEXT for name in LOG_FIELDS})
     record, is_object = _sole_object(F.col("_parsed"))
     repaired = {name: _as_integer(record[name], name) for name in NUMERIC_FIELDS}
     losses = [
@@ -104,13 +113,19 @@ def _has_text() -> Column:
     return F.trim("line") != ""
 
 
+def _csv_record(schema: StructType) -> Column:
+    fits_buffer = (F.octet_length("line") < _CSV_FIELD_BUFFER) | F.col("line").rlike(_TEN_CSV_FIELDS)
+    ddl = struct_of(schema, rejected=TEXT).simpleString()
+    return evaluated_once(F.from_csv(F.when(fits_buffer, F.col("line")), ddl, _QUOTED_CSV))
+
+
 def _in_envelope(line: Column, schema: StructType) -> Column:
     """Parse the line as the only element of an array inside a larger object.
 
     On its own, ``from_json`` stops at the first closing brace and ignores whatever follows, so
     two requests glued together by a lost line break would silently count as one.
     """
-    envelope = struct_of(objects=ArrayType(schema), closed=BooleanType(), rejected=TEXT)
+    envelope = struct_of(objects=ArrayType(schema), closed=FLAG, rejected=TEXT)
     wrapped = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
     return evaluated_once(F.from_json(wrapped, envelope, _STRICT_JSON))
 
@@ -129,6 +144,9 @@ def _judged(record: Column, is_sound: Column, fields: Sequence[str]) -> list[Col
 
 def _as_integer(value: Column, field: str) -> Column:
     integer_type = LOG_SCHEMA[field].dataType.simpleString()
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    kind = F.schema_of_variant(value)
+    # A cast would clamp the double 2 ** 63 to the greatest long instead of refusing it.
+    is_small_double = (kind == "DOUBLE") & (F.try_variant_get(value, "$", "double") < 2.0**63)
+    is_number = (kind == "BIGINT") | kind.startswith("DECIMAL") | is_small_double
     is_digits = F.try_variant_get(value, "$", "string").rlike(r"^ *[+-]?\d+ *\z")
     return F.when(is_number | is_digits, F.try_variant_get(value, "$", integer_type))

@@ -31,7 +31,8 @@ def salvage_mistyped_lines(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each logged timestamp and the instant that it is read as."""
-    return normalize.with_event_time(load(spark, warehouse, "access_logs")).select("request_id", "timestamp", "event_ts")
+    timed = normalize.with_event_time(load(spark, warehouse, "access_logs"))
+    return timed.select("request_id", "timestamp", "event_ts")
 
 
 def derive_day(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -42,9 +43,8 @@ def derive_day(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def coerce_numerics(spark: SparkSession, warehouse: str) -> DataFrame:
     """Whatever integers each raw CSV line holds in its numeric positions, even if it is corrupt."""
-    as_text = F.from_csv("line", ", ".join(f"{name} string" for name in LOG_FIELDS), {"escape": '"'})
-    lines = load(spark, warehouse, "access_log_csv").withColumn("fields", as_text)
-    return normalize.coerce_numerics(lines.select("file_id", "line_no", *[f"fields.{name}" for name in NUMERIC_FIELDS]))
+    as_text = parsing.split_csv_lines(load(spark, warehouse, "access_log_csv"))
+    return normalize.coerce_numerics(as_text).select("file_id", "line_no", *NUMERIC_FIELDS)
 
 
 def default_bytes(spark: SparkSession, warehouse: str) -> DataFrame:

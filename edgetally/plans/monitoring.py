@@ -26,6 +26,11 @@ def late_delivery_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return quality.late_delivery_report(load_requests(spark, warehouse))
 
 
+def day_completeness(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How much of each day had arrived some hours after it ended, to choose when the daily job runs."""
+    return quality.day_completeness(load_requests(spark, warehouse))
+
+
 def duplicate_inflation(spark: SparkSession, warehouse: str) -> DataFrame:
     """Traffic per region and day with and without redelivered requests."""
     return quality.duplicate_inflation(load(spark, warehouse, "access_logs"))

@@ -1,25 +1,21 @@
 """Plans that write tables into the shared folder and answer from what was stored."""
 
 from datetime import datetime, timezone
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.functions.requests import RequestRules
 from edgetally.jobs.dimension import seed_dimension, upsert_dimension
 from edgetally.jobs.incremental import IncrementalRollup
 from edgetally.jobs.landing import LandingZone
 from edgetally.operators import rollup
 from edgetally.operators.health import Run
-from edgetally.operators.materialize import checkpointed
 from edgetally.operators.regions import dedupe_dimension, enrich
 from edgetally.plans import rollups
 from edgetally.reports import sketches
 from edgetally.schemas import ROLLUP_SCHEMA
 from edgetally.sources.dimension import write_dimension
-from edgetally.sources.rollup_table import DEFAULT_LAYOUT, SAVE_MODES, TableLayout, read_table, write_table
+from edgetally.sources.rollup_table import DEFAULT_LAYOUT, TableLayout, read_table, write_table
 from edgetally.sources.run_records import read_run_records, write_run_record
 from edgetally.sources.storage import scratch_path
 from edgetally.sources.warehouse import load, load_requests, table_path
@@ -42,7 +38,8 @@ def sink_compacted(spark: SparkSession, warehouse: str) -> DataFrame:
 def sink_format_and_mode(spark: SparkSession, warehouse: str) -> DataFrame:
     """An ORC table with the rollup of the regions, to which that of the embedded sites is appended."""
     path = _store(rollups.region_day_rollup(spark, warehouse), TableLayout("orc", "error", ("dt",)))
-    write_table(rollup.region_day_rollup(load(spark, warehouse, "site_logs")), path, TableLayout("orc", "append", ("dt",)))
+    sites = rollup.region_day_rollup(load(spark, warehouse, "site_logs"))
+    write_table(sites, path, TableLayout("orc", "append", ("dt",)))
     return read_table(spark, path, "orc", ROLLUP_SCHEMA)
 
 
@@ -70,17 +67,6 @@ def worst_regions_report(spark: SparkSession, warehouse: str, day: str = "2024-0
     return rollup.worst_regions(read_table(spark, path, schema=ROLLUP_SCHEMA, day=day), day)
 
 
-def rollup_save_modes(spark: SparkSession, warehouse: str) -> DataFrame:
-    """What each save mode and format makes of a table when a rollup of server errors alone is written onto it."""
-    logs = load(spark, warehouse, "access_logs")
-    first, second = (
-        checkpointed(enrich(rollup.region_day_rollup(logs, RequestRules(error_threshold=threshold)), None))
-        for threshold in (400, 500)
-    )
-    layouts = [TableLayout(file_format, mode, ()) for file_format in ("parquet", "json") for mode in SAVE_MODES]
-    return reduce(DataFrame.union, [_outcome_of_rewriting(first, second, layout) for layout in layouts])
-
-
 def rollup_late_merge(spark: SparkSession, warehouse: str, cutoff: datetime = _SECOND_LOAD_FROM) -> DataFrame:
     """The stored rollup after the logs delivered from ``cutoff`` on were merged into that of the earlier ones."""
     logs, is_early = load(spark, warehouse, "access_logs"), F.col("delivered_at") < cutoff
@@ -130,21 +116,3 @@ def _round_trip(summaries: DataFrame) -> DataFrame:
     path = scratch_path(summaries.sparkSession, "summaries")
     summaries.write.parquet(path)
     return summaries.sparkSession.read.schema(summaries.schema).parquet(path)
-
-
-def _outcome_of_rewriting(first: DataFrame, second: DataFrame, layout: TableLayout) -> DataFrame:
-    path, refused = _store(first, layout), False
-    try:
-        write_table(second, path, layout)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_ALREADY_EXISTS":
-            raise
-        refused = True
-    return read_table(first.sparkSession, path, layout.file_format).agg(
-        F.lit(layout.file_format).alias("file_format"),
-        F.lit(layout.mode).alias("save_mode"),
-        F.lit(refused).alias("refused"),
-        F.count("*").alias("table_rows"),
-        F.zeroifnull(F.sum("request_count")).alias("request_total"),
-        F.zeroifnull(F.sum("error_count")).alias("error_total"),
-    )

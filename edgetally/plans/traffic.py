@@ -81,6 +81,21 @@ def cache_working_set(spark: SparkSession, warehouse: str) -> DataFrame:
     return cache.cache_working_set(load_requests(spark, warehouse))
 
 
+def one_hit_objects(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The objects that a region served only once in a day, and the cache space that they waste."""
+    return cache.one_hit_objects(load_requests(spark, warehouse))
+
+
+def cache_lifetime_curve(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The hit ratio that each region could reach by keeping objects from a minute up to a day."""
+    return cache.cache_lifetime_curve(load_requests(spark, warehouse))
+
+
+def miss_stampedes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Misses that went to the origin while the same uri was already being fetched."""
+    return cache.miss_stampedes(load_requests(spark, warehouse))
+
+
 def avoidable_misses(spark: SparkSession, warehouse: str) -> DataFrame:
     """Misses on objects that the region had served within the hour."""
     return cache.avoidable_misses(load_requests(spark, warehouse))

@@ -6,8 +6,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.numbers import ceil_div, sum_where
-from edgetally.functions.times import HOUR, MINUTE, day_number, day_text, utc_date
+from edgetally.functions.numbers import ceil_div, share, sum_where
+from edgetally.functions.times import (
+    HOUR,
+    MINUTE,
+    day_number,
+    day_text,
+    end_of_request,
+    micros,
+    micros_between,
+    slot_number,
+    utc_date,
+)
 from edgetally.functions.uris import file_type, uri_path
 from edgetally.operators.grains import beside_previous_day
 from edgetally.operators.graphs import page_rank
@@ -19,12 +29,13 @@ from edgetally.operators.ordered import (
     magnitude_band,
     strictly_earlier,
     top_per_group,
+    with_greatest_before,
     with_previous,
     with_totals_before,
     without_context,
 )
 from edgetally.operators.rollup import REGION_DAY
-from edgetally.operators.tally import count_requests
+from edgetally.operators.tally import count_requests, summed
 
 
 def origin_offload_by_file_type(requests: DataFrame) -> DataFrame:
@@ -68,9 +79,7 @@ def cache_working_set(requests: DataFrame, coverage_percents: Sequence[int] = (5
     """
     popularity, size = F.col("popularity"), F.col("size")
     classes = (
-        requests.where(F.col("uri").isNotNull() & F.col("status").between(200, 299))
-        .groupBy("edge_region", uri_path("uri"))
-        .agg(F.count("*").alias("popularity"), F.greatest(F.max("bytes"), F.lit(0)).alias("size"))
+        _objects(requests, ["edge_region"])
         .groupBy("edge_region", popularity, size)
         .agg(F.count("*").alias("objects"), F.sum(popularity).alias("requests"), F.sum(size).alias("bytes"))
         .withColumns({"rarity": -popularity, "size_band": magnitude_band(size)})
@@ -78,8 +87,9 @@ def cache_working_set(requests: DataFrame, coverage_percents: Sequence[int] = (5
     )
     missing = ceil_div(F.col("requests_in_all") * F.col("coverage_percent"), F.lit(100)) - F.col("requests_before")
     taken = ceil_div(missing, popularity)
+    amounts = ["objects", "requests", "bytes"]
     return (
-        with_totals_before(classes, ["edge_region"], ["rarity", "size_band"], ["size"], ["objects", "requests", "bytes"])
+        with_totals_before(classes, ["edge_region"], ["rarity", "size_band"], ["size"], amounts)
         .withColumn("coverage_percent", F.explode(F.lit(list(coverage_percents))))
         .where(missing.between(1, F.col("requests")))
         .select(
@@ -92,6 +102,83 @@ def cache_working_set(requests: DataFrame, coverage_percents: Sequence[int] = (5
     )
 
 
+def one_hit_objects(requests: DataFrame) -> DataFrame:
+    """Count per region and day the objects that were served only once, and the bytes that they take up.
+
+    Storing such an object saves nothing and evicts something else. Where they are a large share
+    of the bytes, a cache does better to admit objects on their second request.
+    """
+    is_one_hit, size = F.col("popularity") == 1, F.col("size")
+    return (
+        _objects(requests, REGION_DAY)
+        .groupBy(*REGION_DAY)
+        .agg(
+            F.count("*").alias("object_count"),
+            F.count_if(is_one_hit).alias("one_hit_count"),
+            F.sum(size).alias("object_bytes"),
+            sum_where(is_one_hit, size).alias("one_hit_bytes"),
+        )
+        .withColumn("one_hit_byte_share", share("one_hit_bytes", "object_bytes"))
+    )
+
+
+def cache_lifetime_curve(requests: DataFrame, lifetime_minutes: Sequence[int] = (1, 10, 60, 360, 1440)) -> DataFrame:
+    """Give the hit ratio that each region could reach if it kept objects for so long after their last use.
+
+    It stands beside the real one, so the curve shows what longer lifetimes or larger disks can
+    still gain. All requests for a path within one clock minute but the first are repeats under any
+    lifetime, so only one row per path and minute is ever ordered.
+    """
+    if min(lifetime_minutes) < 1:
+        raise ValueError("lifetimes must be at least a minute")
+    minutes = (
+        with_valid_time(_served(requests))
+        .groupBy("edge_region", uri_path("uri").alias("path"), slot_number("event_ts", MINUTE))
+        .agg(
+            F.min("event_ts").alias("first"),
+            F.max("event_ts").alias("last"),
+            F.count("*").alias("request_count"),
+            F.count_if("is_cache_hit").alias("cache_hit_count"),
+        )
+    )
+    last_used = F.lag("last").over(Window.partitionBy("edge_region", "path").orderBy("first"))
+    was_kept = micros_between("last_used", "first") <= F.col("lifetime_minutes").cast("long") * micros(MINUTE)
+    return (
+        minutes.withColumn("last_used", last_used)
+        .withColumn("lifetime_minutes", F.explode(F.lit(list(lifetime_minutes))))
+        .groupBy("edge_region", "lifetime_minutes")
+        .agg(
+            *summed("request_count"),
+            share(F.sum("cache_hit_count"), F.sum("request_count")).alias("cache_hit_ratio"),
+            (F.sum(F.col("request_count") - 1) + F.count_if(was_kept)).alias("repeat_count"),
+        )
+        .withColumn("reachable_hit_ratio", share("repeat_count", "request_count"))
+    )
+
+
+def miss_stampedes(requests: DataFrame) -> DataFrame:
+    """Count per region and date the GET misses that began while the same uri was already being fetched.
+
+    A cache that collapses concurrent requests would have sent none of them to the origin. Of the
+    misses that begin at the same instant, one counts as the fetch.
+    """
+    is_fetch = ~F.col("is_cache_hit") & (F.col("method") == "GET") & (F.col("time_taken_ms") > 0)
+    instants = (
+        with_valid_time(requests.where(is_fetch & F.isnotnull("uri")))
+        .groupBy("edge_region", "uri", "event_ts")
+        .agg(F.count("*").alias("misses"), F.max(end_of_request("event_ts", "time_taken_ms")).alias("end"))
+        .withColumn("slot", slot_number("event_ts", 5 * MINUTE))
+    )
+    misses = F.col("misses")
+    collapsible = F.when(F.col("end_before") > F.col("event_ts"), misses).otherwise(misses - 1)
+    return (
+        with_greatest_before(instants, ["edge_region", "uri"], ["slot"], ["event_ts"], ["end"])
+        .groupBy("edge_region", utc_date("event_ts").alias("event_date"))
+        .agg(F.sum(misses).alias("miss_count"), F.sum(collapsible).alias("collapsible_count"))
+        .withColumn("collapsible_share", share("collapsible_count", "miss_count"))
+    )
+
+
 def avoidable_misses(requests: DataFrame, lifetime: timedelta = HOUR) -> DataFrame:
     """Count successful GETs that missed although the region had served the path within ``lifetime``.
 
@@ -174,3 +261,16 @@ def prefetch_rank(requests: DataFrame, follow_within: timedelta = MINUTE, iterat
     return page_rank(transitions, iterations).withColumnsRenamed(
         {"node": "path", "weight_in": "transitions_in", "weight_out": "transitions_out"}
     )
+
+
+def _served(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("uri").isNotNull() & F.col("status").between(200, 299))
+
+
+def _objects(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the ``popularity`` and ``size`` of every path that a group served with success."""
+    return (
+        _served(requests)
+        .groupBy(*keys, uri_path("uri").alias("path"))
+        .agg(F.count("*").alias("popularity"), F.greatest(F.max("bytes"), F.lit(0)).alias("size"))
+    )

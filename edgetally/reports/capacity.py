@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.times import DAY, MINUTE, SECOND, micros, slot_number, slot_start, utc_date
+from edgetally.functions.times import DAY, MINUTE, SECOND, end_of_request, slot_number, slot_start, utc_date
 from edgetally.operators.normalize import with_valid_time
+from edgetally.operators.ordered import earlier_rows
 
 # Transit is billed on five-minute samples, of which the highest 5% are free.
 _SLOT = 5 * MINUTE
@@ -44,12 +45,11 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
     Starts and ends are swept minute by minute, in parallel. A minute's peak is its own highest
     rise plus what the minutes before it left in flight.
     """
-    start = F.unix_micros("event_ts")
-    end = start + F.col("time_taken_ms").cast("long") * micros(SECOND / 1000)
+    start, end = F.col("event_ts"), end_of_request("event_ts", "time_taken_ms")
     instants = (
         with_valid_time(requests.where(F.col("time_taken_ms") > 0))
         .select("edge_region", F.posexplode(F.array(start, end)).alias("is_end", "at"))
-        .groupBy("edge_region", F.timestamp_micros("at").alias("at"))
+        .groupBy("edge_region", "at")
         .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum(1 - 2 * F.col("is_end")).alias("change"))
         .withColumn("minute", slot_number("at", MINUTE))
     )
@@ -59,9 +59,9 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
         .groupBy("edge_region", "minute")
         .agg(F.sum("starts").alias("starts"), F.sum("change").alias("change"), *_earliest_peak("level", "at"))
     )
-    earlier_minutes = Window.partitionBy("edge_region").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    left_in_flight = F.zeroifnull(F.sum("change").over(earlier_rows(["edge_region"], ["minute"])))
     return (
-        minutes.withColumn("level", F.col("level") + F.zeroifnull(F.sum("change").over(earlier_minutes)))
+        minutes.withColumn("level", F.col("level") + left_in_flight)
         .where(F.col("starts") > 0)
         .groupBy("edge_region", utc_date("at").alias("event_date"))
         .agg(F.sum("starts").alias("request_count"), *_earliest_peak("peak_in_flight", "peak_at"))

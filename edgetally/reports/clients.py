@@ -174,7 +174,7 @@ def shared_token_groups(requests: DataFrame, parameter: str = "token") -> DataFr
     )
     anchors = uses.groupBy("token").agg(F.min("client_ip").alias("anchor"))
     anchored = uses.join(broadcast_if_small(anchors), "token")
-    components = connected_components(anchored.select(F.col("client_ip").alias("source"), F.col("anchor").alias("target")))
+    components = connected_components(anchored.select("client_ip", "anchor").toDF("source", "target"))
     clients = checkpointed(
         anchored.groupBy("client_ip")
         .agg(F.count_if(F.col("client_ip") == F.col("anchor")).alias("anchored_tokens"))

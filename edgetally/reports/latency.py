@@ -106,7 +106,11 @@ def request_traces(requests: DataFrame) -> DataFrame:
     hops = (
         requests.where(is_filled(F.col("request_id")))
         .groupBy("request_id", "edge_region")
-        .agg(F.max("time_taken_ms").alias("ms"), F.bool_or("is_cache_hit").alias("hit"), F.bool_or("is_error").alias("error"))
+        .agg(
+            F.max("time_taken_ms").alias("ms"),
+            F.bool_or("is_cache_hit").alias("hit"),
+            F.bool_or("is_error").alias("error"),
+        )
     )
     longest_first = F.struct(F.isnull("ms"), -F.col("ms").cast("long"), "edge_region", "ms")
 

@@ -1,5 +1,6 @@
 """Can the logs be trusted? Corrupt, incomplete, late, repeated and missing input."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
@@ -17,12 +18,13 @@ from edgetally.functions.times import (
     parse_instant,
     seconds_between,
     slot_number,
+    slot_start,
     utc_date,
 )
 from edgetally.operators.duplicates import drop_redeliveries
 from edgetally.operators.materialize import broadcast_if_small, checkpointed
 from edgetally.operators.normalize import normalize, require_region, with_valid_time
-from edgetally.operators.ordered import holder_of_rank, magnitude_band, with_totals_before
+from edgetally.operators.ordered import earlier_rows, holder_of_rank, magnitude_band, with_totals_before
 from edgetally.operators.parsing import CORRUPT, KEPT, NO_REGION, parse_json_lines
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.schemas import LOG_FIELDS
@@ -134,6 +136,28 @@ def late_delivery_report(requests: DataFrame, late_after: timedelta = 2 * HOUR)
     )
 
 
+def day_completeness(requests: DataFrame, waits: Sequence[int] = (0, 1, 2, 6, 24, 72)) -> DataFrame:
+    """Give the share of each UTC date's requests that had arrived so many hours after the date ended.
+
+    That is how much of a day the daily job sees when it is scheduled at that hour.
+    """
+    day_end = slot_start(slot_number("event_ts", DAY) + 1, DAY)
+    hours_needed = F.ceil(micros_between(day_end, "delivered_at") / micros(HOUR))
+    arrivals = with_valid_time(requests).groupBy(
+        utc_date("event_ts").alias("event_date"), F.greatest(hours_needed, F.lit(0)).alias("hours_needed")
+    )
+    return (
+        arrivals.count()
+        .withColumn("wait_hours", F.explode(F.lit(list(waits))))
+        .groupBy("event_date", "wait_hours")
+        .agg(
+            F.sum("count").alias("request_count"),
+            sum_where(F.col("hours_needed") <= F.col("wait_hours"), F.col("count")).alias("delivered_count"),
+        )
+        .withColumn("completeness", share("delivered_count", "request_count"))
+    )
+
+
 def duplicate_inflation(logs: DataFrame) -> DataFrame:
     """Set each region-day's requests and bytes against what is left of them without redelivered copies."""
     is_unique = F.col("is_unique")
@@ -198,7 +222,6 @@ def _timeline_positions(times: DataFrame, minutes: DataFrame, wanted: DataFrame)
         .agg(F.sum("requests").alias("requests"))
         .withColumn("day", F.floor(F.col("minute") / (DAY // MINUTE)))
     )
-    same_minute = Window.partitionBy("minute").orderBy("event_ts").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.col("requests_before") + F.zeroifnull(F.sum("count").over(same_minute))
+    earlier = F.col("requests_before") + F.zeroifnull(F.sum("count").over(earlier_rows(["minute"], ["event_ts"])))
     offsets = with_totals_before(totals, [], ["day"], ["minute"], ["requests"])
     return instants.join(offsets, "minute").select("event_ts", "count", earlier.alias("earlier"))

@@ -133,7 +133,8 @@ def error_patterns(
     frequent = _values_frequent_among_errors(rows, min_errors, min_share)
     blanked = [F.when(F.col(name).isin(frequent[name]), F.col(name)).alias(name) for name in _PATTERN_ATTRIBUTES]
     cells = checkpointed(count_requests(rows, blanked).select(*_PATTERN_ATTRIBUTES, "request_count", "error_count"))
-    all_requests, all_errors = (F.lit(total or 0) for total in cells.agg(*summed("request_count", "error_count")).first())
+    totals = cells.agg(*summed("request_count", "error_count")).first()
+    all_requests, all_errors = (F.lit(total or 0) for total in totals)
 
     shapes = [shape for size in (1, 2, 3) for shape in combinations(_PATTERN_ATTRIBUTES, size)]
     sets_values_only = F.least(*[(F.grouping(name) == 1) | F.col(name).isNotNull() for name in _PATTERN_ATTRIBUTES])

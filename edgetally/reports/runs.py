@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import exceeds
 from edgetally.functions.times import HOUR, micros, micros_between, parse_instant, seconds_between, utc_date, week_start
-from edgetally.operators.ordered import top_per_group
+from edgetally.operators.ordered import top_per_group, with_greatest_before
 
 _RUN_ORDER = ("started", "run_id")
 
@@ -77,29 +77,18 @@ def run_throughput_trend(records: DataFrame) -> DataFrame:
 
 def run_gaps_and_overlaps(records: DataFrame, longest_pause: timedelta = 25 * HOUR) -> DataFrame:
     """List runs that follow a missed run, or that began while another was writing the same table."""
-    table_day = ["output_path", "day"]
     runs = _with_start(records).withColumns(
         {"identity": F.struct(*_RUN_ORDER), "finished": parse_instant(F.col("finished_at"))}
     )
-    tracked = ("identity", "finished")
-    earlier_days = Window.partitionBy("output_path").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        runs.groupBy(*table_day)
-        .agg(*[F.max(name).alias(name) for name in tracked])
-        .select(*table_day, *[F.max(name).over(earlier_days).alias(f"carried_{name}") for name in tracked])
-    )
-    earlier_today = Window.partitionBy(*table_day).orderBy(*_RUN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    latest = {f"latest_{name}": F.greatest(F.max(name).over(earlier_today), f"carried_{name}") for name in tracked}
     return (
-        runs.join(carried, table_day)
-        .withColumns(latest)
+        with_greatest_before(runs, ["output_path"], ["day"], _RUN_ORDER, ["identity", "finished"])
         .select(
             "run_id",
             "output_path",
-            F.col("latest_identity.run_id").alias("previous_run_id"),
-            seconds_between("latest_identity.started", "started").alias("gap_seconds"),
-            (micros_between("latest_identity.started", "started") > micros(longest_pause)).alias("after_gap"),
-            (F.col("latest_finished") > F.col("started")).alias("overlapping"),
+            F.col("identity_before.run_id").alias("previous_run_id"),
+            seconds_between("identity_before.started", "started").alias("gap_seconds"),
+            (micros_between("identity_before.started", "started") > micros(longest_pause)).alias("after_gap"),
+            (F.col("finished_before") > F.col("started")).alias("overlapping"),
         )
         .where(F.col("after_gap") | F.col("overlapping"))
     )

@@ -5,6 +5,7 @@ fails on an empty table and would read a region folder named ``042`` as the numb
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+FLAG, INSTANT = BooleanType(), TimestampType()
 
 
 def struct_of(*bases: StructType, **columns: DataType) -> StructType:
@@ -41,7 +43,7 @@ LOG_FIELDS = tuple(LOG_SCHEMA.names)
 NUMERIC_FIELDS = tuple(field.name for field in LOG_SCHEMA if field.dataType != TEXT)
 
 # A typed request with the day folder it came in and the instant its file arrived.
-DELIVERY_SCHEMA = struct_of(LOG_SCHEMA, dt=TEXT, delivered_at=TimestampType())
+DELIVERY_SCHEMA = struct_of(LOG_SCHEMA, dt=TEXT, delivered_at=INSTANT)
 
 # An unparsed line with its origin.
 RAW_LINE_SCHEMA = struct_of(file_id=LONG, line_no=LONG, dt=TEXT, line=TEXT)

@@ -1,13 +1,12 @@
 """Keeping a day-partitioned table current from a series of loads, with each load counted once."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.operators.materialize import cached
-from edgetally.sources.storage import day_folder
+from edgetally.sources.storage import day_folder, require_plain_name
 
 
 def apply_load(
@@ -20,9 +19,7 @@ def apply_load(
     ``load_id``, into table rows. The table itself is never read, so whatever a stop leaves
     behind is repaired by applying the same load again. Returns the touched days.
     """
-    if not re.fullmatch(r"[\w.-]+", load_id):
-        raise ValueError(f"load id {load_id!r} must consist of letters, digits, dots and dashes")
-    with cached(entries.withColumn("load_id", F.lit(load_id))) as load:
+    with cached(entries.withColumn("load_id", F.lit(require_plain_name(load_id)))) as load:
         overwrite_partitions(load, ledger_path, "dt", "load_id")
         days = load.select("dt").distinct().collect()
     if days:

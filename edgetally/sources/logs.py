@@ -39,9 +39,14 @@ def read_logs(
     return logs.select("dt", "outcome", *fields)
 
 
-def day_of_folder(path: str) -> str:
-    """Return the day of a path that names exactly one whole ``dt=YYYY-MM-DD`` folder."""
+def is_day_folder(path: str) -> bool:
+    """Tell whether a path names exactly one whole ``dt=YYYY-MM-DD`` folder."""
     found = _DAY_FOLDER.fullmatch(path.rstrip("/"))
-    if not found or found["rest"] or not re.fullmatch(r"\d{4}-\d\d-\d\d", found["day"]):
+    return bool(found and not found["rest"] and re.fullmatch(r"\d{4}-\d\d-\d\d", found["day"]))
+
+
+def day_of_folder(path: str) -> str:
+    """Return the day of a single day folder."""
+    if not is_day_folder(path):
         raise ValueError(f"{path!r} is not a single dt=YYYY-MM-DD folder")
-    return found["day"]
+    return path.rstrip("/").rpartition("dt=")[2]

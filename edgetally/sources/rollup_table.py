@@ -56,9 +56,10 @@ def arrange_files(rollup: DataFrame, layout: TableLayout) -> DataFrame:
 
 def save_files(arranged: DataFrame, path: str, layout: TableLayout) -> None:
     """Write rows in the tasks where they already are."""
+    mode = _mode_after_stop(arranged.sparkSession, path, layout.mode.lower())
     options = _WRITE_OPTIONS.get(layout.file_format.lower(), {})
     writer = arranged.write.options(partitionOverwriteMode="static", **options)
-    writer.save(path, layout.file_format, layout.mode, list(layout.partition_columns))
+    writer.save(path, layout.file_format, mode, list(layout.partition_columns))
 
 
 def replace_day(rollup: DataFrame, path: str, day: str, layout: TableLayout = DEFAULT_LAYOUT) -> None:
@@ -71,7 +72,7 @@ def replace_day(rollup: DataFrame, path: str, day: str, layout: TableLayout = DE
         raise ValueError("a single day can only be replaced in a table that is partitioned by dt first")
     spark = rollup.sparkSession
     if not storage.list_names(spark, path):
-        storage.touch(spark, storage.join_path(path, "_SUCCESS"))
+        storage.touch(spark, storage.join_path(path, storage.SUCCESS_MARKER))
     storage.touch(spark, storage.join_path(path, _REPLACED_DAYS, day))
     within_day = replace(layout, mode="overwrite", partition_columns=layout.partition_columns[1:])
     write_table(rollup.where(F.col("dt") == day).drop("dt"), storage.day_folder(path, day), within_day)
@@ -104,3 +105,12 @@ def read_table(
     folder = storage.day_folder(path, day)
     rows = reader.load(folder if storage.exists(spark, folder) else path)
     return rows.where(F.col("dt") == day).select(*schema.names)
+
+
+def _mode_after_stop(spark: SparkSession, path: str, mode: str) -> str:
+    """Keep what a stopped write left at ``path`` from being taken for a table to keep or to add to."""
+    if mode == "overwrite" or is_complete(spark, path):
+        return mode
+    if storage.list_names(spark, path):
+        raise IncompleteTableError(f"the last write to {path} did not finish; only mode overwrite can repair that")
+    return "append"

@@ -12,5 +12,8 @@ def write_run_record(record: DataFrame, root: str, run_id: str) -> None:
 
 
 def read_run_records(spark: SparkSession, root: str) -> DataFrame:
-    """Return all stored records, and no rows before the first run has finished."""
-    return read_or_empty(spark, root, RUN_RECORD_SCHEMA, "json")
+    """Return all stored records, and no rows before the first run has finished.
+
+    Each file is read as one document, so records that other tools wrote as indented JSON count too.
+    """
+    return read_or_empty(spark, root, RUN_RECORD_SCHEMA, "json", multiLine=True)

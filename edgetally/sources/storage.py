@@ -1,13 +1,16 @@
 """Paths, marker files and the shared folder for intermediate results."""
 
+import re
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER = "_SUCCESS"
 
 # The folder name under which Spark files a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -18,6 +21,13 @@ def join_path(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
+def require_plain_name(name: str) -> str:
+    """Return an id that is to become part of a folder's name, after checking that it can."""
+    if not re.fullmatch(r"[\w.-]+", name):
+        raise ValueError(f"the id {name!r} must consist of letters, digits, dots and dashes")
+    return name
+
+
 def day_folder(root: str, day: str | None) -> str:
     """Return the folder of one day in a table that is partitioned by ``dt`` first."""
     return join_path(root, f"dt={day or _NULL_PARTITION}")
@@ -44,22 +54,27 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Tell whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, join_path(folder, "_SUCCESS"))
+    """Tell whether the last Spark write to ``folder`` ran to its end."""
+    return exists(spark, join_path(folder, SUCCESS_MARKER)) and not has_pending_write(spark, folder)
+
+
+def has_pending_write(spark: SparkSession, folder: str) -> bool:
+    """Tell whether a Spark write to ``folder`` is under way, or was killed before it could clean up."""
+    return exists(spark, join_path(folder, "_temporary"))
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """Return a DataFrame with the given columns and no rows."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is anything at ``path`` that Spark would read. It skips markers and hidden files."""
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+def read_or_empty(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str | bool
+) -> DataFrame:
     """Read an output that has no folder until its first rows are written."""
     if not exists(spark, path):
-        return empty_frame(spark, schema)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.load(path, format=file_format, schema=fields).select(*fields.names)
+        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.read.load(path, file_format, schema, **options).select(*schema.names)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,6 +97,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,8 +12,9 @@ from edgetally.functions.uris import uri_path
 from edgetally.operators.materialize import cached
 from edgetally.operators.normalize import require_region, with_event_time
 from edgetally.operators.ordered import is_within, top_per_group
+from edgetally.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, struct_of
 from edgetally.sources.ledger import apply_load
-from edgetally.sources.storage import join_path, read_or_empty
+from edgetally.sources.storage import join_path
 from edgetally.streaming.job import EventTimeJob, LiveJob, interval, load_id
 
 
@@ -24,8 +25,19 @@ class WindowHealth(EventTimeJob):
     A window is shown as soon as it has a request and revised while stragglers come in.
     """
 
+    sets_aside: bool = True
     width: timedelta = 5 * MINUTE
 
+    result_schema = struct_of(
+        edge_region=TEXT,
+        window_start=INSTANT,
+        request_count=LONG,
+        bytes_served=LONG,
+        cache_hit_count=LONG,
+        error_count=LONG,
+        latency_p95_ms=DOUBLE,
+    )
+
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Aggregate by window and publish the windows that a batch changed."""
         windows = (
@@ -42,14 +54,6 @@ class WindowHealth(EventTimeJob):
         )
         return windows.writeStream.outputMode("update").foreachBatch(self._publish)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return the latest figures of every window."""
-        columns = (
-            "edge_region string, window_start timestamp, request_count long, bytes_served long,"
-            " cache_hit_count long, error_count long, latency_p95_ms double"
-        )
-        return read_or_empty(spark, self.table_path, columns)
-
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         def latest(revisions: DataFrame) -> DataFrame:
             newest = top_per_group(revisions, ["edge_region", "window_start"], [F.desc("load_id")], 1, "age")
@@ -68,6 +72,8 @@ class TopPaths(EventTimeJob):
 
     limit: int = 10
 
+    result_schema = struct_of(hour_start=INSTANT, path_rank=INT, path=TEXT, request_count=LONG, miss_count=LONG)
+
     def wanted(self) -> Column:
         """Leave out requests without a uri."""
         return F.col("uri").isNotNull()
@@ -82,11 +88,6 @@ class TopPaths(EventTimeJob):
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._publish)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return the current leaders of every hour."""
-        columns = "hour_start timestamp, path_rank int, path string, request_count long, miss_count long"
-        return read_or_empty(spark, self.table_path, columns)
-
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         def overall_leaders(candidates: DataFrame) -> DataFrame:
             latest = [F.max(name).alias(name) for name in ("request_count", "miss_count")]
@@ -110,6 +111,10 @@ class RegionFreshness(LiveJob):
     dimension: DataFrame | None = None
     stale_after: timedelta = 30 * MINUTE
 
+    result_schema = struct_of(
+        edge_region=TEXT, request_count=LONG, last_delivered_at=INSTANT, newest_event_ts=INSTANT, stale=FLAG
+    )
+
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """Keep one row of state per region and rewrite the table from it after each batch."""
         credible_time = F.when(F.col("event_ts") <= F.col("delivered_at"), F.col("event_ts"))
@@ -124,11 +129,6 @@ class RegionFreshness(LiveJob):
         )
         return {"result": regions.writeStream.outputMode("complete").foreachBatch(self._publish)}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return the status of every region."""
-        columns = "edge_region string, request_count long, last_delivered_at timestamp, newest_event_ts timestamp, stale boolean"
-        return read_or_empty(spark, self.table_path, columns)
-
     def _publish(self, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as regions:
             freshest = regions.agg(F.max("last_delivered_at")).scalar()

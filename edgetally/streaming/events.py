@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,7 @@ from edgetally.functions.times import HOUR, MINUTE, shifted
 from edgetally.operators.ordered import is_within, strictly_later
 from edgetally.operators.regions import enrich
 from edgetally.reports.clients import RETRY_WITHIN, SESSION_GAP
-from edgetally.sources.storage import read_or_empty
+from edgetally.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, struct_of
 from edgetally.streaming.job import EventTimeJob, file_sink, interval, write_batch
 
 
@@ -31,6 +31,15 @@ class ErrorAlerts(EventTimeJob):
     min_requests: int = 5
     bad_share: Fraction = Fraction(1, 4)
 
+    result_schema = struct_of(
+        edge_region=TEXT,
+        window_start=INSTANT,
+        request_count=LONG,
+        error_count=LONG,
+        error_rate=DOUBLE,
+        region_tier=TEXT,
+    )
+
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Append the bad windows as the watermark closes them."""
         count, errors = F.col("request_count"), F.col("error_count")
@@ -42,14 +51,6 @@ class ErrorAlerts(EventTimeJob):
         )
         return file_sink(enrich(alerts, self.dimension).drop("window", "region_display_name"), self.table_path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return all alerts so far."""
-        columns = (
-            "edge_region string, window_start timestamp, request_count long, error_count long,"
-            " error_rate double, region_tier string"
-        )
-        return read_or_empty(spark, self.table_path, columns)
-
 
 @dataclass(frozen=True)
 class RequestDedup(EventTimeJob):
@@ -58,6 +59,12 @@ class RequestDedup(EventTimeJob):
     Copies agree in request id, region and time. Rows without an id are all passed on.
     """
 
+    sets_aside: bool = True
+
+    result_schema = struct_of(
+        request_id=TEXT, edge_region=TEXT, event_ts=INSTANT, client_ip=TEXT, uri=TEXT, status=INT, bytes=LONG
+    )
+
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Remember each request until the watermark passes it.
 
@@ -72,21 +79,16 @@ class RequestDedup(EventTimeJob):
             requests.where(has_id)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(*identity)
-            .agg(F.first(F.struct(*details)).alias("copy"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(
+                F.first(F.struct(*details)).alias("copy"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
             .where("is_new")
             .select(*identity, "copy.*")
         )
         passed = first_copies.union(requests.where(~has_id).select(*identity, *details))
         return passed.writeStream.outputMode("update").foreachBatch(self._append)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return all requests that were passed on."""
-        columns = (
-            "request_id string, edge_region string, event_ts timestamp, client_ip string, uri string,"
-            " status int, bytes long"
-        )
-        return read_or_empty(spark, self.table_path, columns)
-
     def _append(self, passed: DataFrame, batch_id: int) -> None:
         write_batch(passed, self.table_path, batch_id)
 
@@ -97,6 +99,15 @@ class ClientSessions(EventTimeJob):
 
     gap: timedelta = SESSION_GAP
 
+    result_schema = struct_of(
+        client_ip=TEXT,
+        session_start=INSTANT,
+        session_end=INSTANT,
+        request_count=LONG,
+        bytes_served=LONG,
+        error_count=LONG,
+    )
+
     def wanted(self) -> Column:
         """Leave out requests without a client."""
         return F.col("client_ip").isNotNull()
@@ -112,14 +123,6 @@ class ClientSessions(EventTimeJob):
         )
         return file_sink(sessions.drop("session_window"), self.table_path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return all closed sessions."""
-        columns = (
-            "client_ip string, session_start timestamp, session_end timestamp, request_count long,"
-            " bytes_served long, error_count long"
-        )
-        return read_or_empty(spark, self.table_path, columns)
-
 
 @dataclass(frozen=True)
 class FailureRecovery(EventTimeJob):
@@ -132,6 +135,8 @@ class FailureRecovery(EventTimeJob):
 
     within: timedelta = RETRY_WITHIN
 
+    result_schema = struct_of(client_ip=TEXT, uri=TEXT, failed_at=INSTANT, status=INT, recovered_at=INSTANT)
+
     @property
     def slice_width(self) -> timedelta:
         """How much event time is decided at once."""
@@ -150,11 +155,6 @@ class FailureRecovery(EventTimeJob):
         )
         return instants.writeStream.foreachBatch(self._decide)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return all decided failures."""
-        columns = "client_ip string, uri string, failed_at timestamp, status int, recovered_at timestamp"
-        return read_or_empty(spark, self.table_path, columns)
-
     def _decide(self, released: DataFrame, batch_id: int) -> None:
         next_success = F.min(F.when(F.col("succeeded"), F.col("event_ts"))).over(strictly_later("client_ip", "uri"))
         verdicts = (

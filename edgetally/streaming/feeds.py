@@ -5,16 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BooleanType
 
 from edgetally.functions.requests import DEFAULT_RULES, RequestRules
 from edgetally.functions.times import HOUR, SECOND, micros, micros_between
 from edgetally.operators.normalize import annotate, with_event_time
-from edgetally.schemas import DELIVERY_SCHEMA, RAW_LINE_SCHEMA, struct_of
+from edgetally.schemas import DELIVERY_SCHEMA, FLAG, RAW_LINE_SCHEMA, struct_of
 
 MAX_DELAY = 2 * HOUR
 
-FEED_SCHEMA = struct_of(DELIVERY_SCHEMA, is_heartbeat=BooleanType())
+FEED_SCHEMA = struct_of(DELIVERY_SCHEMA, is_heartbeat=FLAG)
 
 
 def delivery_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

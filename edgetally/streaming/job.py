@@ -4,15 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from edgetally.functions.requests import DEFAULT_RULES, RequestRules
 from edgetally.functions.times import SECOND
 from edgetally.session import session_settings
-from edgetally.sources.storage import join_path
+from edgetally.sources.storage import join_path, read_or_empty
 from edgetally.streaming.feeds import MAX_DELAY, timely_requests, untimely_rows
 
 # Used unless the session says otherwise. State is kept off the heap, and a busy client's
@@ -32,6 +34,8 @@ class LiveJob(ABC):
 
     root: str
 
+    result_schema: ClassVar[StructType]
+
     @property
     def table_path(self) -> str:
         """Where the job's result lies."""
@@ -41,9 +45,9 @@ class LiveJob(ABC):
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """Describe the job's queries, each under the name of its checkpoint."""
 
-    @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the result as it stands."""
+        return read_or_empty(spark, self.table_path, self.result_schema)
 
     def start(self, feed: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume the job with a batch ``every`` so often or, by default, until it has caught up."""
@@ -63,10 +67,15 @@ class LiveJob(ABC):
 
 @dataclass(frozen=True)
 class EventTimeJob(LiveJob):
-    """A live job over the timely requests of a delivery feed. It sets all other rows aside."""
+    """A live job over the timely requests of a delivery feed.
+
+    With ``sets_aside`` it also stores all other rows. Those are the same for every job on a feed,
+    so one of them doing it is enough.
+    """
 
     rules: RequestRules = DEFAULT_RULES
     max_delay: timedelta = MAX_DELAY
+    sets_aside: bool = False
 
     @property
     def set_aside_path(self) -> str:
@@ -82,11 +91,11 @@ class EventTimeJob(LiveJob):
         """Describe the query that turns watermarked requests into the result."""
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        """Describe the result query and the side output."""
-        return {
-            "result": self.result_writer(timely_requests(feed, self.wanted(), self.max_delay, self.rules)),
-            "set_aside": file_sink(untimely_rows(feed, self.max_delay), self.set_aside_path),
-        }
+        """Describe the result query and, if the job has one, the side output."""
+        writers = {"result": self.result_writer(timely_requests(feed, self.wanted(), self.max_delay, self.rules))}
+        if self.sets_aside:
+            writers["set_aside"] = file_sink(untimely_rows(feed, self.max_delay), self.set_aside_path)
+        return writers
 
 
 def interval(span: timedelta) -> str:

@@ -13,7 +13,7 @@ from edgetally.jobs.landing import LandingZone, sort_lines
 from edgetally.operators.materialize import cached
 from edgetally.operators.parsing import CORRUPT, KEPT, NO_REGION, drop_corrupt, parse_json_lines
 from edgetally.operators.rollup import ROLLUP_INPUTS
-from edgetally.schemas import ENRICHED_ROLLUP_SCHEMA
+from edgetally.schemas import ENRICHED_ROLLUP_SCHEMA, LONG, TEXT, struct_of
 from edgetally.sources.ledger import overwrite_partitions
 from edgetally.sources.storage import join_path, read_or_empty
 from edgetally.streaming.job import LiveJob, load_id, write_batch
@@ -32,6 +32,8 @@ class LiveRollup(LiveJob):
     dimension: DataFrame | None = None
     rules: RequestRules = DEFAULT_RULES
 
+    result_schema = ENRICHED_ROLLUP_SCHEMA
+
     @property
     def rollup(self) -> IncrementalRollup:
         """The table that the batches are merged into."""
@@ -42,10 +44,6 @@ class LiveRollup(LiveJob):
         logs = drop_corrupt(parse_json_lines(feed, ROLLUP_INPUTS)).select("dt", *ROLLUP_INPUTS)
         return {"result": logs.writeStream.foreachBatch(self._merge)}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Return the table with the daily job's columns."""
-        return self.rollup.read(spark).select(*ENRICHED_ROLLUP_SCHEMA.names)
-
     def _merge(self, logs: DataFrame, batch_id: int) -> None:
         self.rollup.merge(logs, load_id(batch_id), self.dimension)
 
@@ -54,6 +52,8 @@ class LiveRollup(LiveJob):
 class LiveLanding(LiveJob):
     """Lands a feed of raw lines in a typed table and a quarantine, with a health record per batch."""
 
+    result_schema = struct_of(dt=TEXT, outcome=TEXT, line_count=LONG, file_count=LONG, bytes_served=LONG)
+
     @property
     def zone(self) -> LandingZone:
         """The two tables. Each day in them has a folder per batch."""
@@ -82,11 +82,12 @@ class LiveLanding(LiveJob):
 
     def records(self, spark: SparkSession) -> DataFrame:
         """Return the health record of every finished batch."""
-        schema = ", ".join(f"{name} long" for name in ("batch_id", *_BATCH_COUNTS))
+        schema = struct_of(batch_id=LONG, **dict.fromkeys(_BATCH_COUNTS, LONG))
         return read_or_empty(spark, self.records_path, schema, "json")
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as lines:
-            overwrite_partitions(lines.withColumn("batch_id", F.lit(batch_id)), self.table_path, "dataset", "dt", "batch_id")
+            numbered = lines.withColumn("batch_id", F.lit(batch_id))
+            overwrite_partitions(numbered, self.table_path, "dataset", "dt", "batch_id")
             counts = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in _BATCH_COUNTS.items()]
             write_batch(lines.agg(*counts), self.records_path, batch_id, "json")
