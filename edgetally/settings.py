@@ -21,6 +21,7 @@ SETTINGS_VARIABLE = "PIPELINE_CONFIG"
 DEFAULT_APP_NAME = "edgetally"
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
+_LOCAL_SCHEME = re.compile(r"^file:(//)?")
 _SWITCH_WORDS = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
 
 
@@ -52,9 +53,8 @@ class JobSettings:
         _require_path("output", self.output_path)
         if self.record_path is not None:
             _require_path("health record", self.record_path)
-        table = self.output_path.rstrip("/") + "/"
         for path in (self.input_path, self.dimension_path, self.record_path):
-            if path and f"{path}/".startswith(table):
+            if path and _as_folder(path).startswith(_as_folder(self.output_path)):
                 raise SettingsError(f"{path} lies inside the output path, where a run would overwrite it")
 
 
@@ -65,7 +65,13 @@ def load_settings(path: str | os.PathLike | None = None, environ: Mapping[str, s
     defaults, which ``default_settings.yaml`` lists.
     """
     document = _read_document(path or environ.get(SETTINGS_VARIABLE))
+    try:
+        return _settings_from(document, environ)
+    except ValueError as error:
+        raise SettingsError(str(error)) from error
 
+
+def _settings_from(document: Mapping[str, Any], environ: Mapping[str, str]) -> JobSettings:
     def fill(text: Any) -> str:
         return _PLACEHOLDER.sub(lambda found: environ.get(found[1], found[0]), str(text))
 
@@ -102,17 +108,25 @@ def load_settings(path: str | os.PathLike | None = None, environ: Mapping[str, s
 
 
 def _read_document(path: str | os.PathLike | None) -> dict[str, Any]:
-    source = Path(path) if path else resources.files(__package__) / "default_settings.yaml"
+    packaged = resources.files(__package__) / "default_settings.yaml"
+    source = Path(_LOCAL_SCHEME.sub("", os.fspath(path))) if path else packaged
     is_json = source.name.endswith(".json")
     if not is_json and yaml is None:
         raise SettingsError("reading YAML settings needs PyYAML; install it or use a .json file")
-    text = source.read_text(encoding="utf-8")
+    try:
+        text = source.read_text(encoding="utf-8")
+    except OSError as error:
+        raise SettingsError(f"the settings file {source} cannot be read: {error.strerror}") from error
     document = json.loads(text) if is_json else yaml.safe_load(text)
     if not isinstance(document, dict):
         raise SettingsError(f"{source} does not hold a mapping of sections")
     return document
 
 
+def _as_folder(path: str) -> str:
+    return _LOCAL_SCHEME.sub("", path).rstrip("/") + "/"
+
+
 def _switch(word: str) -> bool:
     if word.lower() not in _SWITCH_WORDS:
         raise SettingsError(f"expected true or false, not {word!r}")

@@ -1,7 +1,10 @@
 """Comparing Spark results with DuckDB's and with expected rows."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -52,15 +55,23 @@ def assert_matches_sql(frame: DataFrame, warehouse: str, sql: str) -> None:
     assert_rows(_tuples(actual), _tuples(expected))
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    """Return what ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace("large_", "").split("[")[0].split("<")[0]) for field in table.schema]
+    """Return the names and types, without the time zones and list item names that the engines differ in."""
+    return [(field.name, re.match(r"(?:large_)?(\w+)", str(field.type))[1]) for field in table.schema]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[map(_naive, column.to_pylist()) for column in table.columns]))
 
 
-def _naive(value):
+def _naive(value: object) -> object:
     is_zoned = isinstance(value, datetime) and value.tzinfo
     return value.astimezone(timezone.utc).replace(tzinfo=None) if is_zoned else value
 
@@ -70,7 +81,7 @@ def _order(row: tuple) -> tuple:
     return exact, [value for value in row if isinstance(value, float)]
 
 
-def _is_close(one, other) -> bool:
+def _is_close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
