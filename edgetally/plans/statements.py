@@ -29,8 +29,12 @@ _VIEWS = (
 
 
 def statement(name: str, folder: Path = STATEMENTS) -> str:
-    """Return a statement together with the views that it needs, ready to run over the warehouse tables."""
-    body = _read(folder / f"{name}.sql")
+    """Return a statement, ready to run over the warehouse tables."""
+    return with_views(_read(folder / f"{name}.sql"))
+
+
+def with_views(body: str) -> str:
+    """Put the definitions of the shared views that a query reads in front of it."""
     definitions: list[str] = []
     for view in reversed(_VIEWS):
         if re.search(rf"\b(FROM|JOIN) {view}\b", " ".join([body, *definitions])):

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from edgetally.plans.statements import with_views
 from edgetally.sources.warehouse import TABLES, table_path
 
 
@@ -27,9 +28,9 @@ def connect(warehouse: str) -> duckdb.DuckDBPyConnection:
 
 
 def query(warehouse: str, sql: str) -> list[tuple]:
-    """Return the rows of a DuckDB query."""
+    """Return the rows of a DuckDB query, which may read the shared views."""
     with connect(warehouse) as connection:
-        return _tuples(pa.table(connection.sql(sql)))
+        return _tuples(pa.table(connection.sql(with_views(sql))))
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
