@@ -7,7 +7,7 @@ import os
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from edgetally.jobs.audit import audit_table
 from edgetally.jobs.daily import DailyJob, DayBackfill
@@ -46,7 +46,10 @@ class CheckFailed(Exception):
 
 def main(argv: Sequence[str] | None = None, environ: Mapping[str, str] = os.environ) -> int:
     """Run one command and return its exit code."""
-    arguments = _parser().parse_args(argv, argparse.Namespace(environ=environ))
+    words = list(sys.argv[1:] if argv is None else argv)
+    if not words or words[0].endswith((".yaml", ".yml", ".json")):
+        words.insert(0, "daily")
+    arguments = _parser().parse_args(words, argparse.Namespace(environ=environ))
     try:
         arguments.command(arguments)
     except (SettingsError, CheckFailed) as error:
@@ -119,8 +122,12 @@ def _worst_regions(arguments: argparse.Namespace) -> None:
 
 def _report(arguments: argparse.Namespace) -> None:
     """Run a named plan over a warehouse folder and store or preview its result."""
+    plan = PLANS[arguments.name]
+    options = {name: value for name in ("day", "cutoff") if (value := getattr(arguments, name))}
+    if unknown := sorted(options.keys() - inspect.signature(plan).parameters.keys()):
+        raise SettingsError(f"{arguments.name} does not take --{unknown[0]}")
     with job_session(DEFAULT_APP_NAME) as spark:
-        result = PLANS[arguments.name](spark, arguments.warehouse)
+        result = plan(spark, arguments.warehouse, **options)
         if arguments.output:
             result.write.save(arguments.output, arguments.format, arguments.mode)
         else:
@@ -145,10 +152,20 @@ def _stream(arguments: argparse.Namespace) -> None:
         job(arguments.output, **options).run(feed(spark, arguments.input, arguments.files_per_batch), every)
 
 
+def _heartbeat(arguments: argparse.Namespace) -> None:
+    """Tell the live jobs on a quiet delivery feed what time it is, so that they close their windows."""
+    with job_session(DEFAULT_APP_NAME) as spark:
+        feeds.send_heartbeat(spark, arguments.input, arguments.now or datetime.now(timezone.utc))
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog=DEFAULT_APP_NAME, description=__doc__)
-    parser.set_defaults(command=_daily, settings=None, run_id=None)
-    commands = parser.add_subparsers(title="commands (daily if none is given)", metavar="COMMAND")
+    commands = parser.add_subparsers(title="commands (daily if none is given)", metavar="COMMAND", required=True)
 
     def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -183,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     report = add("report", _report)
     report.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="see the reports command")
     report.add_argument("warehouse", help="folder with access_logs.parquet and the other tables")
+    report.add_argument("--day", help="YYYY-MM-DD, for the plans about one day")
+    report.add_argument("--cutoff", type=_instant, help="ISO-8601 instant up to which a model learns")
     report.add_argument("--output", help="where to store the whole result")
     report.add_argument("--format", default="parquet", help="format of the stored result")
     report.add_argument("--mode", default="error", choices=SAVE_MODES, help="what to do if the output exists")
@@ -195,4 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--dimension", help="the region dimension's JSON lines")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running (default: stop when caught up)")
     stream.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
+
+    heartbeat = add("heartbeat", _heartbeat)
+    heartbeat.add_argument("input", help="folder in which files arrive")
+    heartbeat.add_argument("--now", type=_instant, help="ISO-8601 instant (default: the current time)")
     return parser

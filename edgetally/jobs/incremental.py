@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.requests import DEFAULT_RULES, RequestRules
@@ -11,7 +11,7 @@ from edgetally.operators.regions import enrich
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import COUNTERS, summarize, summed, tally
 from edgetally.schemas import ENRICHED_ROLLUP_SCHEMA, TEXT, struct_of
-from edgetally.sources.ledger import apply_load
+from edgetally.sources.ledger import Ledger
 from edgetally.sources.storage import read_or_empty
 
 _TABLE_SCHEMA = struct_of(ENRICHED_ROLLUP_SCHEMA, first_load=TEXT, last_load=TEXT)
@@ -36,9 +36,12 @@ class IncrementalRollup:
         Load ids must sort in the order of the loads. Merging a load again changes nothing.
         """
         tallies = tally(normalize(logs, self.rules), REGION_DAY)
-        return apply_load(
-            tallies, load_id, self.ledger_path, self.table_path, lambda history: enrich(_fold(history), dimension)
-        )
+        entries = tallies.withColumns(dict.fromkeys(_load_range(), F.lit(load_id)))
+
+        def finish(merged: DataFrame) -> DataFrame:
+            return enrich(summarize(merged, REGION_DAY, **_load_range()), dimension)
+
+        return Ledger(self.ledger_path, _add_up).apply(entries, load_id, self.table_path, finish)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the table, with the first and last load that brought requests to each row."""
@@ -54,8 +57,10 @@ class IncrementalRollup:
         return self.read(spark).withColumn("merge_action", action)
 
 
-def _fold(history: DataFrame) -> DataFrame:
-    merged = history.groupBy(*REGION_DAY, "time_taken_ms").agg(
-        *summed(*COUNTERS), F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load")
-    )
-    return summarize(merged, REGION_DAY, first_load=F.min("first_load"), last_load=F.max("last_load"))
+def _add_up(entries: DataFrame) -> DataFrame:
+    loads = [aggregate.alias(name) for name, aggregate in _load_range().items()]
+    return entries.groupBy(*REGION_DAY, "time_taken_ms").agg(*summed(*COUNTERS), *loads)
+
+
+def _load_range() -> dict[str, Column]:
+    return {"first_load": F.min("first_load"), "last_load": F.max("last_load")}

@@ -52,7 +52,8 @@ def client_behaviour_clusters(requests: DataFrame, clusters: int = 5, seed: int
     stages = [
         VectorAssembler(inputCols=["volume", "cache_hit_ratio", "error_rate", "size"], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, predictionCol="cluster_id"),
+        # The block solver fails when there are fewer distinct points than clusters.
+        KMeans(k=clusters, seed=seed, tol=0.01, maxIter=50, solver="row", predictionCol="cluster_id"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*profiles.columns, "cluster_id")
 

@@ -1,34 +1,43 @@
 """Connected components and PageRank over edge lists with the columns ``source`` and ``target``.
 
-Every iteration is checkpointed, so plans stay small and a lost executor costs one step at most.
+Every iteration is stored in the shared folder, so plans stay small and a lost executor costs one
+step at most.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.operators.materialize import as_lookup, cached, checkpointed, measure
+from edgetally.operators.materialize import Size, as_lookup, checkpointed, measure, written
+from edgetally.schemas import LONG, struct_of
+
+# A task connects its edges this many Arrow batches at a time, a million edges by default.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with ``component``, some node of the same component.
 
-    In each step every node joins whichever of itself and its neighbours has the lowest hash, and
-    the graph is contracted to those leaders. Fresh hashes shrink any graph by a constant factor,
-    so even a long chain takes logarithmically many steps (randomised contraction: Bögeholz, Brand
-    and Todor, 2020). A hub's neighbours are only ever reduced by ``min``, never gathered.
+    In each step the edges are spread evenly over the tasks, a hub's included. Every node joins the
+    node with the lowest hash that some task finds it connected to, and the graph is contracted to
+    those leaders. Fresh hashes shrink any graph by a constant factor, so even a long chain takes
+    logarithmically many steps (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
     steps = []
     while True:
-        edges = checkpointed(_undirected(edges))
-        leaders = checkpointed(_leaders(edges, seed=len(steps)))
-        size = measure(leaders)
-        if not size.rows:
+        roots = checkpointed(_roots_within_tasks(_undirected(edges), seed=len(steps)))
+        if roots.isEmpty():
             break
+        leaders = written(roots.groupBy("node").agg(F.min_by("root", "root_hash").alias("leader")))
         steps.append(leaders)
-        lookup = as_lookup(leaders, size)
-        edges = _relabel(_relabel(edges, "source", lookup), "target", lookup)
+        lookup, stars = as_lookup(leaders, measure(leaders)), roots.select("node", "root").toDF("source", "target")
+        edges = _relabel(_relabel(stars, "source", lookup), "target", lookup)
 
-    labels = leaders
+    labels = steps.pop() if steps else roots.select("node", F.col("root").alias("leader"))
     for leaders in reversed(steps):
         labels = _relabel(leaders, "leader", labels)
     return labels.select("node", F.col("leader").alias("component"))
@@ -38,31 +47,26 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     """Score each ``node`` of a graph whose edges have a ``weight``, and give ``weight_in`` and ``weight_out``.
 
     Scores start out equal and always sum to 1. A node passes its score on in proportion to the
-    weights of its edges or, if it has none, evenly to all nodes.
+    weights of its edges or, if it has none, evenly to all nodes. Nodes are numbered first, so the
+    iterations move numbers and not names.
     """
     edges = checkpointed(edges)
-    nodes = checkpointed(_node_weights(edges))
+    nodes = checkpointed(_node_weights(edges).withColumn("number", F.monotonically_increasing_id()))
     size = measure(nodes)
     if not size.rows:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    senders = as_lookup(nodes.select(F.col("node").alias("source"), "weight_out"), size)
-    shares = edges.join(senders, "source").select(
-        "source", "target", (F.col("weight") / F.col("weight_out")).alias("share")
-    )
-    # A loop that carries nothing keeps nodes without incoming edges in every iteration's result.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    scores = nodes.select("node", F.lit(1 / size.rows).alias("score"))
-    with cached(shares.unionByName(loops)) as links:
-        for _ in range(iterations):
-            received = checkpointed(
-                links.join(as_lookup(scores.withColumnRenamed("node", "source"), size), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
-            )
-            unassigned = 1 - received.agg(F.sum("score")).first()[0]
-            scores = received.withColumn("score", F.col("score") + unassigned / size.rows)
-    return nodes.join(as_lookup(scores, size), "node")
+        return nodes.drop("number").withColumn("score", F.lit(0.0))
+
+    links, scores_size = written(_numbered_links(edges, nodes, size)), Size.of_numbers(size.rows, columns=2)
+    scores = nodes.select("number", F.lit(1 / size.rows).alias("score"))
+    for _ in range(iterations):
+        received = checkpointed(
+            links.join(as_lookup(scores.withColumnRenamed("number", "source"), scores_size), "source")
+            .groupBy(F.col("target").alias("number"))
+            .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
+        )
+        unassigned = 1 - received.agg(F.sum("score")).first()[0]
+        scores = received.withColumn("score", F.col("score") + unassigned / size.rows)
+    return nodes.join(as_lookup(scores, scores_size), "number").drop("number")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -71,17 +75,30 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(str(seed))).alias("hash"), F.col(name).alias("node"))
-
-    return (
-        edges.select(
-            F.explode(F.array("source", "target")).alias("node"),
-            F.least(ranked("source"), ranked("target")).alias("candidate"),
-        )
-        .groupBy("node")
-        .agg(F.min("candidate")["node"].alias("leader"))
+def _roots_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """Return each ``node`` of a task's edges with the ``root`` and ``root_hash`` of what they connect it to."""
+
+    # Defined here so that it travels with the task and executors need not have the library.
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays([batch["ends"].flatten() for batch in some]).dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([batch["hashes"].flatten() for batch in some])
+            by_hash = np.argsort(hashes)
+            pairs, parent = np.argsort(by_hash)[ends.indices].reshape(-1, 2), np.arange(len(hashes))
+            while len(pairs):
+                np.minimum.at(parent, pairs.max(axis=1), pairs.min(axis=1))
+                while (parent != parent[parent]).any():
+                    parent = parent[parent]
+                pairs = parent[pairs]
+                pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+            nodes = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "root": nodes.take(parent), "root_hash": hashes[by_hash][parent]})
+
+    node_type = edges.schema["source"].dataType
+    hashes = [F.xxhash64(end, F.lit(str(seed))) for end in edges.columns]
+    return edges.select(F.array(*edges.columns).alias("ends"), F.array(*hashes).alias("hashes")).mapInArrow(
+        find_roots, struct_of(node=node_type, root=node_type, root_hash=LONG)
     )
 
 
@@ -97,3 +114,17 @@ def _node_weights(edges: DataFrame) -> DataFrame:
         F.sum(F.col("weight") * F.col("is_target")).alias("weight_in"),
         F.sum(F.col("weight") * (1 - F.col("is_target"))).alias("weight_out"),
     )
+
+
+def _numbered_links(edges: DataFrame, nodes: DataFrame, size: Size) -> DataFrame:
+    """Return the ``share`` of its score that each numbered ``source`` passes to a ``target``."""
+    senders = nodes.select(F.col("node").alias("source"), F.col("number").alias("sender"), "weight_out")
+    receivers = nodes.select(F.col("node").alias("target"), F.col("number").alias("receiver"))
+    shares = (
+        edges.join(as_lookup(senders, size), "source")
+        .join(as_lookup(receivers, size), "target")
+        .select("sender", "receiver", F.col("weight") / F.col("weight_out"))
+    )
+    # A loop that carries nothing keeps a node without incoming edges in every iteration's result.
+    loops = nodes.where(F.col("weight_in") == 0).select("number", "number", F.lit(0.0))
+    return shares.union(loops).toDF("source", "target", "share")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from edgetally.sources.storage import shared_folder
+from edgetally.sources.storage import scratch_path, shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -22,6 +22,11 @@ class Size(NamedTuple):
     rows: int
     bytes: int
 
+    @classmethod
+    def of_numbers(cls, rows: int, columns: int) -> "Size":
+        """Return the size of counted rows that hold no text."""
+        return cls(rows, rows * columns * _BYTES_PER_VALUE)
+
     @property
     def is_broadcastable(self) -> bool:
         """Whether every executor can afford a copy."""
@@ -34,6 +39,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder as a Parquet table and read that back.
+
+    Unlike a checkpoint this also resets Spark's size estimate. Joins multiply estimates, so a loop
+    that joins a result with its own derivative would soon spend its time on huge numbers.
+    """
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors within the block. Lost parts are rebuilt from their lineage."""

@@ -12,20 +12,18 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.times import micros, micros_between, shifted, slot_number
 
-# A slice spans this many reaches by default, so a fifth of the rows are needed twice.
+# A slice spans this many reaches, so a fifth of the rows are needed twice.
 _REACHES_PER_SLICE = 5
 _BANDS_PER_DOUBLING = 64
 
 
-def in_time_slices(
-    rows: DataFrame, reach: timedelta, look_ahead: bool = False, reaches_per_slice: int = _REACHES_PER_SLICE
-) -> DataFrame:
+def in_time_slices(rows: DataFrame, reach: timedelta, look_ahead: bool = False) -> DataFrame:
     """Add ``time_slice``, so that a window over a key and slice sees ``reach`` back from each row.
 
     Rows near the end of a slice are repeated in the next one with ``is_context`` set. Callers
     drop those once their window is computed. ``look_ahead`` turns the direction around.
     """
-    width = reach * reaches_per_slice
+    width = reach * _REACHES_PER_SLICE
     home = slot_number("event_ts", width)
     needed_by = slot_number(shifted("event_ts", -reach if look_ahead else reach), width)
     slices = F.when(home == needed_by, F.array(home)).otherwise(F.array(home, needed_by))
@@ -42,12 +40,6 @@ def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def strictly_earlier(*keys: str) -> WindowSpec:
-    """Return the frame of a key's rows in the slice that lie before the current instant."""
-    by_time = Window.partitionBy(*keys, "time_slice").orderBy(F.unix_micros("event_ts"))
-    return by_time.rangeBetween(Window.unboundedPreceding, -1)
-
-
 def strictly_later(*keys: str) -> WindowSpec:
     """Return the frame of a key's rows in the slice that lie after the current instant.
 

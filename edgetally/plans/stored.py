@@ -10,6 +10,7 @@ from edgetally.jobs.incremental import IncrementalRollup
 from edgetally.jobs.landing import LandingZone
 from edgetally.operators import rollup
 from edgetally.operators.health import Run
+from edgetally.operators.materialize import written
 from edgetally.operators.regions import dedupe_dimension, enrich
 from edgetally.plans import rollups
 from edgetally.reports import sketches
@@ -98,21 +99,15 @@ def region_dimension_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_distinct_audience(spark: SparkSession, warehouse: str) -> DataFrame:
     """Estimated distinct clients and uris at four grains, from stored daily sketches."""
-    return sketches.audience_from_sketches(_round_trip(sketches.audience_sketches(load_requests(spark, warehouse))))
+    return sketches.audience_from_sketches(written(sketches.audience_sketches(load_requests(spark, warehouse))))
 
 
 def mergeable_latency_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
     """Weekly, regional and overall latency percentiles, from stored daily summaries."""
-    return sketches.percentiles_from_summaries(_round_trip(sketches.latency_summaries(load_requests(spark, warehouse))))
+    return sketches.percentiles_from_summaries(written(sketches.latency_summaries(load_requests(spark, warehouse))))
 
 
 def _store(table: DataFrame, layout: TableLayout = DEFAULT_LAYOUT) -> str:
     path = scratch_path(table.sparkSession, "rollup")
     write_table(table, path, layout)
     return path
-
-
-def _round_trip(summaries: DataFrame) -> DataFrame:
-    path = scratch_path(summaries.sparkSession, "summaries")
-    summaries.write.parquet(path)
-    return summaries.sparkSession.read.schema(summaries.schema).parquet(path)

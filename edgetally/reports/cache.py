@@ -24,16 +24,13 @@ from edgetally.operators.graphs import page_rank
 from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_known_day, with_valid_time
 from edgetally.operators.ordered import (
-    in_time_slices,
-    is_within,
     magnitude_band,
-    strictly_earlier,
     top_per_group,
     with_greatest_before,
     with_previous,
     with_totals_before,
-    without_context,
 )
+from edgetally.operators.repeats import repeated_misses
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import count_requests, summed
 
@@ -183,30 +180,21 @@ def avoidable_misses(requests: DataFrame, lifetime: timedelta = HOUR) -> DataFra
     """Count successful GETs that missed although the region had served the path within ``lifetime``.
 
     ``query_only_count`` are those that only a cache key without the query string would have saved.
+    A repeat of a uri is a repeat of its path too, so they are the difference of the two.
     """
-    is_miss, misses, avoidable = ~F.col("is_cache_hit"), F.col("misses"), F.col("path_was_served")
-    instants = (
-        with_valid_time(requests.where((F.col("method") == "GET") & (F.col("status") == 200) & F.isnotnull("uri")))
-        .groupBy("edge_region", "uri", "event_ts")
-        .agg(F.count_if(is_miss).alias("misses"), sum_where(is_miss, F.col("bytes")).alias("miss_bytes"))
-        .withColumn("path", uri_path("uri"))
-    )
-    served_before = {
-        f"{keys[-1]}_was_served": is_within(F.max("event_ts").over(strictly_earlier(*keys)), "event_ts", lifetime)
-        for keys in (["edge_region", "path"], ["edge_region", "path", "uri"])
-    }
+    cache_keys = F.posexplode(F.array(uri_path("uri"), "uri")).alias("with_query", "cache_key")
+    keyed = _cacheable(requests).select("*", cache_keys)
+    by_path, repeats = F.col("with_query") == 0, F.col("repeat_count")
     return (
-        in_time_slices(instants, lifetime, reaches_per_slice=2)
-        .withColumns(served_before)
-        .transform(without_context)
-        .where(misses > 0)
-        .groupBy("edge_region", utc_date("event_ts").alias("event_date"))
+        repeated_misses(keyed, ["edge_region", "with_query", "cache_key"], lifetime)
+        .groupBy("edge_region", "event_date")
         .agg(
-            F.sum(misses).alias("miss_count"),
-            sum_where(avoidable, misses).alias("avoidable_count"),
-            sum_where(avoidable, F.col("miss_bytes")).alias("avoidable_bytes"),
-            sum_where(avoidable & ~F.col("uri_was_served"), misses).alias("query_only_count"),
+            sum_where(by_path, F.col("miss_count")).alias("miss_count"),
+            sum_where(by_path, repeats).alias("avoidable_count"),
+            sum_where(by_path, F.col("repeat_bytes")).alias("avoidable_bytes"),
+            F.sum(F.when(by_path, repeats).otherwise(-repeats)).alias("query_only_count"),
         )
+        .where(F.col("miss_count") > 0)
     )
 
 
@@ -263,6 +251,11 @@ def prefetch_rank(requests: DataFrame, follow_within: timedelta = MINUTE, iterat
     )
 
 
+def _cacheable(requests: DataFrame) -> DataFrame:
+    is_whole_object = (F.col("method") == "GET") & (F.col("status") == 200) & F.isnotnull("uri")
+    return with_valid_time(requests.where(is_whole_object))
+
+
 def _served(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("uri").isNotNull() & F.col("status").between(200, 299))
 

@@ -80,11 +80,11 @@ def latency_distribution_shift(requests: DataFrame) -> DataFrame:
 
 def client_network_quality(requests: DataFrame) -> DataFrame:
     """Show what each /24 network gets from each region that serves it. Other addresses share a null network."""
-    keys = ["network", "edge_region"]
-    routed = requests.withColumn("network", ipv4_network(F.col("client_ip")))
-    clients = routed.groupBy(*keys).agg(F.count_distinct("client_ip").alias("client_count"))
+    keys, route = ["network", "edge_region"], [ipv4_network(F.col("client_ip")).alias("network"), "edge_region"]
+    visitors = requests.select("client_ip", "edge_region").distinct()
+    clients = visitors.groupBy(*route).agg(F.count("client_ip").alias("client_count"))
     # The client counts ride along as rows without a latency, which spares a join on a nullable key.
-    stacked = tally(routed, keys).unionByName(clients, allowMissingColumns=True)
+    stacked = tally(requests, route).unionByName(clients, allowMissingColumns=True)
     network_requests = F.sum("request_count").over(Window.partitionBy("network"))
     return summarize(stacked, keys, client_count=F.max("client_count")).select(
         *keys,

@@ -1,32 +1,82 @@
 """Keeping a day-partitioned table current from a series of loads, with each load counted once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.operators.materialize import cached
-from edgetally.sources.storage import day_folder, require_plain_name
+from edgetally.sources import storage
 
+# How the folders of a day begin. Each ends in a load id, which for a digest is the last that it covers.
+_LOAD = "load_id="
+_DIGEST = "digest_to="
 
-def apply_load(
-    entries: DataFrame, load_id: str, ledger_path: str, table_path: str, fold: Callable[[DataFrame], DataFrame]
-) -> list[str | None]:
-    """File a load's ``entries`` in the ledger and rebuild the days of the table that they touch.
 
-    The ledger has a folder per day and load, so repeating a load overwrites its own entries
-    instead of adding to them. ``fold`` turns all entries of the touched days, which carry their
-    ``load_id``, into table rows. The table itself is never read, so whatever a stop leaves
-    behind is repaired by applying the same load again. Returns the touched days.
+class _History(NamedTuple):
+    """The folders that together hold each of a day's loads once, and where their digest is due, if it is."""
+
+    folders: list[str]
+    next_digest: str | None
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The entries of all loads at ``path``, in a folder per day and load.
+
+    Repeating a load overwrites its own entries instead of adding to them. ``condense`` reduces
+    entries to fewer that stand for the same, with the same columns. After every ``loads_per_digest``
+    loads a day is condensed into a digest, so a feed with a load each minute does not read more
+    and more as the day goes on.
     """
-    with cached(entries.withColumn("load_id", F.lit(require_plain_name(load_id)))) as load:
-        overwrite_partitions(load, ledger_path, "dt", "load_id")
-        days = load.select("dt").distinct().collect()
-    if days:
-        reader = entries.sparkSession.read.schema(load.schema).option("basePath", ledger_path)
-        history = reader.parquet(*[day_folder(ledger_path, day.dt) for day in days])
-        overwrite_partitions(fold(history), table_path, "dt")
-    return [day.dt for day in days]
+
+    path: str
+    condense: Callable[[DataFrame], DataFrame]
+    loads_per_digest: int = 24
+
+    def apply(
+        self, entries: DataFrame, load_id: str, table_path: str, finish: Callable[[DataFrame], DataFrame]
+    ) -> list[str | None]:
+        """File a load's ``entries``, rebuild the days of the table that they touch and return those days.
+
+        ``finish`` turns the condensed entries of these days into table rows. The table itself is
+        never read, so whatever a stop leaves behind is repaired by applying the same load again.
+        """
+        spark = entries.sparkSession
+
+        def condensed(folders: Iterable[str]) -> DataFrame:
+            return self.condense(spark.read.schema(entries.schema).parquet(*folders))
+
+        place = {"day": F.nullif("dt", F.lit("")), "load_id": F.lit(storage.require_plain_name(load_id))}
+        with cached(entries.withColumns(place)) as load:
+            overwrite_partitions(load, self.path, *place)
+            days = [row.day for row in load.select("day").distinct().collect()]
+        folders = []
+        for history in (self._history(spark, day, load_id) for day in days):
+            if history.next_digest:
+                condensed(history.folders).write.parquet(history.next_digest, mode="overwrite")
+            folders += [history.next_digest] if history.next_digest else history.folders
+        if folders:
+            overwrite_partitions(finish(condensed(folders)), table_path, "dt")
+        return days
+
+    def _history(self, spark: SparkSession, day: str | None, load_id: str) -> _History:
+        root = storage.day_folder(self.path, day, column="day")
+        names = sorted({_LOAD + load_id, *storage.list_names(spark, root)})
+        loads, digests = (
+            {name.removeprefix(kind): storage.join_path(root, name) for name in names if name.startswith(kind)}
+            for kind in (_LOAD, _DIGEST)
+        )
+        folders, next_digest = list(loads.values()), storage.join_path(root, _DIGEST + max(loads))
+        if digests:
+            covered = max(digests)
+            # A digest that covers this load does not know its new entries.
+            if load_id <= covered or not storage.is_committed(spark, digests[covered]):
+                return _History(folders, next_digest)
+            folders = [digests[covered], *[folder for name, folder in loads.items() if name > covered]]
+        return _History(folders, next_digest if len(folders) > self.loads_per_digest else None)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:

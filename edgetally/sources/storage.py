@@ -28,9 +28,9 @@ def require_plain_name(name: str) -> str:
     return name
 
 
-def day_folder(root: str, day: str | None) -> str:
-    """Return the folder of one day in a table that is partitioned by ``dt`` first."""
-    return join_path(root, f"dt={day or _NULL_PARTITION}")
+def day_folder(root: str, day: str | None, column: str = "dt") -> str:
+    """Return the folder of one day in a table that is partitioned by that ``column`` first."""
+    return join_path(root, f"{column}={day or _NULL_PARTITION}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

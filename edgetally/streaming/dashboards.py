@@ -13,8 +13,7 @@ from edgetally.operators.materialize import cached
 from edgetally.operators.normalize import require_region, with_event_time
 from edgetally.operators.ordered import is_within, top_per_group
 from edgetally.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, struct_of
-from edgetally.sources.ledger import apply_load
-from edgetally.sources.storage import join_path
+from edgetally.sources.ledger import Ledger
 from edgetally.streaming.job import EventTimeJob, LiveJob, interval, load_id
 
 
@@ -44,7 +43,7 @@ class WindowHealth(EventTimeJob):
             requests.groupBy("edge_region", F.window("event_ts", interval(self.width)))
             .agg(
                 F.count("*").alias("request_count"),
-                F.sum("bytes").alias("bytes_served"),
+                F.sum(F.zeroifnull("bytes")).alias("bytes_served"),
                 F.count_if("is_cache_hit").alias("cache_hit_count"),
                 F.count_if("is_error").alias("error_count"),
                 F.percentile_approx("time_taken_ms", 0.95).cast("double").alias("latency_p95_ms"),
@@ -56,10 +55,10 @@ class WindowHealth(EventTimeJob):
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         def latest(revisions: DataFrame) -> DataFrame:
-            newest = top_per_group(revisions, ["edge_region", "window_start"], [F.desc("load_id")], 1, "age")
-            return newest.drop("age", "load_id")
+            return top_per_group(revisions, ["edge_region", "window_start"], [F.desc("revision")], 1, "age").drop("age")
 
-        apply_load(changed, load_id(batch_id), join_path(self.root, "ledger"), self.table_path, latest)
+        revised, ledger = changed.withColumn("revision", F.lit(batch_id).cast("long")), Ledger(self.ledger_path, latest)
+        ledger.apply(revised, load_id(batch_id), self.table_path, lambda windows: windows.drop("revision"))
 
 
 @dataclass(frozen=True)
@@ -89,12 +88,12 @@ class TopPaths(EventTimeJob):
         return counts.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        def overall_leaders(candidates: DataFrame) -> DataFrame:
-            latest = [F.max(name).alias(name) for name in ("request_count", "miss_count")]
-            return self._leaders(candidates.groupBy("dt", "hour_start", "path").agg(*latest))
+        def latest(candidates: DataFrame) -> DataFrame:
+            counts = [F.max(name).alias(name) for name in ("request_count", "miss_count")]
+            return candidates.groupBy("dt", "hour_start", "path").agg(*counts)
 
         entries = self._leaders(changed).drop("path_rank")
-        apply_load(entries, load_id(batch_id), join_path(self.root, "ledger"), self.table_path, overall_leaders)
+        Ledger(self.ledger_path, latest).apply(entries, load_id(batch_id), self.table_path, self._leaders)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["hour_start"], [F.desc("request_count"), "path"], self.limit, "path_rank")

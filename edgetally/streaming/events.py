@@ -118,7 +118,7 @@ class ClientSessions(EventTimeJob):
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.count("*").alias("request_count"),
-            F.sum("bytes").alias("bytes_served"),
+            F.sum(F.zeroifnull("bytes")).alias("bytes_served"),
             F.count_if("is_error").alias("error_count"),
         )
         return file_sink(sessions.drop("session_window"), self.table_path)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from edgetally.functions.requests import DEFAULT_RULES, RequestRules
 from edgetally.functions.times import HOUR, SECOND, micros, micros_between
-from edgetally.operators.normalize import annotate, with_event_time
+from edgetally.operators.normalize import flag_cache_hits, flag_errors, with_event_time
 from edgetally.schemas import DELIVERY_SCHEMA, FLAG, RAW_LINE_SCHEMA, struct_of
 
 MAX_DELAY = 2 * HOUR
@@ -65,10 +65,14 @@ def timely_requests(
     Whether a row is timely depends on the row alone and not on the batch it falls in. No timely
     row is ever behind the watermark, and a clock that runs ahead cannot push the watermark on.
     All other rows take part in it with their delivery time before they are dropped.
+
+    Requests get ``is_cache_hit`` and ``is_error``, and keep their logged values as they are.
     """
     counts = F.coalesce(_reason_to_set_aside(max_delay).isNull() & wanted, F.lit(False))
     return (
-        annotate(feed, rules)
+        with_event_time(feed)
+        .transform(flag_cache_hits, rules.hit_values)
+        .transform(flag_errors, rules.error_threshold)
         .withColumn("counts", counts)
         .withColumn("event_ts", F.when(F.col("counts"), F.col("event_ts")).otherwise(F.col("delivered_at")))
         .withWatermark("event_ts", f"{max_delay // SECOND + 1} seconds")

@@ -17,13 +17,15 @@ from edgetally.session import session_settings
 from edgetally.sources.storage import join_path, read_or_empty
 from edgetally.streaming.feeds import MAX_DELAY, timely_requests, untimely_rows
 
-# Used unless the session says otherwise. State is kept off the heap, and a busy client's
-# requests are merged into sessions before they are shuffled to the one task that owns it.
+# Used unless the session says otherwise. State is kept off the heap and its rows are not counted,
+# which would cost a lookup per write. A busy client's requests are merged into sessions before
+# they are shuffled to the one task that owns it.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
 }
 
@@ -41,6 +43,11 @@ class LiveJob(ABC):
         """Where the job's result lies."""
         return join_path(self.root, "table")
 
+    @property
+    def ledger_path(self) -> str:
+        """Where a job that revises its table keeps what each batch contributed."""
+        return join_path(self.root, "ledger")
+
     @abstractmethod
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """Describe the job's queries, each under the name of its checkpoint."""

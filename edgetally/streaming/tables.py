@@ -37,7 +37,7 @@ class LiveRollup(LiveJob):
     @property
     def rollup(self) -> IncrementalRollup:
         """The table that the batches are merged into."""
-        return IncrementalRollup(self.table_path, join_path(self.root, "ledger"), self.rules)
+        return IncrementalRollup(self.table_path, self.ledger_path, self.rules)
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """Parse the lines and merge every batch."""

@@ -90,6 +90,12 @@ def test_copies_are_dropped_within_and_across_batches(root, deliver):
     assert second.count() == 6
 
 
+def test_requests_are_passed_on_with_their_missing_values(root, deliver):
+    gaps = dict.fromkeys(["client_ip", "uri", "status", "bytes"])
+    passed = deliver(RequestDedup(root), request(request_id="x", **gaps), request(**gaps))
+    assert rows(passed, *gaps) == [(None,) * 4] * 2
+
+
 def test_a_straggler_joins_two_open_sessions(root, deliver):
     job = ClientSessions(root)
     assert deliver(job, request(0), request(HOUR, status=404), request(HOUR, client_ip=None)).isEmpty()
