@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from edgetally.functions.numbers import share, sum_where
 from edgetally.functions.times import MINUTE, slot_number
 from edgetally.functions.uris import file_type, uri_path
-from edgetally.operators.materialize import checkpointed
+from edgetally.operators.materialize import broadcast_if_small, checkpointed
 from edgetally.operators.normalize import with_valid_time
-from edgetally.operators.tally import summed
+from edgetally.operators.rollup import REGION_DAY
+from edgetally.operators.tally import COUNTERS, summarize, summed, tally
+from edgetally.schemas import ROLLUP_SCHEMA
+
+ORDINARY = "ordinary"
 
 # Statuses that tell a client that it asked for something that is not there, or not for it.
 _REFUSALS = (400, 401, 403, 404, 405, 410)
@@ -115,11 +119,30 @@ def abusive_client_scores(requests: DataFrame, levels: AbuseLevels = DEFAULT_ABU
             "peak_per_minute",
             *[score.alias(f"{kind}_score") for kind, score in scores.items()],
             likeliest["score"].alias("abuse_score"),
-            F.when(likeliest["score"] >= 0.5, likeliest["kind"]).otherwise("ordinary").alias("verdict"),
+            F.when(likeliest["score"] >= 0.5, likeliest["kind"]).otherwise(ORDINARY).alias("verdict"),
         )
     )
 
 
+def health_without_abusers(requests: DataFrame, levels: AbuseLevels = DEFAULT_ABUSE_LEVELS) -> DataFrame:
+    """Give the rollup's measures as ordinary clients saw them, with the requests and errors left out.
+
+    A scanner's thousands of 404s say nothing about a region's health, yet they burn its error budget.
+    """
+    verdicts = abusive_client_scores(requests, levels).select("client_ip", "verdict")
+    judged = requests.join(broadcast_if_small(verdicts.where(F.col("verdict") != ORDINARY)), "client_ip", "left")
+    is_abusive = F.col("is_abusive")
+    left_out = {"abusive_requests": "request_count", "abusive_errors": "error_count"}
+    tallies = tally(judged, [*REGION_DAY, F.isnotnull("verdict").alias("is_abusive")]).select(
+        *REGION_DAY,
+        F.when(~is_abusive, F.col("time_taken_ms")).alias("time_taken_ms"),
+        *[F.when(~is_abusive, F.col(name)).otherwise(0).alias(name) for name in COUNTERS],
+        *[F.when(is_abusive, F.col(counter)).otherwise(0).alias(name) for name, counter in left_out.items()],
+    )
+    health = summarize(tallies, REGION_DAY, **{name: F.sum(name) for name in left_out})
+    return health.select(*ROLLUP_SCHEMA.names, *left_out)
+
+
 def _evidence(amount: Column, level: float) -> Column:
     """Map an amount to 0..1, rising steeply through 0.5 at ``level``."""
     odds = F.pow(amount / level, 2)

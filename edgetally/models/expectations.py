@@ -112,6 +112,27 @@ def expected_cache_hits(requests: DataFrame, cutoff: datetime) -> DataFrame:
     return CacheHitModel.fit(earlier).predict(observed)
 
 
+def unexpected_misses(requests: DataFrame, cutoff: datetime, min_surprise: float = 3.0) -> DataFrame:
+    """List the paths that missed the cache from ``cutoff`` on far more often than content like them used to.
+
+    ``surprise`` is the excess in standard deviations. One miss is added to the variance, so that
+    a path with a single unlucky request does not stand out.
+    """
+    count, chance = F.col("request_count"), F.col("hit_probability")
+    misses, expected = F.sum(count - F.col("cache_hit_count")), F.sum(count * (1 - chance))
+    return (
+        expected_cache_hits(requests.where(F.col("uri").isNotNull()), cutoff)
+        .groupBy(uri_path("uri").alias("path"))
+        .agg(
+            F.sum(count).alias("request_count"),
+            misses.alias("miss_count"),
+            expected.alias("expected_misses"),
+            ((misses - expected) / F.sqrt(F.sum(count * chance * (1 - chance)) + 1)).alias("surprise"),
+        )
+        .where(F.col("surprise") >= min_surprise)
+    )
+
+
 def expected_latencies(requests: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn before ``cutoff``, and set the prediction beside the latency of each later request."""
     earlier, later = _split(requests.where(F.col("time_taken_ms") >= 0), cutoff)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.uris import uri_path
-from edgetally.operators.materialize import broadcast_if_small, checkpointed
+from edgetally.operators.materialize import broadcast_if_small, checkpointed, written
 from edgetally.operators.tally import merge_tallies, summarize, tally
 from edgetally.schemas import ROLLUP_SCHEMA
 
@@ -35,27 +35,21 @@ def path_shape(path: Column) -> Column:
 def learn_templates(shapes: DataFrame, min_variants: int = 12) -> DataFrame:
     """Map each distinct ``shape`` to its ``template``.
 
-    A segment is a wildcard if ``min_variants`` shapes are equal apart from that segment. A wildcard
-    can make further shapes look alike, so this is repeated until none is found.
+    A segment is a wildcard if ``min_variants`` shapes are equal apart from that segment. Two are
+    enough in a folder that is already known to hold names. A wildcard can make further shapes look
+    alike, so this is repeated until none is found.
     """
-    mapping = checkpointed(shapes.select("shape").dropna().distinct().withColumn("template", F.col("shape")))
-    while True:
-        variable = checkpointed(
-            _segment_contexts(mapping.select("template").distinct())
-            .groupBy("context")
-            .agg(F.count("*").alias("variants"), F.bool_or(F.col("segment") == WILDCARD).alias("is_known"))
-            .where((F.col("variants") >= min_variants) | (F.col("is_known") & (F.col("variants") > 1)))
-        )
-        if variable.isEmpty():
-            return mapping
+    mapping = written(shapes.select("shape").dropna().distinct().withColumn("template", F.col("shape")))
+    while not (variable := checkpointed(_variable_contexts(mapping, min_variants))).isEmpty():
         widest = F.max(F.when(F.col("variants").isNotNull(), F.struct("variants", "position")))["position"]
-        mapping = checkpointed(
+        mapping = written(
             _segment_contexts(mapping)
             .join(variable, "context", "left")
             .groupBy("shape", "template")
             .agg(widest.alias("position"))
             .select("shape", _blanked(F.col("template"), F.col("position")).alias("template"))
         )
+    return mapping
 
 
 def uri_template_health(requests: DataFrame, min_variants: int = 12) -> DataFrame:
@@ -65,6 +59,24 @@ def uri_template_health(requests: DataFrame, min_variants: int = 12) -> DataFram
     return summarize(merge_tallies(templated, ["template"]), ["template"]).select("template", *ROLLUP_SCHEMA.names[2:])
 
 
+def _variable_contexts(mapping: DataFrame, min_variants: int) -> DataFrame:
+    """Return each ``context`` in which a segment is to become a wildcard, with its number of ``variants``."""
+    position, variants = F.col("position"), F.col("variants")
+    # Anything at all is asked for at the top of a site, so there a wildcard only vouches for its own context.
+    folder = F.when(position > 1, F.xxhash64(F.slice(F.split("template", "/"), 1, position)))
+    segments = _segment_contexts(mapping.select("template").distinct())
+    segments = segments.withColumn("folder", F.coalesce(folder, "context"))
+    known = segments.where(F.col("segment") == WILDCARD).select("folder", F.lit(2).alias("enough")).distinct()
+    return (
+        segments.groupBy("folder", "context")
+        .agg(F.count("*").alias("variants"))
+        .where(variants > 1)
+        .join(known, "folder", "left")
+        .where(variants >= F.coalesce("enough", F.lit(min_variants)))
+        .select("context", variants)
+    )
+
+
 def _segment_contexts(templates: DataFrame) -> DataFrame:
     """Return a row per segment with its ``context``: a hash of all that surrounds it."""
     segments = templates.select("*", F.posexplode(F.split("template", "/")).alias("position", "segment"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from edgetally.functions.evaluation import evaluated_once
 from edgetally.schemas import FLAG, LOG_FIELDS, LOG_SCHEMA, NUMERIC_FIELDS, TEXT, struct_of
@@ -64,6 +64,13 @@ def split_csv_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, *[f"_parsed.{name}" for name in LOG_FIELDS])
 
 
+def with_json_keys(lines: DataFrame) -> DataFrame:
+    """Keep the rows whose ``line`` is one JSON object, mistyped or not, and add its sorted top-level ``keys``."""
+    record, is_object = _sole_object(F.col("_parsed"))
+    parsed = lines.withColumn("_parsed", _in_envelope(F.col("line"), MapType(TEXT, TEXT)))
+    return parsed.where(is_object).select(*lines.columns, F.sort_array(F.map_keys(record)).alias("keys"))
+
+
 def outcome_of(edge_region: Column) -> Column:
     """Return the outcome of a request that was read without trouble."""
     return F.when(edge_region.isNull(), NO_REGION).otherwise(KEPT)
@@ -119,7 +126,7 @@ def _csv_record(schema: StructType) -> Column:
     return evaluated_once(F.from_csv(F.when(fits_buffer, F.col("line")), ddl, _QUOTED_CSV))
 
 
-def _in_envelope(line: Column, schema: StructType) -> Column:
+def _in_envelope(line: Column, schema: StructType | MapType) -> Column:
     """Parse the line as the only element of an array inside a larger object.
 
     On its own, ``from_json`` stops at the first closing brace and ignores whatever follows, so

@@ -25,6 +25,11 @@ def cache_hit_model(spark: SparkSession, warehouse: str, cutoff: datetime = _LEA
     return expectations.expected_cache_hits(load_requests(spark, warehouse), cutoff)
 
 
+def unexpected_misses(spark: SparkSession, warehouse: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
+    """Paths that miss the cache from ``cutoff`` on far more often than similar content did before it."""
+    return expectations.unexpected_misses(load_requests(spark, warehouse), cutoff)
+
+
 def expected_latency_model(spark: SparkSession, warehouse: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
     """The latencies from ``cutoff`` on, beside those that were learnt to be usual before it."""
     return expectations.expected_latencies(load_requests(spark, warehouse), cutoff)
@@ -45,6 +50,11 @@ def abusive_client_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return client_types.abusive_client_scores(load_requests(spark, warehouse))
 
 
+def health_without_abusers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The region-day measures without the traffic of scanners, scrapers and flooders."""
+    return client_types.health_without_abusers(load_requests(spark, warehouse))
+
+
 def uri_template_health(spark: SparkSession, warehouse: str) -> DataFrame:
     """Cache, error and latency measures per route template learnt from the uris."""
     return uri_templates.uri_template_health(load_requests(spark, warehouse))

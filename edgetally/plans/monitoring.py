@@ -16,6 +16,11 @@ def field_quality_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     return quality.field_quality_profile(load(spark, warehouse, "access_logs"))
 
 
+def log_key_drift(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The keys in each day's raw JSON lines, to notice when the log format changes."""
+    return quality.log_key_drift(load(spark, warehouse, "access_log_lines"))
+
+
 def region_coverage_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Logged regions that the dimension lacks, entries without traffic, and likely misspellings."""
     return quality.region_coverage_audit(load(spark, warehouse, "access_logs"), load(spark, warehouse, "edge_regions"))
@@ -81,6 +86,11 @@ def error_patterns(spark: SparkSession, warehouse: str) -> DataFrame:
     return reliability.error_patterns(load_requests(spark, warehouse))
 
 
+def broken_paths(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Paths that used to be served and are still asked for, but are no longer found."""
+    return reliability.broken_paths(load_requests(spark, warehouse))
+
+
 def region_error_correlation(spark: SparkSession, warehouse: str) -> DataFrame:
     """How closely the hourly error rates of two regions move together."""
     return reliability.region_error_correlation(load_requests(spark, warehouse))

@@ -4,7 +4,8 @@ WITH slots AS (
 ), rates AS (
     SELECT slots.*, coalesce(sum(bytes), 0) * 8 / 300 / 1e6 AS mbps
     FROM slots
-    LEFT JOIN timed_requests AS r ON r.edge_region = slots.edge_region AND time_bucket(INTERVAL 5 MINUTE, event_ts) = slot
+    LEFT JOIN timed_requests AS r
+        ON r.edge_region = slots.edge_region AND time_bucket(INTERVAL 5 MINUTE, event_ts) = slot
     GROUP BY ALL
 )
 SELECT

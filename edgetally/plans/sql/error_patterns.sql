@@ -1,5 +1,6 @@
 WITH patterns AS (
-    SELECT edge_region, dt, method, client_ip, path, count(*) AS request_count, count(*) FILTER (is_error) AS error_count,
+    SELECT edge_region, dt, method, client_ip, path,
+        count(*) AS request_count, count(*) FILTER (is_error) AS error_count,
         5 - bit_count(grouping(edge_region, dt, method, client_ip, path)) AS size,
         (SELECT count(*) FROM requests) AS all_requests,
         (SELECT count(*) FROM requests WHERE is_error) AS all_errors

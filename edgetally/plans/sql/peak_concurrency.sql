@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT edge_region, unnest([event_ts, event_ts + to_milliseconds(time_taken_ms)]) AS instant, unnest([1, -1]) AS change
+    SELECT edge_region, unnest([event_ts, event_ts + to_milliseconds(time_taken_ms)]) AS instant,
+        unnest([1, -1]) AS change
     FROM timed_requests
     WHERE time_taken_ms > 0
 )

@@ -5,7 +5,8 @@ WITH mistyped AS (
 ), coerced AS (
     SELECT *, list_transform(['status', 'bytes', 'time_taken_ms'], lambda field: CASE
         WHEN regexp_full_match(document ->> field, ' *[+-]?\d+ *') THEN TRY_CAST(trim(document ->> field) AS BIGINT)
-        WHEN json_type(document, field) = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(document ->> field AS DOUBLE)) AS BIGINT)
+        WHEN json_type(document, field) = 'DOUBLE'
+            THEN TRY_CAST(trunc(TRY_CAST(document ->> field AS DOUBLE)) AS BIGINT)
     END) AS numbers
     FROM mistyped
     WHERE json_type(document) = 'OBJECT'

@@ -1,4 +1,5 @@
-SELECT edge_region, dt, active_days, request_count, client_count, bytes_served, cache_hit_ratio, error_rate, latency_p95_ms
+SELECT edge_region, dt, active_days, request_count, client_count,
+    bytes_served, cache_hit_ratio, error_rate, latency_p95_ms
 FROM (
     SELECT ends.edge_region, ends.dt,
         count(DISTINCT requests.dt)::INTEGER AS active_days, count(DISTINCT client_ip) AS client_count, $measures

@@ -101,6 +101,11 @@ def avoidable_misses(spark: SparkSession, warehouse: str) -> DataFrame:
     return cache.avoidable_misses(load_requests(spark, warehouse))
 
 
+def parent_cache_savings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The origin fetches and bytes that a parent cache per tier would save each day."""
+    return cache.parent_cache_savings(load_requests(spark, warehouse), load(spark, warehouse, "edge_regions"))
+
+
 def hit_ratio_change_attribution(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each day's change in the overall hit ratio, explained region by region."""
     return cache.hit_ratio_change_attribution(load_requests(spark, warehouse))
@@ -136,6 +141,11 @@ def playback_quality(spark: SparkSession, warehouse: str) -> DataFrame:
     return clients.playback_quality(load_requests(spark, warehouse))
 
 
+def video_startup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How long videos take to start in each region, and how many starts are abandoned."""
+    return clients.video_startup(load_requests(spark, warehouse))
+
+
 def shared_token_groups(spark: SparkSession, warehouse: str) -> DataFrame:
     """Groups of clients that are linked through shared signed-link tokens."""
     return clients.shared_token_groups(load_requests(spark, warehouse))

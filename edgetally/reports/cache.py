@@ -30,6 +30,7 @@ from edgetally.operators.ordered import (
     with_previous,
     with_totals_before,
 )
+from edgetally.operators.regions import enrich
 from edgetally.operators.repeats import repeated_misses
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import count_requests, summed
@@ -198,6 +199,25 @@ def avoidable_misses(requests: DataFrame, lifetime: timedelta = HOUR) -> DataFra
     )
 
 
+def parent_cache_savings(requests: DataFrame, dimension: DataFrame, lifetime: timedelta = HOUR) -> DataFrame:
+    """Count per tier and date the origin fetches that one parent cache behind the tier's regions would save.
+
+    A parent sees only their misses, and keeps a uri for ``lifetime`` after its last use. Regions
+    without a tier are taken to share a parent too.
+    """
+    fetches = enrich(_cacheable(requests.where(~F.col("is_cache_hit"))), dimension, "broadcast")
+    return (
+        repeated_misses(fetches, ["region_tier", "uri"], lifetime)
+        .groupBy("region_tier", "event_date")
+        .agg(
+            *summed("miss_count", "miss_bytes"),
+            F.sum("repeat_count").alias("saved_count"),
+            F.sum("repeat_bytes").alias("saved_bytes"),
+        )
+        .withColumn("saved_share", share("saved_count", "miss_count"))
+    )
+
+
 def hit_ratio_change_attribution(requests: DataFrame) -> DataFrame:
     """Split each day's change in the overall hit ratio into two effects per region, which add up to it.
 

@@ -5,25 +5,36 @@ requests of a client: copies are merged first, and the rest is cut into slices o
 """
 
 from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import sum_where
 from edgetally.functions.requests import is_success
-from edgetally.functions.times import MINUTE, micros, seconds_between, slot_number, utc_date
+from edgetally.functions.times import (
+    MINUTE,
+    end_of_request,
+    micros,
+    micros_between,
+    seconds_between,
+    slot_number,
+    utc_date,
+)
 from edgetally.functions.uris import query_parameter
 from edgetally.operators.graphs import connected_components
 from edgetally.operators.materialize import broadcast_if_small, checkpointed
 from edgetally.operators.normalize import with_valid_time
 from edgetally.operators.ordered import in_time_slices, is_within, strictly_later, with_previous, without_context
-from edgetally.operators.tally import count_requests, summed
+from edgetally.operators.tally import count_requests, latency_at, summed, with_latency_ranks
 
 SESSION_GAP = 30 * MINUTE
 RETRY_WITHIN = MINUTE
 
 # A video segment: /<service>/<title>/<picture height>p/<name>.ts
 _SEGMENT_URI = r"^/(?:vod|live)/[^/]+/\d{1,4}p/[^/]+\.ts\z"
+# What a player fetches first: /<service>/<title>/master.m3u8
+_PLAYLIST_URI = r"^/(?:vod|live)/[^/]+/master\.m3u8(?:\?|\z)"
 
 
 def client_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -160,6 +171,45 @@ def playback_quality(requests: DataFrame, switch_within: timedelta = MINUTE) ->
     )
 
 
+def video_startup(requests: DataFrame, patience: timedelta = MINUTE) -> DataFrame:
+    """Report per region and date how long viewers waited from a title's master playlist to a first segment.
+
+    A start is abandoned if no later segment of that title had fully arrived within ``patience``,
+    from whichever region. The percentiles are over the other starts, in whole milliseconds.
+    """
+    uri, starts = F.col("uri"), F.col("request_count")
+    is_segment = uri.rlike(_SEGMENT_URI) & is_success(F.col("status"))
+    instants = (
+        _by_known_clients(requests.where(uri.rlike(_PLAYLIST_URI) | is_segment))
+        .withColumns({"is_segment": is_segment, "duration": F.greatest("time_taken_ms", F.lit(0))})
+        .groupBy("client_ip", F.substring_index(uri, "/", 3).alias("title"), "event_ts", "edge_region")
+        .agg(
+            F.count_if(~F.col("is_segment")).alias("request_count"),
+            F.min(F.when(F.col("is_segment"), end_of_request("event_ts", "duration"))).alias("arrived"),
+        )
+    )
+    waited_ms = F.floor(micros_between("event_ts", "playing") / 1000)
+    keys = ["edge_region", "event_date"]
+    waits = (
+        in_time_slices(instants, patience, look_ahead=True)
+        .withColumn("playing", F.min("arrived").over(strictly_later("client_ip", "title")))
+        .transform(without_context)
+        .where(starts > 0)
+        .withColumn("event_date", utc_date("event_ts"))
+        .groupBy(*keys, F.when(is_within("event_ts", "playing", patience), waited_ms).alias("time_taken_ms"))
+        .agg(*summed("request_count"))
+    )
+    return (
+        with_latency_ranks(waits, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum(starts).alias("start_count"),
+            sum_where(F.isnull("time_taken_ms"), starts).alias("abandoned_count"),
+            *[latency_at(Fraction(percent, 100)).alias(f"startup_p{percent}_ms") for percent in (50, 95)],
+        )
+    )
+
+
 def shared_token_groups(requests: DataFrame, parameter: str = "token") -> DataFrame:
     """Group the clients that chains of shared signed-link tokens connect. A large group means a leaked link.
 

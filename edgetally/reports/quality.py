@@ -25,7 +25,7 @@ from edgetally.operators.duplicates import drop_redeliveries
 from edgetally.operators.materialize import broadcast_if_small, checkpointed
 from edgetally.operators.normalize import normalize, require_region, with_valid_time
 from edgetally.operators.ordered import earlier_rows, holder_of_rank, magnitude_band, with_totals_before
-from edgetally.operators.parsing import CORRUPT, KEPT, NO_REGION, parse_json_lines
+from edgetally.operators.parsing import CORRUPT, KEPT, NO_REGION, parse_json_lines, with_json_keys
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.schemas import LOG_FIELDS
 
@@ -71,6 +71,24 @@ def field_quality_profile(logs: DataFrame) -> DataFrame:
     )
 
 
+def log_key_drift(lines: DataFrame) -> DataFrame:
+    """Give the share of each day's JSON objects that hold each top-level key.
+
+    The fixed schema silently skips a key that it does not know and reads a missing one as null, so
+    this is where a changed log format shows.
+    """
+    layouts = checkpointed(with_json_keys(lines).groupBy("dt", "keys").count())
+    days = layouts.groupBy(F.col("dt").alias("day")).agg(F.sum("count").alias("object_count"))
+    return (
+        layouts.withColumn("key", F.explode(F.array_distinct("keys")))
+        .groupBy("dt", "key")
+        .agg(F.col("key").isin(*LOG_FIELDS).alias("is_log_field"), F.sum("count").alias("line_count"))
+        .join(days, F.col("dt").eqNullSafe(F.col("day")))
+        .withColumn("line_share", share("line_count", "object_count"))
+        .drop(*days.columns)
+    )
+
+
 def region_coverage_audit(logs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Compare the logged region codes with the dimension's, and guess what a misspelled code meant."""
     code = F.col("edge_region")

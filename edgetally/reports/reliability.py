@@ -20,6 +20,8 @@ from edgetally.operators.tally import count_requests, summed, with_ratios
 ERROR_BUDGET = Fraction(5, 100)
 
 _PATTERN_ATTRIBUTES = ("edge_region", "dt", "method", "client_ip", "path")
+# The statuses "not found" and "gone".
+_NOT_FOUND = (404, 410)
 
 
 def status_breakdown(requests: DataFrame) -> DataFrame:
@@ -150,6 +152,29 @@ def error_patterns(
     )
 
 
+def broken_paths(requests: DataFrame, min_requests: int = 2) -> DataFrame:
+    """Find the paths that were served once, and have only been "not found" since: removed or lost content.
+
+    Paths that never worked are left out, because those are mostly the guesses of scanners.
+    """
+    is_missing, is_served = F.col("status").isin(*_NOT_FOUND), F.col("status").between(200, 299)
+    answers = with_valid_time(requests.where(F.isnotnull("uri") & (is_missing | is_served)))
+    answers = answers.withColumn("path", uri_path("uri"))
+    suspects = (
+        answers.groupBy("path")
+        .agg(F.max(F.when(is_served, F.col("event_ts"))).alias("last_served"), F.max("event_ts").alias("last_missing"))
+        .where(F.col("last_missing") > F.col("last_served"))
+    )
+    return (
+        answers.where(is_missing)
+        .join(broadcast_if_small(suspects), "path")
+        .where(F.col("event_ts") > F.col("last_served"))
+        .groupBy(*suspects.columns)
+        .agg(F.count("*").alias("missing_count"), F.count_distinct("client_ip").alias("affected_clients"))
+        .where(F.col("missing_count") >= min_requests)
+    )
+
+
 def region_error_correlation(requests: DataFrame, min_shared_hours: int = 3) -> DataFrame:
     """Correlate the hourly error rates of every two regions over the hours in which both had traffic."""
     series = (

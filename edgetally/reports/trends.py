@@ -8,7 +8,7 @@ from edgetally.operators.grains import in_grains
 from edgetally.operators.normalize import with_known_day, with_valid_time
 from edgetally.operators.regions import enrich
 from edgetally.operators.rollup import REGION_DAY
-from edgetally.operators.tally import COUNTERS, count_requests, merge_tallies, summarize, tally, with_ratios
+from edgetally.operators.tally import COUNTERS, count_requests, merge_tallies, summarize, summed, tally, with_ratios
 
 _HEALTH = ("request_count", "bytes_served", "cache_hit_ratio", "error_rate", "latency_p95_ms")
 
@@ -77,32 +77,24 @@ def week_over_week(requests: DataFrame) -> DataFrame:
 def trailing_week_health(requests: DataFrame) -> DataFrame:
     """Give each region-day the measures and the exact audience of the seven days that end with it.
 
-    Requests are reduced to daily tallies, and to the days on which each client was seen, before
-    anything is repeated for the seven weeks that a day belongs to.
+    Requests are reduced to daily tallies and daily counts of clients before anything is repeated
+    for the seven weeks that a day belongs to. A week's ``ages`` has a bit set for each of its days
+    with traffic, the lowest for its last day.
     """
-    keys = ["edge_region", "last_day"]
-    dated = with_known_day(requests).withColumn("day", day_number(F.col("dt")))
+    keys, dated = ["edge_region", "last_day"], with_known_day(requests)
     weeks = (
-        tally(dated, ["edge_region", "day"])
+        tally(dated, REGION_DAY)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .withColumn("last_day", F.col("day") + F.col("age"))
+        .groupBy("edge_region", (day_number(F.col("dt")) + F.col("age")).alias("last_day"), "time_taken_ms")
+        .agg(*summed(*COUNTERS), F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("age"))).alias("ages"))
     )
-    health = summarize(weeks, keys, ages=F.collect_set("age")).where(F.array_contains("ages", 0))
-    weeks_seen = F.array_distinct(F.flatten(F.transform("days", lambda day: F.sequence(day, day + 6))))
-    audience = (
-        dated.where(F.col("client_ip").isNotNull())
-        .groupBy("edge_region", "client_ip")
-        .agg(F.collect_set("day").alias("days"))
-        .select("edge_region", F.explode(weeks_seen).alias("last_day"))
-        .groupBy(*keys)
-        .count()
-    )
-    return health.join(audience, keys, "left").select(
+    health = summarize(weeks, keys, ages=F.bit_or("ages")).where(F.bit_get("ages", F.lit(0)) == 1)
+    return health.join(_weekly_audience(dated), keys, "left").select(
         "edge_region",
         day_text(F.col("last_day")).alias("dt"),
-        F.size("ages").alias("active_days"),
+        F.bit_count("ages").alias("active_days"),
         "request_count",
-        F.zeroifnull("count").alias("client_count"),
+        F.zeroifnull("client_count").alias("client_count"),
         *_HEALTH[1:],
     )
 
@@ -133,3 +125,24 @@ def region_day_anomalies(requests: DataFrame, score_limit: float = 3.5) -> DataF
 
 def _region_days(requests: DataFrame) -> DataFrame:
     return with_ratios(count_requests(with_known_day(requests), REGION_DAY))
+
+
+def _weekly_audience(requests: DataFrame) -> DataFrame:
+    """Count a region's distinct clients in the week up to each ``last_day``.
+
+    A client's visit counts for seven days or until their next one, so that it counts once in any week.
+    """
+    day = F.col("day")
+    next_visit = F.lead(day).over(Window.partitionBy("edge_region", "client_ip").orderBy(day))
+    return (
+        requests.where(F.col("client_ip").isNotNull())
+        .select(*REGION_DAY, "client_ip")
+        .distinct()
+        .withColumn("day", day_number(F.col("dt")))
+        .withColumn("counts_until", F.least(day + 6, next_visit - 1))
+        .groupBy("edge_region", day, "counts_until")
+        .count()
+        .withColumn("last_day", F.explode(F.sequence(day, "counts_until")))
+        .groupBy("edge_region", "last_day")
+        .agg(F.sum("count").alias("client_count"))
+    )

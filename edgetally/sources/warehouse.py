@@ -1,4 +1,12 @@
-"""A warehouse folder: the Parquet tables, each named ``<table>.parquet``, that the plans read."""
+"""A warehouse folder: the Parquet tables, each named ``<table>.parquet``, that the plans read.
+
+* ``access_logs``: typed requests to the edge regions, with their day folder and time of delivery.
+* ``access_log_lines`` and ``access_log_csv``: raw JSON and CSV lines, with their file and line number.
+* ``edge_regions``: the hand-kept dimension of the edge regions.
+* ``site_logs`` and ``site_regions``: requests to small caches embedded in other networks, each of
+  which is a region of its own, and their large dimension.
+* ``run_history``: the health records of earlier runs of the daily job.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

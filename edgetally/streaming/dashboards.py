@@ -40,7 +40,7 @@ class WindowHealth(EventTimeJob):
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Aggregate by window and publish the windows that a batch changed."""
         windows = (
-            requests.groupBy("edge_region", F.window("event_ts", interval(self.width)))
+            requests.groupBy("edge_region", F.window("clock", interval(self.width)))
             .agg(
                 F.count("*").alias("request_count"),
                 F.sum(F.zeroifnull("bytes")).alias("bytes_served"),
@@ -48,7 +48,8 @@ class WindowHealth(EventTimeJob):
                 F.count_if("is_error").alias("error_count"),
                 F.percentile_approx("time_taken_ms", 0.95).cast("double").alias("latency_p95_ms"),
             )
-            .withColumns({"window_start": F.col("window.start"), "dt": utc_date("window.start").cast("string")})
+            .withColumn("window_start", self.clock.true_time("window.start"))
+            .withColumn("dt", utc_date("window_start").cast("string"))
             .drop("window")
         )
         return windows.writeStream.outputMode("update").foreachBatch(self._publish)
@@ -80,9 +81,10 @@ class TopPaths(EventTimeJob):
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Count by hour and path, and rank again the hours that a batch changed."""
         counts = (
-            requests.groupBy(F.window("event_ts", interval(HOUR)), uri_path("uri").alias("path"))
+            requests.groupBy(F.window("clock", interval(HOUR)), uri_path("uri").alias("path"))
             .agg(F.count("*").alias("request_count"), F.count_if(~F.col("is_cache_hit")).alias("miss_count"))
-            .withColumns({"hour_start": F.col("window.start"), "dt": utc_date("window.start").cast("string")})
+            .withColumn("hour_start", self.clock.true_time("window.start"))
+            .withColumn("dt", utc_date("hour_start").cast("string"))
             .drop("window")
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._publish)

@@ -15,6 +15,7 @@ from edgetally.operators.ordered import is_within, strictly_later
 from edgetally.operators.regions import enrich
 from edgetally.reports.clients import RETRY_WITHIN, SESSION_GAP
 from edgetally.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, struct_of
+from edgetally.streaming.feeds import after_watermark
 from edgetally.streaming.job import EventTimeJob, file_sink, interval, write_batch
 
 
@@ -44,10 +45,10 @@ class ErrorAlerts(EventTimeJob):
         """Append the bad windows as the watermark closes them."""
         count, errors = F.col("request_count"), F.col("error_count")
         alerts = (
-            requests.groupBy("edge_region", F.window("event_ts", interval(self.width), interval(self.step)))
+            requests.groupBy("edge_region", F.window("clock", interval(self.width), interval(self.step)))
             .agg(F.count("*").alias("request_count"), F.count_if("is_error").alias("error_count"))
             .where((count >= self.min_requests) & reaches(errors, count, self.bad_share))
-            .withColumns({"window_start": F.col("window.start"), "error_rate": share(errors, count)})
+            .withColumns({"window_start": self.clock.true_time("window.start"), "error_rate": share(errors, count)})
         )
         return file_sink(enrich(alerts, self.dimension).drop("window", "region_display_name"), self.table_path)
 
@@ -73,12 +74,11 @@ class RequestDedup(EventTimeJob):
         update is only emitted for requests that the current batch holds.
         """
         identity, details = ["request_id", "edge_region", "event_ts"], ["client_ip", "uri", "status", "bytes"]
-        # Mentioning the event time keeps heartbeats, which have no id, in front of the watermark.
-        has_id = F.when(is_filled(F.col("request_id")), F.col("event_ts")).eqNullSafe(F.col("event_ts"))
+        has_id = is_filled(F.col("request_id"))
         first_copies = (
-            requests.where(has_id)
+            requests.where(after_watermark(has_id))
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*identity)
+            .groupBy(*identity, "clock")
             .agg(
                 F.first(F.struct(*details)).alias("copy"),
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -86,7 +86,7 @@ class RequestDedup(EventTimeJob):
             .where("is_new")
             .select(*identity, "copy.*")
         )
-        passed = first_copies.union(requests.where(~has_id).select(*identity, *details))
+        passed = first_copies.union(requests.where(after_watermark(~has_id)).select(*identity, *details))
         return passed.writeStream.outputMode("update").foreachBatch(self._append)
 
     def _append(self, passed: DataFrame, batch_id: int) -> None:
@@ -114,7 +114,7 @@ class ClientSessions(EventTimeJob):
 
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Append the sessions as the watermark closes them."""
-        sessions = requests.groupBy("client_ip", F.session_window("event_ts", interval(self.gap))).agg(
+        sessions = requests.groupBy("client_ip", F.session_window("clock", interval(self.gap))).agg(
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.count("*").alias("request_count"),
@@ -148,7 +148,7 @@ class FailureRecovery(EventTimeJob):
 
     def result_writer(self, requests: DataFrame) -> DataStreamWriter:
         """Hold instants back until their slice is complete."""
-        slices = F.window("event_ts", interval(self.slice_width + self.within), interval(self.slice_width))
+        slices = F.window("clock", interval(self.slice_width + self.within), interval(self.slice_width))
         instants = requests.groupBy(slices, "client_ip", "uri", F.unix_micros("event_ts").alias("micros")).agg(
             F.max(F.when(F.col("is_error"), F.col("status"))).alias("status"),
             F.bool_or(is_success(F.col("status"))).alias("succeeded"),
@@ -158,7 +158,8 @@ class FailureRecovery(EventTimeJob):
     def _decide(self, released: DataFrame, batch_id: int) -> None:
         next_success = F.min(F.when(F.col("succeeded"), F.col("event_ts"))).over(strictly_later("client_ip", "uri"))
         verdicts = (
-            released.withColumns({"event_ts": F.timestamp_micros("micros"), "time_slice": F.col("window.start")})
+            released.withColumn("event_ts", F.timestamp_micros("micros"))
+            .withColumn("time_slice", self.clock.true_time("window.start"))
             .withColumn("next_success", next_success)
             .where(F.col("status").isNotNull() & (F.col("event_ts") < shifted("time_slice", self.slice_width)))
             .select(

@@ -1,21 +1,40 @@
 """The streams that live jobs read, and the rule for which of their rows are timely."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from edgetally.functions.evaluation import evaluated_once
 from edgetally.functions.requests import DEFAULT_RULES, RequestRules
-from edgetally.functions.times import HOUR, SECOND, micros, micros_between
+from edgetally.functions.times import HOUR, SECOND, micros, micros_between, shifted
 from edgetally.operators.normalize import flag_cache_hits, flag_errors, with_event_time
 from edgetally.schemas import DELIVERY_SCHEMA, FLAG, RAW_LINE_SCHEMA, struct_of
 
-MAX_DELAY = 2 * HOUR
-
 FEED_SCHEMA = struct_of(DELIVERY_SCHEMA, is_heartbeat=FLAG)
 
 
+@dataclass(frozen=True)
+class EventClock:
+    """How a live job keeps event time. It waits ``max_delay`` for a request to be delivered.
+
+    Spark's watermark starts in 1970, so by default anything older is too late. For a feed that
+    reaches further back, let the clock run whole days ahead of the true time by a ``lead``.
+    """
+
+    max_delay: timedelta = 2 * HOUR
+    lead: timedelta = timedelta(0)
+
+    def true_time(self, reading: Column | str) -> Column:
+        """Return the instant at which the clock shows ``reading``."""
+        return shifted(reading, -self.lead)
+
+
+DEFAULT_CLOCK = EventClock()
+
+
 def delivery_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of typed log rows that appear under ``path``, in order of delivery."""
     return _reader(spark, files_per_batch).schema(FEED_SCHEMA).parquet(path)
@@ -51,44 +70,54 @@ def logged_rows(feed: DataFrame) -> DataFrame:
     return feed.where(~F.col("is_heartbeat").eqNullSafe(True)).drop("is_heartbeat")
 
 
-def untimely_rows(feed: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+def untimely_rows(feed: DataFrame, clock: EventClock = DEFAULT_CLOCK) -> DataFrame:
     """Return the rows that ``timely_requests`` leaves out, unchanged and with their ``reason``."""
-    judged = with_event_time(logged_rows(feed)).withColumn("reason", _reason_to_set_aside(max_delay))
+    reason = evaluated_once(_reason_to_set_aside(clock))
+    judged = with_event_time(logged_rows(feed)).withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).drop("event_ts")
 
 
 def timely_requests(
-    feed: DataFrame, wanted: Column, max_delay: timedelta = MAX_DELAY, rules: RequestRules = DEFAULT_RULES
+    feed: DataFrame, wanted: Column, clock: EventClock = DEFAULT_CLOCK, rules: RequestRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Return the ``wanted`` requests that were delivered within ``max_delay``, watermarked on ``event_ts``.
+    """Return the ``wanted`` requests that were delivered in time, with a watermark on their ``clock`` reading.
 
     Whether a row is timely depends on the row alone and not on the batch it falls in. No timely
-    row is ever behind the watermark, and a clock that runs ahead cannot push the watermark on.
-    All other rows take part in it with their delivery time before they are dropped.
+    row is ever behind the watermark, and a cache whose clock runs ahead cannot push the watermark
+    on. All other rows take part in it with their delivery time before they are dropped.
 
-    Requests get ``is_cache_hit`` and ``is_error``, and keep their logged values as they are.
+    Requests get ``event_ts``, ``is_cache_hit`` and ``is_error``, and keep their logged values as they are.
     """
-    counts = F.coalesce(_reason_to_set_aside(max_delay).isNull() & wanted, F.lit(False))
+    counts = F.coalesce(_reason_to_set_aside(clock).isNull() & wanted, F.lit(False))
+    credible_time = F.when(F.col("counts"), F.col("event_ts")).otherwise(F.col("delivered_at"))
     return (
         with_event_time(feed)
         .transform(flag_cache_hits, rules.hit_values)
         .transform(flag_errors, rules.error_threshold)
         .withColumn("counts", counts)
-        .withColumn("event_ts", F.when(F.col("counts"), F.col("event_ts")).otherwise(F.col("delivered_at")))
-        .withWatermark("event_ts", f"{max_delay // SECOND + 1} seconds")
-        # Spark moves a filter below the watermark unless it mentions the event time.
-        .where(F.when(F.col("counts"), F.col("event_ts")) <= F.col("delivered_at"))
+        .withColumn("clock", shifted(credible_time, clock.lead))
+        .withWatermark("clock", f"{clock.max_delay // SECOND + 1} seconds")
+        .where(after_watermark(F.col("counts")))
         .drop("counts")
     )
 
 
-def _reason_to_set_aside(max_delay: timedelta) -> Column:
+def after_watermark(condition: Column) -> Column:
+    """Wrap a filter on timely requests so that the rows which it drops still move the watermark.
+
+    Spark applies a filter before the watermark unless it mentions the watermarked column.
+    """
+    return F.when(condition, F.col("clock")).eqNullSafe(F.col("clock")) & F.isnotnull("clock")
+
+
+def _reason_to_set_aside(clock: EventClock) -> Column:
     delay = micros_between("event_ts", "delivered_at")
+    is_before_start = F.unix_micros("event_ts") <= -micros(clock.lead)
     return (
         F.when(F.col("edge_region").isNull(), "no_region")
         .when(delay.isNull(), "no_time")
         .when(delay < 0, "from_the_future")
-        .when(delay > micros(max_delay), "too_late")
+        .when((delay > micros(clock.max_delay)) | is_before_start, "too_late")
     )
 
 

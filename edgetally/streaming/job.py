@@ -15,7 +15,7 @@ from edgetally.functions.requests import DEFAULT_RULES, RequestRules
 from edgetally.functions.times import SECOND
 from edgetally.session import session_settings
 from edgetally.sources.storage import join_path, read_or_empty
-from edgetally.streaming.feeds import MAX_DELAY, timely_requests, untimely_rows
+from edgetally.streaming.feeds import DEFAULT_CLOCK, EventClock, timely_requests, untimely_rows
 
 # Used unless the session says otherwise. State is kept off the heap and its rows are not counted,
 # which would cost a lookup per write. A busy client's requests are merged into sessions before
@@ -81,7 +81,7 @@ class EventTimeJob(LiveJob):
     """
 
     rules: RequestRules = DEFAULT_RULES
-    max_delay: timedelta = MAX_DELAY
+    clock: EventClock = DEFAULT_CLOCK
     sets_aside: bool = False
 
     @property
@@ -99,9 +99,9 @@ class EventTimeJob(LiveJob):
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         """Describe the result query and, if the job has one, the side output."""
-        writers = {"result": self.result_writer(timely_requests(feed, self.wanted(), self.max_delay, self.rules))}
+        writers = {"result": self.result_writer(timely_requests(feed, self.wanted(), self.clock, self.rules))}
         if self.sets_aside:
-            writers["set_aside"] = file_sink(untimely_rows(feed, self.max_delay), self.set_aside_path)
+            writers["set_aside"] = file_sink(untimely_rows(feed, self.clock), self.set_aside_path)
         return writers
 
 

@@ -34,6 +34,7 @@ _URIS = [
     "/dl/x.tar.gz?os=1&token=aa",
     "/dl/y.zip?token=bb&token=cc",
     "/api?page_token=aa",
+    "/vod/t1/master.m3u8?token=aa",
     "/vod/t1/360p/s1.ts",
     "/vod/t1/720p/s2.ts",
     "/live/t1/1080p/s3.ts",
@@ -41,6 +42,7 @@ _URIS = [
     "/vod/t1/720p/s2.ts?x",
     "/￮",
     "/😀",
+    "/removed-in-june",
     "?only=query",
     "",
     None,
@@ -94,12 +96,13 @@ def _log_row(draw: random.Random, regions: Sequence[str | None]) -> dict:
         instant.replace(tzinfo=None).isoformat(" "),
     ]
     uri = draw.choice(_URIS)
+    fixed_statuses = {"/😀": 500, "/removed-in-june": 404 if instant.month == 6 else None}
     return {
         "timestamp": draw.choice(_BAD_TIMES if draw.random() < 0.05 else spellings),
         "client_ip": draw.choice(_CLIENTS),
         "method": draw.choice(["GET"] * 6 + ["get", "POST", " ", None]),
         "uri": uri,
-        "status": 500 if uri == "/😀" else draw.choice(_STATUSES),
+        "status": fixed_statuses.get(uri) or draw.choice(_STATUSES),
         "bytes": draw.choice(_BYTES),
         "time_taken_ms": draw.choice(_LATENCIES),
         "cache_status": draw.choice(_CACHE_STATUSES),

@@ -14,8 +14,9 @@ from edgetally.sources.dimension import read_dimension
 from edgetally.sources.rollup_table import read_table
 from edgetally.sources.run_records import read_run_records
 from edgetally.sources.warehouse import table_path
+from edgetally.streaming.events import ClientSessions
 from tests.comparison import assert_rows, rows
-from tests.samples import json_line, write_lines
+from tests.samples import json_line, logs, request, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,7 +64,9 @@ def test_an_audit_fails_until_the_day_is_backfilled(spark, environ, tmp_path, ca
 
 def test_a_borrowed_session_is_left_as_it_was(spark, environ, tmp_path):
     settings = tmp_path / "job.yaml"
-    settings.write_text("input: {path: '${INPUT_PATH}'}\noutput: {path: '${OUTPUT_PATH}'}\nspark: {shuffle_partitions: 3}")
+    settings.write_text(
+        "input: {path: '${INPUT_PATH}'}\noutput: {path: '${OUTPUT_PATH}'}\nspark: {shuffle_partitions: 3}"
+    )
     before = spark.conf.get("spark.sql.shuffle.partitions")
     assert cli.main(["daily", str(settings)], environ) == 0
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
@@ -99,3 +102,24 @@ def test_reports_are_listed_and_stored_without_overwriting(spark, odd_warehouse,
     command = ["report", "status_breakdown", odd_warehouse, "--output", str(tmp_path / "report")]
     assert [cli.main(command), cli.main(command)] == [0, 1]
     assert "count_5xx" in spark.read.parquet(str(tmp_path / "report")).columns
+
+
+def test_a_report_takes_the_options_that_its_plan_has(spark, odd_warehouse, tmp_path, caplog):
+    options = [odd_warehouse, "--day", "2024-06-02", "--output", str(tmp_path / "report")]
+    assert cli.main(["report", "status_breakdown", *options]) == 1
+    assert "does not take --day" in caplog.text
+    assert cli.main(["report", "regions_by_error_rate", *options]) == 0
+    assert set(rows(spark.read.parquet(options[-1]), "dt")) == {("2024-06-02",)}
+
+
+def test_a_heartbeat_lets_a_live_job_close_its_last_session(spark, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "sessions")
+    logs(spark, [request()]).write.parquet(inbox)
+    assert cli.main(["heartbeat", inbox, "--now", "2024-06-02"]) == 0
+    assert cli.main(["stream", "client-sessions", inbox, root]) == 0
+    assert ClientSessions(root).read(spark).count() == 1
+
+
+def test_a_settings_file_alone_starts_the_daily_job(environ, caplog):
+    assert cli.main(["missing.yaml"], environ) == 1
+    assert "missing.yaml cannot be read" in caplog.text

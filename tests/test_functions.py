@@ -93,13 +93,15 @@ def test_the_first_parameter_of_exactly_that_name_counts(check):
 
 
 def test_default_attributes_of_a_region(check):
-    check(regions.default_tier, {"us-east-1": "primary", "aus-coral-1": "primary", "US-A": "secondary", "": "secondary"})
+    tiers = {"us-east-1": "primary", "aus-coral-1": "primary", "US-A": "secondary", "": "secondary"}
+    check(regions.default_tier, tiers)
     codes = ["us-east-1", "eu-delta-1a", "US-LAKES-1", " eu-a", "lab/canary", "o'neil-é2b", "星舟x", ""]
     check(regions.default_display_name, {code: code.replace("-", " ").title() for code in codes})
 
 
 def test_rounded_shares_take_exact_ties_up(check):
-    check(lambda whole: numbers.rounded_share(F.lit(1), whole, 4), {32: 0.0313, 3: 0.3333, 20_000: 0.0001, 0: 0.0}, "long")
+    one_in = {32: 0.0313, 3: 0.3333, 20_000: 0.0001, 0: 0.0}
+    check(lambda whole: numbers.rounded_share(F.lit(1), whole, 4), one_in, "long")
 
 
 def test_magnitude_bands_keep_the_order_of_their_values(spark):

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from edgetally.operators import materialize
+from edgetally.operators import graphs, materialize
 from edgetally.operators.graphs import connected_components, page_rank
 from edgetally.plans import traffic
 from edgetally.reports.clients import shared_token_groups
+from edgetally.session import session_settings
 from tests import brute_force
 from tests.comparison import assert_rows, query, rows
 from tests.samples import frame, request, requests
@@ -40,10 +42,20 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert set(map(frozenset, members.values())) == brute_force.components(edges)
 
 
+def test_components_when_each_task_sees_only_a_few_edges_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_BATCHES_AT_ONCE", 1)
+    chains = spark.range(3000).where("id % 1000 > 0").selectExpr("id AS source", "id - 1 AS target")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        labelled = connected_components(chains)
+    spans = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert_rows(spans, [(first, first + 999, 1000) for first in (0, 1000, 2000)])
+
+
 @pytest.mark.usefixtures("either_join")
 def test_page_rank_with_dead_ends_and_unreachable_nodes(spark):
     weights = {("a", "b"): 3, ("a", "c"): 1, ("b", "a"): 2, ("start", "a"): 5, ("b", "end"): 1, ("x", ""): 1}
-    edges = frame(spark, [(*edge, weight) for edge, weight in weights.items()], "source string, target string, weight long")
+    listed = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, listed, "source string, target string, weight long")
     assert_rows(page_rank(edges, iterations=3), brute_force.page_rank(weights, iterations=3))
 
 

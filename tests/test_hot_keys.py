@@ -13,6 +13,7 @@ import pytest
 from edgetally.plans.catalog import PLANS
 from edgetally.sources.warehouse import table_path
 from tests.local_spark import start_session
+from tests.samples import dimension
 
 ROWS = 40_000
 LIMIT = ROWS // 3
@@ -24,12 +25,23 @@ ORDER_DEPENDENT = [
     "client_sessions",
     "late_delivery_report",
     "miss_stampedes",
+    "parent_cache_savings",
     "peak_concurrency",
     "playback_quality",
     "region_failover_flows",
     "retry_recovery",
+    "video_startup",
+]
+GROUPED = [
+    "cache_working_set",
+    "client_network_quality",
+    "region_day_rollup",
+    "request_dedup",
+    "request_traces",
+    "top_paths",
+    "trace_sample",
+    "trailing_week_health",
 ]
-GROUPED = ["cache_working_set", "region_day_rollup", "request_dedup", "request_traces", "top_paths", "trace_sample"]
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +86,7 @@ def warehouse(request, spark, tmp_path_factory) -> str:
         "'2024-06-01' AS dt",
         "at + INTERVAL 1 MINUTE AS delivered_at",
     ).write.parquet(table_path(folder, "access_logs"))
+    dimension(spark, ("big", "primary", None)).write.parquet(table_path(folder, "edge_regions"))
     return folder
 
 

@@ -200,7 +200,7 @@ def test_landing_quarantines_rejects_with_their_text_and_can_be_repeated(spark,
     zone = LandingZone(str(tmp_path / "zone"))
     for _ in range(2):
         zone.land(lines.repartition(4))
-    assert_rows(zone.requests(spark).select("line_no", "dt", "status"), [(1, "2024-06-01", 200), (2, "2024-06-01", 200)])
+    assert_rows(zone.requests(spark).select("line_no", "dt", "status"), [(n, "2024-06-01", 200) for n in (1, 2)])
     assert_rows(
         zone.quarantine(spark).select("file_id", "line_no", "outcome", "line"),
         [(7, 3, "no_region", texts[2]), (7, 4, "corrupt", texts[3])],

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from edgetally.models import client_types, expectations, forecast, level_shifts, uri_templates
+from edgetally.operators.rollup import region_day_rollup
 from edgetally.plans import models
 from tests import brute_force
 from tests.comparison import assert_rows, query, rows
-from tests.samples import at, naive, request, requests
+from tests.samples import at, logs, naive, request, requests
 
 HOUR, DAY = 3600, 86_400
 IS_TRAINING = "event_ts < '2024-06-07'"
@@ -21,7 +22,10 @@ IS_TRAINING = "event_ts < '2024-06-07'"
 def test_region_effects_equal_backfitting_on_single_requests(spark, odd_warehouse):
     counted = query(
         odd_warehouse,
-        "SELECT path, is_cache_hit, edge_region, time_taken_ms FROM requests WHERE uri IS NOT NULL AND time_taken_ms >= 0",
+        """
+        SELECT path, is_cache_hit, edge_region, time_taken_ms FROM requests
+        WHERE uri IS NOT NULL AND time_taken_ms >= 0
+        """,
     )
     assert_rows(models.region_latency_effects(spark, odd_warehouse), brute_force.region_effects(counted))
 
@@ -95,6 +99,18 @@ def test_later_outcomes_do_not_leak_and_unseen_values_get_a_prediction(spark, mo
     assert len(before) == 2 and all(0 <= value < 10 for (value,) in before)
 
 
+def test_a_path_that_stopped_being_cached_stands_out_and_one_unlucky_miss_does_not(spark):
+    def traffic(seconds, uri, hits, misses):
+        return [request(seconds, uri=uri, cache_status=status) for status in ["HIT"] * hits + ["MISS"] * misses]
+
+    earlier = traffic(-HOUR, "/img/a.png?v=1", 90, 10) + traffic(-HOUR, "/api/search", 0, 100)
+    as_usual = traffic(0, "/img/b.png?v=1", 45, 5) + traffic(0, "/api/search", 0, 50)
+    unlucky = traffic(0, "/img/c.png?v=1", 0, 1)
+    later = traffic(0, "/img/d.png?v=1", 0, 10) + traffic(0, "/img/d.png?v=2", 0, 10) + traffic(0, None, 0, 50)
+    found = expectations.unexpected_misses(requests(spark, earlier + as_usual + unlucky + later), at())
+    assert rows(found.drop("surprise")) == [("/img/d.png", 20, 20, pytest.approx(2, abs=0.5))]
+
+
 def test_the_forecast_is_no_worse_than_the_weekly_mean(spark, medium_warehouse):
     means = dict(
         query(
@@ -103,7 +119,8 @@ def test_the_forecast_is_no_worse_than_the_weekly_mean(spark, medium_warehouse):
             f" WHERE {IS_TRAINING} GROUP BY 1",
         )
     )
-    actual = {row[:2]: row[2] for row in query(medium_warehouse, "SELECT edge_region, hour_start, request_count FROM region_hours")}
+    hours = query(medium_warehouse, "SELECT edge_region, hour_start, request_count FROM region_hours")
+    actual = {(region, hour): count for region, hour, count in hours}
     predicted = rows(models.traffic_forecast(spark, medium_warehouse))
     assert len(predicted) == len({row[:2] for row in predicted}) == 72 * len(means)
     assert all(count == actual.get((region, hour), 0) for region, hour, count, _ in predicted)
@@ -170,12 +187,28 @@ def test_planted_abusers_are_named_and_a_busy_proxy_is_not(spark):
     assert all(0 <= score <= 1 for (score,) in rows(scores, "abuse_score"))
 
 
+def test_health_without_abusers_is_the_rollup_of_everybody_else(spark):
+    ordinary = [request(time_taken_ms=30), request(status=500, bytes=None), request(client_ip=None, time_taken_ms=None)]
+    probes = [
+        request(n, client_ip="scanner", uri=f"/probe{n}", status=404, time_taken_ms=1, edge_region=code)
+        for n, code in enumerate(["us-east-1"] * 30 + ["only-scanned"] * 20)
+    ]
+    [measures] = rows(region_day_rollup(logs(spark, ordinary)))
+    assert_rows(
+        client_types.health_without_abusers(requests(spark, ordinary + probes)),
+        [(*measures, 30, 30), ("only-scanned", "2024-06-01", 0, 0, 0, 0.0, 0, 0.0, *[None] * 4, 20, 20)],
+    )
+
+
 def test_templates_replace_numbers_ids_and_varied_names(spark):
     names = ["".join(random.Random(n).choices("ghijklmnop", k=6)) for n in range(12)]
     routes = {
         "/vod/t{n}/{n}p/seg_{n}.ts": ["/vod/t1/720p/seg_00012.ts", "/vod/t22/1080p/seg_7.ts?token=abc"],
         "/api/v2/orders/{id}": ["/api/v2/orders/123e4567-e89b-12d3-a456-426614174000", "/api/v2/orders/9f86d081884c"],
         "/site/{*}/p{n}.html": [f"/site/{name}/p3.html" for name in names],
+        "/site/{*}/feed.xml": ["/site/north/feed.xml", "/site/south/feed.xml"],
+        "/{*}/setup.php": [f"/{name}/setup.php" for name in names],
+        "/radio/index.m3u8": ["/radio/index.m3u8"],
         "/live/index.m3u8": ["/live/index.m3u8"],
         "/img/caf%C3%A9.png": ["/img/caf%C3%A9.png"],
         "": [""],

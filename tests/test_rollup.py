@@ -23,7 +23,10 @@ from edgetally.schemas import ROLLUP_SCHEMA, RUN_RECORD_SCHEMA
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows
 from tests.samples import at, frame, json_line, logs, request, requests
 
-COLUMNS = "timestamp string, edge_region string, dt string, status long, bytes long, time_taken_ms long, cache_status string"
+COLUMNS = (
+    "timestamp string, edge_region string, dt string, status long, bytes long, time_taken_ms long, cache_status string"
+)
+LATENCIES = st.integers(-5, 50) | st.integers(0, 2**31 - 1)
 
 AWKWARD_ROWS = [
     ("2024-03-01T10:00:00Z", "a", None, 399, 10, 10, " hit "),
@@ -74,7 +77,7 @@ def test_numbers_given_as_text_are_coerced_and_unknown_columns_kept(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(-5, 50) | st.integers(0, 2**31 - 1), min_size=1, max_size=120), min_size=1, max_size=6))
+@given(st.lists(st.lists(LATENCIES, min_size=1, max_size=120), min_size=1, max_size=6))
 def test_percentiles_are_exact_nearest_ranks(spark, groups):
     logged = [request(edge_region=str(n), time_taken_ms=ms) for n, group in enumerate(groups) for ms in [*group, None]]
     expected = [

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from edgetally.schemas import RAW_LINE_SCHEMA
+from edgetally.sources.warehouse import load
 from edgetally.streaming import feeds
 from edgetally.streaming.dashboards import RegionFreshness, TopPaths, WindowHealth
 from edgetally.streaming.events import ClientSessions, ErrorAlerts, FailureRecovery, RequestDedup
 from edgetally.streaming.tables import LiveLanding, LiveRollup
-from tests.comparison import assert_rows, rows
+from tests.comparison import assert_rows, query, rows
 from tests.samples import at, dimension, frame, json_line, logs, naive, request, write_lines
 
 MINUTE, HOUR, DAY = 60, 3600, 86_400
@@ -49,9 +51,26 @@ def forget_last_commit(root: str) -> None:
     max(Path(root, "checkpoints", "result", "commits").glob("[0-9]*"), key=lambda file: int(file.name)).unlink()
 
 
+def test_every_row_is_either_timely_or_set_aside(spark, odd_warehouse):
+    delivered, clock = load(spark, odd_warehouse, "access_logs"), feeds.EventClock(lead=timedelta(days=2))
+    timely = feeds.timely_requests(delivered, F.lit(True), clock)
+    assert_rows(timely.select("uri", "event_ts"), query(odd_warehouse, "SELECT uri, event_ts FROM timely_requests"))
+    others = feeds.untimely_rows(delivered, clock).drop("reason")
+    assert_rows(others.union(timely.select(*others.columns)), rows(delivered))
+
+
+def test_a_request_from_before_1970_counts_with_a_lead_and_is_set_aside_without(spark, tmp_path, deliver):
+    plain = WindowHealth(str(tmp_path / "plain"))
+    leading = WindowHealth(str(tmp_path / "leading"), clock=feeds.EventClock(lead=timedelta(days=365)))
+    assert deliver(plain, request(-20_000 * DAY)).isEmpty()
+    assert rows(spark.read.parquet(plain.set_aside_path), "reason") == [("too_late",)]
+    assert rows(deliver(leading), "window_start", "request_count") == [(naive(-20_000 * DAY), 1)]
+
+
 def test_windows_show_at_once_and_are_revised_by_stragglers(spark, root, deliver):
     job, columns = WindowHealth(root), ("window_start", "request_count", "error_count", "latency_p95_ms")
-    first = deliver(job, request(0), request(5 * MINUTE, time_taken_ms=None), request(2 * HOUR, delivered_at=at(2 * HOUR)))
+    punctual = request(2 * HOUR, delivered_at=at(2 * HOUR))
+    first = deliver(job, request(0), request(5 * MINUTE, time_taken_ms=None), punctual)
     later_windows = [(naive(5 * MINUTE), 1, 0, None), (naive(2 * HOUR), 1, 0, 10.0)]
     assert_rows(first.select(*columns), [(naive(), 1, 0, 10.0), *later_windows])
 
@@ -128,7 +147,8 @@ def test_failures_meet_their_successes_in_either_order(root, deliver):
 
 def test_a_path_climbs_into_the_list_with_its_earlier_requests(root, deliver):
     job = TopPaths(root, limit=2)
-    first = deliver(job, *[request(uri=uri) for uri in ["/a", "/a", "/a", "/b", "/b?x", None]], request(uri="/c", cache_status=None))
+    hits = [request(uri=uri) for uri in ["/a", "/a", "/a", "/b", "/b?x", None]]
+    first = deliver(job, *hits, request(uri="/c", cache_status=None))
     assert_rows(first.drop("hour_start"), [(1, "/a", 3, 0), (2, "/b", 2, 0)])
     second = deliver(job, request(uri="/c"), request(uri="/c"))
     assert_rows(second, [(naive(), 1, "/a", 3, 0), (naive(), 2, "/c", 3, 1)])
