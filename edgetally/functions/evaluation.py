@@ -1,13 +1,16 @@
 """Control over how often a costly expression runs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(expression: Column) -> Column:
-    """Wrap a new column so that a later filter on it does not compute it again.
+def evaluated_once(expression: Column, then: Callable[[Column], Column] | None = None) -> Column:
+    """Wrap a new column so that neither a later filter on it nor the function ``then`` computes it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
     doubles the cost of a parser. It leaves the output of a generator alone.
     """
-    return F.explode(F.array(expression))
+    single = F.array(expression)
+    return F.explode(F.transform(single, then) if then else single)

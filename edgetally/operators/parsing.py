@@ -41,9 +41,9 @@ def parse_json_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS, keep_
     """
     needed = {*fields, *NUMERIC_FIELDS, "edge_region"}
     schema = StructType([field for field in LOG_SCHEMA if field.name in needed])
-    record, is_sound = _sole_object(F.col("_parsed"))
-    parsed = (lines if keep_blank else _non_blank(lines)).withColumn("_parsed", _in_envelope(F.col("line"), schema))
-    return parsed.select(*lines.columns, *_judged(record, is_sound, fields))
+    if keep_blank:
+        return _judged(lines, _json_object(schema), fields).withColumn("outcome", F.when(_has_text(), F.col("outcome")))
+    return _judged(lines.where(_has_text()), _json_object(schema), fields)
 
 
 def parse_csv_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
@@ -52,23 +52,21 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> Dat
     Fields go by position. A line is corrupt unless it has all ten and its numeric fields are
     empty or integers in range, which also disposes of stray header lines.
     """
-    record = F.col("_parsed")
-    parsed = _non_blank(lines).withColumn("_parsed", _csv_record(LOG_SCHEMA))
-    return parsed.select(*lines.columns, *_judged(record, record.isNotNull() & record["rejected"].isNull(), fields))
+    sound = evaluated_once(_csv_record(LOG_SCHEMA), lambda record: F.when(record["rejected"].isNull(), record))
+    return _judged(lines.where(_has_text()), sound, fields)
 
 
 def split_csv_lines(lines: DataFrame) -> DataFrame:
     """Add the text at each log field's position, without judging the line. A missing field is null."""
     untyped = struct_of(**dict.fromkeys(LOG_FIELDS, TEXT))
-    parsed = lines.withColumn("_parsed", _csv_record(untyped))
+    parsed = lines.withColumn("_parsed", evaluated_once(_csv_record(untyped)))
     return parsed.select(*lines.columns, *[f"_parsed.{name}" for name in LOG_FIELDS])
 
 
 def with_json_keys(lines: DataFrame) -> DataFrame:
     """Keep the rows whose ``line`` is one JSON object, mistyped or not, and add its sorted top-level ``keys``."""
-    record, is_object = _sole_object(F.col("_parsed"))
-    parsed = lines.withColumn("_parsed", _in_envelope(F.col("line"), MapType(TEXT, TEXT)))
-    return parsed.where(is_object).select(*lines.columns, F.sort_array(F.map_keys(record)).alias("keys"))
+    objects = lines.withColumn("_parsed", _json_object(MapType(TEXT, TEXT))).where(F.isnotnull("_parsed"))
+    return objects.select(*lines.columns, F.sort_array(F.map_keys("_parsed")).alias("keys"))
 
 
 def outcome_of(edge_region: Column) -> Column:
@@ -93,7 +91,7 @@ def salvage_mistyped(lines: DataFrame) -> DataFrame:
     counts the values that were beyond repair and became null.
     """
     untyped_numbers = struct_of(**{name: VariantType() if name in NUMERIC_FIELDS else TEXT for name in LOG_FIELDS})
-    record, is_object = _sole_object(F.col("_parsed"))
+    record = F.col("_parsed")
     repaired = {name: _as_integer(record[name], name) for name in NUMERIC_FIELDS}
     losses = [
         (record[name].isNotNull() & ~F.is_variant_null(record[name]) & value.isNull()).cast("int")
@@ -102,8 +100,8 @@ def salvage_mistyped(lines: DataFrame) -> DataFrame:
     return (
         parse_json_lines(lines, fields=())
         .where(F.col("outcome") == CORRUPT)
-        .withColumn("_parsed", _in_envelope(F.col("line"), untyped_numbers))
-        .where(is_object)
+        .withColumn("_parsed", _json_object(untyped_numbers))
+        .where(record.isNotNull())
         .select(
             *lines.columns,
             *[repaired.get(name, record[name]).alias(name) for name in LOG_FIELDS],
@@ -112,10 +110,6 @@ def salvage_mistyped(lines: DataFrame) -> DataFrame:
     )
 
 
-def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(_has_text())
-
-
 def _has_text() -> Column:
     return F.trim("line") != ""
 
@@ -123,30 +117,32 @@ def _has_text() -> Column:
 def _csv_record(schema: StructType) -> Column:
     fits_buffer = (F.octet_length("line") < _CSV_FIELD_BUFFER) | F.col("line").rlike(_TEN_CSV_FIELDS)
     ddl = struct_of(schema, rejected=TEXT).simpleString()
-    return evaluated_once(F.from_csv(F.when(fits_buffer, F.col("line")), ddl, _QUOTED_CSV))
+    return F.from_csv(F.when(fits_buffer, F.col("line")), ddl, _QUOTED_CSV)
 
 
-def _in_envelope(line: Column, schema: StructType | MapType) -> Column:
-    """Parse the line as the only element of an array inside a larger object.
+def _json_object(schema: StructType | MapType) -> Column:
+    """Parse the line, giving null unless it is one object that fits ``schema`` and nothing else.
 
     On its own, ``from_json`` stops at the first closing brace and ignores whatever follows, so
-    two requests glued together by a lost line break would silently count as one.
+    two requests glued together by a lost line break would silently count as one. The line is
+    therefore parsed as the only element of an array inside a larger object.
     """
     envelope = struct_of(objects=ArrayType(schema), closed=FLAG, rejected=TEXT)
-    wrapped = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
-    return evaluated_once(F.from_json(wrapped, envelope, _STRICT_JSON))
+    wrapped = F.concat(F.lit('{"objects":['), "line", F.lit('],"closed":true}'))
+    return evaluated_once(F.from_json(wrapped, envelope, _STRICT_JSON), _sole_object)
 
 
-def _sole_object(envelope: Column) -> tuple[Column, Column]:
-    """Return the object in a parsed envelope, and whether the line was that and nothing else."""
-    record = F.get(envelope["objects"], 0)
+def _sole_object(envelope: Column) -> Column:
     intact = envelope["rejected"].isNull() & envelope["closed"].isNotNull()
-    return record, intact & record.isNotNull() & (F.size(envelope["objects"]) == 1)
+    return F.when(intact & (F.size(envelope["objects"]) == 1), envelope["objects"][0])
 
 
-def _judged(record: Column, is_sound: Column, fields: Sequence[str]) -> list[Column]:
-    outcome = F.when(is_sound, outcome_of(record["edge_region"])).when(_has_text(), CORRUPT)
-    return [outcome.alias("outcome"), *[F.when(is_sound, record[name]).alias(name) for name in fields]]
+def _judged(lines: DataFrame, record: Column, fields: Sequence[str]) -> DataFrame:
+    """Add ``outcome`` and the ``fields`` of each line's ``record``, which is null for a corrupt line."""
+    parsed = F.col("_parsed")
+    outcome = F.when(parsed.isNull(), CORRUPT).otherwise(outcome_of(parsed["edge_region"]))
+    values = [parsed[name].alias(name) for name in fields]
+    return lines.withColumn("_parsed", record).select(*lines.columns, outcome.alias("outcome"), *values)
 
 
 def _as_integer(value: Column, field: str) -> Column:
