@@ -14,6 +14,7 @@ from edgetally.jobs.daily import DailyJob, DayBackfill
 from edgetally.jobs.dimension import seed_dimension, upsert_dimension
 from edgetally.jobs.incremental import IncrementalRollup
 from edgetally.jobs.landing import LandingZone
+from edgetally.operators.materialize import written
 from edgetally.operators.parsing import drop_corrupt
 from edgetally.operators.rollup import ROLLUP_INPUTS, worst_regions
 from edgetally.plans.catalog import PLANS
@@ -143,11 +144,12 @@ def _reports(_arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a live job on the files that arrive in a folder."""
     job, feed = LIVE_JOBS[arguments.name]
-    takes_dimension = any(field.name == "dimension" for field in fields(job))
-    if arguments.dimension and not takes_dimension:
+    if arguments.dimension and not any(field.name == "dimension" for field in fields(job)):
         raise SettingsError(f"{arguments.name} does not use a region dimension")
     with job_session(DEFAULT_APP_NAME) as spark:
-        options = {"dimension": read_dimension(spark, arguments.dimension)} if takes_dimension else {}
+        dimension = read_dimension(spark, arguments.dimension)
+        # The job gets a copy, since it would fail if the dimension's files were replaced while it runs.
+        options = {} if dimension is None else {"dimension": written(dimension)}
         every = timedelta(seconds=arguments.every) if arguments.every else None
         job(arguments.output, **options).run(feed(spark, arguments.input, arguments.files_per_batch), every)
 
@@ -211,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=list(LIVE_JOBS))
     stream.add_argument("input", help="folder in which files arrive")
     stream.add_argument("output", help="folder for the job's table, side outputs and checkpoints")
-    stream.add_argument("--dimension", help="the region dimension's JSON lines")
+    stream.add_argument("--dimension", help="the region dimension's JSON lines, read once at the start")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running (default: stop when caught up)")
     stream.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from edgetally.session import session_settings
 from edgetally.sources.storage import scratch_path, shared_folder
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -53,7 +54,9 @@ def written(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors within the block. Lost parts are rebuilt from their lineage."""
-    frame.persist()
+    # Without this a small aggregate is cached in as many parts as there are shuffle partitions.
+    with session_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,7 @@ def job_session(app_name: str, shuffle_partitions: int | None = None) -> Iterato
 
     Storage credentials and connectors are the platform's business and come in with ``spark-submit``.
     """
-    borrowed = SparkSession.getActiveSession()
+    borrowed = _running_session()
     spark = borrowed or (
         SparkSession.builder.appName(app_name)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -41,3 +42,11 @@ def session_settings(spark: SparkSession, overrides: Mapping[str, object]) -> It
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _running_session() -> SparkSession | None:
+    """Return the session of this thread or else that of the process, if there is one."""
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        return None

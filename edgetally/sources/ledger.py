@@ -60,6 +60,8 @@ class Ledger:
             folders += [history.next_digest] if history.next_digest else history.folders
         if folders:
             overwrite_partitions(finish(condensed(folders)), table_path, "dt")
+        # Spark leaves no marker when it replaces single partitions, and readers of tables look for one.
+        storage.touch(spark, storage.join_path(table_path, storage.SUCCESS_MARKER))
         return days
 
     def _history(self, spark: SparkSession, day: str | None, load_id: str) -> _History:

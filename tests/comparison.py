@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from edgetally.plans.statements import with_views
 from edgetally.sources.warehouse import TABLES, table_path
 
+_STDOUT_LOCK = threading.Lock()
+
 
 def connect(warehouse: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with the warehouse's tables as views."""
@@ -58,7 +61,7 @@ def assert_matches_sql(frame: DataFrame, warehouse: str, sql: str) -> None:
 
 def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     """Return what ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode=mode)
     return printed.getvalue()
 

@@ -29,6 +29,11 @@ def medium_warehouse() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_warehouse() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_warehouse(tmp_path_factory) -> str:
     return odd_tables.write_warehouse(tmp_path_factory.mktemp("odd"), odd_tables.all_tables())

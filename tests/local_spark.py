@@ -10,6 +10,7 @@ _SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.enabled": "false",

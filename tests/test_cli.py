@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ from edgetally.sources.rollup_table import read_table
 from edgetally.sources.run_records import read_run_records
 from edgetally.sources.warehouse import table_path
 from edgetally.streaming.events import ClientSessions
+from edgetally.streaming.feeds import log_file_feed
+from edgetally.streaming.tables import LiveRollup
 from tests.comparison import assert_rows, rows
 from tests.samples import json_line, logs, request, write_lines
 
@@ -68,8 +71,10 @@ def test_a_borrowed_session_is_left_as_it_was(spark, environ, tmp_path):
         "input: {path: '${INPUT_PATH}'}\noutput: {path: '${OUTPUT_PATH}'}\nspark: {shuffle_partitions: 3}"
     )
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    assert cli.main(["daily", str(settings)], environ) == 0
+    with ThreadPoolExecutor() as other_thread:
+        assert other_thread.submit(cli.main, ["daily", str(settings)], environ).result() == 0
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert read_table(spark, environ["OUTPUT_PATH"]).count() == 2
 
 
 def test_merge_and_stream_keep_the_same_table(spark, environ, tmp_path):
@@ -81,6 +86,21 @@ def test_merge_and_stream_keep_the_same_table(spark, environ, tmp_path):
     )
     assert merged.count() == 2
     assert_rows(streamed, rows(merged))
+    assert cli.main(["audit"], environ) == 0
+
+
+def test_a_live_job_outlives_the_files_of_its_dimension(spark, environ, tmp_path, monkeypatch):
+    entries, root = tmp_path / "regions" / "regions.jsonl", str(tmp_path / "live")
+
+    class LosesTheDimension(LiveRollup):
+        def writers(self, feed):
+            entries.unlink()
+            return super().writers(feed)
+
+    monkeypatch.setitem(cli.LIVE_JOBS, "rollup", (LosesTheDimension, log_file_feed))
+    regions = write_lines(entries, '{"edge_region": "eu-1", "region_tier": "partner"}')
+    assert cli.main(["stream", "rollup", environ["INPUT_PATH"], root, "--dimension", regions]) == 0
+    assert_rows(LiveRollup(root).read(spark).select("region_tier"), [("partner",), (None,)])
 
 
 def test_regions_are_seeded_and_completed(spark, environ, tmp_path):

@@ -111,21 +111,23 @@ def test_a_path_that_stopped_being_cached_stands_out_and_one_unlucky_miss_does_n
     assert rows(found.drop("surprise")) == [("/img/d.png", 20, 20, pytest.approx(2, abs=0.5))]
 
 
-def test_the_forecast_is_no_worse_than_the_weekly_mean(spark, medium_warehouse):
+@pytest.mark.parametrize(("is_busy", "error_ratio"), [(False, 1.0), (True, 0.8)])
+def test_the_forecast_beats_the_weekly_mean(spark, medium_warehouse, large_warehouse, is_busy, error_ratio):
+    warehouse = large_warehouse if is_busy else medium_warehouse
     means = dict(
         query(
-            medium_warehouse,
+            warehouse,
             f"SELECT edge_region, count(*) FILTER (event_ts >= '2024-05-31') / 168 FROM timed_requests"
             f" WHERE {IS_TRAINING} GROUP BY 1",
         )
     )
-    hours = query(medium_warehouse, "SELECT edge_region, hour_start, request_count FROM region_hours")
+    hours = query(warehouse, "SELECT edge_region, hour_start, request_count FROM region_hours")
     actual = {(region, hour): count for region, hour, count in hours}
-    predicted = rows(models.traffic_forecast(spark, medium_warehouse))
+    predicted = rows(models.traffic_forecast(spark, warehouse))
     assert len(predicted) == len({row[:2] for row in predicted}) == 72 * len(means)
     assert all(count == actual.get((region, hour), 0) for region, hour, count, _ in predicted)
     error = sum((count - expected) ** 2 for _, _, count, expected in predicted)
-    assert error <= sum((count - means[region]) ** 2 for region, _, count, _ in predicted)
+    assert error <= error_ratio * sum((count - means[region]) ** 2 for region, _, count, _ in predicted)
 
 
 def test_the_forecast_continues_a_daily_rhythm_and_ignores_what_comes_later(spark):

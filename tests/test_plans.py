@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,13 +16,19 @@ UNSTATED = sorted(set(PLANS) - set(STATED))
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("tables", ["small_warehouse", "odd_warehouse", "empty_warehouse"])
 @pytest.mark.parametrize("name", STATED)
-def test_plan_returns_what_its_statement_says(spark, request, name, tables):
-    warehouse = request.getfixturevalue(tables)
-    result = PLANS[name](spark, warehouse)
-    assert_matches_sql(result, warehouse, statement(name))
-    assert not SLOW_OPERATORS.search(physical_plan(result))
+def test_plan_returns_what_its_statement_says(spark, name, small_warehouse, odd_warehouse, empty_warehouse):
+    def check(warehouse):
+        result = PLANS[name](spark, warehouse)
+        assert_matches_sql(result, warehouse, statement(name))
+        assert not SLOW_OPERATORS.search(physical_plan(result))
+
+    # Queries this small keep one core busy at most, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        small, odd, empty = (pool.submit(check, tables) for tables in (small_warehouse, odd_warehouse, empty_warehouse))
+    small.result()
+    odd.result()
+    empty.result()
 
 
 @pytest.mark.parametrize("name", STATED)
