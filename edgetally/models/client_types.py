@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from edgetally.functions.numbers import share, sum_where
 from edgetally.functions.times import MINUTE, slot_number
 from edgetally.functions.uris import file_type, uri_path
-from edgetally.operators.materialize import broadcast_if_small, checkpointed
+from edgetally.operators.lookups import join_lookup
+from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_valid_time
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import COUNTERS, summarize, summed, tally
@@ -130,7 +131,7 @@ def health_without_abusers(requests: DataFrame, levels: AbuseLevels = DEFAULT_AB
     A scanner's thousands of 404s say nothing about a region's health, yet they burn its error budget.
     """
     verdicts = abusive_client_scores(requests, levels).select("client_ip", "verdict")
-    judged = requests.join(broadcast_if_small(verdicts.where(F.col("verdict") != ORDINARY)), "client_ip", "left")
+    judged = join_lookup(requests, verdicts.where(F.col("verdict") != ORDINARY), ["client_ip"], "left")
     is_abusive = F.col("is_abusive")
     left_out = {"abusive_requests": "request_count", "abusive_errors": "error_count"}
     tallies = tally(judged, [*REGION_DAY, F.isnotnull("verdict").alias("is_abusive")]).select(

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.uris import uri_path
-from edgetally.operators.materialize import broadcast_if_small, checkpointed, written
+from edgetally.operators.lookups import join_lookup
+from edgetally.operators.materialize import checkpointed, written
 from edgetally.operators.tally import merge_tallies, summarize, tally
 from edgetally.schemas import ROLLUP_SCHEMA
 
@@ -55,7 +56,7 @@ def learn_templates(shapes: DataFrame, min_variants: int = 12) -> DataFrame:
 def uri_template_health(requests: DataFrame, min_variants: int = 12) -> DataFrame:
     """Report the rollup's measures per learnt template. Requests without a uri have a null template."""
     tallies = checkpointed(tally(requests, [path_shape(uri_path("uri")).alias("shape")]))
-    templated = tallies.join(broadcast_if_small(learn_templates(tallies, min_variants)), "shape", "left")
+    templated = join_lookup(tallies, learn_templates(tallies, min_variants), ["shape"], "left")
     return summarize(merge_tallies(templated, ["template"]), ["template"]).select("template", *ROLLUP_SCHEMA.names[2:])
 
 

@@ -80,13 +80,3 @@ def as_lookup(frame: DataFrame, size: Size) -> DataFrame:
     Beyond the limit the join shuffles, and adaptive execution splits its skewed partitions.
     """
     return F.broadcast(frame) if size.is_broadcastable else frame.hint("merge")
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute and measure a join side, then pass it through ``as_lookup``.
-
-    Spark would find out by itself that the side is small, but only after it has begun to shuffle
-    the other one, which is too late when that is the whole log.
-    """
-    stored = checkpointed(frame)
-    return as_lookup(stored, measure(stored))

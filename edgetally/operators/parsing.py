@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from edgetally.functions.evaluation import evaluated_once
 from edgetally.schemas import FLAG, LOG_FIELDS, LOG_SCHEMA, NUMERIC_FIELDS, TEXT, struct_of
@@ -65,8 +65,8 @@ def split_csv_lines(lines: DataFrame) -> DataFrame:
 
 def with_json_keys(lines: DataFrame) -> DataFrame:
     """Keep the rows whose ``line`` is one JSON object, mistyped or not, and add its sorted top-level ``keys``."""
-    objects = lines.withColumn("_parsed", _json_object(MapType(TEXT, TEXT))).where(F.isnotnull("_parsed"))
-    return objects.select(*lines.columns, F.sort_array(F.map_keys("_parsed")).alias("keys"))
+    objects = lines.withColumn("_parsed", _json_object(struct_of(edge_region=TEXT))).where(F.isnotnull("_parsed"))
+    return objects.select(*lines.columns, F.sort_array(F.json_object_keys("line")).alias("keys"))
 
 
 def outcome_of(edge_region: Column) -> Column:
@@ -120,7 +120,7 @@ def _csv_record(schema: StructType) -> Column:
     return F.from_csv(F.when(fits_buffer, F.col("line")), ddl, _QUOTED_CSV)
 
 
-def _json_object(schema: StructType | MapType) -> Column:
+def _json_object(schema: StructType) -> Column:
     """Parse the line, giving null unless it is one object that fits ``schema`` and nothing else.
 
     On its own, ``from_json`` stops at the first closing brace and ignores whatever follows, so

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.regions import default_display_name, default_tier
-from edgetally.operators.materialize import broadcast_if_small
+from edgetally.operators.lookups import join_lookup
 from edgetally.operators.normalize import require_region
 from edgetally.schemas import DIMENSION_SCHEMA, REGION_ATTRIBUTES
 
@@ -77,10 +77,12 @@ def enrich(measures: DataFrame, dimension: DataFrame | None, strategy: JoinStrat
     if dimension is None:
         return measures.withColumns({field.name: F.lit(None).cast(field.dataType) for field in REGION_ATTRIBUTES})
     lookup = dedupe_dimension(dimension)
-    if strategy == "broadcast":
-        lookup = broadcast_if_small(lookup)
+    if strategy == "auto":
+        joined = measures.join(lookup, "edge_region", "left")
+    elif strategy == "broadcast":
+        joined = join_lookup(measures, lookup, ["edge_region"], "left")
     elif strategy == "shuffle":
-        lookup = lookup.hint("merge")
-    elif strategy != "auto":
+        joined = measures.join(lookup.hint("merge"), "edge_region", "left")
+    else:
         raise ValueError(f"unknown join strategy {strategy!r}")
-    return measures.join(lookup, "edge_region", "left").select(*measures.columns, *REGION_ATTRIBUTES.names)
+    return joined.select(*measures.columns, *REGION_ATTRIBUTES.names)

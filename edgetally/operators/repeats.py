@@ -20,22 +20,32 @@ def repeated_misses(requests: DataFrame, keys: Sequence[str], lifetime: timedelt
 
     In a slot of time as wide as ``lifetime``, everything after the first instant is a repeat. Only
     that instant depends on the slot before, so however popular a key is, just its slots are ordered.
+    All hits of a slot become one row before the first shuffle.
     """
     is_miss, amounts = ~F.col("is_cache_hit"), ("count", "bytes")
+    slot = {"event_date": utc_date("event_ts"), "slot": slot_number("event_ts", lifetime)}
     slots = (
-        requests.groupBy(*keys, "event_ts")
-        .agg(F.count_if(is_miss).alias("miss_count"), sum_where(is_miss, F.col("bytes")).alias("miss_bytes"))
-        .groupBy(*keys, utc_date("event_ts").alias("event_date"), slot_number("event_ts", lifetime))
+        requests.withColumns(slot)
+        .groupBy(*keys, *slot, F.when(is_miss, F.col("event_ts")).alias("missed_at"))
         .agg(
             F.min("event_ts").alias("first"),
             F.max("event_ts").alias("last"),
+            F.count_if(is_miss).alias("miss_count"),
+            sum_where(is_miss, F.col("bytes")).alias("miss_bytes"),
+        )
+        .groupBy(*keys, *slot)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            (F.min("missed_at") == F.min("first")).alias("opens_with_miss"),
             *summed("miss_count", "miss_bytes"),
-            *[F.min_by(f"miss_{name}", "event_ts").alias(f"first_{name}") for name in amounts],
+            *[F.min_by(f"miss_{name}", "missed_at").alias(f"first_{name}") for name in amounts],
         )
     )
     was_warm = is_within(F.lag("last").over(Window.partitionBy(*keys).orderBy("first")), "first", lifetime)
     repeats = [
-        (F.col(f"miss_{name}") - F.when(F.col("was_warm"), 0).otherwise(F.col(f"first_{name}"))).alias(f"repeat_{name}")
+        (F.col(f"miss_{name}") - F.when(F.col("is_cold"), F.col(f"first_{name}")).otherwise(0)).alias(f"repeat_{name}")
         for name in amounts
     ]
-    return slots.withColumn("was_warm", was_warm).select(*keys, "event_date", "miss_count", "miss_bytes", *repeats)
+    judged = slots.withColumn("is_cold", F.col("opens_with_miss") & ~was_warm).where(F.col("miss_count") > 0)
+    return judged.select(*keys, "event_date", "miss_count", "miss_bytes", *repeats)

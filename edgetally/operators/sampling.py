@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.requests import DEFAULT_ERROR_THRESHOLD, is_error, is_filled
-from edgetally.operators.materialize import broadcast_if_small
+from edgetally.operators.lookups import join_lookup
 from edgetally.operators.normalize import require_region
 from edgetally.schemas import LOG_FIELDS
 
@@ -19,7 +19,7 @@ def sample_traces(logs: DataFrame, one_in: int = 20, error_threshold: int = DEFA
     failed_ids = rows.where(is_error(F.col("status"), error_threshold)).select("request_id").distinct()
     is_drawn = F.pmod(F.xxhash64("request_id"), F.lit(one_in)) == 0
     return (
-        rows.join(broadcast_if_small(failed_ids.withColumn("has_failed", F.lit(True))), "request_id", "left")
+        join_lookup(rows, failed_ids.withColumn("has_failed", F.lit(True)), ["request_id"], "left")
         .select(*LOG_FIELDS, F.when(F.col("has_failed"), 1).when(is_drawn, one_in).alias("sample_weight"))
         .where(F.col("sample_weight").isNotNull())
     )

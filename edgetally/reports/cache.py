@@ -195,7 +195,6 @@ def avoidable_misses(requests: DataFrame, lifetime: timedelta = HOUR) -> DataFra
             sum_where(by_path, F.col("repeat_bytes")).alias("avoidable_bytes"),
             F.sum(F.when(by_path, repeats).otherwise(-repeats)).alias("query_only_count"),
         )
-        .where(F.col("miss_count") > 0)
     )
 
 

@@ -23,7 +23,8 @@ from edgetally.functions.times import (
 )
 from edgetally.functions.uris import query_parameter
 from edgetally.operators.graphs import connected_components
-from edgetally.operators.materialize import broadcast_if_small, checkpointed
+from edgetally.operators.lookups import join_lookup
+from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_valid_time
 from edgetally.operators.ordered import in_time_slices, is_within, strictly_later, with_previous, without_context
 from edgetally.operators.tally import count_requests, latency_at, summed, with_latency_ranks
@@ -223,7 +224,7 @@ def shared_token_groups(requests: DataFrame, parameter: str = "token") -> DataFr
         .distinct()
     )
     anchors = uses.groupBy("token").agg(F.min("client_ip").alias("anchor"))
-    anchored = uses.join(broadcast_if_small(anchors), "token")
+    anchored = join_lookup(uses, anchors, ["token"])
     components = connected_components(anchored.select("client_ip", "anchor").toDF("source", "target"))
     clients = checkpointed(
         anchored.groupBy("client_ip")
@@ -236,7 +237,7 @@ def shared_token_groups(requests: DataFrame, parameter: str = "token") -> DataFr
         F.count("*").alias("group_clients"),
         F.sum("anchored_tokens").alias("group_tokens"),
     )
-    return clients.join(broadcast_if_small(groups), "component").drop("component", "anchored_tokens")
+    return join_lookup(clients, groups, ["component"]).drop("component", "anchored_tokens")
 
 
 def _by_known_clients(requests: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from edgetally.functions.times import (
     utc_date,
 )
 from edgetally.operators.duplicates import drop_redeliveries
-from edgetally.operators.materialize import broadcast_if_small, checkpointed
+from edgetally.operators.lookups import join_lookup
+from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import normalize, require_region, with_valid_time
 from edgetally.operators.ordered import earlier_rows, holder_of_rank, magnitude_band, with_totals_before
 from edgetally.operators.parsing import CORRUPT, KEPT, NO_REGION, parse_json_lines, with_json_keys
@@ -143,8 +144,8 @@ def late_delivery_report(requests: DataFrame, late_after: timedelta = 2 * HOUR)
         )
         .withColumn("rank", ceil_div(F.col("request_count") * 95, F.lit(100)))
     )
-    p95_bands = broadcast_if_small(holder_of_rank(bands, keys, "band").drop("count"))
-    candidates = lags.select(*keys, "band", lag).join(p95_bands, [*keys, "band"])
+    p95_bands = holder_of_rank(bands, keys, "band").drop("count")
+    candidates = join_lookup(lags.select(*keys, "band", lag), p95_bands, [*keys, "band"])
     return holder_of_rank(candidates.groupBy(*candidates.columns).count(), keys, "lag").select(
         *keys,
         "request_count",
@@ -233,8 +234,8 @@ def _timeline_positions(times: DataFrame, minutes: DataFrame, wanted: DataFrame)
 
     Single requests are looked at only within the minutes of those instants.
     """
-    wanted_minutes = broadcast_if_small(wanted.select(slot_number("event_ts", MINUTE).alias("minute")).distinct())
-    instants = times.join(wanted_minutes, "minute", "semi").groupBy("minute", "event_ts").count()
+    wanted_minutes = wanted.select(slot_number("event_ts", MINUTE).alias("minute")).distinct()
+    instants = join_lookup(times, wanted_minutes, ["minute"]).groupBy("minute", "event_ts").count()
     totals = (
         minutes.groupBy("minute")
         .agg(F.sum("requests").alias("requests"))

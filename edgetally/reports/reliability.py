@@ -10,7 +10,8 @@ from edgetally.functions.evaluation import evaluated_once
 from edgetally.functions.numbers import exceeds, reaches, share, sum_where, wide
 from edgetally.functions.times import HOUR, slot_number, slot_start
 from edgetally.functions.uris import uri_path
-from edgetally.operators.materialize import broadcast_if_small, checkpointed
+from edgetally.operators.lookups import join_lookup
+from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_known_day, with_valid_time
 from edgetally.operators.ordered import top_per_group
 from edgetally.operators.pairs import region_pairs
@@ -113,7 +114,7 @@ def error_incidents(requests: DataFrame, min_requests: int = 5, bad_share: Fract
     return (
         with_valid_time(requests.where("is_error"))
         .withColumn("hour", slot_number("event_ts", HOUR))
-        .join(broadcast_if_small(bad_hours), ["edge_region", "hour"])
+        .transform(join_lookup, bad_hours, ["edge_region", "hour"])
         .groupBy("edge_region", *incident)
         .agg(
             F.count_distinct("client_ip").alias("affected_clients"),
@@ -166,8 +167,7 @@ def broken_paths(requests: DataFrame, min_requests: int = 2) -> DataFrame:
         .where(F.col("last_missing") > F.col("last_served"))
     )
     return (
-        answers.where(is_missing)
-        .join(broadcast_if_small(suspects), "path")
+        join_lookup(answers.where(is_missing), suspects, ["path"])
         .where(F.col("event_ts") > F.col("last_served"))
         .groupBy(*suspects.columns)
         .agg(F.count("*").alias("missing_count"), F.count_distinct("client_ip").alias("affected_clients"))

@@ -42,15 +42,19 @@ DEFAULT_LAYOUT = TableLayout()
 
 
 def write_table(rollup: DataFrame, path: str, layout: TableLayout = DEFAULT_LAYOUT) -> None:
-    """Write one file per partition folder, or at most ``write_tasks`` files if there are no folders."""
+    """Write one file per partition folder of ordinary size, or at most ``write_tasks`` files without folders."""
     save_files(arrange_files(rollup, layout), path, layout)
 
 
 def arrange_files(rollup: DataFrame, layout: TableLayout) -> DataFrame:
     """Send all rows of a partition folder to the same write task.
 
-    A flat table is shuffled too, because ``coalesce`` would also narrow the aggregation before it.
+    A folder for all regions of a day grows with the regions, so Spark may split that once it is too
+    large for a task. A flat table is shuffled too, because ``coalesce`` would also narrow the
+    aggregation before it.
     """
+    if layout.partition_columns and "edge_region" not in layout.partition_columns:
+        return rollup.hint("rebalance", layout.write_tasks, *layout.partition_columns)
     return rollup.repartition(layout.write_tasks, *layout.partition_columns)
 
 

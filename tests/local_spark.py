@@ -18,6 +18,9 @@ _SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Spelled out because the first session's overrides would otherwise stay with the JVM.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.eventLog.enabled": "false",
     # Far from UTC and not a whole hour, so that any result that depends on the zone shows it.
     "spark.sql.session.timeZone": "America/St_Johns",
 }

@@ -10,8 +10,11 @@ from pathlib import Path
 
 import pytest
 
+from edgetally.operators import lookups, materialize
+from edgetally.operators.materialize import BROADCAST_LIMIT_BYTES, Size, measure
 from edgetally.plans.catalog import PLANS
 from edgetally.sources.warehouse import table_path
+from tests.comparison import assert_rows, physical_plan, rows
 from tests.local_spark import start_session
 from tests.samples import dimension
 
@@ -108,12 +111,34 @@ def largest_task(spark, event_folder: Path, work) -> int:
     raise TimeoutError("the event log did not catch up")
 
 
+def run_plan(spark, warehouse: str, name: str) -> None:
+    PLANS[name](spark, warehouse).write.format("noop").mode("overwrite").save()
+
+
 @pytest.mark.parametrize("name", [*ORDER_DEPENDENT, *GROUPED])
 def test_the_hot_half_is_spread_or_reduced_first(spark, event_folder, warehouse, name):
-    def run_plan():
-        PLANS[name](spark, warehouse).write.format("noop").mode("overwrite").save()
-
-    assert largest_task(spark, event_folder, run_plan) < LIMIT
+    assert largest_task(spark, event_folder, lambda: run_plan(spark, warehouse, name)) < LIMIT
+
+
+@pytest.mark.parametrize("name", ["late_delivery_report", "parent_cache_savings", "trace_sample"])
+def test_the_hot_half_is_split_when_a_lookup_is_too_large(spark, event_folder, warehouse, name, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_LANE", ROWS // 20)
+    sizes = iter([Size(rows=1, bytes=BROADCAST_LIMIT_BYTES + 1)])
+    monkeypatch.setattr(lookups, "measure", lambda frame: next(sizes, None) or measure(frame))
+    assert largest_task(spark, event_folder, lambda: run_plan(spark, warehouse, name)) < LIMIT
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lanes_spread_hot_and_null_keys_and_change_no_row(spark, event_folder, monkeypatch, how):
+    monkeypatch.setattr(lookups, "ROWS_PER_LANE", ROWS // 20)
+    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", 1000)
+    key = "CASE WHEN id % 5 < 2 THEN 0 WHEN id % 5 = 2 THEN id END AS key"
+    many = spark.range(0, ROWS, 1, 16).selectExpr(key, "id")
+    lookup = spark.range(0, ROWS, 3).selectExpr("id AS key", "-id AS value")
+    joined = lookups.join_lookup(many, lookup, ["key"], how)
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert largest_task(spark, event_folder, joined.write.format("noop").mode("overwrite").save) < LIMIT
+    assert_rows(joined, rows(many.join(lookup, "key", how)))
 
 
 def test_a_plain_window_over_the_client_would_be_caught(spark, event_folder, warehouse):

@@ -12,6 +12,7 @@ from edgetally.operators.materialize import checkpointed, measure
 from edgetally.operators.regions import enrich
 from edgetally.operators.rollup import region_day_rollup
 from edgetally.schemas import RUN_RECORD_SCHEMA
+from edgetally.session import session_settings
 from edgetally.sources import storage
 from edgetally.sources.logs import day_of_folder, read_logs
 from edgetally.sources.rollup_table import IncompleteTableError, TableLayout, is_complete, read_table, write_table
@@ -79,6 +80,14 @@ def test_tables_come_back_as_they_were_written(spark, tmp_path, rollup, file_for
     assert len(folders) == len(set(folders)) == 5 if columns else len(folders) <= 2
 
 
+def test_a_day_of_very_many_regions_is_split_only_once_it_outgrows_a_task(spark, tmp_path):
+    sites = spark.range(0, 20_000, 1, 4).selectExpr("'2024-06-01' AS dt", "md5(string(id)) AS edge_region")
+    for task_size in ("64m", "64k"):
+        with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
+            write_table(sites, str(tmp_path / task_size), TableLayout(partition_columns=("dt",)))
+    assert len(data_files(tmp_path / "64m")) == 1 < len(data_files(tmp_path / "64k"))
+
+
 def test_one_day_is_read_from_its_own_files_alone(spark, tmp_path, rollup):
     path = str(tmp_path / "table")
     write_table(rollup, path)
