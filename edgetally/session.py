@@ -6,6 +6,16 @@ from contextlib import contextmanager
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
+# Checkpoints are removed once nothing refers to them. The rest shortens the planning of each query:
+# generated code is loaded without asking for session artifacts and is kept for reuse, and Python
+# does not report where each column was built.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @contextmanager
 def job_session(app_name: str, shuffle_partitions: int | None = None) -> Iterator[SparkSession]:
@@ -14,11 +24,7 @@ def job_session(app_name: str, shuffle_partitions: int | None = None) -> Iterato
     Storage credentials and connectors are the platform's business and come in with ``spark-submit``.
     """
     borrowed = _running_session()
-    spark = borrowed or (
-        SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    spark = borrowed or SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
     overrides = {"spark.sql.shuffle.partitions": shuffle_partitions} if shuffle_partitions else {}
     try:
         with session_settings(spark, overrides):

@@ -2,16 +2,17 @@
 
 from pyspark.sql import SparkSession
 
+from edgetally.session import SESSION_SETTINGS
+
 # Small queries are over before the optimising compiler pays off, and Hadoop starts a chmod
 # process for every local file that it writes, checksum files included.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
 
 _SETTINGS = {
+    **SESSION_SETTINGS,
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -152,8 +152,9 @@ def test_a_record_replaces_only_the_one_with_its_id(spark, tmp_path):
 def test_checkpoints_and_scratch_tables_lie_in_the_shared_folder(spark):
     shared = storage.shared_folder(spark)
     before = storage.list_names(spark, shared)
-    assert checkpointed(spark.range(3)).count() == 3
-    assert len(storage.list_names(spark, shared)) == len(before) + 1
+    numbers = checkpointed(spark.range(3))
+    assert len(set(storage.list_names(spark, shared)) - set(before)) == 1
+    assert numbers.count() == 3
     assert storage.scratch_path(spark, "x").startswith(shared)
 
 
