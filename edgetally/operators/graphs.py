@@ -1,7 +1,7 @@
 """Connected components and PageRank over edge lists with the columns ``source`` and ``target``.
 
 Every iteration is stored in the shared folder, so plans stay small and a lost executor costs one
-step at most.
+step at most. Every join spreads the rows of a hub, or of a giant component, over several tasks.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgetally.operators.lookups import lookup_joiner
 from edgetally.operators.materialize import Size, as_lookup, checkpointed, measure, written
 from edgetally.schemas import LONG, struct_of
 
@@ -34,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         leaders = written(roots.groupBy("node").agg(F.min_by("root", "root_hash").alias("leader")))
         steps.append(leaders)
-        lookup, stars = as_lookup(leaders, measure(leaders)), roots.select("node", "root").toDF("source", "target")
-        edges = _relabel(_relabel(stars, "source", lookup), "target", lookup)
+        size, stars = measure(leaders), roots.select("node", "root").toDF("source", "target")
+        edges = _relabel(_relabel(stars, "source", leaders, size), "target", leaders, size)
 
     labels = steps.pop() if steps else roots.select("node", F.col("root").alias("leader"))
     for leaders in reversed(steps):
-        labels = _relabel(leaders, "leader", labels)
+        labels = written(_relabel(leaders, "leader", labels, measure(labels)))
     return labels.select("node", F.col("leader").alias("component"))
 
 
@@ -57,10 +58,11 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
         return nodes.drop("number").withColumn("score", F.lit(0.0))
 
     links, scores_size = written(_numbered_links(edges, nodes, size)), Size.of_numbers(size.rows, columns=2)
+    along_links = lookup_joiner(links, ["source"], scores_size)
     scores = nodes.select("number", F.lit(1 / size.rows).alias("score"))
     for _ in range(iterations):
         received = checkpointed(
-            links.join(as_lookup(scores.withColumnRenamed("number", "source"), scores_size), "source")
+            along_links(scores.withColumnRenamed("number", "source"))
             .groupBy(F.col("target").alias("number"))
             .agg((damping * F.sum(F.col("share") * F.col("score"))).alias("score"))
         )
@@ -102,10 +104,11 @@ def _roots_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its leader, if it has one."""
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, size: Size) -> DataFrame:
+    """Replace each node in ``column`` by its leader, if it has one. ``size`` is that of ``leaders``."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("replacement"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+    joined = lookup_joiner(rows, [column], size, "left")(lookup)
+    return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -120,11 +123,9 @@ def _numbered_links(edges: DataFrame, nodes: DataFrame, size: Size) -> DataFrame
     """Return the ``share`` of its score that each numbered ``source`` passes to a ``target``."""
     senders = nodes.select(F.col("node").alias("source"), F.col("number").alias("sender"), "weight_out")
     receivers = nodes.select(F.col("node").alias("target"), F.col("number").alias("receiver"))
-    shares = (
-        edges.join(as_lookup(senders, size), "source")
-        .join(as_lookup(receivers, size), "target")
-        .select("sender", "receiver", F.col("weight") / F.col("weight_out"))
-    )
+    sent = lookup_joiner(edges, ["source"], size)(senders)
+    numbered = lookup_joiner(sent, ["target"], size)(receivers)
+    shares = numbered.select("sender", "receiver", F.col("weight") / F.col("weight_out"))
     # A loop that carries nothing keeps a node without incoming edges in every iteration's result.
     loops = nodes.where(F.col("weight_in") == 0).select("number", "number", F.lit(0.0))
     return shares.union(loops).toDF("source", "target", "share")

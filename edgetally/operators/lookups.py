@@ -1,12 +1,12 @@
 """Joining many rows to a lookup of unknown size, with one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.operators.materialize import as_lookup, checkpointed, measure
+from edgetally.operators.materialize import Size, as_lookup, checkpointed, measure
 
 # A key is given one more lane, and so one more task, for every so many of its rows.
 ROWS_PER_LANE = 1_000_000
@@ -14,32 +14,48 @@ ROWS_PER_LANE = 1_000_000
 # Lanes only have to be about the right number, so they are sized from a share of the keys.
 _COUNTED_SHARE = 0.02
 
+JoinType = Literal["inner", "left"]
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
-) -> DataFrame:
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join on ``keys``, without shuffling ``rows`` if possible and without gathering a hot key in any case.
 
     The lookup is computed and measured first. Spark would find out by itself that it is small, but
     only after it has begun to shuffle the other side, which is too late when that is the whole log.
+    """
+    return join_stored(rows, checkpointed(lookup), keys, how)
+
+
+def join_stored(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Do as ``join_lookup`` does for a lookup that is stored already, and so is cheap to read twice."""
+    return lookup_joiner(rows, keys, measure(lookup), how)(lookup)
 
-    If it is too large to broadcast, a hot key's rows are spread over several lanes and its lookup
+
+def lookup_joiner(
+    rows: DataFrame, keys: Sequence[str], size: Size, how: JoinType = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that joins ``rows`` to any lookup of at most ``size``, such as one per step of a loop.
+
+    If that is too large to broadcast, a hot key's rows are spread over several lanes and its lookup
     row is repeated in each. Adaptive execution cannot be relied on for that: it looks at compressed
-    sizes, in which millions of identical copies hardly show.
+    sizes, in which millions of identical copies hardly show. The hot keys are found once.
     """
-    stored, keys = checkpointed(lookup), list(keys)
-    size = measure(stored)
+    keys = list(keys)
     if size.is_broadcastable:
-        return rows.join(as_lookup(stored, size), keys, how)
+        return lambda lookup: rows.join(as_lookup(lookup, size), keys, how)
 
     hot_keys, lanes = _hot_keys(rows, keys), F.coalesce("lanes", F.lit(1))
     # Unlike a random number, its partition gives a row the same lane again when a lost task is repeated.
     # A row with a null key matches nothing, so any lane will do for it.
     origin, has_null_key = F.spark_partition_id(), F.array_max(F.array(*map(F.isnull, keys)))
     lane = F.when(has_null_key, origin).otherwise(origin % lanes)
-    spread = rows.join(hot_keys, keys, "left").withColumn("lane", lane)
-    repeated = stored.join(hot_keys, keys, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.drop("lanes").join(as_lookup(repeated.drop("lanes"), size), [*keys, "lane"], how).drop("lane")
+    spread = rows.join(hot_keys, keys, "left").withColumn("lane", lane).drop("lanes")
+
+    def join(lookup: DataFrame) -> DataFrame:
+        repeated = lookup.join(hot_keys, keys, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return spread.join(as_lookup(repeated.drop("lanes"), size), [*keys, "lane"], how).drop("lane")
+
+    return join
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
