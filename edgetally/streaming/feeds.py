@@ -15,6 +15,9 @@ from edgetally.schemas import DELIVERY_SCHEMA, FLAG, RAW_LINE_SCHEMA, struct_of
 
 FEED_SCHEMA = struct_of(DELIVERY_SCHEMA, is_heartbeat=FLAG)
 
+# By default Spark skips, without a word, any file that is a week older than the newest one it has seen.
+_NO_EXPIRY = f"{2**62}ms"
+
 
 @dataclass(frozen=True)
 class EventClock:
@@ -122,5 +125,5 @@ def _reason_to_set_aside(clock: EventClock) -> Column:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _NO_EXPIRY)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -1,5 +1,6 @@
 """Live jobs, stopped and restarted after every delivery."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -201,3 +202,17 @@ def test_a_failing_query_stops_the_whole_job(spark, root, deliver):
     with pytest.raises(StreamingQueryException, match="disk lost"):
         deliver(CannotPublish(root), request())
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("feed", [feeds.delivery_feed, feeds.raw_line_feed, feeds.log_file_feed])
+def test_a_file_dated_a_month_back_is_read_after_a_restart(spark, inbox, root, feed):
+    row = logs(spark, [request()]).withColumn("line", F.lit(json_line())).coalesce(1)
+    writer = row.select("line").write.format("text") if feed is feeds.log_file_feed else row.write
+    for age in (0, 30 * DAY):
+        earlier = set(Path(inbox).glob("part-*"))
+        writer.save(inbox, mode="append")
+        for file in set(Path(inbox).glob("part-*")) - earlier:
+            os.utime(file, (file.stat().st_mtime - age,) * 2)
+        copier = feed(spark, inbox).writeStream.trigger(availableNow=True)
+        copier.start(f"{root}/copy", checkpointLocation=f"{root}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{root}/copy").count() == 2
