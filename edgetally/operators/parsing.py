@@ -5,6 +5,7 @@ only look at the columns that a query selects, so the same line could be corrupt
 and sound in the next.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +25,14 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-_QUOTED_CSV = {"columnNameOfCorruptRecord": "rejected", "escape": '"'}
 
-# Spark's CSV parser fails the whole job on a line with more fields than its buffer holds.
-_CSV_FIELD_BUFFER = 20_480
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
-_TEN_CSV_FIELDS = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(LOG_FIELDS) - 1}}}\z"
+# A key that no log line holds, so that none can forge the end of the envelope that it is parsed in.
+_SEAL = f"k{secrets.token_hex(6)}"
+
+# A CSV field may begin with a quoted part, which can hold commas. An unclosed one runs to the end of the line.
+_QUOTED_PART = r'"((?:[^"]++|"")*+)"?+'
+_CSV_FIELD = rf"\G,((?:{_QUOTED_PART})?+[^,]*+)"
+_CSV_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_json_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS, keep_blank: bool = False) -> DataFrame:
@@ -52,21 +55,23 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> Dat
     Fields go by position. A line is corrupt unless it has all ten and its numeric fields are
     empty or integers in range, which also disposes of stray header lines.
     """
-    sound = evaluated_once(_csv_record(LOG_SCHEMA), lambda record: F.when(record["rejected"].isNull(), record))
-    return _judged(lines.where(_has_text()), sound, fields)
+    return _judged(lines.where(_has_text()), evaluated_once(_csv_fields(), _sound_csv_record), fields)
 
 
 def split_csv_lines(lines: DataFrame) -> DataFrame:
     """Add the text at each log field's position, without judging the line. A missing field is null."""
-    untyped = struct_of(**dict.fromkeys(LOG_FIELDS, TEXT))
-    parsed = lines.withColumn("_parsed", evaluated_once(_csv_record(untyped)))
-    return parsed.select(*lines.columns, *[f"_parsed.{name}" for name in LOG_FIELDS])
+    values = [_csv_value(F.col("_parsed"), name).alias(name) for name in LOG_FIELDS]
+    return lines.withColumn("_parsed", evaluated_once(_csv_fields())).select(*lines.columns, *values)
+
 
+def with_json_keys(lines: DataFrame, keep_others: bool = False) -> DataFrame:
+    """Keep the rows whose ``line`` is one JSON object, mistyped or not, and add its sorted top-level ``keys``.
 
-def with_json_keys(lines: DataFrame) -> DataFrame:
-    """Keep the rows whose ``line`` is one JSON object, mistyped or not, and add its sorted top-level ``keys``."""
-    objects = lines.withColumn("_parsed", _json_object(struct_of(edge_region=TEXT))).where(F.isnotnull("_parsed"))
-    return objects.select(*lines.columns, F.sort_array(F.json_object_keys("line")).alias("keys"))
+    With ``keep_others``, the other lines that are not blank stay too, with null keys.
+    """
+    parsed = lines.where(_has_text()).withColumn("_parsed", _json_object(struct_of(edge_region=TEXT)))
+    keys = F.when(F.isnotnull("_parsed"), F.sort_array(F.json_object_keys("line")))
+    return parsed.where(F.isnotnull("_parsed") | keep_others).select(*lines.columns, keys.alias("keys"))
 
 
 def outcome_of(edge_region: Column) -> Column:
@@ -114,10 +119,23 @@ def _has_text() -> Column:
     return F.trim("line") != ""
 
 
-def _csv_record(schema: StructType) -> Column:
-    fits_buffer = (F.octet_length("line") < _CSV_FIELD_BUFFER) | F.col("line").rlike(_TEN_CSV_FIELDS)
-    ddl = struct_of(schema, rejected=TEXT).simpleString()
-    return F.from_csv(F.when(fits_buffer, F.col("line")), ddl, _QUOTED_CSV)
+def _csv_fields() -> Column:
+    """Split the line into its fields, quotes included. Spark's own parser fails the job on too many fields."""
+    return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_CSV_FIELD))
+
+
+def _csv_value(fields: Column, name: str) -> Column:
+    field = F.get(fields, LOG_FIELDS.index(name))
+    unquoted = F.replace(F.regexp_replace(field, f"^{_QUOTED_PART}", "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def _sound_csv_record(fields: Column) -> Column:
+    values, is_sound = {name: _csv_value(fields, name) for name in LOG_FIELDS}, F.size(fields) == len(LOG_FIELDS)
+    for name in NUMERIC_FIELDS:
+        text, values[name] = values[name], values[name].try_cast(LOG_SCHEMA[name].dataType)
+        is_sound &= text.isNull() | (text.rlike(_CSV_INTEGER) & values[name].isNotNull())
+    return F.when(is_sound, F.struct(*[value.alias(name) for name, value in values.items()]))
 
 
 def _json_object(schema: StructType) -> Column:
@@ -125,16 +143,16 @@ def _json_object(schema: StructType) -> Column:
 
     On its own, ``from_json`` stops at the first closing brace and ignores whatever follows, so
     two requests glued together by a lost line break would silently count as one. The line is
-    therefore parsed as the only element of an array inside a larger object.
+    therefore parsed as the first of two elements of an array, and the second must be the seal.
     """
-    envelope = struct_of(objects=ArrayType(schema), closed=FLAG, rejected=TEXT)
-    wrapped = F.concat(F.lit('{"objects":['), "line", F.lit('],"closed":true}'))
+    envelope = struct_of(rejected=TEXT, **{_SEAL: ArrayType(struct_of(schema, **{_SEAL: FLAG}))})
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":true}}]}}'))
     return evaluated_once(F.from_json(wrapped, envelope, _STRICT_JSON), _sole_object)
 
 
 def _sole_object(envelope: Column) -> Column:
-    intact = envelope["rejected"].isNull() & envelope["closed"].isNotNull()
-    return F.when(intact & (F.size(envelope["objects"]) == 1), envelope["objects"][0])
+    objects = envelope[_SEAL]
+    return F.when(envelope["rejected"].isNull() & F.get(objects, 1)[_SEAL], objects[0])
 
 
 def _judged(lines: DataFrame, record: Column, fields: Sequence[str]) -> DataFrame:

@@ -26,6 +26,9 @@ JSON_OUTCOMES = {
     '{"edge_region":"a"},{"edge_region":"b"}': CORRUPT,
     '{"edge_region":"a"} trailing': CORRUPT,
     '[{"edge_region":"a"}]': CORRUPT,
+    '{"edge_region":"a"}],"x":[1': CORRUPT,
+    '],"objects":[{"edge_region":"a"}': CORRUPT,
+    '{"edge_region":"a"}],"closed":true} trailing junk': CORRUPT,
     "{'edge_region':'a'}": CORRUPT,
     "[" * 5000: CORRUPT,
     "null": CORRUPT,
@@ -36,12 +39,17 @@ JSON_OUTCOMES = {
 CSV_OUTCOMES = {
     CSV_LINE: KEPT,
     CSV_LINE.replace("/a", '"' + "," * 30_000 + '"'): KEPT,
+    CSV_LINE.replace("/a", '/a"b'): KEPT,
+    CSV_LINE.replace("/a", '"/a"b"'): KEPT,
+    CSV_LINE.replace("/a", '"/a,b" '): KEPT,
+    CSV_LINE.replace(",200,", ',"+200",'): KEPT,
     CSV_LINE.replace(",a,", ",,"): NO_REGION,
     CSV_LINE.replace(",a,", ',"",'): NO_REGION,
     CSV_LINE + ",more": CORRUPT,
     CSV_LINE.rpartition(",")[0]: CORRUPT,
     CSV_LINE.replace(",200,", ",-,"): CORRUPT,
     CSV_LINE.replace(",100,", ",1.5,"): CORRUPT,
+    CSV_LINE.replace(",200,", ",2147483648,"): CORRUPT,
     CSV_LINE.replace("/a", '"/a'): CORRUPT,
     ",".join(LOG_FIELDS): CORRUPT,
     "," * 30_000: CORRUPT,
@@ -61,6 +69,13 @@ def test_outcomes_do_not_depend_on_the_fields_asked_for(spark, parse, outcomes,
     assert dict(rows(parsed, "line", "outcome")) == outcomes
 
 
+@pytest.mark.parametrize("read", [parsing.parse_csv_lines, parsing.split_csv_lines])
+def test_the_length_of_a_csv_line_plays_no_part(spark, read):
+    padded = [line.replace(",GET,", f",{'x' * 30_000},") for line in CSV_OUTCOMES]
+    short, long = (rows(read(lines(spark, texts)).drop("line", "method")) for texts in (CSV_OUTCOMES, padded))
+    assert short == long
+
+
 def test_corrupt_lines_have_no_fields_and_are_counted(spark):
     parsed = parsing.parse_json_lines(lines(spark, JSON_OUTCOMES))
     corrupt = list(JSON_OUTCOMES.values()).count(CORRUPT)
