@@ -1,7 +1,7 @@
 """Hourly request forecasts per region, for capacity planning."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +12,34 @@ from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_valid_time
 
 _HOURS_PER_WEEK = 168
-_RHYTHM_WEEKS = 4
 _HARMONICS = (1, 2, 3)
 # Weekday factors are pulled toward 1 as if each weekday had seen this many further requests.
 _WEEKDAY_PRIOR = 1000
 
 
-def traffic_forecast(requests: DataFrame, cutoff: datetime, horizon_hours: int = 72) -> DataFrame:
+def traffic_forecast(
+    requests: DataFrame, cutoff: datetime, horizon_hours: int = 72, half_life: timedelta = timedelta(weeks=4)
+) -> DataFrame:
     """Forecast the hours from ``cutoff`` on from the hours before it, next to what then happened.
 
     A forecast is the region's mean hour of the last week, times its own daily rhythm, times a
-    weekday factor that all regions share.
+    weekday factor that all regions share. Rhythms and factors are fitted on the whole history, in
+    which an hour weighs half as much for every ``half_life`` of its age.
     """
     first_hour = math.floor(cutoff.timestamp() / HOUR.total_seconds())
     hour, count = F.col("hour"), F.col("count")
     hourly = checkpointed(
         with_valid_time(requests).groupBy("edge_region", slot_number("event_ts", HOUR).alias("hour")).count()
     )
-    history = hourly.where(hour < first_hour)
+    history = hourly.where(hour < first_hour).withColumn("weight", F.pow(0.5, (first_hour - hour) / (half_life / HOUR)))
     in_last_week = hour >= first_hour - _HOURS_PER_WEEK
-    recent = F.when(hour >= first_hour - _RHYTHM_WEEKS * _HOURS_PER_WEEK, count.cast("double"))
     regions = history.groupBy("edge_region").agg(
         (sum_where(in_last_week, count) / _HOURS_PER_WEEK).alias("level"),
-        *[coefficient for harmonic in _HARMONICS for coefficient in _fit_wave(recent, harmonic)],
+        *[coefficient for harmonic in _HARMONICS for coefficient in _fit_wave(harmonic)],
     )
     waves = [F.col(f"cos_{n}") * F.cos(_angle(n)) + F.col(f"sin_{n}") * F.sin(_angle(n)) for n in _HARMONICS]
     rhythm = F.greatest(1 + sum(waves), F.lit(0.0))
-    weekday_factor = F.lit(_weekday_factors(history.where(in_last_week)))[_weekday()]
+    weekday_factor = F.lit(_weekday_factors(history))[_weekday()]
     return (
         regions.withColumn("hour", F.explode(F.sequence(F.lit(first_hour), F.lit(first_hour + horizon_hours - 1))))
         .join(hourly.where(hour >= first_hour), ["edge_region", "hour"], "left")
@@ -51,23 +52,29 @@ def traffic_forecast(requests: DataFrame, cutoff: datetime, horizon_hours: int =
     )
 
 
-def _fit_wave(count: Column, harmonic: int) -> list[Column]:
+def _fit_wave(harmonic: int) -> list[Column]:
     """Aggregates: the two Fourier coefficients of a wave with ``harmonic`` peaks a day, relative to the mean.
 
     They are shrunk by the power that bursts at random hours would produce, so a small region
     whose traffic has no clear rhythm gets a flat forecast instead of a noisy one.
     """
-    cos, sin = F.sum(count * F.cos(_angle(harmonic))), F.sum(count * F.sin(_angle(harmonic)))
-    power = cos * cos + sin * sin
-    noise = F.sum(count) + F.var_pop(count) * F.count(count)
-    scale = 2 * share(F.greatest(power - noise, F.lit(0.0)), power * F.sum(count))
-    return [F.zeroifnull(cos * scale).alias(f"cos_{harmonic}"), F.zeroifnull(sin * scale).alias(f"sin_{harmonic}")]
-
-
-def _weekday_factors(last_week: DataFrame) -> list[float]:
-    totals = dict(last_week.groupBy(_weekday()).agg(F.sum("count")).collect())
-    mean_day = sum(totals.values()) / 7
-    return [(totals.get(weekday, 0) + _WEEKDAY_PRIOR) / (mean_day + _WEEKDAY_PRIOR) for weekday in range(7)]
+    weight, count = F.col("weight"), F.col("count")
+    weighted = weight * count
+    cos, sin = F.sum(weighted * F.cos(_angle(harmonic))), F.sum(weighted * F.sin(_angle(harmonic)))
+    power, mean = cos * cos + sin * sin, share(F.sum(weighted), F.sum(weight))
+    scatter = F.sum(weighted * weighted) - 2 * mean * F.sum(weight * weighted) + mean * mean * F.sum(weight * weight)
+    noise = F.sum(weight * weighted) + scatter
+    scale = 2 * share(F.greatest(power - noise, F.lit(0.0)), power * F.sum(weighted))
+    return [(cos * scale).alias(f"cos_{harmonic}"), (sin * scale).alias(f"sin_{harmonic}")]
+
+
+def _weekday_factors(history: DataFrame) -> list[float]:
+    """Compare each weekday's requests with what its hours would hold at the mean of all hours that had any."""
+    hours = history.groupBy("hour", "weight").agg(F.sum("count").alias("count"))
+    weekdays = hours.groupBy(_weekday()).agg(F.sum(F.col("weight") * F.col("count")), F.sum("weight")).collect()
+    mean_hour = sum(row[1] for row in weekdays) / (sum(row[2] for row in weekdays) or 1)
+    factors = {day: (seen + _WEEKDAY_PRIOR) / (mean_hour * span + _WEEKDAY_PRIOR) for day, seen, span in weekdays}
+    return [factors.get(day, 1.0) for day in range(7)]
 
 
 def _angle(harmonic: int) -> Column:

@@ -141,6 +141,13 @@ def test_the_forecast_continues_a_daily_rhythm_and_ignores_what_comes_later(spar
     assert [row[3] for row in predicted] == pytest.approx([usual(hour) for hour in range(24)], abs=3)
 
 
+def test_a_rhythm_from_months_ago_still_shapes_the_forecast(spark):
+    flat_week = [request(hour * HOUR) for hour in range(-7 * 24, 0)]
+    busy_noons = [request(-day * DAY + hour * HOUR) for day in range(60, 74) for hour in (-1, 0, 1)] * 20
+    predicted = rows(forecast.traffic_forecast(requests(spark, flat_week + busy_noons), at(), 24).orderBy("hour_start"))
+    assert predicted[0][3] > 2 * predicted[12][3]
+
+
 def test_clusters_are_tight_and_clients_lie_nearest_to_their_own(spark, medium_warehouse):
     clustered = rows(models.client_behaviour_clusters(spark, medium_warehouse))
     profiles = query(
