@@ -1,5 +1,6 @@
 """Keeping a day-partitioned table current from a series of loads, with each load counted once."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 
 from edgetally.operators.materialize import cached
 from edgetally.sources import storage
+from edgetally.sources.table_notes import ForeignTableError, changing, ledger_id, set_ledger_id
 
 # How the folders of a day begin. Each ends in a load id, which for a digest is the last that it covers.
 _LOAD = "load_id="
 _DIGEST = "digest_to="
 
+# Holds an empty file for each load, so that only a repeated one has to look through all days for its old entries.
+_SEEN_LOADS = "_loads"
+
 
 class _History(NamedTuple):
     """The folders that together hold each of a day's loads once, and where their digest is due, if it is."""
@@ -42,27 +47,67 @@ class Ledger:
         """File a load's ``entries``, rebuild the days of the table that they touch and return those days.
 
         ``finish`` turns the condensed entries of these days into table rows. The table itself is
-        never read, so whatever a stop leaves behind is repaired by applying the same load again.
+        never read, so whatever a stop leaves behind is repaired by applying the same load again, and
+        until then the table reads as incomplete. A load that is applied again with other entries
+        leaves nothing in the days that it no longer touches.
+
+        A table that this ledger did not build is refused before any file is touched.
         """
         spark = entries.sparkSession
-
-        def condensed(folders: Iterable[str]) -> DataFrame:
-            return self.condense(spark.read.schema(entries.schema).parquet(*folders))
-
-        place = {"day": F.nullif("dt", F.lit("")), "load_id": F.lit(storage.require_plain_name(load_id))}
+        storage.require_plain_name(load_id)
+        own_id, table_id = ledger_id(spark, self.path), ledger_id(spark, table_path)
+        is_built = bool(table_id) and table_id == own_id
+        if not is_built and storage.has_data(spark, table_path):
+            raise ForeignTableError(f"{table_path} was not built from the ledger {self.path}; merge into a new table")
+        if not is_built and storage.has_data(spark, self.path):
+            raise ForeignTableError(f"the ledger {self.path} belongs to another table than {table_path}")
+
+        with changing(spark, table_path, load_id):
+            if not is_built:
+                own_id = uuid.uuid4().hex
+                set_ledger_id(spark, self.path, own_id)
+                set_ledger_id(spark, table_path, own_id)
+            days, left_days = self._file(entries, load_id)
+            if days:
+                overwrite_partitions(finish(self._entries_of(days, load_id, entries)), table_path, "dt")
+            # These may have no rows left, and Spark only replaces the partitions that it has rows for.
+            for day in left_days:
+                rest = finish(self._entries_of([day], load_id, entries)).drop("dt")
+                rest.write.parquet(storage.day_folder(table_path, day), mode="overwrite")
+            # Spark leaves no marker when it replaces single partitions, and readers of tables look for one.
+            storage.touch(spark, storage.join_path(table_path, storage.SUCCESS_MARKER))
+        return [*days, *left_days]
+
+    def _file(self, entries: DataFrame, load_id: str) -> tuple[list[str | None], list[str | None]]:
+        """Store a load's entries in place of its earlier ones. Return their days, and the days that it has left."""
+        spark, marker = entries.sparkSession, storage.join_path(self.path, _SEEN_LOADS, load_id)
+        known_days = storage.list_days(spark, self.path, "day") if storage.exists(spark, marker) else []
+        storage.touch(spark, marker)
+        place = {"day": F.nullif("dt", F.lit("")), "load_id": F.lit(load_id)}
         with cached(entries.withColumns(place)) as load:
             overwrite_partitions(load, self.path, *place)
             days = [row.day for row in load.select("day").distinct().collect()]
-        folders = []
+
+        left_days = []
+        for day in known_days:
+            folder = storage.join_path(storage.day_folder(self.path, day, "day"), _LOAD + load_id)
+            if day not in days and storage.exists(spark, folder):
+                entries.limit(0).write.parquet(folder, mode="overwrite")
+                left_days.append(day)
+        return days, left_days
+
+    def _entries_of(self, days: Iterable[str | None], load_id: str, like: DataFrame) -> DataFrame:
+        """Return the condensed entries of some days, after writing the digests that are due."""
+        spark, folders = like.sparkSession, []
+
+        def condensed(paths: Iterable[str]) -> DataFrame:
+            return self.condense(spark.read.schema(like.schema).parquet(*paths))
+
         for history in (self._history(spark, day, load_id) for day in days):
             if history.next_digest:
                 condensed(history.folders).write.parquet(history.next_digest, mode="overwrite")
             folders += [history.next_digest] if history.next_digest else history.folders
-        if folders:
-            overwrite_partitions(finish(condensed(folders)), table_path, "dt")
-        # Spark leaves no marker when it replaces single partitions, and readers of tables look for one.
-        storage.touch(spark, storage.join_path(table_path, storage.SUCCESS_MARKER))
-        return days
+        return condensed(folders)
 
     def _history(self, spark: SparkSession, day: str | None, load_id: str) -> _History:
         root = storage.day_folder(self.path, day, column="day")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from edgetally.schemas import ENRICHED_ROLLUP_SCHEMA
 from edgetally.sources import storage
+from edgetally.sources.table_notes import ForeignTableError, ledger_id, unfinished_changes
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
@@ -61,6 +62,8 @@ def arrange_files(rollup: DataFrame, layout: TableLayout) -> DataFrame:
 def save_files(arranged: DataFrame, path: str, layout: TableLayout) -> None:
     """Write rows in the tasks where they already are."""
     mode = _mode_after_stop(arranged.sparkSession, path, layout.mode.lower())
+    if mode == "append":
+        _refuse_merged_table(arranged.sparkSession, path)
     options = _WRITE_OPTIONS.get(layout.file_format.lower(), {})
     writer = arranged.write.options(partitionOverwriteMode="static", **options)
     writer.save(path, layout.file_format, mode, list(layout.partition_columns))
@@ -75,6 +78,7 @@ def replace_day(rollup: DataFrame, path: str, day: str, layout: TableLayout = DE
     if layout.partition_columns[:1] != ("dt",):
         raise ValueError("a single day can only be replaced in a table that is partitioned by dt first")
     spark = rollup.sparkSession
+    _refuse_merged_table(spark, path)
     if not storage.list_names(spark, path):
         storage.touch(spark, storage.join_path(path, storage.SUCCESS_MARKER))
     storage.touch(spark, storage.join_path(path, _REPLACED_DAYS, day))
@@ -83,10 +87,10 @@ def replace_day(rollup: DataFrame, path: str, day: str, layout: TableLayout = DE
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Tell whether the last full write and every later replacement of a day ran to their end."""
+    """Tell whether the last full write and every later merge or replacement of a day ran to their end."""
     replaced = storage.list_names(spark, storage.join_path(path, _REPLACED_DAYS))
     folders = [path, *[storage.day_folder(path, day) for day in replaced]]
-    return all(storage.is_committed(spark, folder) for folder in folders)
+    return all(storage.is_committed(spark, folder) for folder in folders) and not unfinished_changes(spark, path)
 
 
 def read_table(
@@ -118,3 +122,8 @@ def _mode_after_stop(spark: SparkSession, path: str, mode: str) -> str:
     if storage.list_names(spark, path):
         raise IncompleteTableError(f"the last write to {path} did not finish; only mode overwrite can repair that")
     return "append"
+
+
+def _refuse_merged_table(spark: SparkSession, path: str) -> None:
+    if ledger_id(spark, path):
+        raise ForeignTableError(f"{path} is built from a ledger, whose next merge would drop rows written beside it")

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,12 @@ def day_folder(root: str, day: str | None, column: str = "dt") -> str:
     return join_path(root, f"{column}={day or _NULL_PARTITION}")
 
 
+def list_days(spark: SparkSession, root: str, column: str = "dt") -> list[str | None]:
+    """Return the days that have a folder under ``root``, in order and with the null day last."""
+    names = sorted(name.partition("=")[2] for name in list_names(spark, root) if name.startswith(f"{column}="))
+    return [None if name == _NULL_PARTITION else name for name in names]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -53,6 +60,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """Return the text of a small file, and empty text if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Tell whether the last Spark write to ``folder`` ran to its end."""
     return exists(spark, join_path(folder, SUCCESS_MARKER)) and not has_pending_write(spark, folder)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgetally.sources.ledger import Ledger
+from edgetally.sources.rollup_table import is_complete
+from edgetally.sources.table_notes import ForeignTableError
 from tests.comparison import rows
 from tests.samples import frame
 
@@ -18,10 +20,10 @@ class Totals:
     def __init__(self, spark, root: Path):
         self.spark, self.root, self.folders_read = spark, root, set()
 
-    def apply(self, load_id: str, amount: int, day: str | None = DAY) -> dict[str | None, int]:
+    def apply(self, load_id: str, amount: int, day: str | None = DAY, finish=lambda totals: totals) -> dict:
         table, entries = str(self.root / "table"), frame(self.spark, [(day, amount)], "dt string, amount long")
         self.folders_read = set()
-        Ledger(str(self.root / "ledger"), self._add_up, 2).apply(entries, load_id, table, lambda totals: totals)
+        Ledger(str(self.root / "ledger"), self._add_up, 2).apply(entries, load_id, table, finish)
         return dict(rows(self.spark.read.schema(entries.schema).parquet(table), "dt", "amount"))
 
     def _add_up(self, entries):
@@ -56,3 +58,30 @@ def test_a_half_written_digest_is_not_trusted(totals):
 def test_entries_without_a_day_are_a_day_of_their_own(totals):
     totals.apply("g", 8, day=None)
     assert totals.apply("h", 16, day=None) == {DAY: 7, None: 24}
+
+
+def test_a_corrected_load_leaves_the_days_that_it_no_longer_touches(totals):
+    assert totals.apply("g", 8, day="2024-06-02") == {DAY: 7, "2024-06-02": 8}
+    assert totals.apply("g", 8, day=None) == {DAY: 7, None: 8}
+    assert totals.apply("d", 2, day=None) == {DAY: 5, None: 10}
+    assert totals.apply("h", 1, day="2024-06-02") == {DAY: 5, None: 10, "2024-06-02": 1}
+
+
+def test_the_table_is_incomplete_until_a_stopped_load_is_repeated(spark, totals):
+    def stop(_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        totals.apply("g", 8, finish=stop)
+    totals.apply("h", 16, day=None)
+    assert not is_complete(spark, str(totals.root / "table"))
+    assert totals.apply("g", 8) == {DAY: 15, None: 16}
+    assert is_complete(spark, str(totals.root / "table"))
+
+
+@pytest.mark.parametrize("ledger, table", [("new", "table"), ("ledger", "new")])
+def test_a_table_and_a_ledger_only_work_with_each_other(spark, totals, ledger, table):
+    entries, before = frame(spark, [(DAY, 1)], "dt string, amount long"), sorted(totals.root.rglob("*"))
+    with pytest.raises(ForeignTableError):
+        Ledger(str(totals.root / ledger), lambda same: same).apply(entries, "x", str(totals.root / table), None)
+    assert sorted(totals.root.rglob("*")) == before
