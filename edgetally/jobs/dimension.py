@@ -1,13 +1,20 @@
 """Creating the stored region dimension and keeping it complete."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edgetally.operators.regions import complete_dimension, derive_dimension
+from edgetally.operators.parsing import with_json_keys
+from edgetally.operators.regions import complete_dimension, derive_dimension, dimension_conflicts
 from edgetally.schemas import DIMENSION_SCHEMA, TEXT, struct_of
 from edgetally.sources import storage
 from edgetally.sources.dimension import read_dimension, write_dimension
 
 _MERGED_SCHEMA = struct_of(DIMENSION_SCHEMA, merge_action=TEXT)
+_FAULTS_SHOWN = 5
+
+
+class DimensionError(ValueError):
+    """The stored dimension holds something that must be put right by hand."""
 
 
 def seed_dimension(logs: DataFrame, path: str) -> DataFrame:
@@ -23,17 +30,33 @@ def upsert_dimension(logs: DataFrame, path: str) -> DataFrame:
 
     The stored values are curated by hand and cannot be recomputed. The result is therefore written
     in full to ``<path>.merged`` before it replaces them, and a run that finds the replacement
-    unfinished completes it from there first.
+    unfinished completes it from there first. A dimension of which a rewrite would lose anything is
+    refused and left as it is.
     """
     spark = logs.sparkSession
     staging = f"{path.rstrip('/')}.merged"
     if storage.is_committed(spark, staging) and _was_interrupted(spark, path):
         _publish(spark, staging, path)
+    _require_rewritable(spark, path)
     write_dimension(complete_dimension(read_dimension(spark, path), logs), staging, mode="overwrite")
     _publish(spark, staging, path)
     return spark.read.json(path, schema=_MERGED_SCHEMA)
 
 
+def _require_rewritable(spark: SparkSession, path: str) -> None:
+    keys = F.col("keys")
+    fault = (
+        F.when(keys.isNull(), "is not one JSON object")
+        .when(F.array_intersect(keys, F.lit(_MERGED_SCHEMA.names)) != keys, "has an unknown or repeated key")
+        .when(F.get_json_object("line", "$.edge_region").isNull(), "names no edge_region")
+    )
+    lines = with_json_keys(spark.read.text(path).select(F.col("value").alias("line")), keep_others=True)
+    conflicts = dimension_conflicts(read_dimension(spark, path)).where("conflicting")
+    faults = lines.select("line", fault).union(conflicts.select("edge_region", F.lit("has entries that disagree")))
+    if found := faults.toDF("what", "why").dropna().take(_FAULTS_SHOWN):
+        raise DimensionError(f"{path} was left unchanged: " + "; ".join(f"{what!r} {why}" for what, why in found))
+
+
 def _was_interrupted(spark: SparkSession, path: str) -> bool:
     return not storage.has_data(spark, path) or storage.has_pending_write(spark, path)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from edgetally.jobs.dimension import seed_dimension, upsert_dimension
+from edgetally.jobs.dimension import DimensionError, seed_dimension, upsert_dimension
 from edgetally.operators import materialize
 from edgetally.operators.regions import dedupe_dimension, enrich
 from edgetally.sources.dimension import read_dimension, write_dimension
@@ -102,3 +102,23 @@ def test_curated_values_survive_a_stop_while_they_are_being_replaced(spark, tmp_
     write_dimension(dimension(spark, ("a", "partner", "Curated")), f"{path}.merged")
     Path(path, "_temporary").mkdir(parents=True)
     assert_rows(upsert_dimension(logged(spark, "a"), path), [("a", "partner", "Curated", "unchanged")])
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ('{"edge_region": "b", "region_tier": "partner",}', "not one JSON object"),
+        ('{"edge_region": "b"} {"edge_region": "c"}', "not one JSON object"),
+        ('{"edge_region": "b", "owner": "network team"}', "unknown or repeated key"),
+        ('{"edge_region": "b", "region_tier": "x", "region_tier": "y"}', "unknown or repeated key"),
+        ('{"edge_region": null, "region_display_name": "Planned"}', "names no edge_region"),
+        ('{"edge_region": "a", "region_tier": "retired"}', "entries that disagree"),
+    ],
+)
+def test_a_dimension_that_a_rewrite_would_damage_is_refused_and_left_alone(spark, tmp_path, line, complaint):
+    file = tmp_path / "regions" / "regions.jsonl"
+    path = write_lines(file, '{"edge_region": "a", "region_tier": "partner"}', "", line)
+    before = file.read_text()
+    with pytest.raises(DimensionError, match=complaint):
+        upsert_dimension(logged(spark, "a", "b"), path)
+    assert data_files(tmp_path) == ["regions/regions.jsonl"] and file.read_text() == before
