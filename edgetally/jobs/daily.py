@@ -1,8 +1,10 @@
 """The daily job: raw logs in, an enriched region-day table and a health record out."""
 
+import json
 import logging
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,20 @@ from edgetally.settings import JobSettings
 from edgetally.sources.dimension import read_dimension
 from edgetally.sources.logs import day_of_folder, read_logs
 from edgetally.sources.rollup_table import replace_day, write_table
-from edgetally.sources.run_records import write_run_record
+from edgetally.sources.run_records import record_folder, write_run_record
 
 log = logging.getLogger(__name__)
 
 
+class Receipt(NamedTuple):
+    """What a finished run tells its caller. ``record_path`` is empty if records are switched off."""
+
+    run_id: str
+    output_path: str
+    record_path: str
+    rows_read: int
+
+
 class DailyJob:
     """Builds the region-day table from all logs under the input path.
 
@@ -33,8 +44,8 @@ class DailyJob:
         self.spark = spark
         self.settings = settings
 
-    def run(self, run_id: str | None = None, extra: Mapping[str, object] | None = None) -> Run:
-        """Do the work and return the identity under which its record is stored.
+    def run(self, run_id: str | None = None, extra: Mapping[str, object] | None = None) -> Receipt:
+        """Do the work, and log and return its receipt. ``extra`` holds the caller's own labels for the record.
 
         A scheduler that passes its own ``run_id`` gets one record however often it retries.
         """
@@ -44,12 +55,15 @@ class DailyJob:
         dimension = read_dimension(self.spark, settings.dimension_path)
         parsed = read_logs(self.spark, settings.input_path, settings.input_format, ROLLUP_INPUTS)
         with cached(tally_outcomes(parsed, settings.rules)) as tallies:
-            rollup = rollup_from_tallies(tallies.where(F.col("outcome") == KEPT))
-            self.store_table(enrich(rollup, dimension))
+            kept = tallies.where(F.col("outcome") == KEPT)
+            self.store_table(enrich(rollup_from_tallies(kept), dimension))
+            rows_read = kept.agg(F.zeroifnull(F.sum("request_count"))).first()[0]
             if settings.record_path:
                 self.store_record(run_record(tallies, run, datetime.now(timezone.utc)), run)
-        log.info("run %s wrote %s", run.run_id, settings.output_path)
-        return run
+        record_path = record_folder(settings.record_path, run.run_id) if settings.record_path else ""
+        receipt = Receipt(run.run_id, settings.output_path, record_path, rows_read)
+        log.info("run finished: %s", json.dumps(receipt._asdict()))
+        return receipt
 
     def store_table(self, table: DataFrame) -> None:
         """Write the enriched rollup. Override this to publish it somewhere else."""

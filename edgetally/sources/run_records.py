@@ -1,14 +1,24 @@
 """Health records on storage: one JSON line per run, in a ``run_id=<id>`` folder of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgetally.schemas import RUN_RECORD_SCHEMA
 from edgetally.sources.storage import join_path, read_or_empty
 
 
+def record_folder(root: str, run_id: str) -> str:
+    """Return where a run's record lies."""
+    return join_path(root, f"run_id={run_id}")
+
+
 def write_run_record(record: DataFrame, root: str, run_id: str) -> None:
-    """Store a run's record, replacing one with the same id and keeping all others."""
-    record.write.json(join_path(root, f"run_id={run_id}"), mode="overwrite", ignoreNullFields=False)
+    """Store a run's record, replacing one with the same id and keeping all others.
+
+    ``extra`` is JSON text in a DataFrame, and a nested object in the file.
+    """
+    nested = record.withColumn("extra", F.parse_json("extra"))
+    nested.write.json(record_folder(root, run_id), mode="overwrite", ignoreNullFields=False)
 
 
 def read_run_records(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,18 @@ def test_a_run_stores_the_table_and_then_its_record(spark, settings):
     assert [record[name] for name in ("rows_read", "rows_written", "corrupt_rows", "extra")] == [4, 4, 2, None]
 
 
+def test_a_run_reports_its_receipt_and_stores_labels_as_an_object(spark, settings, caplog):
+    caplog.set_level("INFO", "edgetally")
+    labels = {"ticket": "0042", "attempt": 2}
+    receipt = DailyJob(spark, settings).run("nightly", labels)
+    assert receipt == ("nightly", settings.output_path, f"{settings.record_path}/run_id=nightly", 4)
+    assert json.dumps(receipt._asdict()) in caplog.text
+    [file] = data_files(receipt.record_path)
+    assert json.loads(Path(receipt.record_path, file).read_text())["extra"] == labels
+    assert json.loads(read_run_records(spark, settings.record_path).first().extra) == labels
+    assert DailyJob(spark, replace(settings, record_path=None)).run()[2:] == ("", 4)
+
+
 def test_a_run_reads_the_logs_once_and_leaves_nothing_cached(spark, settings):
     class LosesTheLogs(DailyJob):
         def store_record(self, record, run):
