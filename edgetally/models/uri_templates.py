@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.uris import uri_path
-from edgetally.operators.lookups import join_lookup
+from edgetally.operators.lookups import join_lookup, join_stored
 from edgetally.operators.materialize import checkpointed, written
 from edgetally.operators.tally import merge_tallies, summarize, tally
 from edgetally.schemas import ROLLUP_SCHEMA
@@ -44,8 +44,7 @@ def learn_templates(shapes: DataFrame, min_variants: int = 12) -> DataFrame:
     while not (variable := checkpointed(_variable_contexts(mapping, min_variants))).isEmpty():
         widest = F.max(F.when(F.col("variants").isNotNull(), F.struct("variants", "position")))["position"]
         mapping = written(
-            _segment_contexts(mapping)
-            .join(variable, "context", "left")
+            join_stored(_segment_contexts(mapping), variable, ["context"], "left")
             .groupBy("shape", "template")
             .agg(widest.alias("position"))
             .select("shape", _blanked(F.col("template"), F.col("position")).alias("template"))
@@ -72,7 +71,7 @@ def _variable_contexts(mapping: DataFrame, min_variants: int) -> DataFrame:
         segments.groupBy("folder", "context")
         .agg(F.count("*").alias("variants"))
         .where(variants > 1)
-        .join(known, "folder", "left")
+        .transform(join_lookup, known, ["folder"], "left")
         .where(variants >= F.coalesce("enough", F.lit(min_variants)))
         .select("context", variants)
     )

@@ -1,29 +1,46 @@
 """Comparing regions with each other."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.operators.materialize import checkpointed
+from edgetally.operators.materialize import checkpointed, measure
 
-_REGIONS_PER_BLOCK = 64
+# A block of regions is as large as both limits allow, since larger blocks mean fewer copies of each summary.
+BLOCK_BYTES = 32 * 1024 * 1024
+BLOCK_REGIONS = 1024
 
 
-def region_pairs(summaries: DataFrame) -> DataFrame:
-    """Return the summaries of every two regions as the structs ``a`` and ``b``, in the order of their codes.
+def region_pairs(summaries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Return the summaries of every two regions that agree on ``within``, as the structs ``a`` and ``b``.
 
-    This is for reports that by definition have a row per pair. It takes one finished summary per
-    region, so it yields no more rows than the report has, however large the logs are. Regions
-    are hashed into blocks and each two blocks meet under a join key of their own, which keeps
-    the work per key constant as regions are added.
+    This is for reports that by definition have a row per pair, so its work grows with the square of
+    the regions, though not with the logs. Regions are hashed into blocks, and each two blocks meet once,
+    under a join key of their own. There are as many tasks as it takes for each to get about a full
+    pair of blocks. ``region_a`` is the smaller code.
     """
     stored = checkpointed(summaries)
-    blocks = stored.count() // _REGIONS_PER_BLOCK + 1
-    own_block = F.pmod(F.hash("edge_region"), F.lit(blocks))
-    other_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    first = stored.select(F.struct("*").alias("a"), own_block.alias("block_a"), other_blocks.alias("block_b"))
-    second = stored.select(F.struct("*").alias("b"), own_block.alias("block_b"), other_blocks.alias("block_a"))
+    size = measure(stored)
+    block_regions = max(1, min(BLOCK_REGIONS, BLOCK_BYTES * size.rows // max(size.bytes, 1)))
+    regions = F.col("count")
+    largest, pairs = stored.groupBy(*within).count().agg(F.max(regions), F.sum(regions * regions / 2)).first()
+    blocks = math.ceil((largest or 1) / block_regions)
+    tasks = max(math.ceil((pairs or 0) / block_regions**2), stored.sparkSession.sparkContext.defaultParallelism)
+    keys, own_block = [*within, "low_block", "high_block"], F.pmod(F.hash("edge_region"), F.lit(blocks))
+
+    def side(name: str, low_block: Column, high_block: Column) -> DataFrame:
+        copies = stored.select(*within, low_block, high_block, F.struct("*")).toDF(*keys, name)
+        return copies.repartition(tasks, *keys)
+
+    low = side("low", own_block, F.explode(F.sequence(own_block, F.lit(blocks - 1))))
+    high = side("high", F.explode(F.sequence(F.lit(0), own_block)), own_block)
+    is_in_order = F.col("low.edge_region") < F.col("high.edge_region")
     return (
-        first.join(second.hint("shuffle_hash"), ["block_a", "block_b"])
-        .where(F.col("a.edge_region") < F.col("b.edge_region"))
+        low.join(high.hint("shuffle_hash"), keys)
+        .where(is_in_order | (F.col("low_block") < F.col("high_block")))
+        .withColumn("a", F.when(is_in_order, F.col("low")).otherwise(F.col("high")))
+        .withColumn("b", F.when(is_in_order, F.col("high")).otherwise(F.col("low")))
         .select(F.col("a.edge_region").alias("region_a"), F.col("b.edge_region").alias("region_b"), "a", "b")
     )

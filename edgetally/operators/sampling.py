@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.requests import DEFAULT_ERROR_THRESHOLD, is_error, is_filled
-from edgetally.operators.lookups import join_lookup
+from edgetally.operators.bloom import with_possible_match
+from edgetally.operators.lookups import lookup_joiner
+from edgetally.operators.materialize import checkpointed, measure
 from edgetally.operators.normalize import require_region
 from edgetally.schemas import LOG_FIELDS
 
@@ -16,10 +18,14 @@ def sample_traces(logs: DataFrame, one_in: int = 20, error_threshold: int = DEFA
     by ``sample_weight`` gives unbiased totals.
     """
     rows = require_region(logs).where(is_filled(F.col("request_id"))).select(*LOG_FIELDS)
-    failed_ids = rows.where(is_error(F.col("status"), error_threshold)).select("request_id").distinct()
-    is_drawn = F.pmod(F.xxhash64("request_id"), F.lit(one_in)) == 0
+    failures = rows.where(is_error(F.col("status"), error_threshold))
+    failed_ids = checkpointed(failures.select("request_id", F.lit(True).alias("has_failed")).distinct())
+    size, is_drawn = measure(failed_ids), F.pmod(F.xxhash64("request_id"), F.lit(one_in)) == 0
+    if not size.is_broadcastable:
+        screened = with_possible_match(rows, failed_ids, "request_id", "may_have_failed")
+        rows = screened.where(is_drawn | F.col("may_have_failed"))
     return (
-        join_lookup(rows, failed_ids.withColumn("has_failed", F.lit(True)), ["request_id"], "left")
+        lookup_joiner(rows, ["request_id"], size, "left")(failed_ids)
         .select(*LOG_FIELDS, F.when(F.col("has_failed"), 1).when(is_drawn, one_in).alias("sample_weight"))
         .where(F.col("sample_weight").isNotNull())
     )

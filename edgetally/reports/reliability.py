@@ -6,7 +6,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.evaluation import evaluated_once
 from edgetally.functions.numbers import exceeds, reaches, share, sum_where, wide
 from edgetally.functions.times import HOUR, slot_number, slot_start
 from edgetally.functions.uris import uri_path
@@ -153,10 +152,11 @@ def error_patterns(
     )
 
 
-def broken_paths(requests: DataFrame, min_requests: int = 2) -> DataFrame:
+def broken_paths(requests: DataFrame, min_clients: int = 2) -> DataFrame:
     """Find the paths that were served once, and have only been "not found" since: removed or lost content.
 
-    Paths that never worked are left out, because those are mostly the guesses of scanners.
+    Paths that never worked are left out, because those are mostly the guesses of scanners. So are
+    paths that fewer than ``min_clients`` missed. ``requests`` must be free of redelivered copies.
     """
     is_missing, is_served = F.col("status").isin(*_NOT_FOUND), F.col("status").between(200, 299)
     answers = with_valid_time(requests.where(F.isnotnull("uri") & (is_missing | is_served)))
@@ -171,31 +171,23 @@ def broken_paths(requests: DataFrame, min_requests: int = 2) -> DataFrame:
         .where(F.col("event_ts") > F.col("last_served"))
         .groupBy(*suspects.columns)
         .agg(F.count("*").alias("missing_count"), F.count_distinct("client_ip").alias("affected_clients"))
-        .where(F.col("missing_count") >= min_requests)
+        .where(F.col("affected_clients") >= min_clients)
     )
 
 
 def region_error_correlation(requests: DataFrame, min_shared_hours: int = 3) -> DataFrame:
-    """Correlate the hourly error rates of every two regions over the hours in which both had traffic."""
-    series = (
-        with_ratios(_region_hours(requests))
-        .groupBy("edge_region")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "error_rate"))).alias("rates"))
-    )
-    aligned = F.map_zip_with("a.rates", "b.rates", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
-    shared = F.filter(F.map_values(aligned), lambda rates: rates["x"].isNotNull() & rates["y"].isNotNull())
+    """Correlate the hourly error rates of every two regions over the hours in which both had traffic.
+
+    Regions are paired hour by hour and their co-moments added up, so those that share no hour never meet.
+    """
+    rates, x, y = with_ratios(_region_hours(requests)), F.col("a.error_rate"), F.col("b.error_rate")
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return (
-        region_pairs(series)
-        .withColumn("shared", evaluated_once(shared))
-        .withColumn("shared_hours", F.size("shared").cast("long"))
+        region_pairs(rates.select("edge_region", "hour", "error_rate"), within=["hour"])
+        .groupBy("region_a", "region_b")
+        .agg(F.count("*").alias("shared_hours"), F.round(correlation, 6).alias("correlation"))
         .where(F.col("shared_hours") >= min_shared_hours)
-        .withColumns({name: _centered(F.col(f"shared.{name}"), F.col("shared_hours")) for name in ("x", "y")})
-        .select(
-            "region_a",
-            "region_b",
-            "shared_hours",
-            F.round(F.try_divide(_dot("x", "y"), F.sqrt(_dot("x", "x") * _dot("y", "y"))), 6).alias("correlation"),
-        )
     )
 
 
@@ -221,18 +213,3 @@ def _values_frequent_among_errors(rows: DataFrame, min_errors: int, min_share: F
     )
     leading = top_per_group(counts, ["attribute"], [F.desc("count"), "value"], int(1 / min_share), "rank").collect()
     return {name: [row.value for row in leading if row.attribute == name] for name in _PATTERN_ATTRIBUTES}
-
-
-def _centered(values: Column, count: Column) -> Column:
-    """Subtract an array's mean from its values, or return null if they are all the same."""
-    deviations = F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda total, value: total + value,
-        lambda total: F.transform(values, lambda value: value - total / count),
-    )
-    return F.when(F.array_min(values) < F.array_max(values), deviations)
-
-
-def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, value: total + value)
