@@ -69,6 +69,11 @@ def with_day(logs: DataFrame) -> DataFrame:
     return logs.withColumn("dt", F.coalesce(F.col("dt").cast("string"), event_day))
 
 
+def may_fall_on(logs: DataFrame, day: str) -> DataFrame:
+    """Keep the log rows that ``with_day`` could count under ``day``. Unlike a later filter, this reaches the scan."""
+    return logs.where((F.col("dt") == day) | F.col("dt").isNull())
+
+
 def flag_cache_hits(logs: DataFrame, hit_values: Iterable[str] = DEFAULT_HIT_VALUES) -> DataFrame:
     """Add ``is_cache_hit``, which is never null."""
     return logs.withColumn("is_cache_hit", is_cache_hit(F.col("cache_status"), hit_values))

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.plans import cleaning, models, monitoring, rollups, stored, traffic
+from edgetally.sources.warehouse import Warehouse
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[[SparkSession, Warehouse], DataFrame]
 
 PLANS: dict[str, Plan] = {
     name: member

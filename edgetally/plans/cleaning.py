@@ -5,74 +5,76 @@ from pyspark.sql import functions as F
 
 from edgetally.operators import duplicates, normalize, parsing, sampling
 from edgetally.schemas import LOG_FIELDS, NUMERIC_FIELDS
-from edgetally.sources.warehouse import load, load_requests
+from edgetally.sources.warehouse import Warehouse, load, load_requests, rules_of
 
 
-def normalize_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+def normalize_requests(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Clean request rows with event time, day, defaulted bytes and hit and error flags."""
     return load_requests(spark, warehouse).select(*LOG_FIELDS, "event_ts", "dt", "is_cache_hit", "is_error")
 
 
-def drop_malformed(spark: SparkSession, warehouse: str) -> DataFrame:
+def drop_malformed(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The typed fields of the raw JSON lines that can be parsed."""
     return parsing.drop_corrupt(parsing.parse_json_lines(load(spark, warehouse, "access_log_lines"))).drop("line")
 
 
-def count_malformed(spark: SparkSession, warehouse: str) -> DataFrame:
+def count_malformed(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The number of raw JSON lines that cannot be parsed."""
     return parsing.count_corrupt(parsing.parse_json_lines(load(spark, warehouse, "access_log_lines"), fields=()))
 
 
-def salvage_mistyped_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+def salvage_mistyped_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Requests recovered from JSON lines whose numbers arrived as text or decimals."""
     salvaged = normalize.default_bytes(parsing.salvage_mistyped(load(spark, warehouse, "access_log_lines")))
     return salvaged.select("file_id", "line_no", "edge_region", "request_id", *NUMERIC_FIELDS, "lost_fields")
 
 
-def parse_event_time(spark: SparkSession, warehouse: str) -> DataFrame:
+def parse_event_time(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each logged timestamp and the instant that it is read as."""
     timed = normalize.with_event_time(load(spark, warehouse, "access_logs"))
     return timed.select("request_id", "timestamp", "event_ts")
 
 
-def derive_day(spark: SparkSession, warehouse: str) -> DataFrame:
+def derive_day(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each log row's day folder and the day that it is counted under."""
     logs = load(spark, warehouse, "access_logs").withColumn("folder", F.col("dt"))
     return normalize.with_day(normalize.with_event_time(logs)).select("request_id", "timestamp", "folder", "dt")
 
 
-def coerce_numerics(spark: SparkSession, warehouse: str) -> DataFrame:
+def coerce_numerics(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Whatever integers each raw CSV line holds in its numeric positions, even if it is corrupt."""
     as_text = parsing.split_csv_lines(load(spark, warehouse, "access_log_csv"))
     return normalize.coerce_numerics(as_text).select("file_id", "line_no", *NUMERIC_FIELDS)
 
 
-def default_bytes(spark: SparkSession, warehouse: str) -> DataFrame:
+def default_bytes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each log row's response size, with 0 where none was logged."""
     return normalize.default_bytes(load(spark, warehouse, "access_logs")).select("request_id", "bytes")
 
 
-def require_region(spark: SparkSession, warehouse: str) -> DataFrame:
+def require_region(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The log rows that name a region."""
     return normalize.require_region(load(spark, warehouse, "access_logs"))
 
 
-def flag_cache_hit(spark: SparkSession, warehouse: str) -> DataFrame:
+def flag_cache_hit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each logged cache status and whether it counts as a hit."""
-    flagged = normalize.flag_cache_hits(load(spark, warehouse, "access_logs"))
+    flagged = normalize.flag_cache_hits(load(spark, warehouse, "access_logs"), rules_of(warehouse).hit_values)
     return flagged.select("request_id", "cache_status", "is_cache_hit")
 
 
-def flag_error(spark: SparkSession, warehouse: str) -> DataFrame:
+def flag_error(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each logged HTTP status and whether it counts as an error."""
-    return normalize.flag_errors(load(spark, warehouse, "access_logs")).select("request_id", "status", "is_error")
+    flagged = normalize.flag_errors(load(spark, warehouse, "access_logs"), rules_of(warehouse).error_threshold)
+    return flagged.select("request_id", "status", "is_error")
 
 
-def request_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
+def request_dedup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Log rows without their redelivered copies."""
     return duplicates.drop_redeliveries(load(spark, warehouse, "access_logs"))
 
 
-def trace_sample(spark: SparkSession, warehouse: str) -> DataFrame:
+def trace_sample(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every failed request and a repeatable, weighted one-in-twenty sample of the rest."""
-    return sampling.sample_traces(load(spark, warehouse, "access_logs"))
+    logs = load(spark, warehouse, "access_logs")
+    return sampling.sample_traces(logs, error_threshold=rules_of(warehouse).error_threshold)

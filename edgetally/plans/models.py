@@ -5,56 +5,56 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.models import client_types, expectations, forecast, latency_effects, level_shifts, uri_templates
-from edgetally.sources.warehouse import load_requests
+from edgetally.sources.warehouse import Warehouse, load_requests
 
 _LEARN_UNTIL = datetime(2024, 6, 7, tzinfo=timezone.utc)
 
 
-def region_latency_effects(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_latency_effects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Whether a region is slow in itself or only serves slower content and more misses."""
     return latency_effects.region_latency_effects(load_requests(spark, warehouse))
 
 
-def latency_level_shifts(spark: SparkSession, warehouse: str) -> DataFrame:
+def latency_level_shifts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each region's latency history, split into periods of steady level."""
     return level_shifts.latency_level_shifts(load_requests(spark, warehouse))
 
 
-def cache_hit_model(spark: SparkSession, warehouse: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
+def cache_hit_model(spark: SparkSession, warehouse: Warehouse, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
     """The hits from ``cutoff`` on, beside the chance of a hit that was learnt before it."""
     return expectations.expected_cache_hits(load_requests(spark, warehouse), cutoff)
 
 
-def unexpected_misses(spark: SparkSession, warehouse: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
+def unexpected_misses(spark: SparkSession, warehouse: Warehouse, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
     """Paths that miss the cache from ``cutoff`` on far more often than similar content did before it."""
     return expectations.unexpected_misses(load_requests(spark, warehouse), cutoff)
 
 
-def expected_latency_model(spark: SparkSession, warehouse: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
+def expected_latency_model(spark: SparkSession, warehouse: Warehouse, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
     """The latencies from ``cutoff`` on, beside those that were learnt to be usual before it."""
     return expectations.expected_latencies(load_requests(spark, warehouse), cutoff)
 
 
-def traffic_forecast(spark: SparkSession, warehouse: str, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
+def traffic_forecast(spark: SparkSession, warehouse: Warehouse, cutoff: datetime = _LEARN_UNTIL) -> DataFrame:
     """Each region's hourly requests for three days from ``cutoff``, as forecast and as they came."""
     return forecast.traffic_forecast(load_requests(spark, warehouse), cutoff)
 
 
-def client_behaviour_clusters(spark: SparkSession, warehouse: str) -> DataFrame:
+def client_behaviour_clusters(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Clients grouped by behaviour, to separate viewers, browsers, downloaders and scanners."""
     return client_types.client_behaviour_clusters(load_requests(spark, warehouse))
 
 
-def abusive_client_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+def abusive_client_scores(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Clients scored by how much they resemble scanners, scrapers and flooders."""
     return client_types.abusive_client_scores(load_requests(spark, warehouse))
 
 
-def health_without_abusers(spark: SparkSession, warehouse: str) -> DataFrame:
+def health_without_abusers(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The region-day measures without the traffic of scanners, scrapers and flooders."""
     return client_types.health_without_abusers(load_requests(spark, warehouse))
 
 
-def uri_template_health(spark: SparkSession, warehouse: str) -> DataFrame:
+def uri_template_health(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Cache, error and latency measures per route template learnt from the uris."""
     return uri_templates.uri_template_health(load_requests(spark, warehouse))

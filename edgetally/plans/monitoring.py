@@ -3,94 +3,94 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.reports import quality, reliability, runs
-from edgetally.sources.warehouse import load, load_requests
+from edgetally.sources.warehouse import Warehouse, load, load_distinct_requests, load_requests, rules_of
 
 
-def corrupt_line_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+def corrupt_line_alerts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every delivered file's lines by outcome, with an alert if too many are corrupt."""
     return quality.corrupt_line_alerts(load(spark, warehouse, "access_log_lines"))
 
 
-def field_quality_profile(spark: SparkSession, warehouse: str) -> DataFrame:
+def field_quality_profile(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Missing, invalid and distinct values per day and log field."""
     return quality.field_quality_profile(load(spark, warehouse, "access_logs"))
 
 
-def log_key_drift(spark: SparkSession, warehouse: str) -> DataFrame:
+def log_key_drift(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The keys in each day's raw JSON lines, to notice when the log format changes."""
     return quality.log_key_drift(load(spark, warehouse, "access_log_lines"))
 
 
-def region_coverage_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_coverage_audit(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Logged regions that the dimension lacks, entries without traffic, and likely misspellings."""
     return quality.region_coverage_audit(load(spark, warehouse, "access_logs"), load(spark, warehouse, "edge_regions"))
 
 
-def late_delivery_report(spark: SparkSession, warehouse: str) -> DataFrame:
+def late_delivery_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How late each region's logs arrive, to judge when a day is complete."""
     return quality.late_delivery_report(load_requests(spark, warehouse))
 
 
-def day_completeness(spark: SparkSession, warehouse: str) -> DataFrame:
+def day_completeness(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How much of each day had arrived some hours after it ended, to choose when the daily job runs."""
     return quality.day_completeness(load_requests(spark, warehouse))
 
 
-def duplicate_inflation(spark: SparkSession, warehouse: str) -> DataFrame:
+def duplicate_inflation(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Traffic per region and day with and without redelivered requests."""
-    return quality.duplicate_inflation(load(spark, warehouse, "access_logs"))
+    return quality.duplicate_inflation(load(spark, warehouse, "access_logs"), rules_of(warehouse))
 
 
-def region_silences(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_silences(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Stretches of over an hour in which a region logged nothing."""
     return quality.region_silences(load_requests(spark, warehouse))
 
 
-def run_history_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+def run_history_alerts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each stored run checked against its feed's recent runs."""
     return runs.run_history_alerts(load(spark, warehouse, "run_history"))
 
 
-def run_throughput_trend(spark: SparkSession, warehouse: str) -> DataFrame:
+def run_throughput_trend(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The daily job's own throughput per feed and week."""
     return runs.run_throughput_trend(load(spark, warehouse, "run_history"))
 
 
-def run_gaps_and_overlaps(spark: SparkSession, warehouse: str) -> DataFrame:
+def run_gaps_and_overlaps(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Runs that follow a missed run or overlapped with another on the same table."""
     return runs.run_gaps_and_overlaps(load(spark, warehouse, "run_history"))
 
 
-def status_breakdown(spark: SparkSession, warehouse: str) -> DataFrame:
+def status_breakdown(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Requests per region and day by HTTP status class."""
     return reliability.status_breakdown(load_requests(spark, warehouse))
 
 
-def slo_error_budget(spark: SparkSession, warehouse: str) -> DataFrame:
+def slo_error_budget(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each region's use of its monthly error and latency budgets, day by day."""
     return reliability.slo_error_budget(load_requests(spark, warehouse))
 
 
-def slo_burn_alerts(spark: SparkSession, warehouse: str) -> DataFrame:
+def slo_burn_alerts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Hourly burn rates of the error budget, with an alert when it burns fast."""
     return reliability.slo_burn_alerts(load_requests(spark, warehouse))
 
 
-def error_incidents(spark: SparkSession, warehouse: str) -> DataFrame:
+def error_incidents(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each region's runs of bad hours, with their size, affected clients and main status."""
     return reliability.error_incidents(load_requests(spark, warehouse))
 
 
-def error_patterns(spark: SparkSession, warehouse: str) -> DataFrame:
+def error_patterns(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Combinations of region, day, method, client and path in which errors concentrate."""
     return reliability.error_patterns(load_requests(spark, warehouse))
 
 
-def broken_paths(spark: SparkSession, warehouse: str) -> DataFrame:
+def broken_paths(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Paths that used to be served and are still asked for, but are no longer found."""
-    return reliability.broken_paths(load_requests(spark, warehouse))
+    return reliability.broken_paths(load_distinct_requests(spark, warehouse))
 
 
-def region_error_correlation(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_error_correlation(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How closely the hourly error rates of two regions move together."""
     return reliability.region_error_correlation(load_requests(spark, warehouse))

@@ -6,99 +6,104 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.operators import health, regions, rollup
+from edgetally.operators.materialize import checkpointed
+from edgetally.operators.normalize import may_fall_on
 from edgetally.operators.parsing import parse_json_lines
 from edgetally.operators.rollup import REGION_DAY, ROLLUP_INPUTS
 from edgetally.operators.tally import PERCENTILES, count_requests, with_ratios
-from edgetally.sources.warehouse import load, load_requests, table_path
+from edgetally.sources.warehouse import Warehouse, load, load_requests, rules_of, table_path
 
 
-def region_day_rollup(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_day_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Traffic, hit ratio, error rate and latency per region and day."""
-    return rollup.region_day_rollup(load(spark, warehouse, "access_logs"))
+    return rollup.region_day_rollup(load(spark, warehouse, "access_logs"), rules_of(warehouse))
 
 
-def traffic_volume(spark: SparkSession, warehouse: str) -> DataFrame:
+def traffic_volume(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Requests and bytes per region and day."""
     return _counters(spark, warehouse).select(*REGION_DAY, "request_count", "bytes_served")
 
 
-def cache_hit_ratio(spark: SparkSession, warehouse: str) -> DataFrame:
+def cache_hit_ratio(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Cache hits and their share of all requests per region and day."""
     return _counters(spark, warehouse).select(*REGION_DAY, "cache_hit_count", "cache_hit_ratio")
 
 
-def error_rate(spark: SparkSession, warehouse: str) -> DataFrame:
+def error_rate(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Errors and their share of all requests per region and day."""
     return _counters(spark, warehouse).select(*REGION_DAY, "error_count", "error_rate")
 
 
-def latency_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
+def latency_percentiles(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The p50, p95 and p99 latency per region and day."""
     return region_day_rollup(spark, warehouse).select(*REGION_DAY, *PERCENTILES)
 
 
-def latency_mean(spark: SparkSession, warehouse: str) -> DataFrame:
+def latency_mean(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The mean of the logged latencies per region and day."""
     return load_requests(spark, warehouse).groupBy(*REGION_DAY).agg(F.avg("time_taken_ms").alias("latency_avg_ms"))
 
 
-def regions_by_error_rate(spark: SparkSession, warehouse: str, day: str = "2024-06-01") -> DataFrame:
+def regions_by_error_rate(spark: SparkSession, warehouse: Warehouse, day: str = "2024-06-01") -> DataFrame:
     """One day's regions, worst error rate first, straight from the logs."""
-    return rollup.worst_regions(region_day_rollup(spark, warehouse), day)
+    logs = may_fall_on(load(spark, warehouse, "access_logs"), day)
+    return rollup.worst_regions(rollup.region_day_rollup(logs, rules_of(warehouse)), day)
 
 
-def dedupe_dimension(spark: SparkSession, warehouse: str) -> DataFrame:
+def dedupe_dimension(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The hand-kept region dimension with one entry per code."""
     return regions.dedupe_dimension(load(spark, warehouse, "edge_regions"))
 
 
-def region_dimension_dedupe(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_dimension_dedupe(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The large site dimension with one entry per code, and where its entries contradict each other."""
     return regions.dimension_conflicts(load(spark, warehouse, "site_regions"))
 
 
-def enrich_broadcast(spark: SparkSession, warehouse: str) -> DataFrame:
+def enrich_broadcast(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rollup with tiers and names from a dimension that is measured and then broadcast."""
     return regions.enrich(region_day_rollup(spark, warehouse), load(spark, warehouse, "edge_regions"), "broadcast")
 
 
-def enrich_shuffle(spark: SparkSession, warehouse: str) -> DataFrame:
+def enrich_shuffle(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rollup of the embedded sites with tiers and names from their large dimension."""
-    sites = rollup.region_day_rollup(load(spark, warehouse, "site_logs"))
+    sites = rollup.region_day_rollup(load(spark, warehouse, "site_logs"), rules_of(warehouse))
     return regions.enrich(sites, load(spark, warehouse, "site_regions"), "shuffle")
 
 
-def enrich_auto(spark: SparkSession, warehouse: str) -> DataFrame:
+def enrich_auto(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rollup of regions and sites together, joined with both dimensions as Spark sees fit."""
     logs = load(spark, warehouse, "access_logs").union(load(spark, warehouse, "site_logs"))
     dimension = load(spark, warehouse, "edge_regions").union(load(spark, warehouse, "site_regions"))
-    return regions.enrich(rollup.region_day_rollup(logs), dimension)
+    return regions.enrich(rollup.region_day_rollup(logs, rules_of(warehouse)), dimension)
 
 
-def enrich_without_dimension(spark: SparkSession, warehouse: str) -> DataFrame:
+def enrich_without_dimension(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rollup in the stored table's columns when there is no dimension."""
     return regions.enrich(region_day_rollup(spark, warehouse), None)
 
 
-def global_health(spark: SparkSession, warehouse: str) -> DataFrame:
+def global_health(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Rows, corrupt lines, hit ratio, error rate and p95 latency over all raw JSON lines."""
     return health.global_health(_outcome_tallies(spark, warehouse))
 
 
-def output_totals(spark: SparkSession, warehouse: str) -> DataFrame:
+def output_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The requests and regions that the rollup accounts for."""
     return health.output_totals(region_day_rollup(spark, warehouse))
 
 
-def run_record(spark: SparkSession, warehouse: str, run: health.Run | None = None) -> DataFrame:
+def run_record(spark: SparkSession, warehouse: Warehouse, run: health.Run | None = None) -> DataFrame:
     """The health record of a dry run over the raw JSON lines, which writes no table."""
     run = run or health.Run.begin(table_path(warehouse, "access_log_lines"), output_path="")
-    return health.run_record(_outcome_tallies(spark, warehouse), run, datetime.now(timezone.utc))
+    tallies = checkpointed(_outcome_tallies(spark, warehouse))
+    return health.run_record(tallies, run, datetime.now(timezone.utc))
 
 
-def _counters(spark: SparkSession, warehouse: str) -> DataFrame:
+def _counters(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return with_ratios(count_requests(load_requests(spark, warehouse), REGION_DAY))
 
 
-def _outcome_tallies(spark: SparkSession, warehouse: str) -> DataFrame:
-    return health.tally_outcomes(parse_json_lines(load(spark, warehouse, "access_log_lines"), ROLLUP_INPUTS))
+def _outcome_tallies(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    parsed = parse_json_lines(load(spark, warehouse, "access_log_lines"), ROLLUP_INPUTS)
+    return health.tally_outcomes(parsed, rules_of(warehouse))

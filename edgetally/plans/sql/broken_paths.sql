@@ -1,6 +1,6 @@
 WITH answers AS (
     SELECT *, max(event_ts) FILTER (status BETWEEN 200 AND 299) OVER (PARTITION BY path) AS last_served
-    FROM timed_requests
+    FROM timed_distinct_requests
     WHERE uri IS NOT NULL
 )
 SELECT
@@ -11,4 +11,4 @@ SELECT
 FROM answers
 WHERE status IN (404, 410) AND event_ts > last_served
 GROUP BY path, last_served
-HAVING count(*) >= 2
+HAVING affected_clients >= 2

@@ -1,6 +1,6 @@
 WITH uses AS (
     SELECT *, lag(event_ts) OVER (PARTITION BY edge_region, path ORDER BY event_ts) AS last_used
-    FROM timed_requests
+    FROM timed_distinct_requests
     WHERE uri IS NOT NULL AND status BETWEEN 200 AND 299
 )
 SELECT

@@ -1,6 +1,6 @@
 WITH objects AS (
     SELECT edge_region, dt, count(*) AS popularity, greatest(max(bytes), 0) AS size
-    FROM requests
+    FROM distinct_requests
     WHERE uri IS NOT NULL AND status BETWEEN 200 AND 299
     GROUP BY edge_region, dt, path
 )

@@ -3,7 +3,7 @@ WITH fetches AS (
         PARTITION BY region_tier, uri ORDER BY event_ts
         RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
     ) > 0 AS is_saved
-    FROM timed_requests LEFT JOIN region_entries USING (edge_region)
+    FROM timed_distinct_requests LEFT JOIN region_entries USING (edge_region)
     WHERE NOT is_cache_hit AND method = 'GET' AND status = 200 AND uri IS NOT NULL
 )
 SELECT

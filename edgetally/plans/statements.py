@@ -24,6 +24,8 @@ _VIEWS = (
     "site_days",
     "region_hours",
     "first_copies",
+    "distinct_requests",
+    "timed_distinct_requests",
     "runs",
 )
 

@@ -19,90 +19,90 @@ from edgetally.sources.dimension import write_dimension
 from edgetally.sources.rollup_table import DEFAULT_LAYOUT, TableLayout, read_table, write_table
 from edgetally.sources.run_records import read_run_records, write_run_record
 from edgetally.sources.storage import scratch_path
-from edgetally.sources.warehouse import load, load_requests, table_path
+from edgetally.sources.warehouse import Warehouse, load, load_requests, rules_of, table_path
 
 _SECOND_LOAD_FROM = datetime(2024, 6, 3, tzinfo=timezone.utc)
 
 
-def sink_partitioned(spark: SparkSession, warehouse: str) -> DataFrame:
+def sink_partitioned(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The enriched rollup, stored with one file per day and region."""
     table = enrich(rollups.region_day_rollup(spark, warehouse), load(spark, warehouse, "edge_regions"))
     return read_table(spark, _store(table))
 
 
-def sink_compacted(spark: SparkSession, warehouse: str) -> DataFrame:
+def sink_compacted(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rollup, stored as a flat table of a few files."""
     table = rollups.enrich_without_dimension(spark, warehouse)
     return read_table(spark, _store(table, TableLayout(partition_columns=())))
 
 
-def sink_format_and_mode(spark: SparkSession, warehouse: str) -> DataFrame:
+def sink_format_and_mode(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """An ORC table with the rollup of the regions, to which that of the embedded sites is appended."""
     path = _store(rollups.region_day_rollup(spark, warehouse), TableLayout("orc", "error", ("dt",)))
-    sites = rollup.region_day_rollup(load(spark, warehouse, "site_logs"))
+    sites = rollup.region_day_rollup(load(spark, warehouse, "site_logs"), rules_of(warehouse))
     write_table(sites, path, TableLayout("orc", "append", ("dt",)))
     return read_table(spark, path, "orc", ROLLUP_SCHEMA)
 
 
-def sink_run_record(spark: SparkSession, warehouse: str) -> DataFrame:
+def sink_run_record(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The health record of a dry run, stored under its id."""
     root, run = scratch_path(spark, "records"), Run.begin(table_path(warehouse, "access_log_lines"), output_path="")
     write_run_record(rollups.run_record(spark, warehouse, run), root, run.run_id)
     return read_run_records(spark, root)
 
 
-def scan_rollup_table(spark: SparkSession, warehouse: str) -> DataFrame:
+def scan_rollup_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The rollup read back by path, with day and region recovered from the folder names."""
     return read_table(spark, _store(rollups.region_day_rollup(spark, warehouse)), schema=ROLLUP_SCHEMA)
 
 
-def day_slice(spark: SparkSession, warehouse: str, day: str = "2024-06-01") -> DataFrame:
+def day_slice(spark: SparkSession, warehouse: Warehouse, day: str = "2024-06-01") -> DataFrame:
     """One day's key figures, from a stored rollup of which only that day's folder is read."""
     path = _store(rollups.region_day_rollup(spark, warehouse), TableLayout(partition_columns=("dt",)))
     return rollup.day_slice(read_table(spark, path, schema=ROLLUP_SCHEMA, day=day), day)
 
 
-def worst_regions_report(spark: SparkSession, warehouse: str, day: str = "2024-06-01") -> DataFrame:
+def worst_regions_report(spark: SparkSession, warehouse: Warehouse, day: str = "2024-06-01") -> DataFrame:
     """One day's regions from the stored rollup, worst error rate first."""
     path = _store(rollups.region_day_rollup(spark, warehouse))
     return rollup.worst_regions(read_table(spark, path, schema=ROLLUP_SCHEMA, day=day), day)
 
 
-def rollup_late_merge(spark: SparkSession, warehouse: str, cutoff: datetime = _SECOND_LOAD_FROM) -> DataFrame:
+def rollup_late_merge(spark: SparkSession, warehouse: Warehouse, cutoff: datetime = _SECOND_LOAD_FROM) -> DataFrame:
     """The stored rollup after the logs delivered from ``cutoff`` on were merged into that of the earlier ones."""
     logs, is_early = load(spark, warehouse, "access_logs"), F.col("delivered_at") < cutoff
-    table = IncrementalRollup(scratch_path(spark, "rollup"), scratch_path(spark, "ledger"))
+    table = IncrementalRollup(scratch_path(spark, "rollup"), scratch_path(spark, "ledger"), rules_of(warehouse))
     table.merge(logs.where(is_early), "load-1")
     table.merge(logs.where(~is_early), "load-2")
     return table.changes_since(spark, "load-1").select(*ROLLUP_SCHEMA.names, "merge_action")
 
 
-def land_log_lines(spark: SparkSession, warehouse: str) -> DataFrame:
+def land_log_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The raw JSON lines, landed in a typed request table and a quarantine."""
     zone = LandingZone(scratch_path(spark, "landing"))
     zone.land(load(spark, warehouse, "access_log_lines"))
     return zone.all_lines(spark)
 
 
-def derive_region_dimension(spark: SparkSession, warehouse: str) -> DataFrame:
+def derive_region_dimension(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """A region dimension built from the codes in the logs of regions and sites."""
     logs = load(spark, warehouse, "access_logs").union(load(spark, warehouse, "site_logs"))
     return seed_dimension(logs, scratch_path(spark, "dimension"))
 
 
-def region_dimension_upsert(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_dimension_upsert(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The stored site dimension after newly logged sites were added and missing attributes filled."""
     path = scratch_path(spark, "dimension")
     write_dimension(dedupe_dimension(load(spark, warehouse, "site_regions")), path)
     return upsert_dimension(load(spark, warehouse, "site_logs"), path)
 
 
-def approx_distinct_audience(spark: SparkSession, warehouse: str) -> DataFrame:
+def approx_distinct_audience(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Estimated distinct clients and uris at four grains, from stored daily sketches."""
     return sketches.audience_from_sketches(written(sketches.audience_sketches(load_requests(spark, warehouse))))
 
 
-def mergeable_latency_percentiles(spark: SparkSession, warehouse: str) -> DataFrame:
+def mergeable_latency_percentiles(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Weekly, regional and overall latency percentiles, from stored daily summaries."""
     return sketches.percentiles_from_summaries(written(sketches.latency_summaries(load_requests(spark, warehouse))))
 

@@ -3,159 +3,169 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.reports import cache, capacity, clients, latency, sketches, trends
-from edgetally.sources.warehouse import load, load_requests
+from edgetally.sources.warehouse import Warehouse, load, load_distinct_requests, load_requests
 
 
-def region_hour_health(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_hour_health(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """An hourly series of the rollup's measures per region, with quiet hours filled in."""
     return trends.region_hour_health(load_requests(spark, warehouse))
 
 
-def tier_region_subtotals(spark: SparkSession, warehouse: str) -> DataFrame:
+def tier_region_subtotals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Health by region, tier, day and overall."""
     return trends.tier_region_subtotals(load_requests(spark, warehouse), load(spark, warehouse, "edge_regions"))
 
 
-def week_over_week(spark: SparkSession, warehouse: str) -> DataFrame:
+def week_over_week(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each region's day against the same weekday a week earlier."""
     return trends.week_over_week(load_requests(spark, warehouse))
 
 
-def trailing_week_health(spark: SparkSession, warehouse: str) -> DataFrame:
+def trailing_week_health(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each region's traffic, audience and health over the seven days up to each day."""
     return trends.trailing_week_health(load_requests(spark, warehouse))
 
 
-def region_day_anomalies(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_day_anomalies(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Days on which a region's traffic, hit ratio or error rate is far from its usual level."""
     return trends.region_day_anomalies(load_requests(spark, warehouse))
 
 
-def hit_miss_latency_exact(spark: SparkSession, warehouse: str) -> DataFrame:
+def hit_miss_latency_exact(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Exact latency percentiles per region for cache hits and misses."""
     return latency.hit_miss_latency(load_requests(spark, warehouse))
 
 
-def latency_histogram(spark: SparkSession, warehouse: str) -> DataFrame:
+def latency_histogram(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Latency histograms per region and day, for heat maps."""
     return latency.latency_histogram(load_requests(spark, warehouse))
 
 
-def latency_distribution_shift(spark: SparkSession, warehouse: str) -> DataFrame:
+def latency_distribution_shift(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How far each region's whole latency distribution moved since the day before."""
     return latency.latency_distribution_shift(load_requests(spark, warehouse))
 
 
-def client_network_quality(spark: SparkSession, warehouse: str) -> DataFrame:
+def client_network_quality(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The latency and errors that each client network gets from each region."""
     return latency.client_network_quality(load_requests(spark, warehouse))
 
 
-def request_traces(spark: SparkSession, warehouse: str) -> DataFrame:
+def request_traces(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The route and timing of requests that passed through several regions."""
     return latency.request_traces(load_requests(spark, warehouse))
 
 
-def bandwidth_p95(spark: SparkSession, warehouse: str) -> DataFrame:
+def bandwidth_p95(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each region's daily mean, 95th-percentile and peak five-minute bandwidth."""
     return capacity.bandwidth_p95(load_requests(spark, warehouse))
 
 
-def peak_concurrency(spark: SparkSession, warehouse: str) -> DataFrame:
+def peak_concurrency(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The most requests that each region had in flight at once each day."""
     return capacity.peak_concurrency(load_requests(spark, warehouse))
 
 
-def origin_offload_by_file_type(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_loss_peaks(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The regions that would take over from a lost one, and how far their hourly peak would rise."""
+    return capacity.region_loss_peaks(load_distinct_requests(spark, warehouse))
+
+
+def origin_offload_by_file_type(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How much traffic the cache keeps from the origin, by region and file type."""
     return cache.origin_offload_by_file_type(load_requests(spark, warehouse))
 
 
-def top_paths(spark: SparkSession, warehouse: str) -> DataFrame:
+def top_paths(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The ten paths with the most requests, origin bytes and errors per region and day."""
     return cache.top_paths(load_requests(spark, warehouse))
 
 
-def cache_working_set(spark: SparkSession, warehouse: str) -> DataFrame:
+def cache_working_set(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The objects and bytes that cover 50, 80, 90 and 99% of each region's requests."""
     return cache.cache_working_set(load_requests(spark, warehouse))
 
 
-def one_hit_objects(spark: SparkSession, warehouse: str) -> DataFrame:
+def one_hit_objects(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The objects that a region served only once in a day, and the cache space that they waste."""
-    return cache.one_hit_objects(load_requests(spark, warehouse))
+    return cache.one_hit_objects(load_distinct_requests(spark, warehouse))
 
 
-def cache_lifetime_curve(spark: SparkSession, warehouse: str) -> DataFrame:
+def cache_lifetime_curve(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The hit ratio that each region could reach by keeping objects from a minute up to a day."""
-    return cache.cache_lifetime_curve(load_requests(spark, warehouse))
+    return cache.cache_lifetime_curve(load_distinct_requests(spark, warehouse))
+
+
+def cache_eviction_curve(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Each region's hit ratio with a least-recently-used cache of ten megabytes up to a terabyte."""
+    return cache.cache_eviction_curve(load_distinct_requests(spark, warehouse))
 
 
-def miss_stampedes(spark: SparkSession, warehouse: str) -> DataFrame:
+def miss_stampedes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Misses that went to the origin while the same uri was already being fetched."""
-    return cache.miss_stampedes(load_requests(spark, warehouse))
+    return cache.miss_stampedes(load_distinct_requests(spark, warehouse))
 
 
-def avoidable_misses(spark: SparkSession, warehouse: str) -> DataFrame:
+def avoidable_misses(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Misses on objects that the region had served within the hour."""
     return cache.avoidable_misses(load_requests(spark, warehouse))
 
 
-def parent_cache_savings(spark: SparkSession, warehouse: str) -> DataFrame:
+def parent_cache_savings(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The origin fetches and bytes that a parent cache per tier would save each day."""
-    return cache.parent_cache_savings(load_requests(spark, warehouse), load(spark, warehouse, "edge_regions"))
+    return cache.parent_cache_savings(load_distinct_requests(spark, warehouse), load(spark, warehouse, "edge_regions"))
 
 
-def hit_ratio_change_attribution(spark: SparkSession, warehouse: str) -> DataFrame:
+def hit_ratio_change_attribution(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each day's change in the overall hit ratio, explained region by region."""
     return cache.hit_ratio_change_attribution(load_requests(spark, warehouse))
 
 
-def prefetch_rank(spark: SparkSession, warehouse: str) -> DataFrame:
+def prefetch_rank(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Paths ranked by how strongly clients' request sequences lead to them."""
     return cache.prefetch_rank(load_requests(spark, warehouse))
 
 
-def client_sessions(spark: SparkSession, warehouse: str) -> DataFrame:
+def client_sessions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each client's sessions, with their volume, errors and regions."""
     return clients.client_sessions(load_requests(spark, warehouse))
 
 
-def client_request_bursts(spark: SparkSession, warehouse: str) -> DataFrame:
+def client_request_bursts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each client's highest request count in any sixty seconds."""
     return clients.client_request_bursts(load_requests(spark, warehouse))
 
 
-def retry_recovery(spark: SparkSession, warehouse: str) -> DataFrame:
+def retry_recovery(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How often clients retry a failed request and succeed, per region and status."""
     return clients.retry_recovery(load_requests(spark, warehouse))
 
 
-def region_failover_flows(spark: SparkSession, warehouse: str) -> DataFrame:
+def region_failover_flows(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Where clients move when they change region in mid-visit."""
     return clients.region_failover_flows(load_requests(spark, warehouse))
 
 
-def playback_quality(spark: SparkSession, warehouse: str) -> DataFrame:
+def playback_quality(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Picture height, quality switches and failed segments of live and on-demand video."""
     return clients.playback_quality(load_requests(spark, warehouse))
 
 
-def video_startup(spark: SparkSession, warehouse: str) -> DataFrame:
+def video_startup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How long videos take to start in each region, and how many starts are abandoned."""
-    return clients.video_startup(load_requests(spark, warehouse))
+    return clients.video_startup(load_distinct_requests(spark, warehouse))
 
 
-def shared_token_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+def shared_token_groups(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Groups of clients that are linked through shared signed-link tokens."""
     return clients.shared_token_groups(load_requests(spark, warehouse))
 
 
-def approx_heavy_hitters(spark: SparkSession, warehouse: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """The clients and paths that take a noticeable share of all traffic."""
     return sketches.heavy_hitters(load_requests(spark, warehouse))
 
 
-def approx_region_content_overlap(spark: SparkSession, warehouse: str) -> DataFrame:
+def approx_region_content_overlap(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """How much content two regions have in common, to choose shared parent caches."""
     return sketches.region_content_overlap(load_requests(spark, warehouse))

@@ -21,6 +21,7 @@ from edgetally.functions.times import (
 from edgetally.functions.uris import file_type, uri_path
 from edgetally.operators.grains import beside_previous_day
 from edgetally.operators.graphs import page_rank
+from edgetally.operators.lookups import join_lookup
 from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_known_day, with_valid_time
 from edgetally.operators.ordered import (
@@ -32,9 +33,13 @@ from edgetally.operators.ordered import (
 )
 from edgetally.operators.regions import enrich
 from edgetally.operators.repeats import repeated_misses
+from edgetally.operators.reuse import reuse_distances
 from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import count_requests, summed
 
+# From ten megabytes to a terabyte.
+_CAPACITIES = tuple(10**power for power in range(7, 13))
+
 
 def origin_offload_by_file_type(requests: DataFrame) -> DataFrame:
     """Give the share of requests and of bytes that each region served from cache, per file extension."""
@@ -104,7 +109,8 @@ def one_hit_objects(requests: DataFrame) -> DataFrame:
     """Count per region and day the objects that were served only once, and the bytes that they take up.
 
     Storing such an object saves nothing and evicts something else. Where they are a large share
-    of the bytes, a cache does better to admit objects on their second request.
+    of the bytes, a cache does better to admit objects on their second request. ``requests`` must
+    be free of redelivered copies, each of which would pass for a second request.
     """
     is_one_hit, size = F.col("popularity") == 1, F.col("size")
     return (
@@ -125,7 +131,8 @@ def cache_lifetime_curve(requests: DataFrame, lifetime_minutes: Sequence[int] =
 
     It stands beside the real one, so the curve shows what longer lifetimes or larger disks can
     still gain. All requests for a path within one clock minute but the first are repeats under any
-    lifetime, so only one row per path and minute is ever ordered.
+    lifetime, so only one row per path and minute is ever ordered. ``requests`` must be free of
+    redelivered copies, each of which would pass for a repeat.
     """
     if min(lifetime_minutes) < 1:
         raise ValueError("lifetimes must be at least a minute")
@@ -154,11 +161,34 @@ def cache_lifetime_curve(requests: DataFrame, lifetime_minutes: Sequence[int] =
     )
 
 
+def cache_eviction_curve(requests: DataFrame, capacities: Sequence[int] = _CAPACITIES) -> DataFrame:
+    """Give each region's exact hit ratio with a cache of each capacity that evicts the least recently used.
+
+    Successful GETs count, and an object is a path with the greatest size logged for it. ``requests``
+    must be free of redelivered copies, each of which would pass for a hit.
+    """
+    served = with_valid_time(_served(requests).where(F.col("method") == "GET"))
+    uses = checkpointed(served.select("edge_region", uri_path("uri").alias("path"), "event_ts", "bytes"))
+    # Any size above the largest capacity has the same effect, and this way no sum overflows.
+    size = F.least(F.greatest(F.max("bytes"), F.lit(0)), F.lit(max(capacities) + 1))
+    sizes = uses.groupBy("edge_region", "path").agg(size.alias("size"))
+    distances = reuse_distances(join_lookup(uses.drop("bytes"), sizes, ["edge_region", "path"]))
+
+    def point(capacity: int) -> Column:
+        hit_ratio = F.count_if(F.col("distance") <= capacity) / F.sum("count")
+        return F.struct(F.lit(capacity).cast("long"), F.sum("count"), hit_ratio)
+
+    both = uses.groupBy("edge_region").count().unionByName(distances, allowMissingColumns=True)
+    curve = both.groupBy("edge_region").agg(F.inline(F.array(*map(point, capacities))))
+    return curve.toDF("edge_region", "capacity_bytes", "request_count", "hit_ratio")
+
+
 def miss_stampedes(requests: DataFrame) -> DataFrame:
     """Count per region and date the GET misses that began while the same uri was already being fetched.
 
     A cache that collapses concurrent requests would have sent none of them to the origin. Of the
-    misses that begin at the same instant, one counts as the fetch.
+    misses that begin at the same instant, one counts as the fetch, so ``requests`` must be free of
+    redelivered copies.
     """
     is_fetch = ~F.col("is_cache_hit") & (F.col("method") == "GET") & (F.col("time_taken_ms") > 0)
     instants = (

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.times import DAY, MINUTE, SECOND, end_of_request, slot_number, slot_start, utc_date
+from edgetally.functions.numbers import sum_where, wide
+from edgetally.functions.times import DAY, HOUR, MINUTE, SECOND, end_of_request, slot_number, slot_start, utc_date
+from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import with_valid_time
 from edgetally.operators.ordered import earlier_rows
 
@@ -68,6 +70,56 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
     )
 
 
+def region_loss_peaks(requests: DataFrame) -> DataFrame:
+    """Give for the loss of each region the regions that would take over, and how far their hourly peak would rise.
+
+    A lost region's traffic is shared out by the clients that it has in common with each other region.
+    ``requests`` must be free of redelivered copies.
+    """
+    hour = slot_number("event_ts", HOUR).alias("hour")
+    visits = checkpointed(with_valid_time(requests).groupBy("edge_region", "client_ip", hour).count())
+    hourly = visits.groupBy("edge_region", "hour").agg(F.sum("count").alias("count"))
+    pairs = _takeovers(visits)
+
+    # Loads are scaled by the shares' denominator, so that hours compare exactly.
+    is_own, all_shared = F.col("edge_region") == F.col("backup_region"), F.col("all_shared")
+    scaled = wide(F.col("count")) * wide(F.when(is_own, all_shared).otherwise(F.col("shared_clients")))
+    loss_peak = F.col("peak.load").cast("double") / all_shared
+    return (
+        pairs.withColumn("edge_region", F.explode(F.array("lost_region", "backup_region")))
+        .join(hourly, "edge_region")
+        .groupBy(*pairs.columns, "hour")
+        .agg(F.sum(scaled).alias("load"), sum_where(is_own, F.col("count")).alias("own"))
+        .groupBy(*pairs.columns)
+        .agg(F.max("own").alias("usual_peak"), F.max(F.struct("load", -F.col("hour"), "hour")).alias("peak"))
+        .select(
+            "lost_region",
+            "backup_region",
+            "shared_clients",
+            (F.col("shared_clients") / all_shared).alias("takeover_share"),
+            "usual_peak",
+            loss_peak.alias("loss_peak"),
+            slot_start(F.col("peak.hour"), HOUR).alias("peak_hour"),
+            (loss_peak / F.col("usual_peak")).alias("peak_growth"),
+        )
+    )
+
+
+def _takeovers(visits: DataFrame) -> DataFrame:
+    """Count the clients of every two regions that have any in common. Clients with the same regions go together."""
+    regions = F.sort_array(F.collect_set("edge_region")).alias("regions")
+    roaming = visits.where(F.isnotnull("client_ip")).groupBy("client_ip").agg(regions).where(F.size("regions") > 1)
+    return (
+        roaming.groupBy("regions")
+        .count()
+        .withColumn("lost_region", F.explode("regions"))
+        .withColumn("backup_region", F.explode(F.array_remove("regions", F.col("lost_region"))))
+        .groupBy("lost_region", "backup_region")
+        .agg(F.sum("count").alias("shared_clients"))
+        .withColumn("all_shared", F.sum("shared_clients").over(Window.partitionBy("lost_region")))
+    )
+
+
 def _earliest_peak(level_name: str, time_name: str) -> list[Column]:
     """Aggregates: the greatest ``level`` and the first instant ``at`` which it was reached."""
     level = F.col("level")

@@ -21,7 +21,7 @@ from edgetally.functions.times import (
     slot_number,
     utc_date,
 )
-from edgetally.functions.uris import query_parameter
+from edgetally.functions.uris import query_parameter, uri_path
 from edgetally.operators.graphs import connected_components
 from edgetally.operators.lookups import join_lookup
 from edgetally.operators.materialize import checkpointed
@@ -35,7 +35,7 @@ RETRY_WITHIN = MINUTE
 # A video segment: /<service>/<title>/<picture height>p/<name>.ts
 _SEGMENT_URI = r"^/(?:vod|live)/[^/]+/\d{1,4}p/[^/]+\.ts\z"
 # What a player fetches first: /<service>/<title>/master.m3u8
-_PLAYLIST_URI = r"^/(?:vod|live)/[^/]+/master\.m3u8(?:\?|\z)"
+_PLAYLIST_URI = r"^/(?:vod|live)/[^/]+/master\.m3u8\z"
 
 
 def client_sessions(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -177,13 +177,14 @@ def video_startup(requests: DataFrame, patience: timedelta = MINUTE) -> DataFram
 
     A start is abandoned if no later segment of that title had fully arrived within ``patience``,
     from whichever region. The percentiles are over the other starts, in whole milliseconds.
+    Query strings are ignored. ``requests`` must be free of redelivered copies.
     """
-    uri, starts = F.col("uri"), F.col("request_count")
-    is_segment = uri.rlike(_SEGMENT_URI) & is_success(F.col("status"))
+    path, starts = uri_path("uri"), F.col("request_count")
+    is_segment = path.rlike(_SEGMENT_URI) & is_success(F.col("status"))
     instants = (
-        _by_known_clients(requests.where(uri.rlike(_PLAYLIST_URI) | is_segment))
+        _by_known_clients(requests.where(path.rlike(_PLAYLIST_URI) | is_segment))
         .withColumns({"is_segment": is_segment, "duration": F.greatest("time_taken_ms", F.lit(0))})
-        .groupBy("client_ip", F.substring_index(uri, "/", 3).alias("title"), "event_ts", "edge_region")
+        .groupBy("client_ip", F.substring_index(path, "/", 3).alias("title"), "event_ts", "edge_region")
         .agg(
             F.count_if(~F.col("is_segment")).alias("request_count"),
             F.min(F.when(F.col("is_segment"), end_of_request("event_ts", "duration"))).alias("arrived"),

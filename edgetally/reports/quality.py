@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import ceil_div, exceeds, share, sum_where
+from edgetally.functions.requests import DEFAULT_RULES, RequestRules
 from edgetally.functions.times import (
     DAY,
     HOUR,
@@ -177,14 +178,14 @@ def day_completeness(requests: DataFrame, waits: Sequence[int] = (0, 1, 2, 6, 24
     )
 
 
-def duplicate_inflation(logs: DataFrame) -> DataFrame:
+def duplicate_inflation(logs: DataFrame, rules: RequestRules = DEFAULT_RULES) -> DataFrame:
     """Set each region-day's requests and bytes against what is left of them without redelivered copies."""
     is_unique = F.col("is_unique")
     both = logs.withColumn("is_unique", F.lit(False)).unionByName(
         drop_redeliveries(logs).withColumn("is_unique", F.lit(True))
     )
     return (
-        normalize(both)
+        normalize(both, rules)
         .groupBy(*REGION_DAY)
         .agg(
             F.count_if(~is_unique).alias("request_count"),

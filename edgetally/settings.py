@@ -58,52 +58,79 @@ class JobSettings:
                 raise SettingsError(f"{path} lies inside the output path, where a run would overwrite it")
 
 
+def overlap(one: str, other: str) -> bool:
+    """Tell whether two paths are the same folder, or one lies inside the other."""
+    shorter, longer = sorted(map(_as_folder, (one, other)), key=len)
+    return longer.startswith(shorter)
+
+
 def load_settings(path: str | os.PathLike | None = None, environ: Mapping[str, str] = os.environ) -> JobSettings:
     """Read the file at ``path``, else the one that ``SETTINGS_VARIABLE`` names, else the packaged one.
 
     ``${NAME}`` in a value is filled from the environment. Keys that are left out keep their
     defaults, which ``default_settings.yaml`` lists.
     """
-    document = _read_document(path or environ.get(SETTINGS_VARIABLE))
+    values = _Values(_read_document(path or environ.get(SETTINGS_VARIABLE)), environ)
+    try:
+        return _settings_from(values)
+    except ValueError as error:
+        raise SettingsError(str(error)) from error
+
+
+def load_rules(path: str | os.PathLike | None = None, environ: Mapping[str, str] = os.environ) -> RequestRules:
+    """Read only what counts as a hit and an error from the same file, whose paths then need not be filled."""
+    values = _Values(_read_document(path or environ.get(SETTINGS_VARIABLE)), environ)
     try:
-        return _settings_from(document, environ)
+        return _rules_from(values)
     except ValueError as error:
         raise SettingsError(str(error)) from error
 
 
-def _settings_from(document: Mapping[str, Any], environ: Mapping[str, str]) -> JobSettings:
-    def fill(text: Any) -> str:
-        return _PLACEHOLDER.sub(lambda found: environ.get(found[1], found[0]), str(text))
+@dataclass(frozen=True)
+class _Values:
+    """A settings document, whose values are read as text with their placeholders filled."""
 
-    def one(section: str, key: str, default: Any = "") -> str:
-        value = (document.get(section) or {}).get(key)
-        return fill(default if value is None else value)
+    document: Mapping[str, Any]
+    environ: Mapping[str, str]
 
-    def several(section: str, key: str, default: tuple[str, ...]) -> tuple[str, ...]:
-        values = (document.get(section) or {}).get(key, default) or ()
+    def one(self, section: str, key: str, default: Any = "") -> str:
+        value = (self.document.get(section) or {}).get(key)
+        return self._fill(default if value is None else value)
+
+    def several(self, section: str, key: str, default: tuple[str, ...]) -> tuple[str, ...]:
+        values = (self.document.get(section) or {}).get(key, default) or ()
         if isinstance(values, str):
             raise SettingsError(f"{section}.{key} must be a list")
-        return tuple(map(fill, values))
+        return tuple(map(self._fill, values))
+
+    def _fill(self, text: Any) -> str:
+        return _PLACEHOLDER.sub(lambda found: self.environ.get(found[1], found[0]), str(text))
 
-    keeps_records = _switch(one("observability", "enabled", "observability" in document))
+
+def _settings_from(values: _Values) -> JobSettings:
+    keeps_records = _switch(values.one("observability", "enabled", "observability" in values.document))
     return JobSettings(
-        input_path=one("input", "path"),
-        input_format=one("input", "format", JobSettings.input_format),
-        output_path=one("output", "path"),
-        dimension_path=one("dimensions", "edge_regions_path") or None,
-        record_path=one("observability", "path") if keeps_records else None,
+        input_path=values.one("input", "path"),
+        input_format=values.one("input", "format", JobSettings.input_format),
+        output_path=values.one("output", "path"),
+        dimension_path=values.one("dimensions", "edge_regions_path") or None,
+        record_path=values.one("observability", "path") if keeps_records else None,
         layout=TableLayout(
-            file_format=one("output", "format", DEFAULT_LAYOUT.file_format),
-            mode=one("output", "mode", DEFAULT_LAYOUT.mode),
-            partition_columns=several("output", "partition_columns", DEFAULT_LAYOUT.partition_columns),
-            write_tasks=int(one("spark", "coalesce_on_write", DEFAULT_LAYOUT.write_tasks)),
-        ),
-        rules=RequestRules(
-            error_threshold=int(one("metrics", "error_status_threshold", DEFAULT_RULES.error_threshold)),
-            hit_values=several("metrics", "cache_hit_values", DEFAULT_RULES.hit_values),
+            file_format=values.one("output", "format", DEFAULT_LAYOUT.file_format),
+            mode=values.one("output", "mode", DEFAULT_LAYOUT.mode),
+            partition_columns=values.several("output", "partition_columns", DEFAULT_LAYOUT.partition_columns),
+            write_tasks=int(values.one("spark", "coalesce_on_write", DEFAULT_LAYOUT.write_tasks)),
         ),
-        app_name=one("spark", "app_name", DEFAULT_APP_NAME),
-        shuffle_partitions=int(one("spark", "shuffle_partitions", 0)) or None,
+        rules=_rules_from(values),
+        app_name=values.one("spark", "app_name", DEFAULT_APP_NAME),
+        shuffle_partitions=int(values.one("spark", "shuffle_partitions", 0)) or None,
+    )
+
+
+def _rules_from(values: _Values) -> RequestRules:
+    return RequestRules(
+        error_threshold=int(values.one("metrics", "error_status_threshold", DEFAULT_RULES.error_threshold)),
+        hit_values=values.several("metrics", "cache_hit_values", DEFAULT_RULES.hit_values),
     )
 
 

@@ -8,8 +8,12 @@
 * ``run_history``: the health records of earlier runs of the daily job.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
+from edgetally.functions.requests import DEFAULT_RULES, RequestRules
+from edgetally.operators.duplicates import drop_redeliveries
 from edgetally.operators.normalize import normalize
 from edgetally.schemas import DELIVERY_SCHEMA, DIMENSION_SCHEMA, RAW_LINE_SCHEMA, RUN_RECORD_SCHEMA
 from edgetally.sources.storage import join_path
@@ -25,16 +29,36 @@ TABLES = {
 }
 
 
-def table_path(warehouse: str, name: str) -> str:
+class ConfiguredWarehouse(NamedTuple):
+    """A warehouse folder whose hits and errors are counted by other rules than the default ones."""
+
+    folder: str
+    rules: RequestRules
+
+
+Warehouse = str | ConfiguredWarehouse
+
+
+def rules_of(warehouse: Warehouse) -> RequestRules:
+    """Return what counts as a hit and an error in a warehouse."""
+    return warehouse.rules if isinstance(warehouse, ConfiguredWarehouse) else DEFAULT_RULES
+
+
+def table_path(warehouse: Warehouse, name: str) -> str:
     """Return where a table of the warehouse lies."""
-    return join_path(warehouse, f"{name}.parquet")
+    return join_path(warehouse.folder if isinstance(warehouse, ConfiguredWarehouse) else warehouse, f"{name}.parquet")
 
 
-def load(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+def load(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
     """Read one of the ``TABLES``."""
     return spark.read.schema(TABLES[name]).parquet(table_path(warehouse, name))
 
 
-def load_requests(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Read ``access_logs`` as normalized requests."""
-    return normalize(load(spark, warehouse, "access_logs"))
+def load_requests(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Read ``access_logs`` as normalized requests, redelivered copies included."""
+    return normalize(load(spark, warehouse, "access_logs"), rules_of(warehouse))
+
+
+def load_distinct_requests(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Read only the first delivered copy of each request, for reports that would take a copy for a repeat."""
+    return normalize(drop_redeliveries(load(spark, warehouse, "access_logs")), rules_of(warehouse))

@@ -10,9 +10,10 @@ from pathlib import Path
 
 import pytest
 
-from edgetally.operators import lookups, materialize
+from edgetally.operators import lookups, materialize, pairs
 from edgetally.operators.materialize import BROADCAST_LIMIT_BYTES, Size, measure
 from edgetally.plans.catalog import PLANS
+from edgetally.session import session_settings
 from edgetally.sources.warehouse import table_path
 from tests.comparison import assert_rows, physical_plan, rows
 from tests.local_spark import start_session
@@ -23,6 +24,7 @@ LIMIT = ROWS // 3
 
 ORDER_DEPENDENT = [
     "avoidable_misses",
+    "cache_eviction_curve",
     "cache_lifetime_curve",
     "client_request_bursts",
     "client_sessions",
@@ -39,6 +41,7 @@ GROUPED = [
     "cache_working_set",
     "client_network_quality",
     "region_day_rollup",
+    "region_loss_peaks",
     "request_dedup",
     "request_traces",
     "top_paths",
@@ -94,7 +97,11 @@ def warehouse(request, spark, tmp_path_factory) -> str:
 
 
 def largest_task(spark, event_folder: Path, work) -> int:
-    """Do the work and return the most shuffled rows that one of its tasks read."""
+    return max(shuffled_rows(spark, event_folder, work))
+
+
+def shuffled_rows(spark, event_folder: Path, work) -> list[int]:
+    """Do the work and return how many shuffled rows each of its tasks read."""
     [log] = event_folder.iterdir()
     start, marker = log.stat().st_size, f"done-{time.monotonic_ns()}"
     work()
@@ -106,7 +113,7 @@ def largest_task(spark, event_folder: Path, work) -> int:
         if marker in text:
             lines = text.partition(marker)[0].splitlines()
             ends = [json.loads(line) for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-            return max(end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends)
+            return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
         time.sleep(0.1)
     raise TimeoutError("the event log did not catch up")
 
@@ -120,7 +127,7 @@ def test_the_hot_half_is_spread_or_reduced_first(spark, event_folder, warehouse,
     assert largest_task(spark, event_folder, lambda: run_plan(spark, warehouse, name)) < LIMIT
 
 
-@pytest.mark.parametrize("name", ["late_delivery_report", "parent_cache_savings", "trace_sample"])
+@pytest.mark.parametrize("name", ["late_delivery_report", "parent_cache_savings"])
 def test_the_hot_half_is_split_when_a_lookup_is_too_large(spark, event_folder, warehouse, name, monkeypatch):
     monkeypatch.setattr(lookups, "ROWS_PER_LANE", ROWS // 20)
     sizes = iter([Size(rows=1, bytes=BROADCAST_LIMIT_BYTES + 1)])
@@ -141,6 +148,55 @@ def test_lanes_spread_hot_and_null_keys_and_change_no_row(spark, event_folder, m
     assert_rows(joined, rows(many.join(lookup, "key", how)))
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Only the list of the hot keys themselves is still small enough."""
+    monkeypatch.setattr(lookups, "ROWS_PER_LANE", ROWS // 20)
+    monkeypatch.setattr(materialize, "BROADCAST_LIMIT_BYTES", 1000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def logs_with(spark, folder: Path, **columns: str) -> str:
+    """Write a warehouse whose requests have these SQL expressions of their number, ``id``, as columns."""
+    columns = {"timestamp": "'2024-06-01T00:00:00Z'", "edge_region": "'a'", "status": "200", **columns}
+    logs = spark.range(0, ROWS, 1, 16).selectExpr(*[f"{value} AS {name}" for name, value in columns.items()])
+    logs.write.parquet(table_path(str(folder), "access_logs"))
+    return str(folder)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    ("name", "client_ip", "uri"),
+    [
+        ("prefetch_rank", "string(id div 2)", "IF(id % 2 = 0, '/hub', concat('/page', id))"),
+        ("shared_token_groups", "string(id)", "'/video?token=leaked'"),
+        ("uri_template_health", "'a'", "concat('/users/', translate(id, '0123456789', 'ghijklmnop'), '/avatar')"),
+    ],
+)
+def test_loops_split_a_hub_a_giant_group_and_a_crowded_folder(spark, event_folder, tmp_path, name, client_ip, uri):
+    warehouse = logs_with(spark, tmp_path, client_ip=client_ip, uri=uri)
+    assert largest_task(spark, event_folder, lambda: run_plan(spark, warehouse, name)) < LIMIT
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_trace_sample_shuffles_little_more_than_it_keeps(spark, event_folder, tmp_path, monkeypatch):
+    warehouse = logs_with(spark, tmp_path, request_id="string(id div 2)", status="IF(id % 100 = 0, 500, 200)")
+    kept = []
+    shuffled = shuffled_rows(spark, event_folder, lambda: kept.extend(rows(PLANS["trace_sample"](spark, warehouse))))
+    assert sum(shuffled) < 2 * len(kept) < ROWS / 5
+    monkeypatch.undo()
+    assert_rows(PLANS["trace_sample"](spark, warehouse), kept)
+
+
+def test_the_pairs_of_thousands_of_regions_come_once_and_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_BYTES", 4000)
+    paired = pairs.region_pairs(spark.range(2000).selectExpr("string(id) AS edge_region"))
+    per_task = [row[1] for row in rows(paired.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == paired.where("region_a < region_b").distinct().count() == 2000 * 1999 // 2
+    assert max(per_task) < sum(per_task) / 8
+
+
 def test_a_plain_window_over_the_client_would_be_caught(spark, event_folder, warehouse):
     logs = spark.read.parquet(table_path(warehouse, "access_logs"))
     ordered = logs.selectExpr("lag(uri) OVER (PARTITION BY client_ip ORDER BY timestamp)")

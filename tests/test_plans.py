@@ -42,5 +42,10 @@ def test_plan_without_a_statement_copes_with_empty_tables(spark, empty_warehouse
     assert PLANS[name](spark, empty_warehouse).count() == expected_rows
 
 
+def test_a_report_on_one_day_pushes_that_day_to_the_scan(spark, small_warehouse):
+    plan = physical_plan(PLANS["regions_by_error_rate"](spark, small_warehouse, "2024-06-02"), "formatted")
+    assert re.search(r"PushedFilters: .*Or\(EqualTo\(dt,2024-06-02\),IsNull\(dt\)\)", plan)
+
+
 def test_every_plan_says_in_one_line_what_it_answers():
     assert all(len(inspect.getdoc(plan).splitlines()) == 1 for plan in PLANS.values())
