@@ -7,11 +7,13 @@ import os
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from edgetally.jobs.audit import audit_table
+from edgetally.jobs.compaction import Compaction
 from edgetally.jobs.daily import DailyJob, DayBackfill
-from edgetally.jobs.dimension import seed_dimension, upsert_dimension
+from edgetally.jobs.dimension import DimensionError, seed_dimension, upsert_dimension
+from edgetally.jobs.gate import PUBLISHED, Gate
 from edgetally.jobs.incremental import IncrementalRollup
 from edgetally.jobs.landing import LandingZone
 from edgetally.operators.materialize import written
@@ -20,10 +22,12 @@ from edgetally.operators.rollup import ROLLUP_INPUTS, worst_regions
 from edgetally.plans.catalog import PLANS
 from edgetally.schemas import RAW_LINE_SCHEMA
 from edgetally.session import job_session
-from edgetally.settings import DEFAULT_APP_NAME, SETTINGS_VARIABLE, SettingsError, load_settings
+from edgetally.settings import DEFAULT_APP_NAME, SETTINGS_VARIABLE, SettingsError, load_rules, load_settings
 from edgetally.sources.dimension import read_dimension
 from edgetally.sources.logs import read_logs
 from edgetally.sources.rollup_table import SAVE_MODES, read_table
+from edgetally.sources.table_notes import ForeignTableError
+from edgetally.sources.warehouse import ConfiguredWarehouse
 from edgetally.streaming import dashboards, events, feeds, tables
 
 log = logging.getLogger(__name__)
@@ -53,7 +57,7 @@ def main(argv: Sequence[str] | None = None, environ: Mapping[str, str] = os.envi
     arguments = _parser().parse_args(words, argparse.Namespace(environ=environ))
     try:
         arguments.command(arguments)
-    except (SettingsError, CheckFailed) as error:
+    except (SettingsError, CheckFailed, DimensionError, ForeignTableError) as error:
         log.error("%s", error)
         return 1
     except Exception:
@@ -94,6 +98,10 @@ def _audit(arguments: argparse.Namespace) -> None:
 def _merge(arguments: argparse.Namespace) -> None:
     """Merge newly delivered logs into a rollup table, rewriting only the days that they touch."""
     settings = load_settings(arguments.settings, arguments.environ)
+    if settings.layout.file_format.lower() != "parquet":
+        raise SettingsError(f"a merged table is always Parquet, not {settings.layout.file_format}")
+    if settings.layout.partition_columns != ("dt",):
+        log.warning("a merged table is partitioned by dt alone, so output.partition_columns does not apply")
     with job_session(settings.app_name, settings.shuffle_partitions) as spark:
         logs = drop_corrupt(read_logs(spark, settings.input_path, settings.input_format, ROLLUP_INPUTS))
         table = IncrementalRollup(settings.output_path, arguments.ledger, settings.rules)
@@ -101,6 +109,20 @@ def _merge(arguments: argparse.Namespace) -> None:
         log.info("load %s rewrote %d days", arguments.load_id, len(days))
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Publish the days whose logs pass the quality checks, and store the others apart."""
+    settings = load_settings(arguments.settings, arguments.environ)
+    with job_session(settings.app_name, settings.shuffle_partitions) as spark:
+        for day in Gate(settings, arguments.held).run(spark):
+            log.log(logging.INFO if day.decision == PUBLISHED else logging.WARNING, "%s", day)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files in the closed day folders of a Parquet table."""
+    with job_session(DEFAULT_APP_NAME) as spark:
+        Compaction(arguments.table, arguments.first_open_day.isoformat(), arguments.rows_per_file).run(spark)
+
+
 def _land(arguments: argparse.Namespace) -> None:
     """Turn a Parquet table of raw JSON lines into a typed request table and a quarantine."""
     with job_session(DEFAULT_APP_NAME) as spark:
@@ -125,10 +147,14 @@ def _report(arguments: argparse.Namespace) -> None:
     """Run a named plan over a warehouse folder and store or preview its result."""
     plan = PLANS[arguments.name]
     options = {name: value for name in ("day", "cutoff") if (value := getattr(arguments, name))}
-    if unknown := sorted(options.keys() - inspect.signature(plan).parameters.keys()):
+    needed = inspect.signature(plan).parameters.keys() & {"day", "cutoff"}
+    if unknown := sorted(options.keys() - needed):
         raise SettingsError(f"{arguments.name} does not take --{unknown[0]}")
+    if missing := sorted(needed - options.keys()):
+        raise SettingsError(f"{arguments.name} needs --{missing[0]}")
+    warehouse = ConfiguredWarehouse(arguments.warehouse, load_rules(arguments.settings, arguments.environ))
     with job_session(DEFAULT_APP_NAME) as spark:
-        result = plan(spark, arguments.warehouse, **options)
+        result = plan(spark, warehouse, **options)
         if arguments.output:
             result.write.save(arguments.output, arguments.format, arguments.mode)
         else:
@@ -144,12 +170,14 @@ def _reports(_arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a live job on the files that arrive in a folder."""
     job, feed = LIVE_JOBS[arguments.name]
-    if arguments.dimension and not any(field.name == "dimension" for field in fields(job)):
+    accepted = {field.name for field in fields(job)}
+    if arguments.dimension and "dimension" not in accepted:
         raise SettingsError(f"{arguments.name} does not use a region dimension")
+    options = {"rules": load_rules(arguments.settings, arguments.environ)} if "rules" in accepted else {}
     with job_session(DEFAULT_APP_NAME) as spark:
         dimension = read_dimension(spark, arguments.dimension)
         # The job gets a copy, since it would fail if the dimension's files were replaced while it runs.
-        options = {} if dimension is None else {"dimension": written(dimension)}
+        options |= {} if dimension is None else {"dimension": written(dimension)}
         every = timedelta(seconds=arguments.every) if arguments.every else None
         job(arguments.output, **options).run(feed(spark, arguments.input, arguments.files_per_batch), every)
 
@@ -175,13 +203,19 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     daily, backfill = add("daily", _daily), add("backfill", _backfill)
-    audit, merge = add("audit", _audit), add("merge", _merge)
-    for job in (daily, backfill, audit, merge):
+    audit, merge, publish = add("audit", _audit), add("merge", _merge), add("publish", _publish)
+    for job in (daily, backfill, audit, merge, publish):
         job.add_argument("settings", nargs="?", help=f"YAML or JSON file (default: ${SETTINGS_VARIABLE} or built in)")
     for job in (daily, backfill):
         job.add_argument("--run-id", help="id of the health record, which a retry then replaces (default: a new one)")
     merge.add_argument("--load-id", required=True, help="name of this load; names must sort in the order of loading")
     merge.add_argument("--ledger", required=True, help="folder for the tallies of all loads")
+    publish.add_argument("--held", required=True, help="folder for the table of the days that are held back")
+
+    compact = add("compact", _compact)
+    compact.add_argument("table", help="Parquet table with dt= folders")
+    compact.add_argument("first_open_day", type=date.fromisoformat, help="the first day that still receives files")
+    compact.add_argument("--rows-per-file", type=int, default=Compaction.rows_per_file)
 
     land = add("land", _land)
     land.add_argument("lines", help="Parquet table with file_id, line_no, dt and line")
@@ -216,6 +250,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--dimension", help="the region dimension's JSON lines, read once at the start")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running (default: stop when caught up)")
     stream.add_argument("--files-per-batch", type=int, help="limit the size of a batch")
+    for job in (report, stream):
+        job.add_argument("--settings", help="the daily job's file, for its error threshold and hit values")
 
     heartbeat = add("heartbeat", _heartbeat)
     heartbeat.add_argument("input", help="folder in which files arrive")

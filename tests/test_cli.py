@@ -15,11 +15,12 @@ from edgetally.sources.dimension import read_dimension
 from edgetally.sources.rollup_table import read_table
 from edgetally.sources.run_records import read_run_records
 from edgetally.sources.warehouse import table_path
+from edgetally.streaming.dashboards import WindowHealth
 from edgetally.streaming.events import ClientSessions
 from edgetally.streaming.feeds import log_file_feed
 from edgetally.streaming.tables import LiveRollup
 from tests.comparison import assert_rows, rows
-from tests.samples import json_line, logs, request, write_lines
+from tests.samples import data_files, json_line, logs, request, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -89,6 +90,42 @@ def test_merge_and_stream_keep_the_same_table(spark, environ, tmp_path):
     assert cli.main(["audit"], environ) == 0
 
 
+def test_merge_refuses_the_daily_jobs_table_and_touches_no_file(environ, tmp_path, caplog):
+    assert cli.main(["daily"], environ) == 0
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    assert cli.main(["merge", "--load-id", "1", "--ledger", str(tmp_path / "ledger")], environ) == 1
+    assert "was not built from the ledger" in caplog.text
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
+
+
+def test_a_backfill_refuses_a_merged_table(spark, environ, tmp_path, caplog):
+    assert cli.main(["merge", "--load-id", "1", "--ledger", str(tmp_path / "ledger")], environ) == 0
+    assert "partitioned by dt alone" in caplog.text
+    assert cli.main(["backfill"], {**environ, "INPUT_PATH": f"{environ['INPUT_PATH']}/dt=2024-06-01"}) == 1
+    assert read_table(spark, environ["OUTPUT_PATH"]).count() == 2
+
+
+def test_live_jobs_and_reports_count_by_the_settings_rules(spark, tmp_path):
+    settings, warehouse = tmp_path / "job.yaml", str(tmp_path / "warehouse")
+    settings.write_text("metrics: {error_status_threshold: 500, cache_hit_values: [stale]}")
+    inbox, live, report = table_path(warehouse, "access_logs"), str(tmp_path / "live"), str(tmp_path / "report")
+    logs(spark, [request(status=404), request(status=404), request(status=503, cache_status="STALE")]).write.save(inbox)
+    assert cli.main(["stream", "window-health", inbox, live], {"PIPELINE_CONFIG": str(settings)}) == 0
+    assert cli.main(["report", "region_day_rollup", warehouse, "--output", report, "--settings", str(settings)]) == 0
+    for table in (WindowHealth(live).read(spark), spark.read.parquet(report)):
+        assert_rows(table.select("cache_hit_count", "error_count"), [(1, 1)])
+
+
+def test_days_are_published_and_a_table_is_compacted(spark, environ, tmp_path):
+    assert cli.main(["publish", "--held", environ["INPUT_PATH"]], environ) == 1
+    assert cli.main(["publish", "--held", str(tmp_path / "held")], environ) == 0
+    assert read_table(spark, environ["OUTPUT_PATH"]).count() == 2
+    for _ in range(2):
+        logs(spark, [request()]).write.parquet(str(tmp_path / "requests"), "append", "dt")
+    assert cli.main(["compact", str(tmp_path / "requests"), "2024-06-02"]) == 0
+    assert len(data_files(tmp_path / "requests")) == 1
+
+
 def test_a_live_job_outlives_the_files_of_its_dimension(spark, environ, tmp_path, monkeypatch):
     entries, root = tmp_path / "regions" / "regions.jsonl", str(tmp_path / "live")
 
@@ -128,6 +165,8 @@ def test_a_report_takes_the_options_that_its_plan_has(spark, odd_warehouse, tmp_
     options = [odd_warehouse, "--day", "2024-06-02", "--output", str(tmp_path / "report")]
     assert cli.main(["report", "status_breakdown", *options]) == 1
     assert "does not take --day" in caplog.text
+    assert cli.main(["report", "cache_hit_model", odd_warehouse]) == 1
+    assert "needs --cutoff" in caplog.text
     assert cli.main(["report", "regions_by_error_rate", *options]) == 0
     assert set(rows(spark.read.parquet(options[-1]), "dt")) == {("2024-06-02",)}
 
