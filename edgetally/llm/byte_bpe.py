@@ -109,9 +109,9 @@ class _Codec:
         self._bytes = pa.array(table, pa.large_binary())
 
         data, bounds = bytes_of(self._bytes)
-        before = characters_before(data)
-        self._characters_begun = np.diff(before[bounds]).astype(np.int32)
-        is_continuation = before[bounds[:-1] + 1] == before[bounds[:-1]]
+        before = characters_before(data, bounds)
+        self._characters_begun = np.diff(before).astype(np.int32)
+        is_continuation = characters_before(data, bounds[:-1] + 1) == before[:-1]
         self._characters_touched = self._characters_begun + is_continuation
 
     def encode(self, texts: pa.Array, offsets: bool) -> Columns:

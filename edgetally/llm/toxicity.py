@@ -128,10 +128,11 @@ def _scan(texts: pa.Array, lexicon: Lexicon) -> Columns:
             counts[text] = len(segments)
 
     data, text_bounds = bytes_of(texts)
-    before, (first_words, last_words) = characters_before(data), np.array(spans, np.int64).reshape(-1, 2).T
-    origins = np.repeat(before[text_bounds[:-1]], counts)
-    starts, ends = before[words.starts[first_words]] - origins, before[words.ends[last_words]] - origins
-    passages = pa.StructArray.from_arrays([starts, ends, np.array(sums, float)], ["start", "end", "log_odds"])
+    first_words, last_words = np.array(spans, np.int64).reshape(-1, 2).T
+    places = np.array([words.starts[first_words], words.ends[last_words], np.repeat(text_bounds[:-1], counts)])
+    starts, ends, origins = characters_before(data, places)
+    fields = [starts - origins, ends - origins, np.array(sums, float)]
+    passages = pa.StructArray.from_arrays(fields, ["start", "end", "log_odds"])
     return {"n_words": np.diff(words.bounds), "passages": list_array(passages, bounds_of(counts))}
 
 

@@ -33,6 +33,6 @@ def split_words(texts: pa.Array, is_separator: np.ndarray = IS_WHITE_SPACE) -> W
     return Words(values, np.searchsorted(starts, text_bounds), starts, ends)
 
 
-def characters_before(data: np.ndarray) -> np.ndarray:
-    """Return how many characters begin before each position in UTF-8 bytes, their end included."""
-    return bounds_of((data & 0xC0) != 0x80)
+def characters_before(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Return how many characters begin before each of some positions in UTF-8 bytes."""
+    return positions - np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), positions)
