@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.requests import is_filled
+from edgetally.operators.bloom import with_possible_match
 from edgetally.operators.normalize import require_region
 
 # The same id in another region is the next hop of the request, not a copy of it.
@@ -15,15 +16,22 @@ def drop_redeliveries(logs: DataFrame) -> DataFrame:
 
     Copies that arrived together are decided by their other columns, smallest first and nulls
     last, so the result is repeatable. Rows without a request id cannot be told apart from honest
-    repeats: they are all kept, and never shuffled.
+    repeats, so they are all kept.
+
+    The repeated requests are found first, by shuffling only hashes. Whole rows are then shuffled only
+    if a Bloom filter of those says that they may be copies.
     """
-    rows, has_id = require_region(logs), is_filled(F.col("request_id"))
+    has_id = is_filled(F.col("request_id"))
+    rows = require_region(logs).withColumn("identity", F.xxhash64(*_IDENTITY))
+    repeated = rows.where(has_id).groupBy("identity").count().where(F.col("count") > 1)
+    screened, is_suspect = with_possible_match(rows, repeated, "identity", "may_repeat"), has_id & F.col("may_repeat")
+
     others = ["delivered_at", *[name for name in logs.columns if name not in (*_IDENTITY, "delivered_at")]]
     precedence = F.struct(*[part for name in others for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
     first_copies = (
-        rows.where(has_id)
+        screened.where(is_suspect)
         .groupBy(*_IDENTITY)
         .agg(F.min(precedence).alias("first"))
         .select(*_IDENTITY, *[f"first.{name}" for name in others])
     )
-    return rows.where(~has_id).unionByName(first_copies)
+    return screened.where(~is_suspect).select(logs.columns).unionByName(first_copies)
