@@ -12,7 +12,9 @@ from edgetally.operators.rollup import REGION_DAY
 from edgetally.operators.tally import COUNTERS, summarize, summed, tally
 from edgetally.schemas import ENRICHED_ROLLUP_SCHEMA, TEXT, struct_of
 from edgetally.sources.ledger import Ledger
+from edgetally.sources.rollup_table import IncompleteTableError
 from edgetally.sources.storage import read_or_empty
+from edgetally.sources.table_notes import unfinished_changes
 
 _TABLE_SCHEMA = struct_of(ENRICHED_ROLLUP_SCHEMA, first_load=TEXT, last_load=TEXT)
 
@@ -33,7 +35,7 @@ class IncrementalRollup:
     def merge(self, logs: DataFrame, load_id: str, dimension: DataFrame | None = None) -> list[str | None]:
         """Merge a load of typed log rows and return the days that were rewritten.
 
-        Load ids must sort in the order of the loads. Merging a load again changes nothing.
+        Load ids must sort in the order of the loads. Merging a load again replaces what it brought before.
         """
         tallies = tally(normalize(logs, self.rules), REGION_DAY)
         entries = tallies.withColumns(dict.fromkeys(_load_range(), F.lit(load_id)))
@@ -45,6 +47,8 @@ class IncrementalRollup:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the table, with the first and last load that brought requests to each row."""
+        if loads := unfinished_changes(spark, self.table_path):
+            raise IncompleteTableError(f"the merge of {', '.join(loads)} into {self.table_path} has not finished")
         return read_or_empty(spark, self.table_path, _TABLE_SCHEMA)
 
     def changes_since(self, spark: SparkSession, load_id: str) -> DataFrame:
