@@ -4,8 +4,6 @@ Task sizes come from Spark's event log. Partitions are neither merged nor split
 so the plans themselves must spread the work.
 """
 
-import json
-import time
 from pathlib import Path
 
 import pytest
@@ -16,6 +14,7 @@ from edgetally.plans.catalog import PLANS
 from edgetally.session import session_settings
 from edgetally.sources.warehouse import table_path
 from tests.comparison import assert_rows, physical_plan, rows
+from tests.event_log import largest_task, logging_to, shuffled_rows
 from tests.local_spark import start_session
 from tests.samples import dimension
 
@@ -57,16 +56,8 @@ def event_folder(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def spark(event_folder):
-    session = start_session(
-        {
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.enabled": "false",
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": event_folder.as_uri(),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-        }
-    )
+    fixed_partitions = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    session = start_session({**fixed_partitions, **logging_to(event_folder)})
     yield session
     session.stop()
 
@@ -96,28 +87,6 @@ def warehouse(request, spark, tmp_path_factory) -> str:
     return folder
 
 
-def largest_task(spark, event_folder: Path, work) -> int:
-    return max(shuffled_rows(spark, event_folder, work))
-
-
-def shuffled_rows(spark, event_folder: Path, work) -> list[int]:
-    """Do the work and return how many shuffled rows each of its tasks read."""
-    [log] = event_folder.iterdir()
-    start, marker = log.stat().st_size, f"done-{time.monotonic_ns()}"
-    work()
-    spark.range(1).selectExpr(f"'{marker}'").collect()
-    for _ in range(300):
-        with log.open("rb") as events:
-            events.seek(start)
-            text = events.read().decode()
-        if marker in text:
-            lines = text.partition(marker)[0].splitlines()
-            ends = [json.loads(line) for line in lines if line.startswith('{"Event":"SparkListenerTaskEnd"')]
-            return [end["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for end in ends]
-        time.sleep(0.1)
-    raise TimeoutError("the event log did not catch up")
-
-
 def run_plan(spark, warehouse: str, name: str) -> None:
     PLANS[name](spark, warehouse).write.format("noop").mode("overwrite").save()
 
