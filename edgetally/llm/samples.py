@@ -1,5 +1,7 @@
 """Bounded samples to fit on, which are the same however the rows are partitioned."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 def bounded_sample(rows: DataFrame, count: int, limit: int, draw: Column) -> DataFrame:
     """Return up to ``limit`` of the ``count`` rows: those with the lowest ``draw``, a 64-bit hash.
 
-    Rows whose draw is too high to stand a chance are dropped first, so the last step sees few.
+    Rows whose draw is too high to stand a chance are dropped first, so the last step sees few more.
     """
-    share = (2 * limit + 100) / max(count, 1)
+    share = (limit + 6 * math.sqrt(limit) + 20) / max(count, 1)
     return rows.where(draw / F.lit(2.0**64) + 0.5 <= share).orderBy(draw).limit(limit)

@@ -70,7 +70,9 @@ def simhash_groups(
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """Keep, with all its columns, exactly one row of each group of ``simhash_groups``.
 
     That is the one with the smallest ``doc_id``, null last. Among equal ids a hash of the text
@@ -82,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     )
     prints = fingerprints(keyed.select("row.doc_id", "row.text", *keys), shingle_words, ["doc_id", *keys])
     keepers = (
-        _grouped(prints, max_bits, SHARD_SIZE)
+        _grouped(prints, max_bits, shard_size)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("component")
         .agg(*[F.min(key).alias(key) for key in keys])

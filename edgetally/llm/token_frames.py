@@ -28,7 +28,8 @@ def write_token_frames(
     """Encode each whole ``text`` by a tokenizer's JSON definition, append ``end_id`` and store it by ``doc_id``.
 
     The texts are shuffled once, into ranges of ids. A task starts a new file after ``file_bytes``.
-    ``folder`` must be new and reachable from all executors.
+    ``folder`` must be new and reachable from all executors. No special token is added, but one that
+    a text spells out gets its id, as is the library's default.
 
     A null text is empty, so it has the end id alone. Rows with a null id come last. Rows that share
     an id are all stored, in the order of a hash of their texts. An empty table gives no files.

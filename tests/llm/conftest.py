@@ -1,6 +1,7 @@
 """The session and the corpus folders that these tests share."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,14 +9,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from edgetally.sources.warehouse import table_path
+from tests.event_log import logging_to
 from tests.llm.corpus import TABLES
 from tests.local_spark import start_session
 
 
 @pytest.fixture(scope="package")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def event_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="package")
+def spark(tmp_path_factory, event_folder) -> Iterator[SparkSession]:
     """Its Python workers cannot import the library, as on a cluster where that is not installed."""
-    session = start_session({"spark.executorEnv.PYTHONSAFEPATH": "1", "spark.executorEnv.OMP_NUM_THREADS": "1"})
+    workers = {"spark.executorEnv.PYTHONSAFEPATH": "1", "spark.executorEnv.OMP_NUM_THREADS": "1"}
+    session = start_session({**workers, **logging_to(event_folder)})
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     # Small batches, so that groups and records straddle them.
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
