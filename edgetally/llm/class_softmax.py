@@ -1,9 +1,9 @@
 """The arithmetic of a hashed maximum-entropy model whose softmax is factored by word classes.
 
-The probability of a word is that of its class times that of the word within the class. Classes are
-nested (Goodman, 2001) until no softmax has more than ``OUTCOMES`` outcomes, so a token costs a few
-small softmaxes and not one over the vocabulary. Each pair of a context feature and a class is
-hashed to one row of weights (Mikolov and others, 2011), so the model's size is fixed in advance.
+The probability of a word is that of its class times that of the word within the class (Goodman, 2001).
+A class is factored by subclasses in the same way until no softmax has more than ``OUTCOMES`` outcomes,
+so a token costs a few small softmaxes and not one over the vocabulary. Each pair of a context feature
+and a class is hashed to one row of weights (Mikolov and others, 2011), which fixes the model's size.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,74 +19,96 @@ OUTCOMES = 16
 _BATCH_TOKENS = 4096
 _LOGIT_LIMIT = 20
 
+# Multiplying by these is several times faster than summing along such short rows.
+_SUMS = np.ones((OUTCOMES, OUTCOMES), np.float32)
+_RUNNING_SUMS = np.triu(_SUMS)
+
 # The odd number nearest to 2**64 over the golden ratio, as in Fibonacci hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Features(NamedTuple):
+    """What predicts a word's class, and what the word within it. Neither may be empty.
+
+    A feature is given by the distances of the earlier tokens that it looks at: ``(1,)`` is a bigram,
+    ``(1, 2)`` a trigram, and ``(2,)`` a bigram that skips one token.
+    """
+
+    of_class: Sequence[tuple[int, ...]]
+    of_word: Sequence[tuple[int, ...]]
+
+
 class WordClasses(NamedTuple):
-    """Nested classes of numbered words. A slot is a class's number times ``OUTCOMES`` plus one of its outcomes."""
+    """Nested classes of numbered words. Class 0 holds all, and its outcomes are the words' main classes.
 
+    A slot is a class's number times ``OUTCOMES`` plus one of its outcomes. ``shares`` has each slot's
+    part of its class's mass.
+    """
+
+    main_classes: np.ndarray
     word_slots: np.ndarray
     class_slots: np.ndarray
     shares: np.ndarray
 
     @classmethod
     def of(cls, masses: np.ndarray) -> "WordClasses":
-        """Cut the words, in their order, into classes of about equal mass, and those again. Class 0 holds all."""
+        """Cut the words, in their order, into classes of about equal mass, and those again."""
         before = np.concatenate([[0], np.cumsum(masses)])
         middles, fractions = before[:-1] + masses / 2, np.arange(1, OUTCOMES) / OUTCOMES
+
+        def cuts_of(first: int, last: int) -> list[int]:
+            if last - first <= OUTCOMES:
+                return list(range(first, last + 1))
+            inner = np.searchsorted(middles, before[first] + (before[last] - before[first]) * fractions)
+            return sorted({first, *inner.clip(first + 1, last - 1).tolist(), last})
+
         word_slots, class_slots, spans, shares = np.empty(len(masses), np.int32), [-1], [(0, len(masses))], []
         for number, (first, last) in enumerate(spans):
-            mass = before[last] - before[first]
-            if last - first <= OUTCOMES:
-                cuts = list(range(first, last + 1))
-            else:
-                inner = np.searchsorted(middles, before[first] + mass * fractions).clip(first + 1, last - 1)
-                cuts = sorted({first, *inner.tolist(), last})
+            cuts = cuts_of(first, last)
             shares.append(np.zeros(OUTCOMES, np.float32))
-            shares[-1][: len(cuts) - 1] = np.diff(before[cuts]) / mass
+            shares[-1][: len(cuts) - 1] = np.diff(before[cuts]) / (before[last] - before[first])
             for slot, (start, stop) in enumerate(pairwise(cuts), number * OUTCOMES):
                 if stop - start == 1:
                     word_slots[start] = slot
                 else:
                     class_slots.append(slot)
                     spans.append((start, stop))
-        return cls(word_slots, np.array(class_slots, np.int32), np.array(shares))
+        main_classes = row_numbers(cuts_of(0, len(masses))).astype(np.uint8)
+        return cls(main_classes, word_slots, np.array(class_slots, np.int32), np.array(shares))
 
-    def choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return every choice on the way to each word: the word's position, the class and the outcome."""
-        positions, slots = [np.arange(len(words))], [self.word_slots[words]]
-        while len(slots[-1]):
-            outer = self.class_slots[slots[-1] // OUTCOMES]
-            positions.append(positions[-1][outer >= 0])
-            slots.append(outer[outer >= 0])
-        return np.concatenate(positions), *np.divmod(np.concatenate(slots), OUTCOMES)
+    def inner_choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return every choice on the way from each word's main class to the word: its position and the slot."""
+        positions, slots, found = np.arange(len(words)), self.word_slots.take(words), []
+        while len(slots):
+            inner = np.flatnonzero(slots >= OUTCOMES)
+            positions, slots = positions.take(inner), slots.take(inner)
+            found.append([positions, slots])
+            slots = self.class_slots.take(slots // OUTCOMES)
+        return tuple(map(np.concatenate, zip(*found)))
 
 
-class _Prediction(NamedTuple):
-    """What the model makes of some choices. ``rows`` has one line of weight rows per feature."""
+class _Choices(NamedTuple):
+    """Some softmaxes: the token of each, its weight ``rows`` per feature, and its true slot and probabilities."""
 
     tokens: np.ndarray
     rows: np.ndarray
-    chosen: tuple[np.ndarray, np.ndarray]
-    shares: np.ndarray
+    slots: np.ndarray
     probabilities: np.ndarray
 
 
 class ClassSoftmax(NamedTuple):
     """A model that equals the unigram distribution of its classes as long as its weights are zero.
 
-    A feature is given by the distances of the earlier tokens that it looks at. ``squares`` is the sum
-    of each row's squared gradients so far, by which AdaGrad shortens that row's steps.
+    ``squares`` is the sum of each row's squared gradients so far, by which AdaGrad shortens its steps.
     """
 
     classes: WordClasses
-    features: Sequence[Sequence[int]]
+    features: Features
     weights: np.ndarray
     squares: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, features: Sequence[Sequence[int]], hash_bits: int) -> "ClassSoftmax":
+    def untrained(cls, masses: np.ndarray, features: Features, hash_bits: int) -> "ClassSoftmax":
         """Return the unigram model of words with these masses, with room for ``2 ** hash_bits`` rows of weights."""
         rows = 2**hash_bits
         return cls(WordClasses.of(masses), features, np.zeros((rows, OUTCOMES), np.float32), np.ones(rows))
@@ -96,48 +118,59 @@ class ClassSoftmax(NamedTuple):
         return ClassSoftmax(self.classes, self.features, self.weights.copy(), self.squares.copy())
 
     def gains(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Return for each text the log10 of its probability over its unigram probability."""
-        gains, texts = np.zeros(len(bounds) - 1), row_numbers(bounds)
-        for batch in self._predict(words, bounds, np.arange(len(words))):
-            ratios = batch.probabilities[batch.chosen] / batch.shares[batch.chosen]
-            np.add.at(gains, texts[batch.tokens], np.log10(ratios, dtype=np.float64))
-        return gains
-
-    def learn(self, words: np.ndarray, bounds: np.ndarray, rate: float) -> None:
-        """Take AdaGrad steps, in place, over the texts' tokens in shuffled batches."""
-        # Scattered additions are the slowest step, and as complex numbers the weights go two at a time.
-        pairs, places = self.weights.view(np.complex64).reshape(-1), np.arange(OUTCOMES // 2)
-        for batch in self._predict(words, bounds, np.random.default_rng(0).permutation(len(words))):
-            gradients = -batch.probabilities
-            gradients[batch.chosen] += 1
-            squares = np.einsum("ij,ij->i", gradients, gradients).astype(np.float64)
-            for rows in batch.rows:
-                np.add.at(self.squares, rows, squares)
-                steps = gradients * (rate / np.sqrt(self.squares.take(rows), dtype=np.float32))[:, None]
-                np.add.at(pairs, (rows[:, None] * len(places) + places).ravel(), steps.view(np.complex64).ravel())
-
-    def _predict(self, words: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> Iterator[_Prediction]:
-        contexts = self._contexts(words, bounds)
-        spare_bits = np.uint64(65 - len(self.weights).bit_length())
-        for start in range(0, len(order), _BATCH_TOKENS):
-            some = order[start : start + _BATCH_TOKENS]
-            positions, classes, outcomes = self.classes.choices(words[some])
-            keys = contexts.take(some, axis=1).take(positions, axis=1) + classes.astype(np.uint64)
-            rows = (keys * _HASH_FACTOR >> spare_bits).view(np.int64)
-            logits = self.weights.take(rows, axis=0).sum(axis=0).clip(-_LOGIT_LIMIT, _LOGIT_LIMIT)
-            shares = self.classes.shares.take(classes, axis=0)
-            odds = shares * np.exp(logits)
-            odds /= np.einsum("ij->i", odds)[:, None]
-            yield _Prediction(some[positions], rows, (np.arange(len(outcomes)), outcomes), shares, odds)
+        """Return for each text, which must have a token, the log10 of its probability over its unigram probability."""
+        gains = np.zeros(len(words))
+        for some in self._predict(words, self._contexts(words, bounds)):
+            true = some.probabilities.take(np.arange(len(some.slots)) * OUTCOMES + some.slots % OUTCOMES)
+            ratios = true / self.classes.shares.take(some.slots)
+            np.add.at(gains, some.tokens, np.log10(ratios).astype(np.float64))
+        return np.add.reduceat(gains, bounds[:-1])
+
+    def learn(self, words: np.ndarray, bounds: np.ndarray, rate: float, random: np.random.Generator) -> None:
+        """Take AdaGrad steps, in place, over all of the texts' tokens in shuffled batches.
+
+        A softmax's gradient is its true outcome less its expected one. One outcome drawn from the softmax
+        estimates the latter without bias, so that a step changes two weights of a row and not all.
+        """
+        weights, order = self.weights.reshape(-1), random.permutation(len(words))
+        for some in self._predict(words.take(order), self._contexts(words, bounds).take(order, axis=1)):
+            true, chances = some.slots % OUTCOMES, random.random((len(some.slots), 1), np.float32)
+            drawn = (some.probabilities @ _RUNNING_SUMS > chances).argmax(axis=1)
+            np.add.at(self.squares, some.rows.ravel(), np.tile(2.0 * (drawn != true), len(some.rows)))
+            steps = rate / np.sqrt(self.squares.take(some.rows.ravel()), dtype=np.float32)
+            np.add.at(weights, (some.rows * OUTCOMES + true).ravel(), steps)
+            np.subtract.at(weights, (some.rows * OUTCOMES + drawn).ravel(), steps)
+
+    def _predict(self, words: np.ndarray, contexts: np.ndarray) -> Iterator[_Choices]:
+        """Yield for one batch of tokens after another the choices of their classes, and then those within."""
+        for_class, for_word = np.split(contexts, [len(self.features.of_class)])
+        for start in range(0, len(words), _BATCH_TOKENS):
+            batch = words[start : start + _BATCH_TOKENS]
+            yield self._softmaxes(for_class, start + np.arange(len(batch)), self.classes.main_classes.take(batch))
+            positions, slots = self.classes.inner_choices(batch)
+            yield self._softmaxes(for_word, start + positions, slots)
+
+    def _softmaxes(self, contexts: np.ndarray, tokens: np.ndarray, slots: np.ndarray) -> _Choices:
+        classes = slots.astype(np.int64) // OUTCOMES
+        rows = (contexts.take(tokens, axis=1) + classes) & (len(self.weights) - 1)
+        odds = self.weights.take(rows[0], axis=0)
+        for further in rows[1:]:
+            odds += self.weights.take(further, axis=0)
+        np.exp(odds.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=odds), out=odds)
+        odds *= self.classes.shares.take(classes, axis=0)
+        odds /= odds @ _SUMS
+        return _Choices(tokens, rows, slots, odds)
 
     def _contexts(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return a hash for each feature and token. Places before the start of a text count as a word of their own."""
-        places = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-        contexts = np.empty((len(self.features), len(words)), np.uint64)
-        for number, (hashes, distances) in enumerate(zip(contexts, self.features)):
-            hashes[:] = number << 32
+        features, earlier = [*self.features.of_class, *self.features.of_word], [(words + 1).astype(np.uint64)]
+        for _ in range(max(map(max, features))):
+            earlier.append(np.roll(earlier[-1], 1))
+            earlier[-1][bounds[:-1]] = 0
+        contexts = np.empty((len(features), len(words)), np.uint32)
+        for number, distances in enumerate(features):
+            hashes = np.uint64(number << 32)
             for distance in distances:
-                hashes += np.where(places >= distance, np.roll(words, distance) + 1, 0).astype(np.uint64)
-                hashes *= _HASH_FACTOR
-                hashes ^= hashes >> np.uint64(29)
+                hashes = (hashes ^ earlier[distance]) * _HASH_FACTOR
+            contexts[number] = hashes >> np.uint64(32)
         return contexts

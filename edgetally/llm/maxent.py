@@ -6,25 +6,25 @@ one class and then share its probability by their counts, which stay in a table
 """
 
 import math
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.llm.arrays import binary_array, bounds_of, bytes_of, list_array, row_numbers
-from edgetally.llm.class_softmax import OUTCOMES, ClassSoftmax
+from edgetally.llm.class_softmax import OUTCOMES, ClassSoftmax, Features
 from edgetally.llm.tasks import Batches, Columns, map_texts, per_worker, runs, text_slices, whole_text
 from edgetally.llm.words import Words, split_words
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
 from edgetally.operators.ordered import magnitude_band
 
-# How far back each feature looks: a bigram, a trigram, and bigrams that skip one and two tokens.
-NGRAM_AND_SKIP_FEATURES = ((1,), (1, 2), (2,), (3,))
+# Trigrams are too rare to tell much about single words, so they only predict classes.
+NGRAM_AND_SKIP_FEATURES = Features(of_class=[(1,), (1, 2), (2,), (3,)], of_word=[(1,), (2,)])
 
 # Added to the count of every token, and of one more that stands for any unseen word.
 SMOOTHING = 0.1
@@ -59,11 +59,11 @@ class LanguageModel(NamedTuple):
 
 def train_language_model(
     docs: DataFrame,
-    features: Sequence[Sequence[int]] = NGRAM_AND_SKIP_FEATURES,
+    features: Features = NGRAM_AND_SKIP_FEATURES,
     vocabulary_size: int = 2**18,
     hash_bits: int = 18,
     updates: int = 3,
-    learning_rate: float = 0.2,
+    learning_rate: float = 0.3,
 ) -> LanguageModel:
     """Learn from every token of every ``text``, in ``updates`` steps among which ``doc_id`` deals the rows.
 
@@ -157,9 +157,9 @@ def _updated(softmax: ClassSoftmax, vocabulary: Vocabulary, texts: DataFrame, ra
 
     def learn(batches: Batches) -> Batches:
         known, start = shared()
-        learner = start.copy()
+        learner, random = start.copy(), np.random.default_rng(TaskContext.get().partitionId())
         for batch in text_slices(batches):
-            learner.learn(*known.number(_words(batch["text"])), rate)
+            learner.learn(*known.number(_words(batch["text"])), rate, random)
         if (squares := learner.squares - start.squares).any():
             yield _pack_changes(block_bounds, learner.weights - start.weights, squares)
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgetally.llm.class_softmax import OUTCOMES, ClassSoftmax, WordClasses
+from edgetally.llm.class_softmax import OUTCOMES, ClassSoftmax, Features, WordClasses
 from edgetally.llm.maxent import NGRAM_AND_SKIP_FEATURES, score_texts, train_language_model
 from edgetally.operators import materialize
 from tests.comparison import assert_rows, rows
@@ -52,7 +52,8 @@ def test_only_skip_features_learn_a_dependency_that_skips_a_word(spark):
         scores = score_texts(unseen, train_language_model(training, features, hash_bits=16))
         return sum(score - base for base, score in rows(scores, "base_score", "score")) / (20 * 40)
 
-    assert gain_per_echo(NGRAM_AND_SKIP_FEATURES) > gain_per_echo([(1,), (1, 2)]) + 0.8 * math.log10(20)
+    without_skips = Features([(1,), (1, 2)], [(1,), (1, 2)])
+    assert gain_per_echo(NGRAM_AND_SKIP_FEATURES) > gain_per_echo(without_skips) + 0.8 * math.log10(20)
 
 
 def test_probabilities_sum_to_one_over_all_next_tokens(spark):
@@ -74,9 +75,9 @@ def test_probabilities_sum_to_one_over_all_next_tokens(spark):
 def test_the_shares_along_a_words_classes_multiply_to_its_unigram_probability(words):
     masses = np.random.default_rng(0).permutation(1 / np.arange(1, words + 1) ** 1.5)
     classes = WordClasses.of(masses)
-    positions, numbers, outcomes = classes.choices(np.arange(words))
-    logs = np.bincount(positions, np.log(classes.shares[numbers, outcomes]))
-    assert np.exp(logs) == pytest.approx(masses / masses.sum(), rel=1e-4)
+    positions, slots = classes.inner_choices(np.arange(words))
+    within_class = np.exp(np.bincount(positions, np.log(classes.shares.take(slots)), minlength=words))
+    assert classes.shares[0, classes.main_classes] * within_class == pytest.approx(masses / masses.sum(), rel=1e-4)
     untrained = ClassSoftmax.untrained(masses, NGRAM_AND_SKIP_FEATURES, hash_bits=8)
     assert untrained.gains(np.arange(words), np.array([0, words])) == pytest.approx(0, abs=1e-3)
 
