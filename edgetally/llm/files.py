@@ -5,10 +5,12 @@ in the folder's ``manifest``, a Parquet table that Spark commits as a whole. Rea
 what a lost executor or a speculative task leaves behind is never read.
 """
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Callable
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from edgetally.llm.tasks import Batches
 
 _MANIFEST = "manifest"
-_BUFFER_BYTES = 1024 * 1024
+_BUFFER_BYTES = 4 * 1024 * 1024
 
 
 def write_files(rows: DataFrame, write: Callable[[Batches], Batches], schema: str, folder: str) -> None:
@@ -49,10 +51,11 @@ def create_file(folder: str, number: int, extension: str) -> tuple[str, pa.Nativ
     return name, file_system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """Open a local path or a URI for reading at any position."""
+def open_file(path: str, read_ahead: bool = True) -> BinaryIO:
+    """Open a local path or a URI for reading at any position. Reading ahead saves requests to an object store."""
     file_system, location = _locate(path)
-    return file_system.open_input_file(location)
+    buffer_bytes = _BUFFER_BYTES if read_ahead else io.DEFAULT_BUFFER_SIZE
+    return io.BufferedReader(file_system.open_input_file(location), buffer_bytes)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -81,7 +81,7 @@ def read_token_frames(
     def read(batches: Batches) -> Batches:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             if wanted is None or _may_hold(file, wanted):
-                with open_file(file["path"]) as source:
+                with open_file(file["path"], read_ahead=wanted is None) as source:
                     reader = FrameReader(source)
                     positions = np.arange(len(reader)) if wanted is None else reader.positions_of(wanted)
                     yield from _documents(reader, positions, file["start"], packed)

@@ -5,7 +5,6 @@ Payloads pass to and from the archives in such rows only, so that a record of an
 memory than a batch of chunks. The rows with ``is_last`` list the records without any grouping.
 """
 
-import io
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
@@ -119,7 +118,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
     def read(batches: Batches) -> Batches:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with io.BufferedReader(open_file(path), _BYTES_AT_ONCE) as source:
+            with open_file(path) as source:
                 yield from _to_batches(read_records(source, chunk_bytes), arrow_schema)
 
     return task_per_file(archives.select("path").dropna()).mapInArrow(read, schema)
