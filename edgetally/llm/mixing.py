@@ -21,14 +21,15 @@ from edgetally.llm.tasks import whole_text
 from edgetally.llm.words import WORD_PATTERN
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
-from edgetally.operators.ordered import holder_of_rank, top_per_group
+from edgetally.operators.ordered import holder_of_rank, with_totals_before
 
 Weights = Mapping[Source, float]
 
+_DRAW = ["pattern", "draw"]
 _DRAW_BITS = 60
 _BITS_PER_STEP = 10
 
-# The partial pass is topped up from so many documents after its end.
+# The partial pass is topped up from about so many documents after its end.
 _TOP_UP_CHOICES = 256
 
 
@@ -65,8 +66,15 @@ class Mixture(NamedTuple):
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         planned = join_stored(rows, self.passes, ["pattern"])
-        marked = join_stored(planned, self.top_ups.withColumn("is_top_up", F.lit(True)), ["pattern", "draw"], "left")
-        is_drawn = (F.col("draw") < F.col("cutoff")) | F.col("is_top_up").isNotNull()
+        marked = join_stored(planned, self.top_ups, _DRAW, "left").withColumn("equals_before", F.lit(0))
+        # Where only some of the rows with one draw are needed, they are numbered. They are equal, so any will do.
+        is_split = (F.col("topped_up") < F.col("equals")).eqNullSafe(True)
+        if not self.top_ups.where(is_split).isEmpty():
+            split = marked.where(is_split).drop("equals_before")
+            split = written(split.withColumns({"origin": F.spark_partition_id(), "equals": F.lit(1)}))
+            numbered = with_totals_before(split, _DRAW, ["origin"], ["origin"], ["equals"])
+            marked = marked.where(~is_split).union(numbered.select(marked.columns))
+        is_drawn = (F.col("draw") < F.col("cutoff")) | (F.col("equals_before") < F.zeroifnull("topped_up"))
         return marked.withColumn("copies", (F.col("whole_passes") + is_drawn.cast("int")).cast("int"))
 
 
@@ -87,8 +95,8 @@ def plan_mixture(
     Documents are taken whole, and the same seed gives the same mix however the rows are partitioned.
 
     Null is a source like any other. A row is never taken if it has no words, no sources or none with a
-    weight. Rows that are equal in ``doc_id``, text and sources are taken equally often. The flow is solved
-    in one process, so more than ``max_patterns`` different sets of sources are refused, not cut.
+    weight. Repeated rows each count, and the mix may take some of them once more than the others. The flow
+    is solved in one process, so more than ``max_patterns`` different sets of sources are refused, not cut.
     """
     memberships = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
@@ -96,10 +104,11 @@ def plan_mixture(
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
     measured = written(docs.select("doc_id", *keys, size.alias("size")))
 
-    totals = sorted(measured.groupBy("pattern").agg(F.sum("size")).limit(max_patterns + 1).collect())
+    patterns = measured.groupBy("pattern").agg(F.sum("size"), F.approx_count_distinct("draw"))
+    totals = sorted(patterns.limit(max_patterns + 1).collect())
     if len(totals) > max_patterns:
         raise ValueError(f"the documents belong to more than {max_patterns} different sets of sources")
-    sizes = {tuple(json.loads(name)): words for name, words in totals}
+    sizes = {tuple(json.loads(name)): words for name, words, _ in totals}
     source_sizes = Counter()
     for pattern, words in sizes.items():
         source_sizes.update(dict.fromkeys(pattern, words))
@@ -115,10 +124,10 @@ def plan_mixture(
 
     spark = docs.sparkSession
     per_source = [(name, source_sizes[name], targets[name], routed[name]) for name in names]
-    per_pattern = [(name, *divmod(given[pattern], max(words, 1))) for (name, words), pattern in zip(totals, sizes)]
-    passes = _with_cutoffs(measured, _table(spark, per_pattern, "pattern string, whole_passes long, rest long"))
+    shares = [(name, draws, *divmod(given[own], max(words, 1))) for (name, words, draws), own in zip(totals, sizes)]
+    passes = _with_cutoffs(measured, _table(spark, shares, "pattern string, draws long, whole_passes long, rest long"))
     summary = _table(spark, per_source, "source string, source_size long, target double, routed long")
-    return Mixture(summary, routing.cost, measured, keys, passes.drop("gap"), written(_top_ups(measured, passes)))
+    return Mixture(summary, routing.cost, measured, keys, passes, written(_top_ups(measured, passes)))
 
 
 def _table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -148,27 +157,29 @@ def _with_cutoffs(measured: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _top_ups(measured: DataFrame, passes: DataFrame) -> DataFrame:
-    """Return the ``pattern`` and ``draw`` of the documents from the cutoff on that close its gap."""
+    """Return the draws from the cutoff on that close a pattern's gap: ``topped_up`` of their ``equals`` rows.
+
+    Draws are spread evenly, so the range after the cutoff that holds the next few is known in advance.
+    """
+    is_next = (F.col("draw") - F.col("cutoff")).between(0, 2.0**_DRAW_BITS * _TOP_UP_CHOICES / F.col("draws"))
     choices = (
         join_stored(measured, passes, ["pattern"])
-        .where((F.col("draw") >= F.col("cutoff")) & F.col("size").between(1, 2 * F.col("gap")))
-        .groupBy("pattern", "gap", "draw")
-        .agg(F.sum("size").alias("size"))
+        .where(is_next & F.col("size").between(1, 2 * F.col("gap")))
+        .groupBy(*_DRAW, "gap")
+        .agg(F.max("size").alias("size"), F.count("*").alias("equals"))
     )
-    next_few = top_per_group(choices, ["pattern"], ["draw"], _TOP_UP_CHOICES, "place")
-    return next_few.groupBy("pattern").applyInArrow(_close_gap, "pattern string, draw long")
+    return choices.groupBy("pattern").applyInArrow(_close_gap, "pattern string, draw long, equals long, topped_up long")
 
 
 def _close_gap(choices: pa.Table) -> pa.Table:
     """Take each document that still fits, and then the smallest other one if that ends nearer to the target."""
     choices = choices.sort_by("draw")
     gap, taken, passed = choices["gap"][0].as_py(), [], []
-    for place, size in enumerate(choices["size"].to_pylist()):
-        if size <= gap:
-            taken.append(place)
-            gap -= size
-        else:
+    for place, (size, equals) in enumerate(zip(choices["size"].to_pylist(), choices["equals"].to_pylist())):
+        taken.append(min(equals, gap // size))
+        gap -= size * taken[place]
+        if taken[place] < equals:
             passed.append((size, place))
     if passed and min(passed)[0] < 2 * gap:
-        taken.append(min(passed)[1])
-    return choices.select(["pattern", "draw"]).take(pa.array(taken, pa.int64()))
+        taken[min(passed)[1]] += 1
+    return choices.select([*_DRAW, "equals"]).append_column("topped_up", [taken]).filter(list(map(bool, taken)))

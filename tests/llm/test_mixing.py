@@ -104,6 +104,13 @@ def test_awkward_rows_are_taken_if_they_have_words_and_a_weighted_source(spark):
     assert mixture.apply(docs).dtypes == docs.dtypes and mixture.apply(docs).count() == sum(copies)
 
 
+def test_a_target_is_met_from_among_identical_rows(spark):
+    docs = table(spark, [(None, "the same row", ["a"])] * 1000 + [(1, "one other row", ["a"])], SCHEMA)
+    mixture = plan_mixture(docs, F.col("tags"), {"a": 1}, budget_share=1.3)
+    assert Counter(rows(mixture.selection(), "copies")) == {(1,): 701, (2,): 300}
+    assert mixture.apply(docs).count() == 1301
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [], SCHEMA)
     mixture = plan_mixture(docs, F.col("tags"), {"a": 1})
