@@ -1,19 +1,22 @@
 """Encoding batches of texts with the tokenizers library, each distinct word only once."""
 
 import os
+import re
+from itertools import chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from edgetally.llm.arrays import binary_array, bounds_of, bytes_of, slices_within
-from edgetally.llm.words import IS_WHITE_SPACE
+from edgetally.llm.arrays import binary_array, bytes_of
+from edgetally.llm.words import IS_WHITE_SPACE, characters_before
 
 # The bytes with which a character can begin that some definition counts as white space.
 _MAY_BEGIN_WHITE_SPACE = IS_WHITE_SPACE | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
 
-_MEMORY_BYTES = 48 * 1024 * 1024
+_MEMORY_BYTES = 80 * 1024 * 1024
 _BYTES_PER_CALL = 4096
 
 # Shows whether a tokenizer lets white space join what stands before it, or adds anything to each input.
@@ -37,16 +40,17 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.post_processor = None
         self._forget()
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        probes = [_PROBE, *re.split(r"(?=\s\S)", _PROBE)]
+        whole, *pieces = (self.tokenizer.encode(probe, add_special_tokens=False).ids for probe in probes)
+        if whole != list(chain.from_iterable(pieces)):
             raise ValueError("this tokenizer does not encode the words of a text independently of each other")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of the texts and their bounds. No special token is added."""
         data, text_bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(IS_WHITE_SPACE[data[:-1]])
-        is_cut[spaces[~_MAY_BEGIN_WHITE_SPACE[data[spaces + 1]]]] = True
+        is_cut = _cuts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -70,12 +74,31 @@ class WordwiseEncoder:
         places[new] = len(self._pieces) + np.arange(len(new))
 
         unknown = pieces.take(new)
-        tokenized = [self._tokenize(unknown[some]) for some in slices_within(bytes_of(unknown)[1], _BYTES_PER_CALL)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, unknown]), pa.concat_arrays([self._ids, *tokenized])
+        self._pieces = pa.concat_arrays([self._pieces, unknown])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(unknown)])
         return self._ids.take(places)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        words = pieces.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return binary_array(np.array(encoding.ids, np.int32), bounds_of(lengths))
+        """Encode runs of pieces as one text each, which is faster, and tell their tokens apart by the offsets."""
+        data, bounds = bytes_of(pieces)
+        characters = characters_before(data, bounds)
+        # A piece can only follow another if a text would be cut between them. The first of a text may not.
+        follows = _cuts(data, bounds)[bounds] & (np.diff(bounds // _BYTES_PER_CALL, prepend=-1) == 0)
+        ids, offsets, counts = [], [], []
+        runs = np.flatnonzero(~follows)
+        for start, stop in pairwise(bounds[runs]):
+            encoding = self.tokenizer.encode(data[start:stop].tobytes().decode(), add_special_tokens=False)
+            ids += encoding.ids
+            offsets += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        starts = np.array(offsets, np.int64) + np.repeat(characters[runs[:-1]], np.array(counts, np.int64))
+        return binary_array(np.array(ids, np.int32), np.searchsorted(starts, characters))
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mark each position that holds ASCII white space and is followed, in the same row, by something else."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] <= ord(" "))
+    is_cut[spaces] = IS_WHITE_SPACE[data[spaces]] & ~_MAY_BEGIN_WHITE_SPACE[data[spaces + 1]]
+    is_cut[bounds - 1] = False
+    return is_cut

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from edgetally.llm import tokenizing
 from edgetally.llm.frame_file import CorruptFileError, FrameReader, FrameWriter
 from edgetally.llm.token_frames import read_token_frames, write_token_frames
 from edgetally.llm.tokenizing import WordwiseEncoder, tokenizer_file
@@ -47,6 +48,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])] == expected
 
 
+def test_forgetting_the_known_pieces_changes_no_id(encoder, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 0)
+    texts = ["", *[f"{number} w{number}é\n\n x{number}" * (number % 3) for number in range(2000)], " "]
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [encoder.tokenizer.encode(text).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_a_tokenizer_that_treats_pieces_differently_is_refused():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
