@@ -18,20 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgetally.llm.arrays import (
-    binary_array,
-    bounds_of,
-    bytes_of,
-    list_array,
-    matrix_of,
-    ranges,
-    run_bounds,
-    slices_within,
-)
+from edgetally.llm.arrays import binary_array, bytes_of, list_array, matrix_of, run_bounds
 from edgetally.llm.groups import merge_roots, with_groups
 from edgetally.llm.rotated_codes import Codes, Quantizer, rescaled
 from edgetally.llm.tasks import Batches, runs, whole_groups
-from edgetally.llm.vectors import VALUES_AT_ONCE, is_usable, vector_slices
+from edgetally.llm.vectors import is_usable, vector_slices
 from edgetally.operators.lookups import join_lookup
 from edgetally.operators.materialize import written
 
@@ -45,12 +36,14 @@ _SPARE_BAND_BITS = 4
 _WIDEST_BAND = 31
 _MOST_BANDS = 128
 
+_ROWS_AT_ONCE = 128
+
 
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.98,
     miss_probability: float = 1e-6,
-    block_size: int = 256,
+    block_size: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Link the rows with the same ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
@@ -143,7 +136,7 @@ def _links(distinct: DataFrame, codes: DataFrame, quantizer: Quantizer, block_si
     def screen(batches: Batches) -> Batches:
         for tiles in runs(whole_groups(batches, "tile"), "dimensions"):
             is_needed = np.zeros(len(tiles), bool)
-            for left, right in _undecided_pairs(tiles, quantizer):
+            for left, right, _ in _undecided_pairs(tiles, quantizer):
                 is_needed[left] = is_needed[right] = True
             yield tiles.select(_SEAT).filter(is_needed)
 
@@ -160,35 +153,45 @@ def _by_tile(seats: DataFrame) -> DataFrame:
     return seats.repartition(*_TILE).sortWithinPartitions(*_SEAT).withColumn("tile", F.xxhash64(*_TILE))
 
 
-def _undecided_pairs(tiles: pa.RecordBatch, quantizer: Quantizer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the pairs of rows that their codes cannot rule out, each only in the first band that it agrees on."""
+def _undecided_pairs(tiles: pa.RecordBatch, quantizer: Quantizer) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield some rows, some partners and a matrix of the pairs among them that their codes cannot rule out.
+
+    A pair counts only in the first band that it agrees on.
+    """
     signs, rounded = (bytes_of(tiles[name])[0].reshape(len(tiles), -1) for name in ("signs", "rounded"))
     codes = Codes(signs, tiles["factor"].to_numpy(), rounded.view(np.int8), tiles["step"].to_numpy())
-    estimators, band_values, band = quantizer.estimators(codes), quantizer.band_values(codes), tiles["band"].to_numpy()
+    estimators, band_values = quantizer.estimators(codes), quantizer.band_values(codes).T.copy()
+    earlier_values = np.where(np.arange(quantizer.bands)[:, None] < tiles["band"].to_numpy(), band_values, -1)
 
     # A row is paired with the later rows of its tile: all of them if that has one block, else the other block's.
     rows, tile = np.arange(len(tiles)), tiles["tile"].to_numpy()
     has_one_block = tiles["first_block"].to_numpy() == tiles["second_block"].to_numpy()
-    first_partner = np.where(has_one_block, rows + 1, _run_ends(tile, tiles["block"].to_numpy()))
-    partners = _run_ends(tile) - first_partner
-    for some in slices_within(bounds_of(partners), VALUES_AT_ONCE // max(rounded.shape[1], quantizer.bands)):
-        left, right = np.repeat(rows[some], partners[some]), ranges(first_partner[some], partners[some])
-        is_first = (band_values[left] == band_values[right]).argmax(axis=1) == band[left]
-        left, right = left[is_first], right[is_first]
-        is_open = quantizer.may_reach_threshold(codes, estimators, left, right)
-        yield left[is_open], right[is_open]
+    starts, ends = np.where(has_one_block, rows + 1, _run_ends(tile, tiles["block"].to_numpy())), _run_ends(tile)
+    for first in range(0, len(tiles), _ROWS_AT_ONCE):
+        left = slice(first, first + _ROWS_AT_ONCE)
+        right = slice(starts[left].min(), ends[left].max())
+        is_open = (rows[right] >= starts[left, None]) & (rows[right] < ends[left, None])
+        is_open &= quantizer.may_reach_threshold(codes, estimators, left, right)
+        for own, others in zip(earlier_values[:, left, None], band_values[:, right]):
+            if not is_open.any():
+                break
+            is_open &= own != others
+        if is_open.any():
+            has_partner, is_partner = is_open.any(axis=1), is_open.any(axis=0)
+            yield rows[left][has_partner], rows[right][is_partner], is_open[has_partner][:, is_partner]
 
 
 def _exact_links(tiles: pa.RecordBatch, quantizer: Quantizer) -> pa.RecordBatch:
     vectors, lengths = rescaled(matrix_of(tiles["embedding"]))
     nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
     links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
-    for left, right in _undecided_pairs(tiles, quantizer):
-        cosines = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (lengths[left] * lengths[right])
-        left, right = left[cosines >= quantizer.threshold], right[cosines >= quantizer.threshold]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        roots = merge_roots(roots, left, right)
+    for left, right, is_open in _undecided_pairs(tiles, quantizer):
+        cosines = vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right])
+        is_linked = is_open & (cosines >= quantizer.threshold)
+        links[left] += is_linked @ copies[right]
+        links[right] += copies[left] @ is_linked
+        ones, others = np.nonzero(is_linked & (roots[left, None] != roots[right]))
+        roots = merge_roots(roots, left[ones], right[others])
     return pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 

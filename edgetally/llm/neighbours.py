@@ -19,7 +19,7 @@ from edgetally.llm.arrays import bounds_of, gathered, list_array, matrix_of, run
 from edgetally.llm.kmeans_tree import KMeansTree
 from edgetally.llm.samples import bounded_sample
 from edgetally.llm.tasks import Batches, per_worker, visits
-from edgetally.llm.vectors import VALUES_AT_ONCE, is_usable, vector_slices
+from edgetally.llm.vectors import is_usable, vector_slices
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
 from edgetally.operators.ordered import top_per_group
@@ -35,6 +35,9 @@ _MATCH = np.dtype([("query_row", "i8"), ("query_id", "i8"), ("score", "f8"), ("v
 _MATCH_SCHEMA = "query_row long, query_id long, score double, vec_id long, leaf int"
 _MATCHES_AT_ONCE = 512 * 1024
 
+# No working matrix holds many more numbers than this.
+_VALUES_AT_ONCE = 2 * 1024 * 1024
+
 
 class Index(NamedTuple):
     """The tree, the stored ``rows`` with their ``leaf``, and the ``count`` of rows in each of the ``leaves``.
@@ -205,12 +208,12 @@ def _matches(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Ite
     own_squares, rounding = np.square(own).sum(axis=1), 4 * (own.shape[1] + 2) * np.finfo(np.float64).eps
     # One more than k, since a query's own row may be among them.
     last = min(k, len(own) - 1)
-    for some in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(own) / VALUES_AT_ONCE)):
+    for some in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(own) / _VALUES_AT_ONCE)):
         squares = np.square(asked[some]).sum(axis=1, keepdims=True) + own_squares
         rough, error = squares - 2 * asked[some] @ own.T, squares * rounding
         is_too_far = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
         pairs = np.argwhere(~is_too_far & (query_rows[some, None] != own_rows))
-        for part in np.array_split(pairs, 1 + len(pairs) * own.shape[1] // VALUES_AT_ONCE):
+        for part in np.array_split(pairs, 1 + len(pairs) * own.shape[1] // _VALUES_AT_ONCE):
             left, right = some[part[:, 0]], part[:, 1]
             found = np.empty(len(part), _MATCH)
             found["query_row"], found["query_id"] = query_rows[left], queries["vec_id"].to_numpy()[left]

@@ -62,18 +62,17 @@ class Quantizer:
         signs = np.unpackbits(codes.signs, axis=1).astype(np.float32) * 2 - 1
         return signs @ rotation.T / (math.sqrt(signs.shape[1]) * codes.factor[:, None]).astype(np.float32)
 
-    def may_reach_threshold(
-        self, codes: Codes, estimators: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> np.ndarray:
-        """Tell for pairs of positions whether the estimate lies within its confidence bound of the threshold or above.
+    def may_reach_threshold(self, codes: Codes, estimators: np.ndarray, left: slice, right: slice) -> np.ndarray:
+        """Tell for each ``left`` and ``right`` vector whether their estimate plus its bound reaches the threshold.
 
         The code errs only on the part of the other vector that is perpendicular to its own, which is
         short for a pair that matters. The rounding adds an error that Hoeffding's inequality bounds.
         """
-        estimates = np.einsum("ij,ij->i", estimators[left], codes.rounded[right]) * codes.step[right]
-        factor, bits = codes.factor[left], 8 * codes.signs.shape[1]
+        factor, step, bits = codes.factor[left, None], codes.step[right], 8 * codes.signs.shape[1]
+        estimates = estimators[left] @ (codes.rounded[right].T * step).astype(np.float32)
         code_error = np.sqrt((1 - self.threshold**2) * np.maximum(1 - factor**2, 0) / (bits - 1))
-        return estimates + self._deviations * (code_error + codes.step[right] / 2) / factor >= self.threshold
+        bound = self._deviations * (code_error + step.max(initial=0) / 2) / factor
+        return estimates >= (self.threshold - bound).astype(np.float32)
 
     def _rotation_for(self, dimensions: int) -> np.ndarray:
         """Return the rows of a uniformly random rotation that meet a vector's own components and not its padding."""

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 
 from edgetally.llm.tasks import Batches, runs
 
-# No working matrix holds many more numbers than this.
-VALUES_AT_ONCE = 2 * 1024 * 1024
-
 _VECTORS_AT_ONCE = 1024
 
 

@@ -75,7 +75,8 @@ def test_bounds_and_bands_keep_pairs_at_the_threshold_and_bounds_rule_out_distan
     base = units(random, count, 64)
     quantizer = Quantizer(0.98, 1e-6, band_bits=16, seed=0)
     codes = quantizer.encode(np.vstack([base, at_cosine(random, base, 0.98), at_cosine(random, base, 0.85)]))
-    estimators, bands, own = quantizer.estimators(codes), quantizer.band_values(codes), np.arange(count)
-    assert (bands[own] == bands[own + count]).any(axis=1).all()
-    assert quantizer.may_reach_threshold(codes, estimators, own, own + count).all()
-    assert not quantizer.may_reach_threshold(codes, estimators, own, own + 2 * count).any()
+    estimators, bands = quantizer.estimators(codes), quantizer.band_values(codes)
+    own, close, distant = (slice(part * count, (part + 1) * count) for part in range(3))
+    assert (bands[own] == bands[close]).any(axis=1).all()
+    assert quantizer.may_reach_threshold(codes, estimators, own, close).diagonal().all()
+    assert not quantizer.may_reach_threshold(codes, estimators, own, distant).any()
