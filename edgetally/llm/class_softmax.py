@@ -115,7 +115,8 @@ class ClassSoftmax(NamedTuple):
 
     def copy(self) -> "ClassSoftmax":
         """Return a model that can learn without changing this one."""
-        return ClassSoftmax(self.classes, self.features, self.weights.copy(), self.squares.copy())
+        # An unpickled array has its own copy of its dtype, with which ``np.add.at`` is fifteen times slower.
+        return self._replace(weights=self.weights.astype(np.float32), squares=self.squares.astype(np.float64))
 
     def gains(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return for each text, which must have a token, the log10 of its probability over its unigram probability."""
