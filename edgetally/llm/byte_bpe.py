@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from edgetally.llm.arrays import binary_array, bounds_of, bytes_of, list_array
-from edgetally.llm.tasks import Columns, map_texts, per_worker
+from edgetally.llm.tasks import Columns, PerWorker, map_texts
 from edgetally.llm.tokenizing import WordwiseEncoder
 from edgetally.llm.words import characters_before
 
@@ -93,7 +93,7 @@ def round_trip(docs: DataFrame, tokenizer: str, keep: Sequence[str] = ("doc_id",
 
 
 def _codec(rows: DataFrame, tokenizer: str) -> Callable[[], "_Codec"]:
-    return per_worker(rows.sparkSession, lambda: _Codec(tokenizer))
+    return PerWorker(rows.sparkSession, lambda: _Codec(tokenizer))
 
 
 class _Codec:

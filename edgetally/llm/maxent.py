@@ -6,6 +6,7 @@ one class and then share its probability by their counts, which stay in a table
 """
 
 import math
+from contextlib import closing
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from edgetally.llm.arrays import binary_array, bounds_of, bytes_of, list_array, row_numbers
 from edgetally.llm.class_softmax import OUTCOMES, ClassSoftmax, Features
-from edgetally.llm.tasks import Batches, Columns, map_texts, per_worker, runs, text_slices, whole_text
+from edgetally.llm.tasks import Batches, Columns, PerWorker, map_texts, runs, small_batches, text_slices, whole_text
 from edgetally.llm.words import Words, split_words
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
@@ -76,7 +77,8 @@ def train_language_model(
     """
     texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(updates)).alias("update"), whole_text())
     counted = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
-    counts = written(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        counts = written(counted.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     mass = tokens + SMOOTHING * (distinct + 1)
 
@@ -87,7 +89,7 @@ def train_language_model(
     learners = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(tokens / updates / _TOKENS_PER_LEARNER))
     for update in range(updates):
         some = texts.where(F.col("update") == update).select("text").coalesce(learners)
-        softmax = _updated(softmax, vocabulary, some, learning_rate)
+        _update(softmax, vocabulary, some, learning_rate)
     return LanguageModel(counts, tokens, mass, vocabulary, softmax)
 
 
@@ -101,10 +103,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text is empty. Rows with a null or repeated id are scored like any other, each by itself.
     """
     vocabulary, softmax = model.vocabulary, model.softmax
-    shared = per_worker(docs.sparkSession, lambda: (vocabulary, softmax))
+    shared = PerWorker(docs.sparkSession, lambda: (vocabulary, softmax))
     schema = "n_tokens long, n_frequent long, log_counts double, gain double, rare_words array<string>"
     scored = map_texts(docs, lambda texts: _score_frequent(texts, *shared()), schema, ["doc_id"])
-    scored = written(scored.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession), closing(shared):
+        scored = written(scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare_words = scored.select("row", F.explode("rare_words").alias("word"))
     rare = (
@@ -150,9 +153,9 @@ def _frequent_words(counts: DataFrame, limit: int) -> Vocabulary:
     return Vocabulary(chosen["word"].combine_chunks().cast(pa.string()), chosen["count"].to_numpy())
 
 
-def _updated(softmax: ClassSoftmax, vocabulary: Vocabulary, texts: DataFrame, rate: float) -> ClassSoftmax:
+def _update(softmax: ClassSoftmax, vocabulary: Vocabulary, texts: DataFrame, rate: float) -> None:
     """Let each task learn from its texts, and weigh its change to a row by the squared gradients behind it."""
-    shared = per_worker(texts.sparkSession, lambda: (vocabulary, softmax))
+    shared = PerWorker(texts.sparkSession, lambda: (vocabulary, softmax))
     block_bounds = np.append(np.arange(0, len(softmax.weights), _ROWS_PER_BLOCK), len(softmax.weights))
 
     def learn(batches: Batches) -> Batches:
@@ -165,12 +168,12 @@ def _updated(softmax: ClassSoftmax, vocabulary: Vocabulary, texts: DataFrame, ra
 
     schema = "first_row long, changes binary, squares binary"
     averaged = texts.mapInArrow(learn, schema).repartition("first_row").mapInArrow(_average_changes, schema)
-    result = softmax.copy()
-    for first_row, changes, squares in averaged.collect():
+    with small_batches(texts.sparkSession), closing(shared):
+        blocks = averaged.collect()
+    for first_row, changes, squares in blocks:
         added = np.frombuffer(squares, np.float32)
-        result.weights[first_row : first_row + len(added)] += np.frombuffer(changes, np.float16).reshape(-1, OUTCOMES)
-        result.squares[first_row : first_row + len(added)] += added
-    return result
+        softmax.weights[first_row : first_row + len(added)] += np.frombuffer(changes, np.float16).reshape(-1, OUTCOMES)
+        softmax.squares[first_row : first_row + len(added)] += added
 
 
 def _pack_changes(block_bounds: np.ndarray, changes: np.ndarray, squares: np.ndarray) -> pa.RecordBatch:

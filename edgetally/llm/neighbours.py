@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from edgetally.llm.arrays import bounds_of, gathered, list_array, matrix_of, run_bounds
 from edgetally.llm.kmeans_tree import KMeansTree
 from edgetally.llm.samples import bounded_sample
-from edgetally.llm.tasks import Batches, per_worker, visits
+from edgetally.llm.tasks import Batches, PerWorker, visits
 from edgetally.llm.vectors import is_usable, vector_slices
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
@@ -70,7 +70,7 @@ def build_index(embeddings: DataFrame, branching: int = 16, sample_values: int =
     common = vectors.where(F.col("dimensions") == dimensions)
     sample = _vectors(bounded_sample(common, count, leaves * _SAMPLE_PER_LEAF, _draw(seed)).toArrow(), dimensions)
     tree = KMeansTree(sample, branching, max(1, len(sample) // leaves), seed)
-    shared = per_worker(embeddings.sparkSession, lambda: tree)
+    shared = PerWorker(embeddings.sparkSession, lambda: tree)
 
     def file_rows(batches: Batches) -> Batches:
         for batch in vector_slices(batches):
@@ -108,7 +108,7 @@ def nearest_neighbours(
     tree = index.tree
     sizes = dict(index.leaves.where(F.col("dimensions") == tree.dimensions).select("leaf", "count").collect())
     calibration = _calibrate(index, sizes, asking, k, recall, trial_queries)
-    shared = per_worker(asking.sparkSession, lambda: (tree, sizes))
+    shared = PerWorker(asking.sparkSession, lambda: (tree, sizes))
     dimensions = tree.dimensions
 
     def route(batches: Batches) -> Batches:
@@ -163,7 +163,7 @@ def _calibrate(
     has_tree_length = F.col("dimensions") == index.tree.dimensions
     queries = queries.where(has_tree_length)
     sample = bounded_sample(queries, queries.count(), trials, _draw("trial")).toArrow().combine_chunks()
-    asked = per_worker(queries.sparkSession, lambda: sample.to_batches())
+    asked = PerWorker(queries.sparkSession, lambda: sample.to_batches())
 
     def brute_force(batches: Batches) -> Batches:
         found = (part for own in filter(len, batches) for batch in asked() for part in _matches(batch, own, k))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from edgetally.llm.arrays import bounds_of, bytes_of, gathered, ranges
 from edgetally.llm.groups import merge_roots, with_groups
 from edgetally.llm.samples import bounded_sample
-from edgetally.llm.tasks import Batches, map_texts, per_worker, visits
+from edgetally.llm.tasks import Batches, PerWorker, map_texts, visits
 from edgetally.llm.vantage_tree import VantageTree
 from edgetally.llm.words import split_words
 from edgetally.operators.lookups import join_lookup
@@ -133,7 +133,7 @@ def _search(distinct: DataFrame, max_bits: int, shard_size: int, only_spanning:
     wanted = min(math.ceil(count * _SAMPLE_PER_SHARD / shard_size), _LARGEST_SAMPLE)
     sample = bounded_sample(distinct, count, wanted, F.xxhash64("fingerprint")).toArrow()
     tree = VantageTree(_unsigned(sample), _SAMPLE_PER_SHARD)
-    shards = per_worker(distinct.sparkSession, lambda: tree)
+    shards = PerWorker(distinct.sparkSession, lambda: tree)
 
     def route(batches: Batches) -> Batches:
         for batch in filter(len, batches):

@@ -1,8 +1,9 @@
 """Running NumPy and Arrow code on the executors, a bounded piece of a partition at a time."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgetally.llm.arrays import bounds_of, run_bounds, slices_within
+from edgetally.session import session_settings
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -87,18 +89,27 @@ def whole_groups(batches: Batches, key: str) -> Batches:
     yield from open_group
 
 
-def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
-    """Return a function for tasks that gives the result of ``build``, which each Python worker runs once.
+class PerWorker(Generic[Value]):
+    """A function for tasks that gives the result of ``build``, which each Python worker runs once.
 
     ``build`` is broadcast with all that it refers to, so that must be of bounded size.
     """
-    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
-    def built() -> Value:
-        held = shared.value
+    def __init__(self, spark: SparkSession, build: Callable[[], Value]) -> None:
+        self._shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def __call__(self) -> Value:
+        held = self._shared.value
         if "value" not in held:
             held["value"] = cloudpickle.loads(held["build"])()
             del held["build"]
         return held["value"]
 
-    return built
+    def close(self) -> None:
+        """Free the broadcast now, and not only when the garbage is collected."""
+        self._shared.destroy()
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the jobs within the block send Python little at a time, which spares buffers on both sides."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 3 * TEXT_BYTES_AT_ONCE})

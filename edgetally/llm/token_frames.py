@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgetally.llm.arrays import binary_array, bounds_of, list_array, slices_within
 from edgetally.llm.files import create_file, open_file, read_manifest, task_per_file, write_files
 from edgetally.llm.frame_file import FrameReader, FrameWriter
-from edgetally.llm.tasks import Batches, per_worker, text_slices, whole_text
+from edgetally.llm.tasks import Batches, PerWorker, text_slices, whole_text
 from edgetally.llm.tokenizing import WordwiseEncoder
 
 _FIGURES = ("first_id", "last_id", "documents", "tokens")
@@ -37,7 +37,7 @@ def write_token_frames(
     if end_id < 0:
         raise ValueError("token ids are unsigned, so the end id must not be negative")
     id_bytes = 2 if max(end_id, *WordwiseEncoder(tokenizer).tokenizer.get_vocab().values()) < 2**16 else 4
-    encoder = per_worker(docs.sparkSession, lambda: WordwiseEncoder(tokenizer))
+    encoder = PerWorker(docs.sparkSession, lambda: WordwiseEncoder(tokenizer))
 
     def encoded(batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in text_slices(batches):

@@ -21,7 +21,7 @@ from edgetally.llm.arrays import bounds_of, bytes_of, list_array
 from edgetally.llm.lexicon import Lexicon, Terms, fit_lexicons, slices_by_fold
 from edgetally.llm.samples import bounded_sample
 from edgetally.llm.segments import maximal_segments
-from edgetally.llm.tasks import Batches, Columns, map_texts, per_worker, whole_text
+from edgetally.llm.tasks import Batches, Columns, PerWorker, map_texts, whole_text
 from edgetally.llm.words import characters_before
 from edgetally.operators.lookups import join_lookup
 from edgetally.operators.materialize import checkpointed
@@ -70,7 +70,7 @@ def fit_toxicity(
         "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
     )
     *without_fold, lexicon = fit_lexicons(examples, _FOLDS, lexicon_size, prior_weight)
-    shared = per_worker(docs.sparkSession, lambda: without_fold)
+    shared = PerWorker(docs.sparkSession, lambda: without_fold)
 
     def scan_unseen(batches: Batches) -> Batches:
         for fold, batch in slices_by_fold(batches):
@@ -94,7 +94,7 @@ def score_toxicity(
     score. Only the text counts, so repeated rows get equal scores.
     """
     lexicon = model.lexicon
-    shared = per_worker(docs.sparkSession, lambda: lexicon)
+    shared = PerWorker(docs.sparkSession, lambda: lexicon)
     scanned = map_texts(docs, lambda texts: _scan(texts, shared()), _SCAN_SCHEMA, keep)
 
     def rated(passage: Column) -> Column:
