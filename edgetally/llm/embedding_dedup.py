@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: binary codes decide which pairs need their exact cosine.
 
 1. Identical vectors are merged, and each distinct one is encoded as ``rotated_codes`` describes.
-2. Vectors of one label that agree on a band of the code share a bucket. A large bucket is cut into
-   blocks, and each pair of blocks is a tile of its own, so no task is handed a whole bucket.
+2. Vectors of one label that agree on a band of the code share a bucket, and the many buckets of
+   one dense group are merged. A large bucket is cut into blocks, and each pair of blocks is a tile
+   of its own, so no task is handed more than two blocks of it at a time.
 3. Within the tiles, estimates and confidence bounds rule pairs out. Only codes are shuffled for that.
 4. The vectors of the pairs that are left are fetched, and their cosines computed exactly.
 
@@ -23,13 +24,14 @@ from edgetally.llm.groups import merge_roots, with_groups
 from edgetally.llm.rotated_codes import Codes, Quantizer, rescaled
 from edgetally.llm.tasks import Batches, runs, whole_groups
 from edgetally.llm.vectors import is_usable, vector_slices
+from edgetally.operators.graphs import connected_components
 from edgetally.operators.lookups import join_lookup
 from edgetally.operators.materialize import written
 
 _CONTENT = ["content_hash", "second_hash"]
 _BUCKET = ["dimensions", "label", "band", "band_value"]
 _TILE = [*_BUCKET, "first_block", "second_block"]
-_SEAT = [*_TILE, "block", "node"]
+_SEAT = [*_TILE, "block", "node", "crowd"]
 
 # A band has so many bits more than it takes to number a label's vectors, so unrelated ones seldom meet.
 _SPARE_BAND_BITS = 4
@@ -117,14 +119,41 @@ def _encoded(distinct: DataFrame, quantizer: Quantizer) -> DataFrame:
     return distinct.select(*carried, "embedding").mapInArrow(encode, schema)
 
 
+def _memberships(codes: DataFrame, block_size: int) -> DataFrame:
+    """Return each ``node`` with its ``crowd`` and every bucket in which it meets others, and that bucket's ``count``.
+
+    A crowd takes the place of its large buckets, as the one bucket of a band numbered -1. A node
+    that is in no crowd has itself as its crowd.
+    """
+    members = codes.select("node", "dimensions", "label", F.posexplode("band_values").alias("band", "band_value"))
+    buckets = members.groupBy(*_BUCKET).agg(F.count("*").alias("count"), F.min("node").alias("leader"))
+    members = written(join_lookup(members, buckets.where(F.col("count") > 1), _BUCKET))
+
+    is_large = F.col("count") > block_size
+    crowds = written(_crowds(members.where(is_large)))
+    in_buckets = members.join(crowds.select("node", "crowd"), "node", "left").where(~is_large | F.isnull("crowd"))
+    in_crowds = crowds.withColumns({"band": F.lit(-1), "band_value": F.col("crowd")})
+    return in_buckets.drop("leader").withColumn("crowd", F.coalesce("crowd", "node")).unionByName(in_crowds)
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """Return the nodes of overlapping large buckets as a ``crowd``, where that leaves fewer pairs to compare.
+
+    A group of near copies agrees on most bands, and would otherwise be shuffled and compared in each.
+    """
+    components = connected_components(members.select("node", "leader").toDF("source", "target"))
+    nodes = members.groupBy("node", "dimensions", "label").agg(F.sum("count").alias("meetings"))
+    nodes = written(nodes.join(components.toDF("node", "crowd"), "node"))
+    sizes = nodes.groupBy("crowd").agg(F.count("*").alias("count"), F.avg("meetings").alias("meetings"))
+    worthwhile = sizes.where(F.col("count") < F.col("meetings")).drop("meetings")
+    return join_lookup(nodes.drop("meetings"), worthwhile, ["crowd"])
+
+
 def _links(distinct: DataFrame, codes: DataFrame, quantizer: Quantizer, block_size: int) -> DataFrame:
     """Return linked nodes with some of their ``links``, which add up to all, and a ``root`` that they reach."""
-    members = codes.select("node", "dimensions", "label", F.posexplode("band_values").alias("band", "band_value"))
-    shared = members.groupBy(*_BUCKET).count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / block_size)
-    payload = codes.select("node", *Codes._fields)
+    blocks, payload = F.ceil(F.col("count") / block_size), codes.select("node", *Codes._fields)
     seats = (
-        join_lookup(members, shared, _BUCKET)
+        _memberships(codes, block_size)
         .join(payload, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -156,12 +185,13 @@ def _by_tile(seats: DataFrame) -> DataFrame:
 def _undecided_pairs(tiles: pa.RecordBatch, quantizer: Quantizer) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield some rows, some partners and a matrix of the pairs among them that their codes cannot rule out.
 
-    A pair counts only in the first band that it agrees on.
+    A pair counts only in its crowd, if it has one, or else in the first band that it agrees on.
     """
     signs, rounded = (bytes_of(tiles[name])[0].reshape(len(tiles), -1) for name in ("signs", "rounded"))
     codes = Codes(signs, tiles["factor"].to_numpy(), rounded.view(np.int8), tiles["step"].to_numpy())
-    estimators, band_values = quantizer.estimators(codes), quantizer.band_values(codes).T.copy()
-    earlier_values = np.where(np.arange(quantizer.bands)[:, None] < tiles["band"].to_numpy(), band_values, -1)
+    estimators = quantizer.estimators(codes)
+    band_values = np.array([tiles["crowd"].to_numpy(), *quantizer.band_values(codes).T])
+    earlier_values = np.where(np.arange(-1, quantizer.bands)[:, None] < tiles["band"].to_numpy(), band_values, -1)
 
     # A row is paired with the later rows of its tile: all of them if that has one block, else the other block's.
     rows, tile = np.arange(len(tiles)), tiles["tile"].to_numpy()

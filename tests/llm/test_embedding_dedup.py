@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from edgetally.llm import embedding_dedup
 from edgetally.llm.embedding_dedup import embedding_groups
 from edgetally.llm.rotated_codes import Quantizer
 from tests.comparison import assert_rows
@@ -36,8 +37,13 @@ def by_all_pairs(content: list[tuple], threshold: float) -> list[tuple]:
     return [(vec_id, links, first, vec_id == first) for vec_id, links, first in found]
 
 
-@pytest.mark.parametrize("threshold, block_size", [(0.98, 256), (0.98, 16), (0.8, 64)])
-def test_groups_equal_those_from_all_pairs(spark, threshold, block_size):
+@pytest.mark.parametrize(
+    "threshold, block_size, forms_crowds", [(0.98, 256, True), (0.98, 16, True), (0.98, 16, False), (0.8, 64, True)]
+)
+def test_groups_equal_those_from_all_pairs(spark, monkeypatch, threshold, block_size, forms_crowds):
+    if not forms_crowds:
+        crowds = embedding_dedup._crowds
+        monkeypatch.setattr(embedding_dedup, "_crowds", lambda members: crowds(members.limit(0)))
     random = np.random.default_rng(1)
     base = units(random, 120)
     cluster = at_cosine(random, base[:1].repeat(90, axis=0), 0.99)
