@@ -70,7 +70,8 @@ def train_language_model(
 
     In each step every task runs AdaGrad on its rows, starting from the shared weights, and the tasks'
     changes are averaged in a shuffle. Only the vocabulary, of at most ``vocabulary_size`` short words,
-    and the ``2 ** hash_bits`` rows of weights are ever collected or broadcast.
+    and the ``2 ** hash_bits`` rows of weights are ever collected or broadcast. The weights, though not
+    the counts, vary a little with how the rows are partitioned.
 
     A null text is empty, so it has the end token alone. Repeated rows count each time. Without any
     row the model gives every text the probability 1.

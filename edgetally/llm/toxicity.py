@@ -155,7 +155,9 @@ def _fit_chance(clean: DataFrame) -> tuple[float, float]:
     """
     words = clean.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
     scores = clean.select(F.explode("passages.log_odds").alias("score"))
-    passages, mean, deviation = scores.agg(F.count("*"), F.mean("score"), F.stddev("score")).first()
+    # Rounding hides the order in which the tasks' sums were added, so that reruns agree to the last digit.
+    moments = [F.round(moment("score"), 6) for moment in (F.mean, F.stddev)]
+    passages, mean, deviation = scores.agg(F.count("*"), *moments).first()
     scale = max(deviation or 1.0, 1.0)
     return (passages + 1) / (words + 1) * math.exp(min((mean or scale) / scale - 1, _LARGEST_SHIFT)), 1 / scale
 
