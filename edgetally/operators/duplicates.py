@@ -17,21 +17,27 @@ def drop_redeliveries(logs: DataFrame) -> DataFrame:
     Copies that arrived together are decided by their other columns, smallest first and nulls
     last, so the result is repeatable. Rows without a request id cannot be told apart from honest
     repeats, so they are all kept.
+    """
+    screened = with_may_repeat(logs)
+    return screened.where(~F.col("may_repeat")).select(logs.columns).unionByName(first_copies(screened))
+
 
-    The repeated requests are found first, by shuffling only hashes. Whole rows are then shuffled only
-    if a Bloom filter of those says that they may be copies.
+def with_may_repeat(logs: DataFrame) -> DataFrame:
+    """Keep the rows that name a region and add ``may_repeat``, which is true for all copies and few other rows.
+
+    The repeated requests are found by shuffling only hashes, and then looked up in a Bloom filter.
     """
     has_id = is_filled(F.col("request_id"))
-    rows = require_region(logs).withColumn("identity", F.xxhash64(*_IDENTITY))
-    repeated = rows.where(has_id).groupBy("identity").count().where(F.col("count") > 1)
-    screened, is_suspect = with_possible_match(rows, repeated, "identity", "may_repeat"), has_id & F.col("may_repeat")
+    rows = require_region(logs).withColumn("_identity", F.xxhash64(*_IDENTITY))
+    repeated = rows.where(has_id).groupBy("_identity").count().where(F.col("count") > 1)
+    screened = with_possible_match(rows, repeated, "_identity", "may_repeat")
+    return screened.withColumn("may_repeat", has_id & F.col("may_repeat")).drop("_identity")
+
 
-    others = ["delivered_at", *[name for name in logs.columns if name not in (*_IDENTITY, "delivered_at")]]
+def first_copies(screened: DataFrame) -> DataFrame:
+    """Return the first copy of each request that ``may_repeat``. Only these rows are shuffled whole."""
+    rows = screened.where("may_repeat").drop("may_repeat")
+    others = ["delivered_at", *[name for name in rows.columns if name not in (*_IDENTITY, "delivered_at")]]
     precedence = F.struct(*[part for name in others for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
-    first_copies = (
-        screened.where(is_suspect)
-        .groupBy(*_IDENTITY)
-        .agg(F.min(precedence).alias("first"))
-        .select(*_IDENTITY, *[f"first.{name}" for name in others])
-    )
-    return screened.where(~is_suspect).select(logs.columns).unionByName(first_copies)
+    firsts = rows.groupBy(*_IDENTITY).agg(F.min(precedence).alias("first"))
+    return firsts.select(*_IDENTITY, *[f"first.{name}" for name in others])

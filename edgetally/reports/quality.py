@@ -22,7 +22,7 @@ from edgetally.functions.times import (
     slot_start,
     utc_date,
 )
-from edgetally.operators.duplicates import drop_redeliveries
+from edgetally.operators.duplicates import first_copies, with_may_repeat
 from edgetally.operators.lookups import join_lookup
 from edgetally.operators.materialize import checkpointed
 from edgetally.operators.normalize import normalize, require_region, with_valid_time
@@ -180,17 +180,16 @@ def day_completeness(requests: DataFrame, waits: Sequence[int] = (0, 1, 2, 6, 24
 
 def duplicate_inflation(logs: DataFrame, rules: RequestRules = DEFAULT_RULES) -> DataFrame:
     """Set each region-day's requests and bytes against what is left of them without redelivered copies."""
-    is_unique = F.col("is_unique")
-    both = logs.withColumn("is_unique", F.lit(False)).unionByName(
-        drop_redeliveries(logs).withColumn("is_unique", F.lit(True))
-    )
+    is_logged, is_unique, screened = F.col("is_logged"), F.col("is_unique"), with_may_repeat(logs)
+    logged = screened.withColumns({"is_logged": F.lit(True), "is_unique": ~F.col("may_repeat")}).drop("may_repeat")
+    both = logged.unionByName(first_copies(screened).withColumns({"is_logged": F.lit(False), "is_unique": F.lit(True)}))
     return (
         normalize(both, rules)
         .groupBy(*REGION_DAY)
         .agg(
-            F.count_if(~is_unique).alias("request_count"),
+            F.count_if(is_logged).alias("request_count"),
             F.count_if(is_unique).alias("unique_requests"),
-            sum_where(~is_unique, F.col("bytes")).alias("bytes_served"),
+            sum_where(is_logged, F.col("bytes")).alias("bytes_served"),
             sum_where(is_unique, F.col("bytes")).alias("unique_bytes"),
         )
         .withColumn("duplicate_share", share(F.col("request_count") - F.col("unique_requests"), "request_count"))

@@ -6,11 +6,12 @@ from datetime import date
 
 import pytest
 
-from edgetally.operators import reuse
+from edgetally.operators import bloom, reuse
 from edgetally.plans.catalog import PLANS
+from edgetally.plans.statements import statement
 from edgetally.reports.cache import cache_eviction_curve
 from edgetally.sources.warehouse import table_path
-from tests.comparison import assert_rows, rows
+from tests.comparison import assert_matches_sql, assert_rows, rows
 from tests.samples import at, logs, naive, request, requests
 
 REGION, DATE, HOUR = "us-east-1", date(2024, 6, 1), 3600
@@ -93,3 +94,9 @@ def test_the_eviction_curve_equals_a_replay_of_the_recency_stack(spark, monkeypa
     ratios = {capacity: sum(distance <= capacity for distance in distances) / 2000 for capacity in capacities}
     expected = [(code, capacity, 2000, ratio) for code in "ab" for capacity, ratio in ratios.items()]
     assert_rows(cache_eviction_curve(requests(spark, logged), capacities), expected)
+
+
+def test_a_full_bloom_filter_changes_no_result(spark, odd_warehouse, monkeypatch):
+    monkeypatch.setattr(bloom, "_WORDS", 1)
+    for name in ("request_dedup", "duplicate_inflation"):
+        assert_matches_sql(PLANS[name](spark, odd_warehouse), odd_warehouse, statement(name))
