@@ -15,13 +15,13 @@ from edgetally.operators.materialize import Size, measure, written
 
 
 def rank_hosts(
-    links: DataFrame, seeds: DataFrame, steps: int = 20, damping: float = 0.85, min_distrust: float = 0.1
+    links: DataFrame, seeds: DataFrame, steps: int = 20, damping: float = 0.85, min_distrust: float = 0.01
 ) -> DataFrame:
     """Return the ``trust`` and ``distrust`` of each ``host`` that either reaches, and whether it ``is_blocked``.
 
     ``links`` has a ``source`` and a ``target`` host, and ``seeds`` a ``host`` and whether it ``is_trusted``.
     A seed keeps its standing, and one that is listed both ways is blocked. Another host is blocked if it
-    has more distrust than trust, and at least ``min_distrust`` times an even share among all hosts.
+    has more distrust than trust, and at least ``min_distrust`` times one blocked seed's share of it.
     Rows with a null are ignored, as are repeated links and links from a host to itself.
     """
     links = written(links.select("source", "target").where(F.col("source") != F.col("target")).distinct())
@@ -34,7 +34,8 @@ def rank_hosts(
     trust = _personalised_rank(links, seeds.where("is_trusted"), size, steps, damping)
     distrust = _personalised_rank(backward, seeds.where(~F.col("is_trusted")), size, steps, damping)
     ranks = trust.toDF("host", "trust").join(distrust.toDF("host", "distrust"), "host", "full").fillna(0.0)
-    is_suspect = (F.col("distrust") > F.col("trust")) & (F.col("distrust") * size.rows >= min_distrust)
+    blocked_seeds = seeds.where(~F.col("is_trusted")).count()
+    is_suspect = (F.col("distrust") > F.col("trust")) & (F.col("distrust") * blocked_seeds >= min_distrust)
     is_blocked = F.coalesce(~F.col("is_trusted"), is_suspect)
     return ranks.join(seeds, "host", "left").select("host", "trust", "distrust", is_blocked.alias("is_blocked"))
 

@@ -34,7 +34,7 @@ def filter_urls(
     blocked_words: Sequence[str] = (),
     seeds: DataFrame | None = None,
     steps: int = 20,
-    min_distrust: float = 0.1,
+    min_distrust: float = 0.01,
 ) -> DataFrame:
     """Return each ``page_id`` with its url's ``host`` and ``path``, the ``rule`` that fits and the ``verdict``.
 

@@ -95,5 +95,12 @@ def test_ranks_solve_the_pagerank_equations_also_when_a_hub_is_split(spark, monk
         assert sum(row[column] for row in found) == pytest.approx(1)
 
 
+def test_distrust_that_is_spread_thinly_blocks_nobody(spark):
+    links = [("portal", "bad"), *[(f"reader{number}", "portal") for number in range(200)]]
+    found = rank_hosts(table(spark, links, LINKS), table(spark, [("bad", False)], SEEDS))
+    assert found.count() == 202
+    assert_rows(found.where("is_blocked").select("host"), [("bad",), ("portal",)])
+
+
 def test_an_empty_table_and_no_rules(spark):
     assert filter_urls(table(spark, [], PAGES), []).isEmpty()
