@@ -111,7 +111,8 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """Read the plain or gzipped archive at each ``path``, whoever wrote it, as a table of chunks.
 
     ``digest_so_far`` is the SHA-1 of the stored payload up to the end of the chunk, so a consumer can
-    check any prefix. A record that is cut short or does not match its digest fails the read.
+    check any prefix. A record that is cut short or does not match its digest fails the read. One that
+    says it was truncated or segmented, or names no valid SHA-1, has a null ``payload_digest``.
     """
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)

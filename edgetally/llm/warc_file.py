@@ -20,6 +20,9 @@ _RECORD_END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
+# Headers are held whole, so a record whose headers do not end by then is refused.
+_MAX_HEADER_BYTES = 64 * 1024 * 1024
+
 
 class CorruptRecordError(ValueError):
     """A record is cut short, out of order, or does not match its digest."""
@@ -71,11 +74,19 @@ def read_records(source: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     """Yield the chunks of all records in a plain or gzipped archive, checking each SHA-1 at its record's end."""
     is_gzipped = source.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     source.seek(0)
-    stream = gzip.GzipFile(fileobj=source, mode="rb") if is_gzipped else source
+    try:
+        yield from _read_records(gzip.GzipFile(fileobj=source, mode="rb") if is_gzipped else source, chunk_bytes)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise CorruptRecordError(f"the archive cannot be decompressed: {error}") from error
+
+
+def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
     while version := stream.readline(len(b"WARC/1.1\r\n")):
+        if not version.strip():
+            continue
         if not version.startswith(b"WARC/"):
             raise CorruptRecordError(f"expected the start of a record, found {version!r}")
-        record, left = _read_headers(stream)
+        record, left = _read_headers(stream, is_old=version.strip() != b"WARC/1.1")
         digest = hashlib.sha1()
         for number in count():
             data = stream.read(min(left, chunk_bytes))
@@ -116,48 +127,58 @@ def _header(first_line: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([first_line, *lines, "", ""]).encode()
 
 
-def _read_headers(stream: BinaryIO) -> tuple[Record, int]:
+def _read_headers(stream: BinaryIO, is_old: bool) -> tuple[Record, int]:
     """Read up to the payload, and return the record with the number of payload bytes that are stored."""
-    fields, _ = _read_fields(stream)
+    fields, _ = _read_fields(stream, _MAX_HEADER_BYTES)
     if not {"warc-record-id", "warc-type"} <= fields.keys() or not fields.get("content-length", "").isdecimal():
         raise CorruptRecordError("a record lacks its id, its type or its length")
     stored, http = int(fields["content-length"]), {}
     if fields.get("content-type", "").startswith("application/http"):
         http, header_bytes = _read_fields(stream, stored)
         stored -= header_bytes
-    url = fields.get("warc-target-uri")
+    url = fields.get("warc-target-uri", _UNKNOWN_URL)
+    # Version 1.0 of the format puts the url in angle brackets.
+    url = url[1:-1] if is_old and url.startswith("<") and url.endswith(">") else url
+    # The digest of a truncated or segmented record may be that of the whole payload, of which it stores a part.
+    is_partial = fields["warc-type"] != "revisit" and fields.keys() & {"warc-truncated", "warc-segment-number"}
     record = Record(
         record_id=fields["warc-record-id"].strip("<>"),
         record_type=fields["warc-type"],
         page_id=_integer(fields.get("page-id")),
         url=None if url == _UNKNOWN_URL else url,
         payload_bytes=_integer(http.get("content-length")) if fields["warc-type"] == "revisit" else stored,
-        payload_digest=_hex_sha1(fields.get("warc-payload-digest", "")),
+        payload_digest=None if is_partial else _hex_sha1(fields.get("warc-payload-digest", "")),
         refers_to_record=fields.get("warc-refers-to", "").strip("<>") or None,
         refers_to=_integer(fields.get("refers-to-page-id")),
     )
     return record, stored
 
 
-def _read_fields(stream: BinaryIO, limit: int = 2**31) -> tuple[dict[str, str], int]:
-    """Read lines up to an empty one, or ``limit`` bytes. Return the fields by lower-case name, and the bytes read."""
-    fields, used = {}, 0
+def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
+    """Read lines up to an empty one, or ``limit`` bytes. Return the fields by lower-case name, and the bytes read.
+
+    An indented line continues the field before it.
+    """
+    fields, parts, used = {}, [], 0
     while True:
-        line = stream.readline(limit - used)
+        line = stream.readline(min(limit, _MAX_HEADER_BYTES) - used)
         used += len(line)
+        if used >= _MAX_HEADER_BYTES:
+            raise CorruptRecordError(f"the headers of a record do not end within {_MAX_HEADER_BYTES} bytes")
         if not line.strip():
-            return fields, used
-        name, _, value = line.partition(b":")
-        fields[name.decode("latin-1").lower()] = value.strip().decode(errors="replace")
+            return {name: b" ".join(own).strip().decode(errors="replace") for name, own in fields.items()}, used
+        if not line.startswith((b" ", b"\t")):
+            name, _, line = line.partition(b":")
+            parts = fields[name.decode("latin-1").lower()] = []
+        parts.append(line.strip())
 
 
 def _integer(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch(r"-?[0-9]+", text) else None
+    """Read a number that fits 64 bits. Anything else counts as absent."""
+    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text or "") and -(2**63) <= int(text) < 2**63 else None
 
 
 def _hex_sha1(field: str) -> str | None:
-    """Read a SHA-1 in base 32 or 16. Other digests count as absent."""
-    algorithm, _, value = field.lower().partition(":")
-    if algorithm != "sha1":
-        return None
-    return value if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
+    """Read a SHA-1 in base 32 or 16. Other digests, and malformed ones, count as absent."""
+    found = re.fullmatch(r"sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))", field.lower())
+    return found and (found[1] or base64.b32decode(found[2], casefold=True).hex())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
+from edgetally.llm import warc_file
 from edgetally.llm.warc import chunk_pages, list_archives, read_chunks, write_archives
 from edgetally.llm.warc_file import Chunk, CorruptRecordError, Record, read_records, write_record
 from edgetally.operators import materialize
@@ -123,6 +124,47 @@ def test_records_of_other_writers_are_read():
     ]
 
 
+def foreign_record(more_fields: bytes) -> bytes:
+    fields = b"WARC-Type: resource\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 2\r\n"
+    return b"WARC/1.0\r\n" + fields + more_fields + b"\r\n\r\nab\r\n\r\n"
+
+
+def test_folded_fields_bracketed_urls_and_spare_blank_lines_are_understood():
+    archive = (foreign_record(b"WARC-Target-URI:\r\n\t<http://a.example/>") + b"\r\n") * 2
+    assert [chunk.record.url for chunk in read_records(io.BytesIO(archive), 9)] == ["http://a.example/"] * 2
+
+
+@pytest.mark.parametrize(
+    "more_fields",
+    [
+        b"WARC-Payload-Digest: sha1:!!",
+        b"WARC-Payload-Digest: sha256:" + b"0" * 64,
+        b"WARC-Truncated: length\r\nWARC-Payload-Digest: sha1:" + b"A" * 32,
+        b"WARC-Segment-Number: 1\r\nWARC-Payload-Digest: sha1:" + b"A" * 32,
+        b"Page-ID: " + b"9" * 19,
+    ],
+)
+def test_digests_and_numbers_that_cannot_be_used_count_as_absent(more_fields):
+    [chunk] = read_records(io.BytesIO(foreign_record(more_fields)), 9)
+    assert (chunk.record.payload_digest, chunk.record.page_id) == (None, None)
+    assert chunk.digest_so_far == hashlib.sha1(b"ab").hexdigest()
+
+
+def test_headers_without_an_end_are_refused_before_they_are_all_read(monkeypatch):
+    monkeypatch.setattr(warc_file, "_MAX_HEADER_BYTES", 1000)
+    archive = io.BytesIO(foreign_record(b"Note: " + b"x" * 10_000))
+    with pytest.raises(CorruptRecordError, match="do not end"):
+        list(read_records(archive, 9))
+    assert archive.tell() < 1100
+
+
+def test_a_gzipped_archive_is_refused_wherever_it_is_cut():
+    archive = one_record(1, b"hello")
+    for kept in range(1, len(archive)):
+        with pytest.raises(CorruptRecordError):
+            list(read_records(io.BytesIO(archive[:kept]), 2))
+
+
 # The damage is made up for the test.
 @pytest.mark.parametrize("before, after", [(b"hello", b"jello"), (b"llo\r\n\r\n", b""), (b"WARC/", b"CRAW/")])
 def test_a_damaged_record_is_refused(before, after):
