@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from edgetally.llm.arrays import bounds_of, run_bounds, slices_within
@@ -110,6 +111,12 @@ class PerWorker(Generic[Value]):
         self._shared.destroy()
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Return a bounded number of rows as a table that executors read without starting Python."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the jobs within the block send Python little at a time, which spares buffers on both sides."""
     return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 3 * TEXT_BYTES_AT_ONCE})

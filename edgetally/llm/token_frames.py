@@ -4,7 +4,7 @@
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +14,19 @@ from pyspark.sql import functions as F
 from edgetally.llm.arrays import binary_array, bounds_of, list_array, slices_within
 from edgetally.llm.files import create_file, open_file, read_manifest, task_per_file, write_files
 from edgetally.llm.frame_file import FrameReader, FrameWriter
-from edgetally.llm.tasks import Batches, PerWorker, text_slices, whole_text
+from edgetally.llm.samples import bounded_sample
+from edgetally.llm.tasks import Batches, PerWorker, runs, small_table, text_slices, whole_text
 from edgetally.llm.tokenizing import WordwiseEncoder
+from edgetally.operators.lookups import join_stored
+from edgetally.operators.materialize import written
 
 _FIGURES = ("first_id", "last_id", "documents", "tokens")
 _MANIFEST = "file string, " + ", ".join(f"{name} long" for name in _FIGURES)
 _TOKENS_AT_ONCE = 1024 * 1024
 
+# Wanted ids find their files by a join on one of so many ranges of ids at most.
+_MOST_RANGES = 2**16
+
 
 def write_token_frames(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_bytes: int = 256 * 1024 * 1024, level: int = 3
@@ -68,33 +74,62 @@ def write_token_frames(
 
 
 def read_token_frames(
-    spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None, packed: bool = False
+    spark: SparkSession, folder: str, doc_ids: DataFrame | Sequence[int] | None = None, packed: bool = False
 ) -> DataFrame:
     """Return the ``doc_id``, ``start``, ``n_tokens`` and ``ids`` of all stored documents, or those in ``doc_ids``.
 
+    ``doc_ids`` is a list, or a table of any size with a ``doc_id``. Files and frames that hold no wanted
+    document are not touched. An id that is null or not stored gives no row, and a repeated one counts once.
+
     ``start`` counts the ids of all stored documents before it. ``ids`` is an array or, if ``packed``,
-    little-endian 32-bit integers in one binary value. Files and frames that hold no wanted document
-    are not touched, and ids that are not stored give no row. A damaged frame fails the read.
+    little-endian 32-bit integers in one binary value. A damaged frame fails the read.
     """
-    wanted = None if doc_ids is None else np.unique(np.array(doc_ids, np.int64))
 
-    def read(batches: Batches) -> Batches:
+    def read_all(batches: Batches) -> Batches:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            if wanted is None or _may_hold(file, wanted):
-                with open_file(file["path"], read_ahead=wanted is None) as source:
-                    reader = FrameReader(source)
-                    positions = np.arange(len(reader)) if wanted is None else reader.positions_of(wanted)
-                    yield from _documents(reader, positions, file["start"], packed)
+            with open_file(file["path"]) as source:
+                reader = FrameReader(source)
+                yield from _documents(reader, np.arange(len(reader)), file["start"], packed)
+
+    def read_wanted(batches: Batches) -> Batches:
+        for path, requests in groupby(runs(batches, "start"), lambda run: run["path"][0].as_py()):
+            with open_file(path, read_ahead=False) as source:
+                reader = FrameReader(source)
+                for run in requests:
+                    positions = reader.positions_of(run["doc_id"].to_numpy())
+                    yield from _documents(reader, positions, run["start"][0].as_py(), packed)
 
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     start = F.zeroifnull(F.sum("tokens").over(earlier_files))
     files = read_manifest(spark, folder, _MANIFEST).withColumn("start", start)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return task_per_file(files).mapInArrow(read, schema)
+    if doc_ids is None:
+        return task_per_file(files).mapInArrow(read_all, schema)
+    wanted = doc_ids if isinstance(doc_ids, DataFrame) else small_table(spark, list(zip(doc_ids)), "doc_id long")
+    return _requests(wanted, files).mapInArrow(read_wanted, schema)
 
 
-def _may_hold(file: dict, doc_ids: np.ndarray) -> bool:
-    return file["first_id"] is not None and ((doc_ids >= file["first_id"]) & (doc_ids <= file["last_id"])).any()
+def _requests(wanted: DataFrame, files: DataFrame) -> DataFrame:
+    """Return each distinct ``doc_id`` with every file that may hold it, in order and about one file to a task.
+
+    Ids and files meet in ranges that begin where files do, so no id is compared with all files.
+    """
+    files = written(files.dropna(subset="first_id"))
+    count = files.count()
+    some_files = bounded_sample(files.select("file", "first_id"), count, _MOST_RANGES, F.xxhash64("file"))
+    boundaries = np.unique(some_files.toArrow()["first_id"].to_numpy())
+
+    @F.arrow_udf("long")
+    def range_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(boundaries, ids.fill_null(0).to_numpy(), "right"))
+
+    covered = F.explode(F.sequence(range_of("first_id"), range_of("last_id")))
+    spans = written(files.select("start", "first_id", "last_id", covered.alias("range")))
+    ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("range", range_of("doc_id"))
+    placed = join_stored(ids, spans, ["range"]).where(F.col("doc_id").between(F.col("first_id"), F.col("last_id")))
+    placed = written(placed.select("start", "doc_id"))
+    by_file = placed.repartition(max(1, placed.select("start").distinct().count()), "start")
+    return by_file.join(files.select("start", "path"), "start").sortWithinPartitions("start", "doc_id")
 
 
 def _documents(reader: FrameReader, positions: np.ndarray, start: int, packed: bool) -> Batches:

@@ -12,12 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from edgetally.llm import tokenizing
+from edgetally.llm import token_frames, tokenizing
 from edgetally.llm.frame_file import CorruptFileError, FrameReader, FrameWriter
 from edgetally.llm.token_frames import read_token_frames, write_token_frames
 from edgetally.llm.tokenizing import WordwiseEncoder, tokenizer_file
 from tests.comparison import assert_rows, rows
-from tests.llm.corpus import awkward_rows, documents
+from tests.llm.corpus import awkward_rows, documents, table
 
 TRICKY = " \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'sStaé1.Σ中😀"
 
@@ -85,10 +85,29 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path, definiti
     assert_rows(chosen, [(*row[:3], np.array(row[3], "<u4").tobytes()) for row in stored if row[0] in (1004, -5)])
 
 
+@pytest.mark.parametrize("most_ranges", [2, 1000])
+def test_a_table_of_ids_fetches_its_documents_alone(spark, tmp_path, definition, monkeypatch, most_ranges):
+    monkeypatch.setattr(token_frames, "_MOST_RANGES", most_ranges)
+    stored_ids = [*range(0, 1200, 2), *[100] * 150, -(2**63), 2**63 - 1, None]
+    content = [(doc_id, f"Text number {number}.") for number, doc_id in enumerate(stored_ids)]
+    write_token_frames(documents(spark, content), str(tmp_path), definition, end_id=1, file_bytes=2000)
+    stored = rows(read_token_frames(spark, str(tmp_path)))
+    wanted = [*range(300), 100, 100, 1198, -(2**63), 2**63 - 1]
+
+    # Made up for the test: the files that hold no wanted document are emptied, so that opening one would fail.
+    contents = {file: FrameReader(io.BytesIO(file.read_bytes())).doc_ids.tolist() for file in tmp_path.glob("*.zst")}
+    unwanted = [file for file, doc_ids in contents.items() if set(wanted).isdisjoint(doc_ids)]
+    for file in unwanted:
+        file.write_bytes(b"")
+    asked = table(spark, [(doc_id, 0) for doc_id in [*wanted, None]], "doc_id long, range long")
+    assert_rows(read_token_frames(spark, str(tmp_path), asked), [row for row in stored if row[0] in wanted])
+    assert len(unwanted) > 3 and read_token_frames(spark, str(tmp_path), []).isEmpty()
+
+
 def test_an_empty_table_gives_no_files_and_no_rows(spark, tmp_path, definition):
     write_token_frames(documents(spark, []), str(tmp_path), definition, end_id=1)
     assert not list(tmp_path.glob("*.zst"))
-    assert read_token_frames(spark, str(tmp_path)).isEmpty()
+    assert read_token_frames(spark, str(tmp_path)).isEmpty() and read_token_frames(spark, str(tmp_path), [1]).isEmpty()
 
 
 def test_a_damaged_frame_is_refused_and_harms_no_other():
