@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.regions import default_display_name, default_tier
-from edgetally.operators.lookups import join_lookup
+from edgetally.operators.lookups import lookup_joiner
+from edgetally.operators.materialize import measure
 from edgetally.operators.normalize import require_region
 from edgetally.schemas import DIMENSION_SCHEMA, REGION_ATTRIBUTES
 
@@ -80,7 +81,9 @@ def enrich(measures: DataFrame, dimension: DataFrame | None, strategy: JoinStrat
     if strategy == "auto":
         joined = measures.join(lookup, "edge_region", "left")
     elif strategy == "broadcast":
-        joined = join_lookup(measures, lookup, ["edge_region"], "left")
+        # All entries together bound those that are kept, and measuring them needs no stored copy.
+        size = measure(dimension.select(*DIMENSION_SCHEMA.names))
+        joined = lookup_joiner(measures, ["edge_region"], size, "left")(lookup)
     elif strategy == "shuffle":
         joined = measures.join(lookup.hint("merge"), "edge_region", "left")
     else:
