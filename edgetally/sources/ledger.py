@@ -1,7 +1,7 @@
 """Keeping a day-partitioned table current from a series of loads, with each load counted once."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -98,17 +98,33 @@ class Ledger:
 
     def _entries_of(self, days: Iterable[str | None], load_id: str, like: DataFrame) -> DataFrame:
         """Return the condensed entries of some days, after writing the digests that are due."""
-        spark, folders = like.sparkSession, []
+        spark, folders, due, digested = like.sparkSession, [], {}, []
 
         def condensed(paths: Iterable[str]) -> DataFrame:
             return self.condense(spark.read.schema(like.schema).parquet(*paths))
 
-        for history in (self._history(spark, day, load_id) for day in days):
+        for day in days:
+            history = self._history(spark, day, load_id)
             if history.next_digest:
-                condensed(history.folders).write.parquet(history.next_digest, mode="overwrite")
+                due[day] = history.next_digest
+                digested += history.folders
             folders += [history.next_digest] if history.next_digest else history.folders
+        if due:
+            self._write_digests(condensed(digested), due)
         return condensed(folders)
 
+    def _write_digests(self, entries: DataFrame, folders: Mapping[str | None, str]) -> None:
+        """Write each day's entries to its folder, all in one job. Only a day that comes alone may have none."""
+        if len(folders) == 1:
+            entries.write.parquet(*folders.values(), mode="overwrite")
+            return
+        days, last_loads = [day or "" for day in folders], [path.rpartition(_DIGEST)[2] for path in folders.values()]
+        last_load = F.map_from_arrays(F.lit(days), F.lit(last_loads))[F.coalesce("dt", F.lit(""))]
+        place = {"day": F.nullif("dt", F.lit("")), "digest_to": last_load}
+        overwrite_partitions(entries.withColumns(place), self.path, *place)
+        for folder in folders.values():
+            storage.touch(entries.sparkSession, storage.join_path(folder, storage.SUCCESS_MARKER))
+
     def _history(self, spark: SparkSession, day: str | None, load_id: str) -> _History:
         root = storage.day_folder(self.path, day, column="day")
         names = sorted({_LOAD + load_id, *storage.list_names(spark, root)})

@@ -18,15 +18,19 @@ class Totals:
     """Applies amounts to a ledger that makes a digest after every two loads."""
 
     def __init__(self, spark, root: Path):
-        self.spark, self.root, self.folders_read = spark, root, set()
+        self.spark, self.root, self.folders_read, self.reads = spark, root, set(), 0
 
     def apply(self, load_id: str, amount: int, day: str | None = DAY, finish=lambda totals: totals) -> dict:
-        table, entries = str(self.root / "table"), frame(self.spark, [(day, amount)], "dt string, amount long")
-        self.folders_read = set()
+        return self.apply_all(load_id, [(day, amount)], finish)
+
+    def apply_all(self, load_id: str, amounts: list[tuple], finish=lambda totals: totals) -> dict:
+        table, entries = str(self.root / "table"), frame(self.spark, amounts, "dt string, amount long")
+        self.folders_read, self.reads = set(), 0
         Ledger(str(self.root / "ledger"), self._add_up, 2).apply(entries, load_id, table, finish)
         return dict(rows(self.spark.read.schema(entries.schema).parquet(table), "dt", "amount"))
 
     def _add_up(self, entries):
+        self.reads += 1
         self.folders_read |= {Path(file).parent.name for file in entries.inputFiles()}
         return entries.groupBy("dt").agg(F.sum("amount").alias("amount"))
 
@@ -49,6 +53,17 @@ def test_a_digested_load_can_be_corrected_and_a_forgotten_one_added(totals):
     assert totals.folders_read == {"digest_to=g", "load_id=h"}
 
 
+def test_the_digests_of_several_days_are_written_together(totals):
+    days = [DAY, "2024-06-02", None]
+    for load_id in "ghi":
+        totals.apply_all(load_id, list(zip(days, [1, 10, 100])))
+    assert totals.reads == 2
+    assert totals.apply("j", 1000) == dict(zip(days, [1010, 30, 300]))
+    assert totals.apply_all("h", list(zip(days, [2, 20, 200]))) == dict(zip(days, [1011, 40, 400]))
+    assert totals.apply_all("k", list(zip(days, [1, 1, 1]))) == dict(zip(days, [1012, 41, 401]))
+    assert totals.folders_read == {"digest_to=i", "digest_to=j", "load_id=k"}
+
+
 def test_a_half_written_digest_is_not_trusted(totals):
     for file in (totals.root / "ledger" / f"day={DAY}" / "digest_to=f").iterdir():
         file.unlink()
