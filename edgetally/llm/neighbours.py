@@ -2,52 +2,66 @@
 
 The tree is fitted on a bounded sample and every row is filed under one of its leaves. A query visits
 leaves best bin first. How many is found by trial: some queries are answered by brute force, and the
-visits are widened until they find enough of those answers. Queries then travel to their leaves' rows.
+visits are widened until they find enough of those answers. Neighbouring leaves are packed into cells
+that a task can hold, and a query travels once to each cell in which it visits any leaf.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from edgetally.llm.arrays import bounds_of, gathered, list_array, matrix_of, run_bounds
+from edgetally.llm.arrays import gathered, matrix_of, run_bounds
 from edgetally.llm.kmeans_tree import KMeansTree
 from edgetally.llm.samples import bounded_sample
-from edgetally.llm.tasks import Batches, PerWorker, visits
+from edgetally.llm.tasks import Batches, PerWorker, small_table, visits
 from edgetally.llm.vectors import is_usable, vector_slices
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
 from edgetally.operators.ordered import top_per_group
-from edgetally.schemas import INT, struct_of
+from edgetally.schemas import INT, LONG, struct_of
 
 _SAMPLE_PER_LEAF = 32
 _WIDENING = 1.1
 
+# A leaf with so many times the rows that it was meant to hold is searched for copies.
+_CROWDING = 4
+
 # The measured recall must exceed the target by so many standard errors.
 _STANDARD_ERRORS = 2
 
+_LEAF = ["dimensions", "leaf"]
 _MATCH = np.dtype([("query_row", "i8"), ("query_id", "i8"), ("score", "f8"), ("vec_id", "i8"), ("leaf", "i4")])
 _MATCH_SCHEMA = "query_row long, query_id long, score double, vec_id long, leaf int"
 _MATCHES_AT_ONCE = 512 * 1024
 
 # No working matrix holds many more numbers than this.
 _VALUES_AT_ONCE = 2 * 1024 * 1024
+_VALUES_PER_CELL = 8 * 1024 * 1024
+
+# The cells that hold the vectors of each length and leaf.
+Cells = Mapping[tuple[int, int], range]
 
 
 class Index(NamedTuple):
     """The tree, the stored ``rows`` with their ``leaf``, and the ``count`` of rows in each of the ``leaves``.
 
-    Vectors of another length than the tree's are all in leaf 0, which their queries search whole.
+    A leaf is meant to hold ``leaf_size`` rows. Vectors of another length than the tree's are all in
+    leaf 0, which their queries search whole.
     """
 
     tree: KMeansTree
     rows: DataFrame
     leaves: DataFrame
+    leaf_size: int
 
 
 class Calibration(NamedTuple):
@@ -80,7 +94,7 @@ def build_index(embeddings: DataFrame, branching: int = 16, sample_values: int =
 
     filed = vectors.mapInArrow(file_rows, struct_of(vectors.schema, leaf=INT))
     rows = written(filed.withColumn("row", F.monotonically_increasing_id()))
-    return Index(tree, rows, written(rows.groupBy("dimensions", "leaf").count()))
+    return Index(tree, rows, written(rows.groupBy(*_LEAF).count()), math.ceil(count / leaves))
 
 
 def nearest_neighbours(
@@ -89,14 +103,15 @@ def nearest_neighbours(
     k: int = 10,
     recall: float = 0.95,
     trial_queries: int = 256,
-    cell_size: int = 4096,
+    cell_size: int = 65_536,
 ) -> DataFrame:
     """Return the ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` is a table like the indexed one, or a condition on ``vec_id`` that picks indexed rows,
     which then do not find themselves. The score is the exact distance in double precision, and ties
     go to the smaller id. ``leaf_visits`` and ``trial_recall`` report the calibration on up to
-    ``trial_queries`` of the queries. A leaf of more than ``cell_size`` rows is shared among tasks.
+    ``trial_queries`` of the queries. A task holds about ``cell_size`` rows at a time at most, and fewer
+    if they are long. That changes the plan and never the result.
 
     A query gets fewer than ``k`` rows only if there are no more of its length. Unusable queries get
     none, and each copy of a repeated query gets its own.
@@ -105,34 +120,22 @@ def nearest_neighbours(
         asking = index.rows.where(queries).drop("leaf")
     else:
         asking = written(_usable(queries).withColumn("row", -1 - F.monotonically_increasing_id()))
-    tree = index.tree
-    sizes = dict(index.leaves.where(F.col("dimensions") == tree.dimensions).select("leaf", "count").collect())
+    # One more than k, since a query's own row may be among them.
+    index = _without_spare_copies(index, k + 1)
+    leaves = sorted(index.leaves.collect())
+    sizes = {leaf: count for dimensions, leaf, count in leaves if dimensions == index.tree.dimensions}
     calibration = _calibrate(index, sizes, asking, k, recall, trial_queries)
-    shared = PerWorker(asking.sparkSession, lambda: (tree, sizes))
-    dimensions = tree.dimensions
 
-    def route(batches: Batches) -> Batches:
-        for batch in vector_slices(batches):
-            tours = [
-                _tour(*shared(), query, calibration.leaf_visits, k + 1) if len(query) == dimensions else [0]
-                for query in matrix_of(batch["embedding"])
-            ]
-            leaves = np.concatenate(tours).astype(np.int32)
-            yield batch.append_column("tour", list_array(leaves, bounds_of(list(map(len, tours)))))
+    rows_per_core = math.ceil(sum(count for *_, count in leaves) / asking.sparkSession.sparkContext.defaultParallelism)
+    cells = _cells_of_leaves(leaves, min(cell_size, rows_per_core))
+    visitors = _visitors(asking, index.tree, sizes, cells, calibration.leaf_visits, k + 1)
 
     def search(batches: Batches) -> Batches:
-        cells = visits(batches, "dimensions", "leaf", "part")
-        found = (part for own, guests in cells for batch in guests for part in _matches(batch, own, k))
-        return _best_matches(found, k)
+        meetings = ((batch, own) for own, guests in visits(batches, "cell") for batch in guests)
+        return _best_matches((part for meeting in meetings for part in _matches_in_cell(*meeting, k)), k)
 
-    keys, parts = ["dimensions", "leaf"], F.ceil(F.col("count") / cell_size)
-    routed = asking.mapInArrow(route, struct_of(asking.schema, tour=ArrayType(INT)))
-    visitors = join_stored(routed.withColumn("leaf", F.explode("tour")).drop("tour"), index.leaves, keys)
-    visitors = visitors.withColumns({"part": F.explode(F.sequence(F.lit(0), parts - 1)), "is_visitor": F.lit(True)})
-    residents = join_stored(index.rows, index.leaves, keys)
-    residents = residents.withColumns({"part": F.pmod(F.xxhash64("row"), parts), "is_visitor": F.lit(False)})
-    meeting = residents.unionByName(visitors).drop("count").repartition(*keys, "part")
-    matches = meeting.sortWithinPartitions(*keys, "part", "is_visitor").mapInArrow(search, _MATCH_SCHEMA)
+    together = _residents(index.rows, cells).unionByName(visitors, allowMissingColumns=True).repartition("cell")
+    matches = together.sortWithinPartitions("cell", "is_visitor", "leaf").mapInArrow(search, _MATCH_SCHEMA)
     return _ranked(matches, k).select(
         "query_id",
         "rank",
@@ -156,6 +159,66 @@ def _vectors(rows: pa.Table, dimensions: int) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
+def _without_spare_copies(index: Index, copies: int) -> Index:
+    """Keep only so many ``copies`` of a vector in a crowded leaf. Those with greater ids would lose every tie."""
+    crowded = [row.leaf for row in index.leaves.where(F.col("count") > _CROWDING * index.leaf_size).collect()]
+    if not crowded:
+        return index
+    is_crowded = F.col("leaf").isin(crowded)
+    first = top_per_group(index.rows.where(is_crowded), ["leaf", "embedding"], ["vec_id", "row"], copies, "copy")
+    rows = index.rows.where(~is_crowded).union(written(first.drop("copy")))
+    return index._replace(rows=rows, leaves=rows.groupBy(*_LEAF).count())
+
+
+def _cells_of_leaves(leaves: Sequence[tuple[int, int, int]], cell_size: int) -> Cells:
+    """Fill cells with leaves in their order, which keeps siblings together. A leaf that is too large gets several."""
+    cells, used, room, length = {}, 0, 0, None
+    for dimensions, leaf, count in leaves:
+        capacity = max(1, min(cell_size, _VALUES_PER_CELL // dimensions))
+        parts = math.ceil(count / capacity)
+        if count > room or dimensions != length:
+            used, room, length = used + parts, capacity, dimensions
+        cells[dimensions, leaf], room = range(used - parts, used), room - count
+    return cells
+
+
+def _residents(rows: DataFrame, cells: Cells) -> DataFrame:
+    """Give each indexed row one ``cell`` of its leaf."""
+    spans = [(*leaf, own.start, len(own)) for leaf, own in cells.items()]
+    places = small_table(rows.sparkSession, spans, "dimensions int, leaf int, first_cell long, parts long")
+    cell = F.col("first_cell") + F.pmod(F.xxhash64("row"), F.col("parts"))
+    return join_stored(rows, places, _LEAF).select(*rows.columns, cell.alias("cell"), F.lit(False).alias("is_visitor"))
+
+
+def _visitors(
+    queries: DataFrame, tree: KMeansTree, sizes: Mapping[int, int], cells: Cells, leaves: int, rows: int
+) -> DataFrame:
+    """Repeat each query for every ``cell`` that its tour enters, with the leaves of the ``tour`` that lie there."""
+    shared = PerWorker(queries.sparkSession, lambda: (tree, sizes, cells))
+
+    def stops_of(query: np.ndarray) -> dict[int, list[int]]:
+        own_tree, own_sizes, own_cells = shared()
+        stops = defaultdict(list)
+        for leaf in _tour(own_tree, own_sizes, query, leaves, rows) if len(query) == own_tree.dimensions else [0]:
+            for cell in own_cells.get((len(query), leaf), ()):
+                stops[cell].append(leaf)
+        return stops
+
+    def route(batches: Batches) -> Batches:
+        for batch in vector_slices(batches):
+            stops = []
+            for number, query in enumerate(matrix_of(batch["embedding"])):
+                stops += [(number, *stop) for stop in stops_of(query).items()]
+                if stops and (len(stops) * len(query) >= _VALUES_AT_ONCE or number == len(batch) - 1):
+                    askers, entered, tours = map(list, zip(*stops))
+                    sent = batch.take(askers).append_column("cell", pa.array(entered, pa.int64()))
+                    yield sent.append_column("tour", pa.array(tours, pa.list_(pa.int32())))
+                    stops = []
+
+    routed = queries.mapInArrow(route, struct_of(queries.schema, cell=LONG, tour=ArrayType(INT)))
+    return routed.withColumn("is_visitor", F.lit(True))
+
+
 def _calibrate(
     index: Index, sizes: Mapping[int, int], queries: DataFrame, k: int, target: float, trials: int
 ) -> Calibration:
@@ -197,6 +260,18 @@ def _tour(tree: KMeansTree, sizes: Mapping[int, int], query: np.ndarray, leaves:
     return tour
 
 
+def _matches_in_cell(visitors: pa.RecordBatch, residents: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
+    """Compare the residents of each leaf, by which they are sorted, with the visitors whose tour includes it."""
+    wanted, leaves = visitors["tour"].flatten().to_numpy(), residents["leaf"].to_numpy()
+    order = np.argsort(wanted)
+    wanted, askers = wanted[order], pc.list_parent_indices(visitors["tour"]).to_numpy()[order]
+    queries = visitors.select(["row", "vec_id", "embedding"])
+    for start, stop in pairwise(run_bounds(leaves)):
+        first, last = np.searchsorted(wanted, [leaves[start], leaves[start] + 1])
+        if first < last:
+            yield from _matches(queries.take(askers[first:last]), residents[start:stop], k)
+
+
 def _matches(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
     """Yield matches with exact distances, among which are each query's ``k`` nearest candidates.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from edgetally.llm.kmeans_tree import KMeansTree
 from edgetally.llm.neighbours import build_index, nearest_neighbours
 from tests.comparison import assert_rows, rows
+from tests.event_log import shuffled_rows
 from tests.llm.corpus import UNUSABLE_VECTORS, is_usable, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -52,6 +53,27 @@ def test_full_recall_is_exact_on_ties_copies_and_odd_rows(spark):
     assert_rows(found.select(*RESULT), by_brute_force(content, every=5))
 
 
+def test_the_size_of_the_cells_changes_no_result(spark):
+    index = build_index(table(spark, list(enumerate(in_clusters(1500, 50.0).tolist())), SCHEMA))
+    split, packed = (nearest_neighbours(index, F.col("vec_id") % 20 == 0, cell_size=size) for size in (7, 10**6))
+    assert_rows(split, rows(packed))
+
+
+def test_a_query_is_shuffled_once_per_cell_and_not_once_per_leaf(spark, event_folder):
+    index = build_index(table(spark, list(enumerate(in_clusters(6000, 50.0).tolist())), SCHEMA))
+    found = nearest_neighbours(index, F.col("vec_id") % 10 == 0, k=1, recall=1.0)
+    cells = 2 * spark.sparkContext.defaultParallelism
+    assert sum(shuffled_rows(spark, event_folder, found.collect)) <= 6000 + 2 * 600 * cells
+
+
+def test_the_copies_that_can_win_no_tie_are_not_searched(spark, event_folder):
+    vectors = in_clusters(400, 0.5).tolist()
+    content = list(enumerate([*vectors[:1] * 2000, *vectors]))
+    found = nearest_neighbours(build_index(table(spark, content, SCHEMA)), F.col("vec_id") % 200 == 0, recall=1.0)
+    assert sum(shuffled_rows(spark, event_folder, found.collect)) < 2000
+    assert_rows(found.select(*RESULT), by_brute_force(content, every=200))
+
+
 def test_queries_from_another_table_can_find_their_equals(spark):
     index = build_index(table(spark, [(1, [1.0, 0.0]), (2, [4.0, 4.0])], SCHEMA))
     queries = table(spark, [(1, [1.0, 0.0]), (8, None), (9, [1.0, 2.0, 3.0])], SCHEMA)
