@@ -1,30 +1,28 @@
 """Mixing sources, which may overlap, to target weights with as little repetition as possible.
 
-Documents are summed up by their membership pattern, and ``quotas`` decides how many words each pattern
+Documents are summed up by their membership pattern, and ``source_flow`` decides how many words each
 gives. That is some whole passes over its documents and one partial pass, which takes them in the order
 of a seeded hash, their ``draw``. Finding where that pass ends needs no sort, and no text is shuffled.
 """
 
-import json
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from edgetally.llm.quotas import Source, capped_targets, cheapest_routing
-from edgetally.llm.tasks import whole_text
+from edgetally.llm.arrays import run_bounds
+from edgetally.llm.quotas import require_convex
+from edgetally.llm.source_flow import Weights, routes_of, with_targets
+from edgetally.llm.tasks import Batches, whole_groups, whole_text
 from edgetally.llm.words import WORD_PATTERN
 from edgetally.operators.lookups import join_stored
 from edgetally.operators.materialize import written
 from edgetally.operators.ordered import holder_of_rank, with_totals_before
 
-Weights = Mapping[Source, float]
-
 _DRAW = ["pattern", "draw"]
 _DRAW_BITS = 60
 _BITS_PER_STEP = 10
@@ -37,16 +35,22 @@ class Mixture(NamedTuple):
     """A planned mix.
 
     ``sources`` has each ``source`` with its ``source_size``, its ``target`` and the words ``routed`` to it,
-    which fall short only if overlapping sources cannot all be served. ``cost`` is that of all passes.
+    which fall short only if overlapping sources cannot all be served. ``routes`` tells how many of them
+    come from the documents of each ``pattern``.
     """
 
     sources: DataFrame
-    cost: float
+    routes: DataFrame
     measured: DataFrame
     keys: Sequence[Column]
     passes: DataFrame
     top_ups: DataFrame
 
+    @property
+    def cost(self) -> float:
+        """What all passes cost. This runs a job."""
+        return self.passes.agg(F.zeroifnull(F.sum("cost"))).first()[0]
+
     def selection(self) -> DataFrame:
         """Return each planned row's ``doc_id``, ``sources``, ``size``, ``copies`` in the mix and words ``taken``."""
         copies = F.when(F.col("size") > 0, F.col("copies")).otherwise(0)
@@ -81,7 +85,7 @@ class Mixture(NamedTuple):
 def plan_mixture(
     docs: DataFrame,
     sources: Column,
-    weights: Weights | Callable[[list[Source]], Weights],
+    weights: Weights,
     budget_share: float = 1.0,
     pass_costs: Sequence[float] = (1, 3, 5),
     seed: int = 0,
@@ -89,50 +93,49 @@ def plan_mixture(
 ) -> Mixture:
     """Plan a mix of ``budget_share`` times all words in ``text``, for rows that belong to an array of ``sources``.
 
-    ``weights`` may be a function of the sources found, by code point and with null last. ``pass_costs`` are
-    the costs of a word's first, second and further uses, and no document is taken more often than there
-    are costs. So a target stops at that multiple of its source's size, and the rest goes to the others.
+    ``weights`` maps sources to weights, or is an expression of ``source``, ``source_size`` and ``position``,
+    which numbers the sources from 0 by code point, with null last. ``pass_costs`` are the costs of a
+    word's first, second and further uses, and no document is taken more often than there are costs.
+    So a target stops at that multiple of its source's size, and the rest goes to the others.
     Documents are taken whole, and the same seed gives the same mix however the rows are partitioned.
 
     Null is a source like any other. A row is never taken if it has no words, no sources or none with a
-    weight. Repeated rows each count, and the mix may take some of them once more than the others. The flow
-    is solved in one process, so more than ``max_patterns`` different sets of sources are refused, not cut.
+    weight. Repeated rows each count, and the mix may take some of them once more than the others. There may
+    be any number of sources, but those that overlap each other may do so in ``max_patterns`` ways at most.
     """
+    require_convex(pass_costs)
     memberships = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
     keys = [F.to_json(memberships).alias("pattern"), draw.alias("draw")]
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("long")
     measured = written(docs.select("doc_id", *keys, size.alias("size")))
 
-    patterns = measured.groupBy("pattern").agg(F.sum("size"), F.approx_count_distinct("draw"))
-    totals = sorted(patterns.limit(max_patterns + 1).collect())
-    if len(totals) > max_patterns:
-        raise ValueError(f"the documents belong to more than {max_patterns} different sets of sources")
-    sizes = {tuple(json.loads(name)): words for name, words, _ in totals}
-    source_sizes = Counter()
-    for pattern, words in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, words))
-    names = sorted(source_sizes, key=lambda source: (source is None, source))
-
-    caps = {source: len(pass_costs) * source_sizes[source] for source in names}
-    targets = capped_targets(weights(names) if callable(weights) else weights, caps, budget_share * sum(sizes.values()))
-    routing = cheapest_routing(sizes, {source: round(target) for source, target in targets.items()}, pass_costs)
-    given, routed = Counter(), Counter()
-    for source, drawn in routing.drawn.items():
-        given.update(drawn)
-        routed[source] = sum(drawn.values())
-
-    spark = docs.sparkSession
-    per_source = [(name, source_sizes[name], targets[name], routed[name]) for name in names]
-    shares = [(name, draws, *divmod(given[own], max(words, 1))) for (name, words, draws), own in zip(totals, sizes)]
-    passes = _with_cutoffs(measured, _table(spark, shares, "pattern string, draws long, whole_passes long, rest long"))
-    summary = _table(spark, per_source, "source string, source_size long, target double, routed long")
-    return Mixture(summary, routing.cost, measured, keys, passes, written(_top_ups(measured, passes)))
-
-
-def _table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+    totals = F.sum("size").alias("words"), F.approx_count_distinct("draw").alias("draws")
+    patterns = written(measured.groupBy("pattern").agg(*totals))
+    members = patterns.select("words", F.explode(F.from_json("pattern", "array<string>")).alias("source"))
+    source_sizes = members.groupBy("source").agg(F.sum("words").alias("source_size"))
+    budget = budget_share * patterns.agg(F.zeroifnull(F.sum("words"))).first()[0]
+    targets = with_targets(source_sizes, weights, budget, len(pass_costs))
+    routes = routes_of(patterns, targets, pass_costs, max_patterns)
+
+    passes = _with_cutoffs(measured, _passes(patterns, routes, pass_costs))
+    routed = routes.groupBy("position").agg(F.sum("routed").alias("routed"))
+    summary = targets.join(routed, "position", "left").fillna(0).select("source", "source_size", "target", "routed")
+    named_routes = join_stored(routes, targets, ["position"]).select("pattern", "source", "routed")
+    return Mixture(summary, named_routes, measured, keys, passes, written(_top_ups(measured, passes)))
+
+
+def _passes(patterns: DataFrame, routes: DataFrame, costs: Sequence[float]) -> DataFrame:
+    """Split the words that each pattern gives into ``whole_passes`` and a ``rest``, and add their ``cost``."""
+    given, words = F.zeroifnull("given"), F.greatest("words", F.lit(1))
+    in_passes = [F.greatest(F.least(given - number * words, words), F.lit(0)) for number in range(len(costs))]
+    return patterns.join(routes.groupBy("pattern").agg(F.sum("routed").alias("given")), "pattern", "left").select(
+        "pattern",
+        "draws",
+        F.call_function("div", given, words).alias("whole_passes"),
+        (given % words).alias("rest"),
+        sum((cost * used for cost, used in zip(costs, in_passes)), F.lit(0.0)).alias("cost"),
+    )
 
 
 def _with_cutoffs(measured: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -168,18 +171,27 @@ def _top_ups(measured: DataFrame, passes: DataFrame) -> DataFrame:
         .groupBy(*_DRAW, "gap")
         .agg(F.max("size").alias("size"), F.count("*").alias("equals"))
     )
-    return choices.groupBy("pattern").applyInArrow(_close_gap, "pattern string, draw long, equals long, topped_up long")
+    ordered = choices.repartition("pattern").sortWithinPartitions(*_DRAW)
+    return ordered.mapInArrow(_close_gaps, "pattern string, draw long, equals long, topped_up long")
+
+
+def _close_gaps(batches: Batches) -> Batches:
+    for choices in whole_groups(batches, "pattern"):
+        gaps, sizes, equals = (choices[name].to_numpy().tolist() for name in ("gap", "size", "equals"))
+        taken = []
+        for start, stop in pairwise(run_bounds(np.asarray(choices["pattern"])).tolist()):
+            taken += _close_gap(gaps[start], sizes[start:stop], equals[start:stop])
+        yield choices.select([*_DRAW, "equals"]).append_column("topped_up", pa.array(taken)).filter(np.array(taken) > 0)
 
 
-def _close_gap(choices: pa.Table) -> pa.Table:
+def _close_gap(gap: int, sizes: Sequence[int], equals: Sequence[int]) -> list[int]:
     """Take each document that still fits, and then the smallest other one if that ends nearer to the target."""
-    choices = choices.sort_by("draw")
-    gap, taken, passed = choices["gap"][0].as_py(), [], []
-    for place, (size, equals) in enumerate(zip(choices["size"].to_pylist(), choices["equals"].to_pylist())):
-        taken.append(min(equals, gap // size))
+    taken, passed = [], []
+    for place, (size, available) in enumerate(zip(sizes, equals)):
+        taken.append(min(available, gap // size))
         gap -= size * taken[place]
-        if taken[place] < equals:
+        if taken[place] < available:
             passed.append((size, place))
     if passed and min(passed)[0] < 2 * gap:
         taken[min(passed)[1]] += 1
-    return choices.select([*_DRAW, "equals"]).append_column("topped_up", [taken]).filter(list(map(bool, taken)))
+    return taken

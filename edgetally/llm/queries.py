@@ -6,7 +6,6 @@
 * ``embeddings``: ``vec_id``, ``embedding`` and ``label``.
 """
 
-from itertools import cycle
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +17,13 @@ from edgetally.llm.maxent import score_texts, train_language_model
 from edgetally.llm.mixing import Mixture, plan_mixture
 from edgetally.llm.neighbours import build_index, nearest_neighbours
 from edgetally.llm.simhash import simhash_groups
+from edgetally.llm.source_flow import source_key
 from edgetally.llm.token_frames import read_token_frames, write_token_frames
 from edgetally.llm.tokenizing import tokenizer_file
 from edgetally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from edgetally.llm.url_filter import Rule, filter_urls
 from edgetally.llm.warc import chunk_pages, list_archives, read_chunks, write_archives
-from edgetally.operators.lookups import join_stored
+from edgetally.operators.lookups import join_lookup
 from edgetally.sources.storage import scratch_path
 from edgetally.sources.warehouse import table_path
 
@@ -64,7 +64,8 @@ def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
 
 def source_mixture(docs: DataFrame) -> Mixture:
     """Plan a mix as large as the documents, by ``SOURCE_WEIGHTS`` and with up to three uses of each."""
-    return plan_mixture(docs, F.array("source"), lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))))
+    turn = (F.col("position") % len(SOURCE_WEIGHTS)).cast("int")
+    return plan_mixture(docs, F.array("source"), F.get(F.lit(list(SOURCE_WEIGHTS)), turn))
 
 
 def byte_level_tokenizer(folder: str | None = None) -> str:
@@ -146,7 +147,6 @@ def byte_level_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, corpus: str) -> DataFrame:
     """Give the words that a weighted mix of the sources takes from every document, with its source's target."""
     mixture = source_mixture(load(spark, corpus, "documents"))
-    # As JSON, the null source is a key like any other.
     selection = mixture.selection().withColumn("key", F.to_json("sources"))
-    joined = join_stored(selection, mixture.sources.withColumn("key", F.to_json(F.array("source"))), ["key"])
+    joined = join_lookup(selection, mixture.sources.withColumn("key", source_key()), ["key"])
     return joined.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -1,4 +1,4 @@
-"""Sharing a budget of words among sources, and routing the words of overlapping sources to them.
+"""Routing the words of overlapping sources to their quotas by a minimum-cost flow.
 
 The network has one node per membership pattern, the set of sources that some documents belong to,
 and one per source. Each pass over a pattern's documents is an arc into it, with their size as its
@@ -7,12 +7,11 @@ unlimited, and each source drains its quota.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Hashable, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-Source = str | None
+Source = Hashable
 Pattern = tuple[Source, ...]
 
 
@@ -23,14 +22,10 @@ class Routing(NamedTuple):
     cost: float
 
 
-def capped_targets(weights: Mapping[Source, float], caps: Mapping[Source, int], budget: float) -> dict[Source, float]:
-    """Share the budget by weight. What lies above a source's cap is shared again among the others."""
-    shares = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
-    targets, left, weight_left = dict.fromkeys(caps, 0.0), Fraction(budget), sum(shares.values())
-    for source in sorted(shares, key=lambda source: caps[source] / shares[source]):
-        target = min(caps[source], left * shares[source] / weight_left)
-        targets[source], left, weight_left = float(target), left - target, weight_left - shares[source]
-    return targets
+def require_convex(costs: Sequence[float]) -> None:
+    """Check that repeating a word never becomes cheaper."""
+    if any(later < earlier for earlier, later in pairwise(costs)):
+        raise ValueError("a later pass must not cost less than an earlier one")
 
 
 def cheapest_routing(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], costs: Sequence[float]) -> Routing:
@@ -39,8 +34,7 @@ def cheapest_routing(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int],
     Only its first arc costs a path anything, so the shortest path starts with the cheapest pass that
     has words left and can still reach an open quota. ``costs`` must not fall: repetition is convex.
     """
-    if any(later < earlier for earlier, later in pairwise(costs)):
-        raise ValueError("a later pass must not cost less than an earlier one")
+    require_convex(costs)
     drawn, missing, total = defaultdict(dict), dict(quotas), 0.0
     # A source from which no open quota can be reached stays so, and need not be searched again.
     exhausted: set[Source] = set()

@@ -83,7 +83,7 @@ def whole_groups(batches: Batches, key: str) -> Batches:
     open_group = []
     for batch in filter(len, batches):
         joined = pa.concat_batches([*open_group, batch])
-        last = run_bounds(joined[key].to_numpy())[-2]
+        last = run_bounds(np.asarray(joined[key]))[-2]
         if last:
             yield joined[:last]
         open_group = [joined[last:]]

@@ -1,5 +1,6 @@
 """The flow against exhaustive search, and mixes against their targets."""
 
+import json
 import random
 from collections import Counter
 from itertools import combinations, product
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from edgetally.llm import mixing
 from edgetally.llm.mixing import plan_mixture
-from edgetally.llm.quotas import capped_targets, cheapest_routing
+from edgetally.llm.quotas import cheapest_routing
+from edgetally.llm.source_flow import with_targets
+from edgetally.session import session_settings
 from tests.comparison import assert_rows, rows
 from tests.llm.corpus import awkward_rows, table, words_of
 
@@ -58,10 +61,40 @@ def test_costs_must_be_convex():
         cheapest_routing({}, {}, (2, 1))
 
 
-def test_the_excess_over_a_cap_is_shared_again_until_none_is_left():
+def test_the_excess_over_a_cap_is_shared_again_until_none_is_left(spark):
     weights, caps = {"a": 5, "b": 2, "c": 1, None: 1}, {"a": 10, "b": 30, "c": 900, None: 900, "unweighted": 50}
-    assert capped_targets(weights, caps, 100) == {"a": 10, "b": 30, "c": 30, None: 30, "unweighted": 0}
-    assert capped_targets(weights, caps, 10**6) == {**caps, "unweighted": 0}
+    sources = table(spark, caps.items(), "source string, source_size long")
+
+    def targets(budget: int) -> dict:
+        return dict(rows(with_targets(sources, weights, budget, most_passes=1), "source", "target"))
+
+    assert targets(100) == {"a": 10, "b": 30, "c": 30, None: 30, "unweighted": 0}
+    assert targets(10**6) == {**caps, "unweighted": 0}
+
+
+def test_any_number_of_separate_sources_is_numbered_by_code_point_and_mixed(spark):
+    names = [*sorted([*map(str, range(300)), "", '"', "null", "Z", "a\x00", "\uffff", "😀"]), None]
+    docs = table(spark, [(number, "w", [name]) for number, name in enumerate(names)], SCHEMA)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        mixture = plan_mixture(docs, F.col("tags"), F.col("position") % 2, max_patterns=1)
+    assert_rows(mixture.selection().select("doc_id", "copies"), [(n, 2 * (n % 2)) for n in range(len(names))])
+
+
+def test_webs_that_are_solved_apart_cost_as_little_as_one_flow_over_all(spark):
+    generator = random.Random(3)
+    webs = [tuple(f"{name}{web}" for name in pattern) for web in range(40) for pattern in PATTERNS]
+    content = tagged({pattern: generator.randrange(3) for pattern in webs})
+    mixture = plan_mixture(table(spark, content, SCHEMA), F.col("tags"), 1 + F.col("position") % 7, budget_share=2)
+    sizes, given_by = Counter(), Counter()
+    for _, text, tags in content:
+        sizes[tuple(tags)] += len(text.split())
+    for pattern, source, words in rows(mixture.routes):
+        assert source in json.loads(pattern)
+        given_by[tuple(json.loads(pattern))] += words
+    quotas = {source: round(target) for source, target in rows(mixture.sources, "source", "target")}
+    whole = cheapest_routing(sizes, quotas, COSTS)
+    assert (given_by.total(), mixture.cost) == (sum(sum(own.values()) for own in whole.drawn.values()), whole.cost)
+    assert all(words <= len(COSTS) * sizes[pattern] for pattern, words in given_by.items())
 
 
 @pytest.mark.parametrize("bits_per_step", [10, 1])
