@@ -8,7 +8,7 @@ that a task can hold, and a query travels once to each cell in which it visits a
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -265,28 +265,34 @@ def _matches_in_cell(visitors: pa.RecordBatch, residents: pa.RecordBatch, k: int
     wanted, leaves = visitors["tour"].flatten().to_numpy(), residents["leaf"].to_numpy()
     order = np.argsort(wanted)
     wanted, askers = wanted[order], pc.list_parent_indices(visitors["tour"]).to_numpy()[order]
-    queries = visitors.select(["row", "vec_id", "embedding"])
+    queries, reach = visitors.select(["row", "vec_id", "embedding"]), np.full(len(visitors), np.inf)
     for start, stop in pairwise(run_bounds(leaves)):
         first, last = np.searchsorted(wanted, [leaves[start], leaves[start] + 1])
         if first < last:
-            yield from _matches(queries.take(askers[first:last]), residents[start:stop], k)
+            some = askers[first:last]
+            reach[some] = yield from _matches(queries.take(some), residents[start:stop], k, reach[some])
 
 
-def _matches(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
+def _matches(
+    queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int, reach: np.ndarray | float = np.inf
+) -> Generator[np.ndarray, None, np.ndarray]:
     """Yield matches with exact distances, among which are each query's ``k`` nearest candidates.
 
     A matrix product gives all distances up to a rounding error. Only those that could be among the
-    nearest despite that error, ties included, are computed again from the differences.
+    nearest despite that error, ties included, are computed again from the differences. ``reach`` is a
+    squared distance within which a query is known to have enough matches. The narrowed one is returned.
     """
     asked, own = (matrix_of(rows["embedding"]).astype(np.float64) for rows in (queries, candidates))
     query_rows, own_rows = queries["row"].to_numpy(), candidates["row"].to_numpy()
     own_squares, rounding = np.square(own).sum(axis=1), 4 * (own.shape[1] + 2) * np.finfo(np.float64).eps
-    # One more than k, since a query's own row may be among them.
-    last = min(k, len(own) - 1)
+    reach = np.full(len(asked), reach)
     for some in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(own) / _VALUES_AT_ONCE)):
         squares = np.square(asked[some]).sum(axis=1, keepdims=True) + own_squares
         rough, error = squares - 2 * asked[some] @ own.T, squares * rounding
-        is_too_far = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
+        # One more than k, since a query's own row may be among them.
+        if len(own) > k:
+            reach[some] = np.minimum(reach[some], np.partition(rough + error, k, axis=1)[:, k])
+        is_too_far = rough - error > reach[some, None]
         pairs = np.argwhere(~is_too_far & (query_rows[some, None] != own_rows))
         for part in np.array_split(pairs, 1 + len(pairs) * own.shape[1] // _VALUES_AT_ONCE):
             left, right = some[part[:, 0]], part[:, 1]
@@ -295,6 +301,7 @@ def _matches(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Ite
             found["vec_id"], found["leaf"] = (candidates[name].to_numpy()[right] for name in ("vec_id", "leaf"))
             found["score"] = np.sqrt(np.square(asked[left] - own[right]).sum(axis=1))
             yield found
+    return reach
 
 
 def _best_matches(found: Iterator[np.ndarray], k: int) -> Batches:

@@ -1,9 +1,11 @@
 """The tree search against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from edgetally.llm import neighbours
 from edgetally.llm.kmeans_tree import KMeansTree
 from edgetally.llm.neighbours import build_index, nearest_neighbours
 from tests.comparison import assert_rows, rows
@@ -74,6 +76,13 @@ def test_the_copies_that_can_win_no_tie_are_not_searched(spark, event_folder):
     assert_rows(found.select(*RESULT), by_brute_force(content, every=200))
 
 
+def test_no_exact_distance_is_computed_beyond_what_an_earlier_leaf_gave():
+    ids = np.arange(100)
+    residents = pa.record_batch({"row": ids, "vec_id": ids, "embedding": [[1.0 + i] for i in ids], "leaf": ids // 10})
+    visitor = pa.record_batch({"row": [-1], "vec_id": [-1], "embedding": [[0.5]], "tour": [list(range(10))]})
+    assert np.concatenate(list(neighbours._matches_in_cell(visitor, residents, k=2)))["vec_id"].tolist() == [0, 1, 2]
+
+
 def test_queries_from_another_table_can_find_their_equals(spark):
     index = build_index(table(spark, [(1, [1.0, 0.0]), (2, [4.0, 4.0])], SCHEMA))
     queries = table(spark, [(1, [1.0, 0.0]), (8, None), (9, [1.0, 2.0, 3.0])], SCHEMA)
